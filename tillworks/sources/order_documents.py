@@ -1,0 +1,60 @@
+"""Order files: JSON documents that hold an array of order lines or a single line.
+
+Objects are parsed as maps, not under a fixed schema, because files spell their field names differently and
+quote their numbers at will. No pass over the data is needed to learn the spellings.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillworks.functions.numbers import from_text
+from tillworks.functions.text import column_name
+from tillworks.tables import ORDER_FIELDS
+
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+JSON_WHITE_SPACE = " \t\r\n"
+END_MARK = "end of document"
+
+
+def parse_documents(files: DataFrame, value_type: str = "string") -> DataFrame:
+    """Add ``status`` (ok, empty or unreadable) and ``objects`` (null unless ok) to files with a ``content``."""
+    content = F.col("content")
+    opening = F.left(F.ltrim(content, F.lit(JSON_WHITE_SPACE)), F.lit(1))
+    is_single = F.col("opening") == "{"
+    as_array = F.when(is_single, F.concat(F.lit("["), content, F.lit("]"))).otherwise(content)
+    # from_json ignores whatever follows the first value. Reaching a mark behind the text shows that nothing does.
+    marked = F.concat(F.lit("["), as_array, F.lit(f',[{{"{END_MARK}":0}}]]'))
+    parsed = F.from_json(marked, f"array<array<map<string,{value_type}>>>", STRICT_JSON)
+    status = f"""CASE
+        WHEN opening = '' THEN 'empty'
+        WHEN size(parsed) = 2
+            AND map_contains_key(get(get(parsed, 1), 0), '{END_MARK}')
+            AND forall(get(parsed, 0), object -> object IS NOT NULL)
+            AND (opening = '[' OR size(get(parsed, 0)) = 1) THEN 'ok'
+        ELSE 'unreadable' END"""
+    return (
+        files.withColumn("opening", opening)
+        .withColumn("parsed", parsed)
+        .withColumn("status", F.expr(status))
+        .withColumn("objects", F.expr("if(status = 'ok', get(parsed, 0), NULL)"))
+        .drop("opening", "parsed")
+    )
+
+
+def lines_and_unreadable_files(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per order line, and one with ``readable`` false per unreadable file, with the file's ``keep`` columns."""
+    objects = parse_documents(files).selectExpr(*keep, "status != 'unreadable' AS readable", "explode_outer(objects) AS object")
+    return order_columns(objects.where("object IS NOT NULL OR NOT readable"), [*keep, "readable"])
+
+
+def order_columns(objects: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Fill the bronze order columns from an ``object`` column that maps field labels to text."""
+    fields = objects.select(
+        *keep, F.transform(F.map_keys("object"), column_name).alias("names"), F.map_values("object").alias("texts")
+    )
+    texts = fields.selectExpr(*(f"get(texts, array_position(names, '{name}') - 1) AS {name}" for name in ORDER_FIELDS), *keep)
+    return texts.withColumns({name: from_text(F.col(name), kind) for name, kind in ORDER_FIELDS.items()})
