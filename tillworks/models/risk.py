@@ -1,0 +1,118 @@
+"""Logistic models of two risks: that a line loses money, and that a customer stops ordering."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date, timedelta
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from tillworks.plans.orders import categorize_lines, categorize_subtotals, type_order_lines
+from tillworks.scratch import materialize
+from tillworks.sources.deliveries import RAW_PRODUCTS
+
+LOSS_CUTOFF = date(2024, 1, 1)
+CHURN_CUTOFF = date(2024, 7, 1)
+ACTIVITY_WINDOWS = (90, 180, 365)
+
+HASHED_LEVELS = 1024
+MAX_ITERATIONS = 25
+
+
+def fit_probability(examples: DataFrame, numbers: Sequence[str], texts: Sequence[str] = ()) -> Column:
+    """Learn a boolean ``label`` from weighted examples and return its probability as an expression.
+
+    Equal examples are merged first, so the optimizer's passes read the distinct ones only. Text features are
+    hashed to a fixed number of levels. Without examples of both outcomes there is nothing to learn, and the
+    result is the smoothed share of positive ones.
+    """
+    totals = Observation()
+    merged = examples.groupBy(*numbers, *texts, F.col("label").cast("int")).agg(F.sum("weight").alias("weight"))
+    merged = materialize(merged.observe(totals, F.expr("sum(weight * label) AS positive"), F.expr("sum(weight) AS total")))
+    positive, total = (totals.get[name] or 0 for name in ("positive", "total"))
+    if positive in (0, total):
+        return F.lit((positive + 1) / (total + 2))
+
+    values = [f"double({name})" for name in numbers]
+    levels = [f"pmod(hash('{name}', {name}), {HASHED_LEVELS})" for name in texts]
+    vector = f"array({', '.join(values)})"
+    if levels:
+        vector += f" || transform(sequence(0, {HASHED_LEVELS - 1}), level -> double(level IN ({', '.join(levels)})))"
+    regression = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=MAX_ITERATIONS, tol=1e-4)
+    model = regression.fit(merged.withColumn("features", array_to_vector(F.expr(vector))))
+
+    weights = [f"{weight}D" for weight in model.coefficients.toArray()]
+    level_weights = f"array({', '.join(weights[len(values) :])})"
+    terms = [*(f"{weight} * {value}" for weight, value in zip(weights, values)), *(f"{level_weights}[{level}]" for level in levels)]
+    return F.expr(f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))")
+
+
+def loss_line_classifier(spark: SparkSession, data_dir: str, cutoff: date = LOSS_CUTOFF) -> DataFrame:
+    """For each line ordered from ``cutoff`` on, the probability of a loss, learned from the earlier lines only.
+
+    The model predicts a sale below cost from the discount and the product group. A return undoes a sale, so it
+    loses money exactly when that sale did not.
+    """
+    # Some sources give the discount as a percentage.
+    depth = "CASE WHEN discount BETWEEN 0 AND 1 THEN discount WHEN discount BETWEEN 1 AND 100 THEN discount / 100 END"
+    lines = (
+        type_order_lines(spark, data_dir)
+        .where("profit IS NOT NULL")
+        .selectExpr(
+            "*",
+            "profit < 0 AS is_loss",
+            "coalesce(price < 0, quantity < 0, false) AS is_return",
+            f"coalesce(rint(100 * {depth}), 0) AS percent_off",
+            f"{depth} IS NULL AS discount_unknown",
+        )
+    )
+    products = RAW_PRODUCTS.read(spark, data_dir)
+    past = (
+        lines.where(F.col("order_date") < cutoff)
+        .groupBy("product_id", "percent_off", "discount_unknown", F.expr("is_loss != is_return AS label"))
+        .agg(F.count("*").alias("weight"))
+    )
+    below_cost = fit_probability(
+        categorize_subtotals(past, products), ["percent_off", "discount_unknown"], ["product_category", "product_sub_category"]
+    )
+    loss_probability = F.abs(F.col("is_return").cast("int") - below_cost)
+    return categorize_lines(lines.where(F.col("order_date") >= cutoff), products).select(
+        "row_id", "order_id", "product_id", "order_date", "is_loss", loss_probability.alias("loss_probability")
+    )
+
+
+def customer_churn_scores(spark: SparkSession, data_dir: str, cutoff: date = CHURN_CUTOFF, horizon_days: int = 180) -> DataFrame:
+    """For each customer known at ``cutoff``, the probability of no order within the horizon, and what happened.
+
+    The model is trained on the same question asked one horizon earlier, whose answers all lie before the cutoff.
+    """
+    order_days = materialize(type_order_lines(spark, data_dir).select("customer_id", "order_date").dropna().distinct())
+    past = _activity(order_days.where(F.col("order_date") < cutoff), cutoff - timedelta(horizon_days), horizon_days)
+    features = ["recency", "tenure", "frequency", *(f"frequency_{days}" for days in ACTIVITY_WINDOWS)]
+    probability = fit_probability(past.withColumn("weight", F.lit(1)), features)
+    return _activity(order_days, cutoff, horizon_days).select(
+        "customer_id", "last_order_date", F.col("label").alias("churned"), probability.alias("churn_probability")
+    )
+
+
+def _activity(order_days: DataFrame, day: date, horizon_days: int) -> DataFrame:
+    """Per customer, features from the days before ``day`` and, as ``label``, whether the horizon stayed empty."""
+    measures = {
+        "recency": "min(age) FILTER (WHERE age > 0)",
+        "tenure": "max(age)",
+        "frequency": "count_if(age > 0)",
+        **{f"frequency_{days}": f"count_if(age BETWEEN 1 AND {days})" for days in ACTIVITY_WINDOWS},
+    }
+    return (
+        order_days.withColumn("age", F.datediff(F.lit(day), "order_date"))
+        .groupBy("customer_id")
+        .agg(
+            F.expr("max(order_date) FILTER (WHERE age > 0) AS last_order_date"),
+            F.expr(f"NOT any(-age BETWEEN 0 AND {horizon_days - 1}) AS label"),
+            *(F.expr(f"rint(10 * log1p({value})) / 10 AS {name}") for name, value in measures.items()),
+        )
+        .where("last_order_date IS NOT NULL")
+    )
