@@ -11,43 +11,58 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.baskets import basket_contents, frequent_pairs, page_rank, partner_counts
 from tillworks.operators.lookup import lookup
-from tillworks.plans.products import current_product_values
+from tillworks.plans.products import archived_products
 from tillworks.scratch import materialize, measure
 from tillworks.session import side_by_side
-from tillworks.sources.deliveries import RAW_ORDERS, RAW_PRODUCTS
+from tillworks.sources.deliveries import RAW_ORDERS
 
 HALF_A_PERCENT = Fraction(1, 200)
 
 
-def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
+def product_pairs(lines: DataFrame, min_orders: int) -> DataFrame:
     """Product pairs that share at least ``min_orders`` orders. ``lift`` is how much more often than by chance."""
-    contents, orders = basket_contents(RAW_ORDERS.read(spark, data_dir).select("order_id", "product_id"))
+    contents, orders = basket_contents(lines.select("order_id", "product_id"))
     pairs = frequent_pairs(contents, min_orders).toDF("product_a", "product_b", "orders_both", "orders_a", "orders_b")
     return pairs.withColumn("lift", F.expr(f"orders_both / orders_a * {orders} / orders_b"))
 
 
-def product_copurchase_rank(spark: SparkSession, data_dir: str, iterations: int = 10, damping: float = 0.85) -> DataFrame:
-    """How central each product is among products bought together: its number of partners and its PageRank."""
-    contents, _ = basket_contents(RAW_ORDERS.read(spark, data_dir).select("order_id", "product_id"))
+def product_centrality(lines: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """Per product that shares an order: its ``partners`` and its PageRank ``score``, with shared orders as weights."""
+    contents, _ = basket_contents(lines.select("order_id", "product_id"))
     partners, scores = side_by_side(
-        spark, lambda: materialize(partner_counts(contents)), lambda: page_rank(contents, iterations, damping)
+        lines.sparkSession,
+        lambda: materialize(partner_counts(contents)),
+        lambda: page_rank(contents, iterations, damping),
     )
     return partners.join(scores, "item").withColumnRenamed("item", "product_id")
 
 
-def frequent_sub_category_sets(spark: SparkSession, data_dir: str, min_share: Fraction = HALF_A_PERCENT) -> DataFrame:
-    """Every set of sub-categories, of any size, that at least ``min_share`` of the orders contain."""
-    sub_categories = measure(current_product_values(RAW_PRODUCTS.read(spark, data_dir), "sub_category"))
-    lines = lookup(RAW_ORDERS.read(spark, data_dir).select("order_id", "product_id"), product_id=sub_categories)
+def sub_category_sets(lines: DataFrame, products: DataFrame, min_share: Fraction) -> DataFrame:
+    """Every set of sub-categories, of any size, that at least ``min_share`` of the orders with any contain."""
+    sub_categories = measure(products.select("product_id", "sub_category"))
+    members = lookup(lines.select("order_id", "product_id"), product_id=sub_categories).dropna()
     # However many lines an order has, its set is no larger than the list of sub-categories.
-    baskets = measure(lines.dropna().groupBy("order_id").agg(F.collect_set("sub_category").alias("items")).select("items"))
+    baskets = measure(members.groupBy("order_id").agg(F.collect_set("sub_category").alias("items")).select("items"))
     min_orders = max(1, ceil(min_share * baskets.row_count))
     # Half an order below the threshold, so that floating point cannot move it.
-    support = (min_orders - 0.5) / max(1, baskets.row_count)
-    return (
-        FPGrowth(minSupport=support)
-        .fit(baskets.rows)
-        .freqItemsets.selectExpr(
-            "array_join(sort_array(items), '|') AS sub_categories", "size(items) AS set_size", "freq AS order_count"
-        )
+    model = FPGrowth(minSupport=(min_orders - 0.5) / max(1, baskets.row_count)).fit(baskets.rows)
+    return model.freqItemsets.selectExpr(
+        "array_join(sort_array(items), '|') AS sub_categories", "size(items) AS set_size", "freq AS order_count"
     )
+
+
+def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
+    """Product pairs that share three orders or more, and how much more often than by chance."""
+    return product_pairs(RAW_ORDERS.read(spark, data_dir), min_orders)
+
+
+def product_copurchase_rank(
+    spark: SparkSession, data_dir: str, iterations: int = 10, damping: float = 0.85
+) -> DataFrame:
+    """How central each product is among products bought together: its number of partners and its PageRank."""
+    return product_centrality(RAW_ORDERS.read(spark, data_dir), iterations, damping)
+
+
+def frequent_sub_category_sets(spark: SparkSession, data_dir: str, min_share: Fraction = HALF_A_PERCENT) -> DataFrame:
+    """All combinations of sub-categories that at least one order in 200 contains."""
+    return sub_category_sets(RAW_ORDERS.read(spark, data_dir), archived_products(spark, data_dir), min_share)

@@ -1,4 +1,7 @@
-"""Which customers bring the profit."""
+"""Which customers bring the profit.
+
+``lines`` are typed order lines; ``products`` and ``customers`` have one row per id with its current attributes.
+"""
 
 from __future__ import annotations
 
@@ -9,13 +12,13 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import utc_midnight
 from tillworks.functions.numbers import TOTAL, money_total, ratio
-from tillworks.functions.text import UNKNOWN, or_unknown
+from tillworks.functions.text import UNKNOWN
 from tillworks.operators.lookup import lookup
 from tillworks.operators.running import running_sums
-from tillworks.plans.customers import current_customer_values, null_safe_history_from_loads
-from tillworks.plans.orders import categorize_lines, type_order_lines
+from tillworks.plans.customers import archived_customers, archived_history
+from tillworks.plans.orders import categorize_lines, dated_only, type_order_lines
+from tillworks.plans.products import archived_products
 from tillworks.scratch import materialize, measure
-from tillworks.sources.deliveries import RAW_CUSTOMERS, RAW_PRODUCTS
 
 SCORING_DAY = date(2025, 1, 1)
 SCORE_LEVELS = 5
@@ -24,10 +27,17 @@ SCORE_LEVELS = 5
 RFM_MEASURES = {"recency_score": "-recency_days", "frequency_score": "order_count", "profit_score": "total_profit"}
 
 
+def profit_per_customer(lines: DataFrame) -> DataFrame:
+    """``total_profit`` for each customer id on the lines."""
+    identified = lines.where("customer_id IS NOT NULL")
+    return identified.groupBy("customer_id").agg(money_total("profit").alias("total_profit"))
+
+
 def customer_activity(lines: DataFrame, day: date) -> DataFrame:
     """Per customer, the days since the last order, the number of orders and the profit, all before ``day``."""
     return (
-        lines.where(F.col("customer_id").isNotNull() & (F.col("order_date") < day))
+        dated_only(lines)
+        .where(F.col("customer_id").isNotNull() & (F.col("order_date") < day))
         .groupBy("customer_id")
         .agg(
             F.datediff(F.lit(day), F.max("order_date")).alias("recency_days"),
@@ -37,17 +47,17 @@ def customer_activity(lines: DataFrame, day: date) -> DataFrame:
     )
 
 
-def customer_rfm_scores(spark: SparkSession, data_dir: str, day: date = SCORING_DAY) -> DataFrame:
-    """Scores from 1 to 5 for recency, frequency and profit, by the exact share of customers who do worse.
+def score_activity(activity: DataFrame) -> DataFrame:
+    """Add to ``customer_activity`` a score from 1 to 5 per measure, by the exact share of customers who do worse.
 
     Only the distinct values are ranked. That yields the least value of each score, at most fifteen numbers, and
     the customers are compared with those.
     """
-    customers = materialize(customer_activity(type_order_lines(spark, data_dir), day))
+    customers = materialize(activity)
     measures = ", ".join(f"'{score}', CAST({value} AS {TOTAL})" for score, value in RFM_MEASURES.items())
-    values = customers.selectExpr(f"stack({len(RFM_MEASURES)}, {measures}) AS (score, value)").groupBy("score", "value").count()
+    values = customers.selectExpr(f"stack({len(RFM_MEASURES)}, {measures}) AS (score, value)")
     thresholds = (
-        running_sums(values, [F.col("value")], per=["score"], reached=F.col("count"))
+        running_sums(values.groupBy("score", "value").count(), [F.col("value")], per=["score"], reached=F.col("count"))
         .groupBy("score", F.expr(f"int(1 + {SCORE_LEVELS} * (reached - count) div reached_total) AS level"))
         .agg(F.min("value"))
         .collect()
@@ -58,14 +68,10 @@ def customer_rfm_scores(spark: SparkSession, data_dir: str, day: date = SCORING_
     return customers.withColumns(scores)
 
 
-def customer_profit_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All customers by profit, best first, with the cumulative profit and its share of the whole."""
-    ranked = running_sums(
-        _profit_per_customer(spark, data_dir),
-        [F.desc("total_profit"), F.asc("customer_id")],
-        position=F.lit(1),
-        cumulative=F.col("total_profit"),
-    )
+def rank_by_profit(lines: DataFrame) -> DataFrame:
+    """Each customer's ``position`` by profit, ties by id, with the profit up to there and its share of the whole."""
+    best_first = [F.desc("total_profit"), F.asc("customer_id")]
+    ranked = running_sums(profit_per_customer(lines), best_first, position=F.lit(1), cumulative=F.col("total_profit"))
     return ranked.select(
         "customer_id",
         "total_profit",
@@ -75,55 +81,53 @@ def customer_profit_concentration(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
-def top_customers_per_year(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """The most profitable customers of each year and category. Each task passes on only its own best ones."""
-    lines = type_order_lines(spark, data_dir).where("customer_id IS NOT NULL AND order_date IS NOT NULL")
+def best_customers(lines: DataFrame, products: DataFrame, customers: DataFrame, top: int) -> DataFrame:
+    """The ``top`` customers by profit of each year and category. Each task passes on only its own best ones."""
     best_first = Window.partitionBy("year", "product_category").orderBy(F.desc("total_profit"), "customer_id")
     return (
-        categorize_lines(lines, RAW_PRODUCTS.read(spark, data_dir))
+        categorize_lines(dated_only(lines).where("customer_id IS NOT NULL"), products)
         .groupBy(F.year("order_date").alias("year"), "product_category", "customer_id")
         .agg(money_total("profit").alias("total_profit"))
         .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= top)
-        .join(current_customer_values(RAW_CUSTOMERS.read(spark, data_dir), "customer_name"), "customer_id", "left")
+        .join(customers.select("customer_id", "customer_name"), "customer_id", "left")
         .select("year", "product_category", "position", "customer_id", "customer_name", "total_profit")
         .fillna(UNKNOWN, ["customer_name"])
     )
 
 
-def customer_cohort_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active customers and profit by the month of their first order and the months since."""
-    # Both windows see at most one row per calendar month.
+def cohort_activity(lines: DataFrame) -> DataFrame:
+    """Active customers and their profit by the month of their first order and the calendar months since."""
+    # Both windows see at most one row per calendar month. A cohort is complete in its own first month.
     first_month = F.min("month").over(Window.partitionBy("customer_id"))
     cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    months_since = F.expr("12 * (year(month) - year(cohort_month)) + month(month) - month(cohort_month)")
     return (
-        type_order_lines(spark, data_dir)
-        .where("customer_id IS NOT NULL AND order_date IS NOT NULL")
+        dated_only(lines)
+        .where("customer_id IS NOT NULL")
         .groupBy("customer_id", F.trunc("order_date", "month").alias("month"))
         .agg(F.sum("profit").alias("profit"))
         .withColumn("cohort_month", first_month)
-        .withColumn("months_since", F.expr("12 * (year(month) - year(cohort_month)) + month(month) - month(cohort_month)"))
-        .groupBy("cohort_month", "months_since")
+        .groupBy("cohort_month", months_since.alias("months_since"))
         .agg(F.count("*").alias("active_customers"), money_total("profit").alias("total_profit"))
         .select("cohort_month", "months_since", "active_customers", cohort_size.alias("cohort_size"), "total_profit")
     )
 
 
-def profit_by_segment_then_and_now(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly profit by the segment that a customer had on the order date and the one they have now."""
-    history = null_safe_history_from_loads(RAW_CUSTOMERS.read(spark, data_dir))
+def segment_moves(lines: DataFrame, history: DataFrame) -> DataFrame:
+    """Lines, customers and profit per year, segment on the order date and current segment, by a null-safe history."""
     segments = materialize(history.select("customer_id", "segment", "valid_from", "valid_to", "is_current"))
     then = segments.selectExpr("customer_id AS holder", "valid_from", "valid_to", "segment AS segment_then")
     now = segments.where("is_current = 1").selectExpr("customer_id", "segment AS segment_now")
     # With one row per customer and day, no customer is hot in the joins.
     return (
-        type_order_lines(spark, data_dir)
-        .groupBy("customer_id", "order_date")
+        lines.groupBy("customer_id", "order_date")
         .agg(F.count("*").alias("lines"), F.sum("profit").alias("profit"))
         .withColumn("ordered_at", utc_midnight("order_date"))
         .join(then, F.expr("customer_id = holder AND valid_from <= ordered_at AND ordered_at < valid_to"), "left")
         .join(now, "customer_id", "left")
-        .groupBy(F.year("order_date").alias("year"), *(or_unknown(name).alias(name) for name in ("segment_then", "segment_now")))
+        .fillna(UNKNOWN, ["segment_then", "segment_now"])
+        .groupBy(F.year("order_date").alias("year"), "segment_then", "segment_now")
         .agg(
             F.sum("lines").alias("line_count"),
             F.count_distinct("customer_id").alias("customers"),
@@ -132,25 +136,51 @@ def profit_by_segment_then_and_now(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
-def customer_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers whom the reports add together because they share a cleaned name, with each one's own profit."""
-    customers = materialize(
-        current_customer_values(RAW_CUSTOMERS.read(spark, data_dir), "customer_name")
-        .join(_profit_per_customer(spark, data_dir), "customer_id", "left")
-        .selectExpr("customer_id", "customer_name", "coalesce(total_profit, 0) AS own_profit")
+def namesake_profit(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each customer who shares a name, with their own profit and that of everyone with the name."""
+    profits = materialize(
+        customers.join(profit_per_customer(lines), "customer_id", "left").selectExpr(
+            "customer_id", "customer_name", "coalesce(total_profit, 0) AS own_profit"
+        )
     )
     shared_names = measure(
-        customers.groupBy("customer_name")
+        profits.groupBy("customer_name")
         .agg(F.count("*").alias("namesakes"), money_total("own_profit").alias("name_profit"))
         .where("namesakes > 1")
     )
     return (
-        lookup(customers, customer_name=shared_names)
+        lookup(profits, customer_name=shared_names)
         .where("namesakes IS NOT NULL")
         .select("customer_id", "customer_name", "namesakes", "own_profit", "name_profit")
     )
 
 
-def _profit_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = type_order_lines(spark, data_dir).where("customer_id IS NOT NULL")
-    return lines.groupBy("customer_id").agg(money_total("profit").alias("total_profit"))
+def customer_rfm_scores(spark: SparkSession, data_dir: str, day: date = SCORING_DAY) -> DataFrame:
+    """Every customer scored from 1 to 5 on recency, frequency and profit; equal values get equal scores."""
+    return score_activity(customer_activity(type_order_lines(spark, data_dir), day))
+
+
+def customer_profit_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All customers ranked by profit with cumulative totals, showing how few bring most of it."""
+    return rank_by_profit(type_order_lines(spark, data_dir))
+
+
+def top_customers_per_year(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """The ten most profitable customers of each year and product category."""
+    products, customers = archived_products(spark, data_dir), archived_customers(spark, data_dir)
+    return best_customers(type_order_lines(spark, data_dir), products, customers, top)
+
+
+def customer_cohort_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active customers and profit by the month of their first order and the months since."""
+    return cohort_activity(type_order_lines(spark, data_dir))
+
+
+def profit_by_segment_then_and_now(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly profit by the segment that a customer had on the order date and the one they have now."""
+    return segment_moves(type_order_lines(spark, data_dir), archived_history(spark, data_dir))
+
+
+def customer_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whom the reports add together because they share a cleaned name, with each one's own profit."""
+    return namesake_profit(type_order_lines(spark, data_dir), archived_customers(spark, data_dir))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.sampling import stratified_sample
 from tillworks.plans.orders import categorize_lines, type_order_lines
-from tillworks.sources.deliveries import RAW_ORDERS, RAW_PRODUCTS
+from tillworks.plans.products import archived_products
+from tillworks.sources.deliveries import RAW_ORDERS
 from tillworks.tables import Table
 from tillworks.warehouse import Warehouse
 
@@ -32,6 +33,7 @@ def store_buyer_sketches(warehouse: Warehouse, categorized_lines: DataFrame) ->
         .groupBy(F.year("order_date").alias("year"), "product_category")
         .agg(F.count("*").alias("line_count"), buyers.alias("buyers"))
     )
+    warehouse.create(BUYER_SKETCHES)
     warehouse.replace(BUYER_SKETCHES, sketches)
 
 
@@ -48,33 +50,23 @@ def roll_up_buyers(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated buying customers at three levels, all derived from the stored sketches."""
-    warehouse = Warehouse.scratch(spark, BUYER_SKETCHES)
-    store_buyer_sketches(warehouse, categorize_lines(type_order_lines(spark, data_dir), RAW_PRODUCTS.read(spark, data_dir)))
-    return roll_up_buyers(warehouse.read(BUYER_SKETCHES))
-
-
-def approx_profit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of line profit per category, each off by at most one position in ten thousand."""
-    lines = type_order_lines(spark, data_dir)
+def profit_percentiles(categorized_lines: DataFrame) -> DataFrame:
+    """The ``PERCENTS`` of line profit per category, each off by at most one position in ten thousand."""
     quantiles = F.percentile_approx("profit", [percent / 100 for percent in PERCENTS], QUANTILE_ACCURACY)
     return (
-        categorize_lines(lines, RAW_PRODUCTS.read(spark, data_dir))
-        .groupBy("product_category")
+        categorized_lines.groupBy("product_category")
         .agg(F.count("profit").alias("line_count"), quantiles.alias("quantiles"))
         .selectExpr("product_category", "line_count", "posexplode(quantiles) AS (at, profit)")
-        .selectExpr("product_category", f"array{PERCENTS}[at] AS percent", "line_count", "profit")
+        .select("product_category", F.lit(list(PERCENTS))[F.col("at")].alias("percent"), "line_count", "profit")
     )
 
 
-def approx_heavy_order_keys(spark: SparkSession, data_dir: str, one_in: int = 200) -> DataFrame:
+def heavy_keys(lines: DataFrame, one_in: int) -> DataFrame:
     """The customers and products that are on at least one line in ``one_in``.
 
     A first pass keeps a fixed number of counters per task (Misra and Gries), which cannot lose such an id. A
     second counts those few candidates exactly. The long tail of other ids is never shuffled.
     """
-    lines = RAW_ORDERS.read(spark, data_dir)
     candidates = lines.freqItems(list(HEAVY_KEY_COLUMNS.values()), support=1 / (2 * one_in)).first()
     total_lines = lines.count()
     keys = [
@@ -91,9 +83,30 @@ def approx_heavy_order_keys(spark: SparkSession, data_dir: str, one_in: int = 20
     )
 
 
+def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated buying customers per year and category, per year and overall, all from the same stored sketches."""
+    warehouse = Warehouse.scratch(spark)
+    store_buyer_sketches(warehouse, _categorized_lines(spark, data_dir))
+    return roll_up_buyers(warehouse.read(BUYER_SKETCHES))
+
+
+def approx_profit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated percentiles of line profit in each product category."""
+    return profit_percentiles(_categorized_lines(spark, data_dir))
+
+
+def approx_heavy_order_keys(spark: SparkSession, data_dir: str, one_in: int = 200) -> DataFrame:
+    """The few customers and products that dominate the order lines."""
+    return heavy_keys(RAW_ORDERS.read(spark, data_dir), one_in)
+
+
 def audit_sample_of_orders(spark: SparkSession, data_dir: str, one_in: int = 100, seed: int = 0) -> DataFrame:
-    """A repeatable random sample of each year's lines, with the ``weight`` that scales it up to the year."""
+    """A repeatable random 1% of each year's lines, with the ``weight`` that scales it up to the year."""
     lines = type_order_lines(spark, data_dir).selectExpr(
         "year(order_date) AS year", "row_id", "order_id", "customer_id", "order_date", "profit"
     )
     return stratified_sample(lines, "year", one_in, seed)
+
+
+def _categorized_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return categorize_lines(type_order_lines(spark, data_dir), archived_products(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Accounts that belong together."""
+"""Accounts that may belong together, by shared contact details or by similar names."""
 
 from __future__ import annotations
 
@@ -7,155 +7,71 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.text import INVALID_PHONE, UNKNOWN, ascii_lower
-from tillworks.operators.components import connected_components
+from tillworks.functions.text import INVALID_PHONE, ascii_lower
+from tillworks.operators.components import connected_components, links_by_shared_value
 from tillworks.operators.lookup import lane_join, lookup, pairing_lanes
 from tillworks.operators.similarity import similar_texts
-from tillworks.plans.customers import clean_customers, current_customer_values
+from tillworks.plans.customers import archived_customers, clean_customer_records
 from tillworks.scratch import materialize, measure
-from tillworks.sources.deliveries import RAW_CUSTOMERS
 
-MIN_NAME_LETTERS = 5
-NAME_LETTERS = "lower(regexp_replace(customer_name, '[^A-Za-z]', ''))"
 
-# The parts of a golden record and when a delivered value is fit for it. Each part is taken whole from one row.
-RECORD_PARTS = {
-    "name": (["customer_name"], f"length({NAME_LETTERS}) >= {MIN_NAME_LETTERS} AND customer_name != '{UNKNOWN}'"),
-    "email": (["email"], "contains(email, '@')"),
-    "phone": (["phone"], f"phone != '{INVALID_PHONE}'"),
-    "address": (["address", "city", "state", "postal_code", "region", "country"], "address RLIKE '\\\\S +\\\\S'"),
-    "segment": (["segment"], "segment != ''"),
-}
+def cluster_accounts(records: DataFrame) -> DataFrame:
+    """From cleaned customer rows, each account's ``cluster_id`` (the least id in it) and ``cluster_size``.
 
-
-def links_by_shared_value(holdings: DataFrame) -> DataFrame:
-    """From stored ``(customer_id, value)``, link each holder of a shared value to its least holder, not to all."""
-    shared = (
-        holdings.groupBy("value")
-        .agg(F.min("customer_id").alias("first_holder"), F.max("customer_id").alias("last_holder"))
-        .where("first_holder < last_holder")
-    )
-    return lookup(holdings, value=measure(shared.drop("last_holder"))).select("customer_id", "first_holder")
-
-
-def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's cluster: all accounts that chains of shared e-mail addresses or phone numbers connect."""
+    A cluster is all accounts that chains of shared phone numbers or e-mail addresses, in any case, connect.
+    """
     email = F.when(F.col("email").contains("@"), ascii_lower("email"))
     phone = F.nullif("phone", F.lit(INVALID_PHONE))
-    holdings = materialize(_identified_records(spark, data_dir).select("customer_id", F.explode(F.array(email, phone)).alias("value")))
-    linked = connected_components(links_by_shared_value(holdings.dropna()))
+    contacts = F.explode(F.array(email, phone))
+    holdings = materialize(records.where("customer_id IS NOT NULL").select("customer_id", contacts.alias("contact")))
+    linked = connected_components(links_by_shared_value(holdings))
     accounts = lookup(holdings.selectExpr("customer_id AS node").distinct(), node=linked)
-    sizes = measure(linked.rows.groupBy(F.col("component").alias("cluster_id")).agg(F.expr("count(*) + 1 AS cluster_size")))
+    sizes = linked.rows.groupBy(F.col("component").alias("cluster_id")).agg(F.expr("count(*) + 1 AS cluster_size"))
     clustered = accounts.selectExpr("node AS customer_id", "coalesce(component, node) AS cluster_id")
-    return lookup(clustered, cluster_id=sizes).fillna(1)
+    return lookup(clustered, cluster_id=measure(sizes)).fillna({"cluster_size": 1})
 
 
-def customer_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of customers with the same postal code and names at most two edits apart, ignoring case.
+def similar_accounts(customers: DataFrame) -> DataFrame:
+    """Each pair of customers with the same postal code and cleaned names at most two edits apart, ignoring case.
 
     Distinct spellings are compared, not customers. Accounts are joined in only where they are certain to be a
     result, and a spelling that many accounts share is spread over tasks.
     """
-    customers = current_customer_values(RAW_CUSTOMERS.read(spark, data_dir), "customer_name", "postal_code")
     accounts = materialize(
         customers.where("postal_code IS NOT NULL AND customer_name != ''")
         .selectExpr("customer_id", "postal_code AS block", "lower(customer_name) AS text")
         .selectExpr("*", "block || text AS spelling")
     )
     shared = measure(accounts.groupBy("spelling", "block").count().where("count > 1"))
-    matches = (
+    lanes = replace(shared, rows=shared.rows.select("spelling", pairing_lanes("count").alias("lanes")))
+    close_spellings = (
         similar_texts(accounts)
         .selectExpr("block", "block || text_a AS spelling", "block || text_b AS other_spelling", "distance")
         .union(shared.rows.selectExpr("block", "spelling", "spelling", "0"))
     )
-    lanes = replace(shared, rows=shared.rows.select("spelling", pairing_lanes("count").alias("lanes")))
-    holders = lookup(accounts.selectExpr("spelling", "customer_id AS id_a"), spelling=lanes).fillna(1)
-    partners = lookup(matches, spelling=lanes).fillna(1).join(
-        accounts.selectExpr("spelling AS other_spelling", "customer_id AS id_b"), "other_spelling"
+    holders = lookup(accounts.selectExpr("spelling", "customer_id AS id_a"), spelling=lanes).fillna({"lanes": 1})
+    partners = (
+        close_spellings.join(lanes.rows, "spelling", "left")
+        .fillna({"lanes": 1})
+        .join(accounts.selectExpr("spelling AS other_spelling", "customer_id AS id_b"), "other_spelling")
     )
     return (
         lane_join(holders, partners, ["spelling"], split_by="id_a")
         .where("distance > 0 OR id_a < id_b")
-        .selectExpr("least(id_a, id_b) AS customer_id_a", "greatest(id_a, id_b) AS customer_id_b", "block AS postal_code", "distance")
-    )
-
-
-def assign_golden_ids(records: DataFrame) -> DataFrame:
-    """Add ``golden_id`` to stored, cleaned customer rows: the least id among the accounts of the same person.
-
-    A shared detail alone proves nothing, as families share addresses and colleagues a switchboard. Two accounts
-    are one person, directly or through others, if
-
-    * their ids differ only in case or blanks, or
-    * they share an e-mail address and also a phone number or a postal address, or
-    * they share any one of the three and their names are at most two letters apart.
-    """
-    details = records.selectExpr(
-        "customer_id",
-        f"if({RECORD_PARTS['name'][1]}, {NAME_LETTERS}, NULL) AS name",
-        f"if({RECORD_PARTS['email'][1]}, 'email ' || lower(regexp_replace(email, '\\\\s', '')), NULL) AS email",
-        f"if({RECORD_PARTS['phone'][1]}, 'phone ' || phone, NULL) AS phone",
-        f"if({RECORD_PARTS['address'][1]}, 'address ' || lower(regexp_replace(address, '\\\\s', '')), NULL) AS address",
-    )
-    decisive = ["'id ' || lower(trim(customer_id))", "email || ' ' || phone", "email || ' ' || address"]
-    clues = [*(f"{clue}, NULL" for clue in decisive), *(f"if(name IS NULL, NULL, {clue}), name" for clue in ("email", "phone", "address"))]
-    evidence = materialize(
-        details.selectExpr("customer_id", f"stack({len(clues)}, {', '.join(clues)}) AS (clue, text)")
-        .where("clue IS NOT NULL")
-        .selectExpr("customer_id", "md5(clue) AS block", "text")
-        .distinct()
-    )
-    holdings = evidence.selectExpr("customer_id", "concat_ws(' ', block, text) AS value")
-    # Close spellings are linked through one account each; the other holders are linked to these already.
-    first_holders = evidence.dropna().groupBy("block", "text").agg(F.min("customer_id"))
-    misspelt = (
-        similar_texts(evidence)
-        .join(first_holders.toDF("block", "text_a", "id_a"), ["block", "text_a"])
-        .join(first_holders.toDF("block", "text_b", "id_b"), ["block", "text_b"])
-        .select("id_a", "id_b")
-    )
-    linked = connected_components(links_by_shared_value(holdings).union(misspelt))
-    accounts = lookup(records.withColumn("node", F.col("customer_id")), node=linked)
-    return accounts.selectExpr(*records.columns, "coalesce(component, node) AS golden_id")
-
-
-def merge_records(records: DataFrame) -> DataFrame:
-    """One best record per ``golden_id``: for each part, the newest of the values that are fit and most complete."""
-
-    def best(part: str) -> str:
-        columns, is_fit = RECORD_PARTS[part]
-        filled = " + ".join(f"int({column} IS NOT NULL)" for column in columns)
-        # Misspellings come in with second accounts, so the name is the one first given.
-        preference = "-unix_micros(landed_at)" if part == "name" else "landed_at"
-        return f"max(struct(({is_fit}) IS TRUE, {filled}, {preference}, {', '.join(columns)})) AS best_{part}"
-
-    return (
-        records.groupBy("golden_id")
-        .agg(
-            F.count_distinct("customer_id").alias("accounts"),
-            F.min("landed_at").alias("first_seen"),
-            F.max("landed_at").alias("last_seen"),
-            *(F.expr(best(part)) for part in RECORD_PARTS),
-        )
         .selectExpr(
-            "golden_id",
-            *(f"best_{part}.{column}" for part, (columns, _) in RECORD_PARTS.items() for column in columns),
-            "accounts",
-            "first_seen",
-            "last_seen",
+            "least(id_a, id_b) AS customer_id_a",
+            "greatest(id_a, id_b) AS customer_id_b",
+            "block AS postal_code",
+            "distance",
         )
     )
 
 
-def customer_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One best record per person, with the number of accounts merged into it."""
-    return merge_records(assign_golden_ids(materialize(_identified_records(spark, data_dir))))
-
-
-def customer_golden_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each account the golden record it went into, so that orders can be joined to people."""
-    return assign_golden_ids(materialize(_identified_records(spark, data_dir))).select("customer_id", "golden_id").distinct()
+def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's cluster: all accounts that chains of shared e-mail addresses or phone numbers connect."""
+    return cluster_accounts(clean_customer_records(spark, data_dir))
 
 
-def _identified_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_customers(RAW_CUSTOMERS.read(spark, data_dir).where("customer_id IS NOT NULL"))
+def customer_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of accounts that may be one customer: the same postal code and almost the same name."""
+    return similar_accounts(archived_customers(spark, data_dir, ["customer_name", "postal_code"]))

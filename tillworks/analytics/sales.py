@@ -1,36 +1,32 @@
-"""Profit and fulfilment by product, time and order.
+"""Profit by product and time.
 
-Lines are summed per product before they meet the catalogue, so a best seller is no hot key in that join.
+``lines`` are typed order lines and ``products`` has one row per id, like the silver table. Lines are summed per
+product before they meet the catalogue, so a best seller is no hot key in that join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import TOTAL, money_total, ratio, to_cents
-from tillworks.plans.orders import categorize_subtotals, type_order_lines
-from tillworks.plans.products import current_product_values
-from tillworks.sources.deliveries import RAW_PRODUCTS
+from tillworks.plans.orders import as_of_order_date, categorize_subtotals, dated_only, type_order_lines
+from tillworks.plans.products import archived_products, product_price_history
 
 # Each band of discounts with its upper end, which it includes.
 DISCOUNT_BANDS = {"none": 0.0, "low": 0.2, "medium": 0.4, "high": 1.0}
 TRAILING_DAYS = 28
 
 
-def profit_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sub-category's yearly profit, its growth over exactly the year before, and its share of the category."""
-    per_product = (
-        type_order_lines(spark, data_dir)
-        .where("order_date IS NOT NULL")
-        .groupBy("product_id", F.year("order_date").alias("year"))
-        .agg(F.sum("profit").alias("profit"))
-    )
+def yearly_growth(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Profit per sub-category and year, its growth over exactly the year before, and its share of the category."""
+    year = F.year("order_date").alias("year")
+    per_product = dated_only(lines).groupBy("product_id", year).agg(F.sum("profit").alias("profit"))
     year_before = Window.partitionBy("product_category", "product_sub_category").orderBy("year").rangeBetween(-1, -1)
     category_year = Window.partitionBy("product_category", "year")
     total, previous = F.col("total_profit"), F.col("previous_profit")
     return (
-        categorize_subtotals(per_product, RAW_PRODUCTS.read(spark, data_dir))
+        categorize_subtotals(per_product, products)
         .groupBy("product_category", "product_sub_category", "year")
         .agg(money_total("profit").alias("total_profit"))
         .withColumn("previous_profit", F.max(total).over(year_before))
@@ -39,20 +35,15 @@ def profit_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_profit_running(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's daily profit with its year-to-date and trailing four-week totals."""
-    per_product = (
-        type_order_lines(spark, data_dir)
-        .where("order_date IS NOT NULL")
-        .groupBy("product_id", "order_date")
-        .agg(F.sum("profit").alias("profit"))
-    )
+def daily_totals(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Profit per category and day with lines, summed up since New Year and over the last 28 calendar days."""
+    per_product = dated_only(lines).groupBy("product_id", "order_date").agg(F.sum("profit").alias("profit"))
     # Both windows see one row per calendar day.
     day = F.unix_date("order_date")
     trailing = Window.partitionBy("product_category").orderBy(day).rangeBetween(1 - TRAILING_DAYS, 0)
     this_year = Window.partitionBy("product_category", F.year("order_date")).orderBy(day)
     return (
-        categorize_subtotals(per_product, RAW_PRODUCTS.read(spark, data_dir))
+        categorize_subtotals(per_product, products)
         .groupBy("product_category", "order_date")
         .agg(money_total("profit").alias("day_profit"))
         .withColumn("trailing_28_days", F.sum("day_profit").over(trailing).cast(TOTAL))
@@ -61,11 +52,10 @@ def daily_profit_running(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def loss_making_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products that lost money overall, with the number of lines and of years in which they did."""
+def products_at_a_loss(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """The products whose lines sum to less than 0, with name and category where the catalogue has them."""
     losers = (
-        type_order_lines(spark, data_dir)
-        .where("product_id IS NOT NULL")
+        lines.where("product_id IS NOT NULL")
         .groupBy("product_id", F.year("order_date").alias("year"))
         .agg(F.expr("sum(profit) AS profit"), F.expr("count(*) AS lines"), F.expr("count_if(profit < 0) AS losses"))
         .groupBy("product_id")
@@ -77,22 +67,24 @@ def loss_making_products(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where("total_profit < 0")
     )
-    names = current_product_values(RAW_PRODUCTS.read(spark, data_dir), "product_name", "category")
-    return names.join(losers, "product_id", "right")
+    return products.select("product_id", "product_name", "category").join(losers, "product_id", "right")
 
 
-def profit_by_discount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, profit and margin per category and depth of discount. Discounts outside 0 to 1 are ``invalid``."""
-    band = F.when(F.col("discount") < 0, "invalid")
+def discount_band(discount: Column) -> Column:
+    """The name of one of ``DISCOUNT_BANDS``; ``invalid`` for null and for anything outside 0 to 1."""
+    band = F.when(discount < 0, "invalid")
     for name, upper_end in DISCOUNT_BANDS.items():
-        band = band.when(F.col("discount") <= upper_end, name)
-    per_product = (
-        type_order_lines(spark, data_dir)
-        .groupBy("product_id", band.otherwise("invalid").alias("band"))
-        .agg(F.count("*").alias("lines"), F.sum(to_cents(F.col("price"))).alias("price"), F.sum("profit").alias("profit"))
+        band = band.when(discount <= upper_end, name)
+    return band.otherwise("invalid")
+
+
+def margin_by_discount(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines, revenue, profit and margin per category and ``discount_band``."""
+    per_product = lines.groupBy("product_id", discount_band(F.col("discount")).alias("band")).agg(
+        F.count("*").alias("lines"), F.sum(to_cents(F.col("price"))).alias("price"), F.sum("profit").alias("profit")
     )
     return (
-        categorize_subtotals(per_product, RAW_PRODUCTS.read(spark, data_dir))
+        categorize_subtotals(per_product, products)
         .groupBy("product_category", "band")
         .agg(
             F.sum("lines").alias("line_count"),
@@ -103,39 +95,60 @@ def profit_by_discount(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def shipping_delay_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days from order to shipping per year and service. The percentiles are exact, read off a histogram of days."""
-    service = Window.partitionBy("year", "ship_mode")
-    return (
-        type_order_lines(spark, data_dir)
-        .groupBy(F.year("order_date").alias("year"), "ship_mode", F.datediff("ship_date", "order_date").alias("days"))
-        .count()
-        .where("days >= 0")
-        .withColumns({"reached": F.sum("count").over(service.orderBy("days")), "total": F.sum("count").over(service)})
-        .groupBy("year", "ship_mode")
+def price_realization(lines: DataFrame, price_periods: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category and year, what was charged against what the units cost at the list price of their order date.
+
+    Only ``priced_lines`` enter the sums: those with a price, a quantity and a list price above 0.
+    """
+    periods = price_periods.where("price_per_product > 0").drop("is_current", "previous_price")
+    list_value = to_cents(F.col("quantity") * F.col("price_per_product"))
+    per_product = (
+        as_of_order_date(dated_only(lines), periods, "product_id")
+        .withColumns({"listed": list_value, "charged": to_cents(F.col("price"))})
+        .withColumn("is_priced", F.expr("listed IS NOT NULL AND charged IS NOT NULL"))
+        .groupBy("product_id", F.year("order_date").alias("year"))
         .agg(
-            F.expr("sum(count) AS line_count"),
-            F.expr("sum(double(days) * count) / sum(count) AS mean_days"),
-            F.expr("min(days) FILTER (WHERE 2 * reached >= total) AS median_days"),
-            F.expr("min(days) FILTER (WHERE 100 * reached >= 95 * total) AS p95_days"),
-            F.expr("max(days) AS max_days"),
+            F.expr("count(*) AS lines"),
+            F.expr("count_if(is_priced) AS priced"),
+            F.expr("sum(listed) FILTER (WHERE is_priced) AS listed"),
+            F.expr("sum(charged) FILTER (WHERE is_priced) AS charged"),
         )
     )
-
-
-def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per order. It is ``conflicting`` if its lines name several customers or several order dates."""
     return (
-        type_order_lines(spark, data_dir)
-        .where("order_id IS NOT NULL")
-        .groupBy("order_id")
+        categorize_subtotals(per_product, products)
+        .groupBy("product_category", "year")
         .agg(
-            F.min("order_date").alias("order_date"),
-            F.max("ship_date").alias("last_ship_date"),
-            F.count("*").alias("line_count"),
-            F.count_distinct("product_id").alias("products"),
-            money_total(to_cents(F.col("price"))).alias("revenue"),
-            money_total("profit").alias("total_profit"),
-            F.expr("(min(customer_id) < max(customer_id) OR min(order_date) < max(order_date)) IS TRUE AS conflicting"),
+            F.sum("lines").alias("line_count"),
+            F.sum("priced").alias("priced_lines"),
+            money_total("listed").alias("list_value"),
+            money_total("charged").alias("revenue"),
         )
+        .withColumn("realization", ratio(F.col("revenue"), F.col("list_value")))
     )
+
+
+def profit_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sub-category's yearly profit compared with the year before and with its category."""
+    return yearly_growth(type_order_lines(spark, data_dir), archived_products(spark, data_dir))
+
+
+def daily_profit_running(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's daily profit with its year-to-date and trailing four-week totals."""
+    return daily_totals(type_order_lines(spark, data_dir), archived_products(spark, data_dir))
+
+
+def loss_making_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that lost money overall, with the number of lines and of years in which they did."""
+    products = archived_products(spark, data_dir, ["product_name", "category"])
+    return products_at_a_loss(type_order_lines(spark, data_dir), products)
+
+
+def profit_by_discount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, profit and margin per category and depth of discount."""
+    return margin_by_discount(type_order_lines(spark, data_dir), archived_products(spark, data_dir))
+
+
+def revenue_against_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the list price of the day was really charged, per category and year."""
+    periods = product_price_history(spark, data_dir)
+    return price_realization(type_order_lines(spark, data_dir), periods, archived_products(spark, data_dir))

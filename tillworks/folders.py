@@ -16,8 +16,7 @@ class Folder:
     """A folder on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._to_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -28,6 +27,11 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def move_to(self, path: str) -> None:
+        """Rename the folder to a path on the same file system that does not exist yet."""
+        if not self._fs.rename(self._path, self._to_path(path)):
+            raise OSError(f"cannot move {self.uri()} to {path}")
+
     def temporary_child(self) -> str:
         """Make a new sub-folder that is removed again when the application exits."""
         child = self._to_path(self._path, f"tillworks-{unique_name()}")

@@ -7,7 +7,8 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DAY_FIRST_DATE = r"\A\d\d?/\d\d?/(?!0000)\d{4}\z"
+# Day, month and year of a delivered date.
+DAY_FIRST_DATE = r"(\d\d?)/(\d\d?)/(?!0000)(\d{4})"
 SECONDS_PER_DAY = 86_400
 
 
@@ -20,10 +21,11 @@ def to_micros(moment: datetime) -> int:
     return (moment - utc(1970, 1, 1)) // timedelta(microseconds=1)
 
 
-def day_first_date(text: Column) -> Column:
+def day_first_date(text: Column | str) -> Column:
     """Read ``day/month/year``. Any other text and any impossible date give null."""
-    year_first = F.array_join(F.reverse(F.split(text, "/")), "-")
-    return F.when(text.rlike(DAY_FIRST_DATE), year_first.try_cast("date"))
+    # One match both checks and reorders the parts; other texts fill no group and leave only the dashes.
+    year_first = F.regexp_replace(text, rf"(?s)\A(?:{DAY_FIRST_DATE}\z|.*)", "$3-$2-$1")
+    return F.nullif(year_first, F.lit("--")).try_cast("date")
 
 
 def utc_midnight(day: Column | str) -> Column:

@@ -12,28 +12,32 @@ INVALID_PHONE = "Invalid phone"
 UNKNOWN = "unknown"
 MISSING_CELL = "NaN"
 
+# Most names look like this already and are spared the three replacements.
+TIDY_NAME = r"\A[A-Z][a-z]*+ [A-Z][a-z]*+\z"
 
-def clean_name(name: Column | str) -> Column:
+
+def clean_name(name: Column) -> Column:
     """Reduce a name to ASCII letters, apostrophes and single spaces.
 
     A space before a lower-case letter is taken for a slip inside a word: ``Jo hn Sm1th`` becomes ``John Smth``.
     """
     spelled = F.regexp_replace(name, r"[^A-Za-z'\s]+", "")
     spaced = F.regexp_replace(spelled, r"\s+", " ")
-    return F.regexp_replace(spaced, r"\A[ ']+| (?=[a-z]|\z)", "")
+    cleaned = F.regexp_replace(spaced, r"\A[ ']+| (?=[a-z]|\z)", "")
+    return F.when(name.rlike(TIDY_NAME), name).otherwise(cleaned)
 
 
-def clean_email(email: Column | str) -> Column:
+def clean_email(email: Column) -> Column:
     """Join an e-mail address that was broken over lines."""
     return F.replace(email, F.lit("\n"))
 
 
-def clean_address(address: Column | str) -> Column:
+def clean_address(address: Column) -> Column:
     """Put a postal address on one line."""
     return F.regexp_replace(address, r"\n+", " ")
 
 
-def clean_phone(phone: Column | str) -> Column:
+def clean_phone(phone: Column) -> Column:
     """Lay a number out as ``ddd-ddd-dddd``, with up to twenty further digits as an extension after ``x``."""
     digits = F.regexp_replace(phone, r"\D+", "")
     laid_out = F.regexp_replace(digits, r"\A(\d{3})(\d{3})(\d{4})(\d{0,20})\d*", "$1-$2-$3x$4")
@@ -46,6 +50,7 @@ def ascii_lower(text: Column | str) -> Column:
 
 
 def or_unknown(text: Column | str) -> Column:
+    """The text, or ``unknown`` for null."""
     return F.coalesce(text, F.lit(UNKNOWN))
 
 

@@ -1,0 +1,27 @@
+"""Feeding a table with the rows that have landed since its last refresh."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from tillworks.tables import Table
+from tillworks.warehouse import Warehouse
+
+
+def feed_new_arrivals(
+    warehouse: Warehouse, table: Table, delivered: DataFrame, write: Callable[[DataFrame, int], None]
+) -> None:
+    """Call ``write(rows, batch)``, which publishes ``table`` under that number, for the rows that it lacks, if any.
+
+    The batch number is the newest ``landed_at`` of the rows, and the next refresh begins after it, so repeating
+    a refresh adds nothing. All rows of one ``landed_at`` must therefore appear together and before later ones.
+    """
+    warehouse.create(table)
+    refreshed_up_to = max(warehouse.version(table).batches, default=None)
+    if refreshed_up_to is not None:
+        delivered = delivered.where(f"landed_at > timestamp_micros({refreshed_up_to})")
+    (newest,) = delivered.selectExpr("unix_micros(max(landed_at))").first()
+    if newest is not None:
+        write(delivered, newest)

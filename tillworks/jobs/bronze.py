@@ -11,39 +11,36 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import to_micros
 from tillworks.jobs.outcomes import Outcome, attempt_all, require_success
-from tillworks.sources.landing import read_csv_files, read_whole_files, restore_landing
-from tillworks.sources.order_documents import lines_and_unreadable_files
-from tillworks.tables import BRONZE_CUSTOMERS, BRONZE_ORDERS, BRONZE_PRODUCTS, Table
+from tillworks.sources.landing import Landing, read_landing, restore_landing
+from tillworks.tables import BRONZE_CUSTOMERS, BRONZE_ORDERS, BRONZE_PRODUCTS, BRONZE_TABLES, Table
 from tillworks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-BRONZE_TABLES = (BRONZE_PRODUCTS, BRONZE_CUSTOMERS, BRONZE_ORDERS)
 ID_COLUMNS = {BRONZE_PRODUCTS: "product_id", BRONZE_CUSTOMERS: "customer_id", BRONZE_ORDERS: "row_id"}
-UNREADABLE_FILES = Table("bronze", "unreadable_order_files", {"file_path": "string"})
 
+# For each bronze table, the files of its last JSON load, once for each document in them that could not be read.
+UNREADABLE = {table: Table("bronze", f"unreadable_{table.name}", {"file_path": "string"}) for table in BRONZE_TABLES}
 
-def load_bronze(
-    warehouse: Warehouse,
-    landing_dir: str,
-    landed_at: datetime | None = None,
-    tables: tuple[Table, ...] = BRONZE_TABLES,
-) -> list[Outcome]:
-    """Replace each bronze table from the landing folder of its name. A failed load does not stop the others.
+
+def load_bronze(warehouse: Warehouse, landing: Landing, landed_at: datetime | None = None) -> list[Outcome]:
+    """Replace the bronze tables that the landing has files for. A failed load does not stop the others.
 
     ``landed_at``, by default now, identifies the load: silver takes it as its clock and applies it only once.
     """
     load_time = to_micros(landed_at or datetime.now(timezone.utc))
-    warehouse.create(*tables)
+    loads = {table: partial(_load, warehouse, table, path, load_time) for table, path in landing.items()}
+    return attempt_all(warehouse.spark, loads)
 
-    def load(table: Table) -> None:
-        folder = f"{landing_dir}/{table.name}"
-        if table is BRONZE_ORDERS:
-            _load_orders(warehouse, folder, load_time)
-        else:
-            warehouse.replace(table, read_csv_files(warehouse.spark, folder, table.fields), [load_time])
 
-    return attempt_all(warehouse.spark, {table: partial(load, table) for table in tables})
+def stage_readable(warehouse: Warehouse, rows: DataFrame, table: Table, unreadable: Table) -> dict[Table, str]:
+    """Stage the ``readable`` rows for one table and the others for a second, with a warning if there are such."""
+    skipped = Observation()
+    counted = rows.observe(skipped, F.expr("count_if(NOT readable) AS documents"))
+    staged = warehouse.stage_split(counted, F.col("readable"), table, unreadable)
+    if skipped.get["documents"]:
+        log.warning("%s: skipped %d unreadable document(s), listed in %s", table, skipped.get["documents"], unreadable)
+    return staged
 
 
 def ingest_products_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,28 +58,28 @@ def ingest_orders_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(spark, data_dir, BRONZE_ORDERS)
 
 
-def load_bronze_layer(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
-    """Load the archived delivery ``runs`` times and count each table's rows and ids: repeating a load is harmless."""
+def load_bronze_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bronze table's rows and ids after loading the archived delivery twice, which leaves what once does."""
     warehouse = Warehouse.scratch(spark)
-    landing_dir = restore_landing(spark, data_dir)
-    *_, last_run = (load_bronze(warehouse, landing_dir) for _ in range(runs))
-    return reduce(DataFrame.unionByName, (_summary(warehouse, outcome) for outcome in last_run))
+    landing = restore_landing(spark, data_dir)
+    load_bronze(warehouse, landing)
+    return reduce(DataFrame.unionByName, (_summary(warehouse, outcome) for outcome in load_bronze(warehouse, landing)))
 
 
-def _load_orders(warehouse: Warehouse, folder: str, load_time: int) -> None:
-    warehouse.create(UNREADABLE_FILES)
-    skipped = Observation()
-    rows = lines_and_unreadable_files(read_whole_files(warehouse.spark, folder), UNREADABLE_FILES.columns)
-    rows = rows.observe(skipped, F.expr("count_if(NOT readable) AS files"))
-    for table, staged in warehouse.stage_split(rows, F.col("readable"), BRONZE_ORDERS, UNREADABLE_FILES).items():
-        warehouse.publish(table, [staged], [load_time])
-    if skipped.get["files"]:
-        log.warning("skipped %d unreadable order file(s), listed in %s", skipped.get["files"], UNREADABLE_FILES)
+def _load(warehouse: Warehouse, table: Table, path: str, load_time: int) -> None:
+    warehouse.create(table)
+    rows = read_landing(warehouse.spark, table, path)
+    if "readable" not in rows.columns:
+        warehouse.replace(table, rows, [load_time])
+        return
+    warehouse.create(UNREADABLE[table])
+    for target, staged in stage_readable(warehouse, rows, table, UNREADABLE[table]).items():
+        warehouse.publish(target, [staged], [load_time])
 
 
 def _ingest(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    require_success(*load_bronze(warehouse, restore_landing(spark, data_dir, table.name), tables=(table,)))
+    require_success(*load_bronze(warehouse, restore_landing(spark, data_dir, [table])))
     return warehouse.read(table)
 
 

@@ -18,8 +18,16 @@ def describe_layers(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, (_describe(warehouse, table) for table in LAYER_TABLES))
 
 
+def partition_sizes(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The number of rows in each partition of a stored table, with the partition's value as text."""
+    sizes = warehouse.read(table).groupBy(table.partition_by).count()
+    return sizes.selectExpr(
+        f"'{table.name}' AS table_name", f"string({table.partition_by}) AS partition_value", "count AS row_count"
+    )
+
+
 def create_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the layers, fill bronze from the archive, create them again and describe them: no row is lost."""
+    """The layers' columns and row counts after creating them, filling bronze, and creating them again."""
     warehouse = Warehouse.scratch(spark, *LAYER_TABLES)
     feeds = {BRONZE_PRODUCTS: RAW_PRODUCTS, BRONZE_CUSTOMERS: RAW_CUSTOMERS, BRONZE_ORDERS: RAW_ORDERS}
     fills = {table: partial(warehouse.replace, table, feed.read(spark, data_dir)) for table, feed in feeds.items()}
@@ -30,9 +38,8 @@ def create_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _describe(warehouse: Warehouse, table: Table) -> DataFrame:
     name = warehouse.catalog_name(table)
-    columns = ", ".join(
-        f"('{column.name}', '{column.dataType}', {column.isPartition})" for column in warehouse.spark.catalog.listColumns(name)
-    )
+    listed = warehouse.spark.catalog.listColumns(name)
+    columns = ", ".join(f"('{column.name}', '{column.dataType}', {column.isPartition})" for column in listed)
     return (
         warehouse.spark.table(name)
         .agg(F.count("*").alias("table_rows"))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.jobs.merging import LoadMerge
 from tillworks.operators.history import history_from_sightings
 from tillworks.operators.survivors import least_per_key
 from tillworks.plans.customers import customer_sightings, merge_null_safe_history, null_safe_history_from_loads
-from tillworks.sources.deliveries import RAW_CUSTOMERS, landed_at, load_times
+from tillworks.sources.deliveries import RAW_CUSTOMERS, in_load, load_times
 from tillworks.tables import ARRIVAL_FIELDS, CUSTOMER_ATTRIBUTES, CUSTOMER_FIELDS, SILVER_CUSTOMERS, Table
 from tillworks.warehouse import Warehouse
 
@@ -19,6 +20,12 @@ REVISABLE_HISTORY = Table("silver", "revisable_customer_history", SILVER_CUSTOME
 SIGHTINGS = Table("silver", "customer_sightings", CUSTOMER_FIELDS | ARRIVAL_FIELDS, incremental=True)
 
 
+def refresh_customer_history(warehouse: Warehouse, delivered: DataFrame) -> None:
+    """Merge the loads that the null-safe history does not contain yet, oldest first."""
+    warehouse.create(CUSTOMER_HISTORY)
+    HISTORY_MERGE.apply(warehouse, delivered)
+
+
 def revise_history(warehouse: Warehouse, delivered: DataFrame, batch: int) -> None:
     """Add customer rows of any age to the revisable history. Repeating a batch changes nothing.
 
@@ -52,9 +59,9 @@ def history_repairs(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def customer_history_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored null-safe history after merging the archived loads one by one."""
-    warehouse = Warehouse.scratch(spark, CUSTOMER_HISTORY)
-    HISTORY_MERGE.apply(warehouse, RAW_CUSTOMERS.read(spark, data_dir))
+    """The stored history that sees changes to and from null, after merging the archived loads one by one."""
+    warehouse = Warehouse.scratch(spark)
+    refresh_customer_history(warehouse, RAW_CUSTOMERS.read(spark, data_dir))
     return warehouse.read(CUSTOMER_HISTORY)
 
 
@@ -63,8 +70,8 @@ def customer_history_backdated_load(spark: SparkSession, data_dir: str) -> DataF
     warehouse = Warehouse.scratch(spark, REVISABLE_HISTORY, SIGHTINGS)
     delivered = RAW_CUSTOMERS.read(spark, data_dir)
     times = load_times(delivered)
-    is_late = landed_at(times[-2]) if len(times) > 1 else "false"
-    revise_history(warehouse, delivered.where(f"NOT ({is_late})"), batch=0)
+    is_late = in_load(times[-2]) if len(times) > 1 else F.lit(False)
+    revise_history(warehouse, delivered.where(~is_late), batch=0)
     before = warehouse.read(REVISABLE_HISTORY)
     revise_history(warehouse, delivered.where(is_late), batch=1)
     return history_repairs(before, warehouse.read(REVISABLE_HISTORY))

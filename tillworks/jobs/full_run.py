@@ -12,22 +12,25 @@ from tillworks.jobs.gold import build_gold
 from tillworks.jobs.outcomes import Outcome, all_succeeded, require_success
 from tillworks.jobs.silver import backfill_dimensions, build_silver
 from tillworks.session import side_by_side
-from tillworks.sources.landing import restore_landing
-from tillworks.tables import GOLD_PROFIT, LAYER_TABLES
+from tillworks.sources.landing import Landing, restore_landing
+from tillworks.tables import BRONZE_TABLES, GOLD_PROFIT, LAYER_TABLES, SILVER_CUSTOMERS, SILVER_PRODUCTS, SILVER_TABLES
 from tillworks.warehouse import Warehouse
 
 ARCHIVED_DELIVERY_TIME = utc(2025, 3, 2)
 
 
 def run_delivery(
-    warehouse: Warehouse, landing_dir: str, landed_at: datetime | None = None, *, current_only: bool = False
+    warehouse: Warehouse, landing: Landing, landed_at: datetime | None = None, *, current_only: bool = False
 ) -> list[Outcome]:
     """Create what is absent and build the layers in turn, each from the stored layer before it.
 
     Returns an outcome for each of the seven tables. After a failure the later layers are left as they were.
     """
-    warehouse.create(*LAYER_TABLES)
-    outcomes = load_bronze(warehouse, landing_dir, landed_at)
+    outcomes, _ = side_by_side(
+        warehouse.spark,
+        lambda: load_bronze(warehouse, {table: landing[table] for table in BRONZE_TABLES}, landed_at),
+        lambda: warehouse.create(*SILVER_TABLES, GOLD_PROFIT),
+    )
     if all_succeeded(outcomes):
         outcomes += build_silver(warehouse, current_only=current_only)
     if all_succeeded(outcomes):
@@ -48,10 +51,10 @@ def landing_to_gold_next_run(
     spark: SparkSession, data_dir: str, landed_at: datetime = ARCHIVED_DELIVERY_TIME
 ) -> DataFrame:
     """The gold table after running that delivery into a warehouse that holds all earlier products and customers."""
-    warehouse = Warehouse.scratch(spark, *LAYER_TABLES)
-    backfilled, landing_dir = side_by_side(
+    warehouse = Warehouse.scratch(spark, SILVER_PRODUCTS, SILVER_CUSTOMERS)
+    backfilled, landing = side_by_side(
         spark, lambda: backfill_dimensions(warehouse, data_dir), lambda: restore_landing(spark, data_dir)
     )
     require_success(*backfilled)
-    require_success(*run_delivery(warehouse, landing_dir, landed_at))
+    require_success(*run_delivery(warehouse, landing, landed_at))
     return warehouse.read(GOLD_PROFIT)

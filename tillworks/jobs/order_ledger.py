@@ -6,76 +6,74 @@ batch rewrites a few recent months and leaves the files of all others alone.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import utc, utc_date
+from tillworks.jobs.arrivals import feed_new_arrivals
 from tillworks.operators.survivors import latest_per_key
-from tillworks.plans.orders import type_order_lines
+from tillworks.plans.orders import type_lines
 from tillworks.scratch import materialize
 from tillworks.session import side_by_side
+from tillworks.sources.deliveries import RAW_ORDERS
 from tillworks.tables import ARRIVAL_FIELDS, TYPED_ORDER_FIELDS, Table
 from tillworks.warehouse import Warehouse
 
 DELIVERY_FIELDS = ARRIVAL_FIELDS | {"first_landed_at": "timestamp", "deliveries": "bigint", "first_month": "date"}
 
-ORDER_LINES = Table("silver", "order_lines", TYPED_ORDER_FIELDS | DELIVERY_FIELDS, "first_month", incremental=True)
+ORDER_LINES = Table(
+    "silver", "order_lines", TYPED_ORDER_FIELDS | DELIVERY_FIELDS, partition_by="first_month", incremental=True
+)
 UNNUMBERED_LINES = Table("silver", "unnumbered_order_lines", TYPED_ORDER_FIELDS | ARRIVAL_FIELDS, incremental=True)
 
 
-@dataclass(frozen=True)
-class LedgerChange:
-    """What a batch does to a ledger: the stored rows that go, and the rows that come."""
+def merge_lines(warehouse: Warehouse, ledger: Table, lines: DataFrame, batch: int) -> None:
+    """Merge the numbered ones of typed lines into a ledger. Per ``row_id`` the latest row wins, of several the least.
 
-    removed: DataFrame
-    added: DataFrame
-
-
-def plan_change(warehouse: Warehouse, ledger: Table, lines: DataFrame) -> LedgerChange:
-    """Match typed lines with the ledger. Per ``row_id`` the latest row wins, among several the least."""
+    The result does not depend on how the lines are cut into batches or in which order those come. Of the months
+    that the batch does not touch, only ``row_id`` is read.
+    """
     numbered = lines.where("row_id IS NOT NULL")
-    removed = materialize(warehouse.read(ledger).join(numbered.select("row_id").distinct(), "row_id", "left_semi"))
-    arrivals = numbered.selectExpr("*", "landed_at AS first_landed_at", "1L AS deliveries")
-    added = latest_per_key(
-        removed.drop("first_month").unionByName(arrivals),
+    stored = warehouse.read(ledger)
+    repeats = stored.select("row_id", "first_month").join(numbered.select("row_id").distinct(), "row_id", "left_semi")
+    repeats = materialize(repeats)
+    months = [month for (month,) in repeats.select("first_month").distinct().collect()]
+
+    touched = stored.where(F.col("first_month").isin(months))
+    contested = touched.join(repeats, "row_id", "left_semi").drop("first_month")
+    winners = latest_per_key(
+        contested.unionByName(numbered.selectExpr("*", "landed_at AS first_landed_at", "1L AS deliveries")),
         ["row_id"],
         "landed_at",
         [column for column in ledger.columns if column != "row_id" and column not in DELIVERY_FIELDS],
         F.min("first_landed_at").alias("first_landed_at"),
         F.sum("deliveries").alias("deliveries"),
-    )
-    return LedgerChange(removed, added.withColumn("first_month", F.trunc(utc_date("first_landed_at"), "month")))
-
+    ).withColumn("first_month", F.trunc(utc_date("first_landed_at"), "month"))
+    rewritten = touched.join(repeats, "row_id", "left_anti").unionByName(winners)
+    warehouse.replace_partitions(ledger, months, rewritten, [batch])
 
-def apply_change(warehouse: Warehouse, ledger: Table, change: LedgerChange, batch: int) -> None:
-    """Rewrite the months that lose a row and add the new rows, as one step."""
-    months = [month for (month,) in change.removed.select("first_month").distinct().collect()]
-    touched = warehouse.read(ledger).where(F.col("first_month").isin(months))
-    kept = touched.join(change.removed.select("row_id"), "row_id", "left_anti")
-    warehouse.replace_partitions(ledger, months, kept.unionByName(change.added), [batch])
 
+def refresh_order_ledger(warehouse: Warehouse, delivered: DataFrame) -> None:
+    """Merge the lines that landed since the last refresh into the ledger, and set those without a number aside."""
 
-def upsert_order_lines(warehouse: Warehouse, lines: DataFrame, batch: int) -> None:
-    """Merge typed lines into the ledger and set those without a number aside. Repeating a batch changes nothing."""
+    def set_aside(arrivals: DataFrame, batch: int) -> None:
+        warehouse.append(UNNUMBERED_LINES, arrivals.where("row_id IS NULL"), [batch])
 
-    def merge_numbered() -> None:
-        if not warehouse.has_batch(ORDER_LINES, batch):
-            apply_change(warehouse, ORDER_LINES, plan_change(warehouse, ORDER_LINES, lines), batch)
-
-    def set_others_aside() -> None:
-        if not warehouse.has_batch(UNNUMBERED_LINES, batch):
-            warehouse.append(UNNUMBERED_LINES, lines.where("row_id IS NULL"), [batch])
-
-    side_by_side(warehouse.spark, merge_numbered, set_others_aside)
+    lines = type_lines(delivered)
+    side_by_side(
+        warehouse.spark,
+        lambda: feed_new_arrivals(warehouse, ORDER_LINES, lines, partial(merge_lines, warehouse, ORDER_LINES)),
+        lambda: feed_new_arrivals(warehouse, UNNUMBERED_LINES, lines, set_aside),
+    )
 
 
 def order_lines_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored ledger after merging the archive one year of arrivals at a time."""
-    warehouse = Warehouse.scratch(spark, ORDER_LINES, UNNUMBERED_LINES)
-    lines = type_order_lines(spark, data_dir)
-    for (year,) in sorted(lines.select(F.year(utc_date("landed_at"))).distinct().collect()):
-        in_year = F.col("landed_at").between(utc(year, 1, 1), utc(year, 12, 31, 23, 59, 59, 999_999))
-        upsert_order_lines(warehouse, lines.where(in_year), batch=year)
+    """The stored ledger, one row per line with its latest values, after merging the archive year by year."""
+    warehouse = Warehouse.scratch(spark, ORDER_LINES)
+    delivered = RAW_ORDERS.read(spark, data_dir)
+    for (year,) in sorted(delivered.select(F.year(utc_date("landed_at"))).distinct().collect()):
+        year_end = utc(year, 12, 31, 23, 59, 59, 999_999)
+        refresh_order_ledger(warehouse, delivered.where(F.col("landed_at") <= year_end))
     return warehouse.read(ORDER_LINES).drop("first_month")

@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import finite, signed_log
 from tillworks.functions.text import or_unknown
 from tillworks.operators.lookup import lookup
-from tillworks.plans.products import current_product_values
+from tillworks.plans.products import archived_products
 from tillworks.scratch import measure
-from tillworks.sources.deliveries import RAW_ORDERS, RAW_PRODUCTS
+from tillworks.sources.deliveries import RAW_ORDERS
 
-SIGNALS = ("price", "cost", "quantity", "discount")
 # The span from the 10th to the 90th percentile of a normal distribution, in standard deviations.
 DECILE_SPAN = 2.563
+DECILE_ACCURACY = 1000
 # Most lines sell at exactly the list price; without a floor, every price change would be infinitely unusual.
 MIN_SPREAD = 0.1
 ANOMALY_THRESHOLD = 6.0
 
 
-def score_lines(lines: DataFrame, products: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
+def score_lines(delivered: DataFrame, products: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Add ``anomaly_score``, ``main_signal`` and ``is_anomaly`` to untyped lines.
 
     Four signals are taken on a logarithmic scale: the ``price`` against list price, quantity and discount; the
@@ -28,40 +30,52 @@ def score_lines(lines: DataFrame, products: DataFrame, threshold: float = ANOMAL
     Each is measured in robust standard deviations from the median of the line's sub-category, and the score is
     the length of that vector. A signal that cannot be computed adds nothing.
     """
-    price, profit, paid_share = F.col("price"), F.col("profit"), 1 - F.col("discount")
-    expected_price = F.col("quantity") * F.expr("if(price_per_product > 0, double(price_per_product), NULL)") * paid_share
-    signals = {
-        "price": signed_log(price) - signed_log(expected_price),
-        "cost": signed_log(F.try_divide(price - profit, price) * paid_share),
-        "quantity": signed_log(F.col("quantity").cast("double")),
-        "discount": signed_log("discount"),
-    }
+    signals = _signals()
     catalogue = measure(products.select("product_id", "sub_category", "price_per_product"))
-    measured = lookup(lines, product_id=catalogue).withColumns(
-        {"sub_category": or_unknown("sub_category"), **{f"{name}_signal": finite(signals[name]) for name in SIGNALS}}
+    measured = lookup(delivered, product_id=catalogue).select(
+        *delivered.columns,
+        or_unknown("sub_category").alias("sub_category"),
+        *(finite(signal).alias(f"{name}_signal") for name, signal in signals.items()),
     )
-    deciles = (F.expr(f"percentile_approx({name}_signal, array(0.1, 0.5, 0.9), 1000) AS {name}_deciles") for name in SIGNALS)
-    usual = measure(measured.groupBy("sub_category").agg(*deciles))
-    distances = (
-        f"""coalesce(abs({name}_signal - {name}_deciles[1])
-            / greatest(({name}_deciles[2] - {name}_deciles[0]) / {DECILE_SPAN}, {MIN_SPREAD}), 0) AS {name}_distance"""
-        for name in SIGNALS
+    usual = measured.groupBy("sub_category").agg(
+        *(
+            F.percentile_approx(f"{name}_signal", [0.1, 0.5, 0.9], DECILE_ACCURACY).alias(f"{name}_deciles")
+            for name in signals
+        )
     )
-    largest = f"greatest({', '.join(f'{name}_distance' for name in SIGNALS)})"
-    named = " ".join(f"WHEN {name}_distance THEN '{name}'" for name in SIGNALS)
+    distances = {name: F.col(f"{name}_distance") for name in signals}
+    largest = F.greatest(*distances.values())
+    main_signal = F.coalesce(*(F.when(distance == largest, name) for name, distance in distances.items()))
     return (
-        lookup(measured, sub_category=usual)
-        .selectExpr(*lines.columns, *distances)
-        .selectExpr(
-            *lines.columns,
-            f"sqrt({' + '.join(f'pow({name}_distance, 2)' for name in SIGNALS)}) AS anomaly_score",
-            f"CASE {largest} WHEN 0 THEN NULL {named} END AS main_signal",
+        lookup(measured, sub_category=measure(usual))
+        .withColumns({f"{name}_distance": _distance(name) for name in signals})
+        .select(
+            *delivered.columns,
+            reduce(F.hypot, distances.values()).alias("anomaly_score"),
+            F.when(largest > 0, main_signal).alias("main_signal"),
         )
         .withColumn("is_anomaly", F.col("anomaly_score") >= threshold)
     )
 
 
 def order_line_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every archived line as delivered, scored before typing can hide an absurd profit as null."""
-    products = current_product_values(RAW_PRODUCTS.read(spark, data_dir), "sub_category", "price_per_product")
+    """Every line as delivered, scored for unusual combinations before typing can hide an absurd profit as null."""
+    products = archived_products(spark, data_dir, ["sub_category", "price_per_product"])
     return score_lines(RAW_ORDERS.read(spark, data_dir), products)
+
+
+def _signals() -> dict[str, Column]:
+    price, quantity, paid_share = F.col("price"), F.col("quantity").cast("double"), 1 - F.col("discount")
+    list_price = F.expr("if(price_per_product > 0, double(price_per_product), NULL)")
+    return {
+        "price": signed_log(price) - signed_log(quantity * list_price * paid_share),
+        "cost": signed_log(F.try_divide(price - F.col("profit"), price) * paid_share),
+        "quantity": signed_log(quantity),
+        "discount": signed_log("discount"),
+    }
+
+
+def _distance(name: str) -> Column:
+    low, median, high = (F.col(f"{name}_deciles")[at] for at in range(3))
+    spread = F.greatest((high - low) / DECILE_SPAN, F.lit(MIN_SPREAD))
+    return F.coalesce(F.abs(F.col(f"{name}_signal") - median) / spread, F.lit(0.0))

@@ -7,30 +7,37 @@ from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.plans.products import current_product_values
+from tillworks.plans.products import archived_products
 from tillworks.scratch import materialize
-from tillworks.sources.deliveries import RAW_PRODUCTS
 
 HASHED_WORDS = 1 << 15
 SMOOTHING = 0.1
 ROLE = "CASE WHEN category IS NULL THEN 'missing' WHEN right(product_id, 1) IN ('0', '5') THEN 'test' ELSE 'train' END"
 
 
-def product_category_from_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A naive Bayes suggestion for every named product, from the words of the name alone.
+def suggest_categories(products: DataFrame) -> DataFrame:
+    """A naive Bayes ``predicted_category`` for every named product, from the words of the name alone.
 
     ``role`` is ``missing`` for products without a category and ``test`` for ids ending in 0 or 5. Neither is
     trained on, so the test rows show how far the suggestions for the missing ones can be trusted.
     """
-    named = current_product_values(RAW_PRODUCTS.read(spark, data_dir), "category", "product_name").where("product_name IS NOT NULL")
     words = F.regexp_extract_all(F.lower("product_name"), F.lit(r"(\p{L}+)"))
-    products = materialize(named.select("product_id", F.expr(ROLE).alias("role"), "category", words.alias("words")))
-    products = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True).transform(products)
-    training = products.where("role = 'train'")
+    named = materialize(
+        products.dropna(subset=["product_id", "product_name"]).select(
+            "product_id", F.expr(ROLE).alias("role"), "category", words.alias("words")
+        )
+    )
+    named = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True).transform(named)
+    training = named.where("role = 'train'")
 
     indexer = StringIndexer(inputCol="category", outputCol="label").fit(training)
     suggestion = F.lit(None).cast("string")
     if indexer.labels:
-        products = NaiveBayes(smoothing=SMOOTHING).fit(indexer.transform(training)).transform(products)
+        named = NaiveBayes(smoothing=SMOOTHING).fit(indexer.transform(training)).transform(named)
         suggestion = F.lit(indexer.labels)[F.col("prediction").cast("int")]
-    return products.select("product_id", "role", "category", suggestion.alias("predicted_category"))
+    return named.select("product_id", "role", "category", suggestion.alias("predicted_category"))
+
+
+def product_category_from_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A category suggested from each product's name, so that uncategorised ones need not be reported as unknown."""
+    return suggest_categories(archived_products(spark, data_dir, ["category", "product_name"]))

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators.lookup import lookup, lookup_lanes
+from tillworks.operators.repeats import repeat_rows
 from tillworks.operators.running import running_sums
-from tillworks.plans.orders import type_order_lines
+from tillworks.plans.orders import dated_only, type_order_lines
 from tillworks.scratch import Measured, materialize, measure
 from tillworks.session import side_by_side
 
@@ -38,8 +39,10 @@ def recommend(lines: DataFrame, count: int) -> DataFrame:
     neighbours, popular = side_by_side(
         lines.sparkSession, lambda: measure(_neighbours(purchases, customers)), lambda: measure(_popularity(purchases))
     )
-    similar = lookup(purchases, product_id=neighbours).selectExpr("customer_id", "neighbour AS product_id", "affinity AS score")
-    ranks = customers.rows.selectExpr("customer_id", f"explode(sequence(1, bought + {count})) AS rank")
+    similar = lookup(purchases, product_id=neighbours).selectExpr(
+        "customer_id", "neighbour AS product_id", "affinity AS score"
+    )
+    ranks = repeat_rows(customers.rows.selectExpr("customer_id", f"bought + {count} AS offers"), "offers", "rank")
     common = lookup(ranks, rank=popular).select("customer_id", "product_id", "share")
     owned = purchases.selectExpr("customer_id", "product_id", "NULL")
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
@@ -55,9 +58,11 @@ def recommend(lines: DataFrame, count: int) -> DataFrame:
     )
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = RECOMMENDATION_CUTOFF, count: int = 10) -> DataFrame:
-    """Ten new products for each customer, learned from the lines ordered before ``cutoff`` only."""
-    return recommend(type_order_lines(spark, data_dir).where(F.col("order_date") < cutoff), count)
+def product_recommendations(
+    spark: SparkSession, data_dir: str, cutoff: date = RECOMMENDATION_CUTOFF, count: int = 10
+) -> DataFrame:
+    """Ten new products for each customer, learned from the lines ordered before a cutoff only."""
+    return recommend(dated_only(type_order_lines(spark, data_dir)).where(F.col("order_date") < cutoff), count)
 
 
 def _neighbours(purchases: DataFrame, customers: Measured) -> DataFrame:

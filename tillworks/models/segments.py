@@ -20,12 +20,13 @@ MEASURES = ("recency_days", "order_count", "total_profit")
 SEEDS = (1, 2, 3)
 
 
-def customer_value_segments(spark: SparkSession, data_dir: str, day: date = SCORING_DAY, segments: int = 5) -> DataFrame:
-    """Each customer's k-means segment. The measures are log-scaled and standardised, so no large account dominates.
+def assign_segments(activity: DataFrame, segments: int) -> DataFrame:
+    """Add a k-means ``segment`` to ``customer_activity``.
 
-    K-means can settle on a poor solution, so it is started from several seeds and the tightest result is kept.
+    The measures are log-scaled and standardised, so that no large account dominates. K-means can settle on a poor
+    solution, so it is started from several seeds and the tightest result is kept.
     """
-    customers = materialize(customer_activity(type_order_lines(spark, data_dir), day))
+    customers = materialize(activity)
     logs = [signed_log(name) for name in MEASURES]
     moments = customers.select([F.array(F.avg(log), F.stddev_pop(log)) for log in logs]).first()
     varying = [(log - mean) / spread for log, (mean, spread) in zip(logs, moments) if spread]
@@ -33,5 +34,12 @@ def customer_value_segments(spark: SparkSession, data_dir: str, day: date = SCOR
         return customers.withColumn("segment", F.lit(0))
     points = customers.withColumn("features", array_to_vector(F.array(varying)))
     fits = (partial(KMeans(k=segments, seed=seed, tol=1e-2, predictionCol="segment").fit, points) for seed in SEEDS)
-    best = min(side_by_side(spark, *fits), key=lambda model: model.summary.trainingCost)
+    best = min(side_by_side(activity.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")
+
+
+def customer_value_segments(
+    spark: SparkSession, data_dir: str, day: date = SCORING_DAY, segments: int = 5
+) -> DataFrame:
+    """The customers clustered into five segments of similar recency, frequency and profit."""
+    return assign_segments(customer_activity(type_order_lines(spark, data_dir), day), segments)

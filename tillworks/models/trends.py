@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.evaluation import evaluated_once
 from tillworks.functions.numbers import finite
-from tillworks.plans.orders import categorize_lines, categorize_subtotals, type_order_lines
-from tillworks.sources.deliveries import RAW_PRODUCTS
+from tillworks.plans.orders import categorize_lines, categorize_subtotals, dated_only, type_order_lines
+from tillworks.plans.products import archived_products
 
 
-def discount_margin_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_margin_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per sub-category, the line ``margin = intercept + slope * discount``; null without two different discounts."""
-    usable = F.col("profit").isNotNull() & (finite(F.col("price")) > 0) & F.col("discount").between(0, 1)
-    lines = type_order_lines(spark, data_dir).where(usable).withColumn("margin", F.col("profit") / F.col("price"))
+    priced = lines.where((finite(F.col("price")) > 0) & F.col("discount").between(0, 1))
+    margins = priced.withColumn("margin", evaluated_once(F.col("profit") / F.col("price"))).where("margin IS NOT NULL")
     varies = F.min("discount") < F.max("discount")
     return (
-        categorize_lines(lines, RAW_PRODUCTS.read(spark, data_dir))
+        categorize_lines(margins, products)
         .groupBy("product_category", "product_sub_category")
         .agg(
             F.count("*").alias("line_count"),
@@ -26,8 +27,8 @@ def discount_margin_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def monthly_profit_forecast(spark: SparkSession, data_dir: str, first_year: int = 2022, last_year: int = 2024) -> DataFrame:
-    """Next year's monthly profit per category, from one level per calendar month and a common linear trend.
+def forecast_next_year(lines: DataFrame, products: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """Monthly profit per category after ``last_year``, from one level per calendar month and a common linear trend.
 
     In a history of whole years, a month's distance from the mean time of its calendar month depends on its year
     alone. The slope is therefore a weighted sum of the profits, and months without lines need no rows.
@@ -39,14 +40,14 @@ def monthly_profit_forecast(spark: SparkSession, data_dir: str, first_year: int
     sum_of_squares = 144 * years * (years**2 - 1)
     months_ahead = 6 * (years + 1)
     per_product = (
-        type_order_lines(spark, data_dir)
+        dated_only(lines)
         .groupBy("product_id", F.year("order_date").alias("year"), F.month("order_date").alias("month"))
         .agg(F.expr("coalesce(sum(profit), 0) AS profit"))
-        .where(F.col("year").isin(*range(first_year, last_year + 1)))
+        .where(F.col("year").between(first_year, last_year))
     )
     levels = ", ".join(f"double(sum(if(month = {month}, profit, 0))) / {years}" for month in range(1, 13))
     return (
-        categorize_subtotals(per_product, RAW_PRODUCTS.read(spark, data_dir))
+        categorize_subtotals(per_product, products)
         .groupBy("product_category")
         .agg(
             F.expr(f"double(sum({months_from_centre} * profit)) / {sum_of_squares} AS monthly_trend"),
@@ -60,3 +61,16 @@ def monthly_profit_forecast(spark: SparkSession, data_dir: str, first_year: int
             "monthly_trend",
         )
     )
+
+
+def discount_margin_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A line of margin against discount per sub-category, showing how fast discounts eat profit."""
+    return fit_margin_lines(type_order_lines(spark, data_dir), archived_products(spark, data_dir))
+
+
+def monthly_profit_forecast(
+    spark: SparkSession, data_dir: str, first_year: int = 2022, last_year: int = 2024
+) -> DataFrame:
+    """Next year's monthly profit per category, from a linear trend and a yearly season."""
+    products = archived_products(spark, data_dir)
+    return forecast_next_year(type_order_lines(spark, data_dir), products, first_year, last_year)

@@ -13,7 +13,7 @@ ITERATIONS_PER_CHECKPOINT = 2
 
 
 def basket_contents(rows: DataFrame) -> tuple[DataFrame, int]:
-    """From two columns, the distinct ``(basket, item)`` with ``basket_size`` and ``item_baskets``, and the basket count.
+    """From two columns, the distinct ``(basket, item, basket_size, item_baskets)`` and the number of baskets.
 
     Baskets of a single item are counted but left out, as they connect nothing.
     """
@@ -45,7 +45,9 @@ def frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
     offered = materialize(lookup(frequent, item=held_back).where("array_contains(held, basket) IS NOT TRUE"))
     offered = offered.withColumn("lanes", pairing_lanes("basket_size"))
     side_a, side_b = (
-        offered.selectExpr("basket", "lanes", f"item AS item_{side}", f"item_baskets AS baskets_{side}", f"held AS held_{side}")
+        offered.selectExpr(
+            "basket", "lanes", f"item AS item_{side}", f"item_baskets AS baskets_{side}", f"held AS held_{side}"
+        )
         for side in "ab"
     )
     pair = ["item_a", "item_b", "baskets_a", "baskets_b"]
@@ -78,13 +80,15 @@ def partner_counts(contents: DataFrame) -> DataFrame:
         contents.groupBy("item")
         .agg(F.expr("max(struct(basket_size, basket)) AS largest"))
         .selectExpr(
-            "item", "largest.basket AS largest", "largest.basket_size AS largest_size", "monotonically_increasing_id() AS bit"
+            "item",
+            "largest.basket AS largest",
+            "largest.basket_size AS largest_size",
+            "monotonically_increasing_id() AS bit",
         )
     )
     members = lookup(contents, item=items).withColumn("lanes", pairing_lanes("basket_size"))
-    words = materialize(
-        members.groupBy("basket", "lanes", F.expr("bit div 64 AS word")).agg(F.expr("bit_or(shiftleft(1L, bit % 64)) AS bits"))
-    )
+    bits = F.expr("bit_or(shiftleft(1L, bit % 64)) AS bits")
+    words = materialize(members.groupBy("basket", "lanes", F.expr("bit div 64 AS word")).agg(bits))
     others = members.where("basket != largest").select("basket", "lanes", "item", "largest")
     beyond_largest = (
         lane_join(others, words, ["basket"], split_by="item")

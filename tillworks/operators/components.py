@@ -11,6 +11,20 @@ from tillworks.operators.lookup import lookup
 from tillworks.scratch import Measured, measure
 
 
+def links_by_shared_value(holdings: DataFrame) -> DataFrame:
+    """From two stored columns, an id and a value it holds: a link from each holder to the value's least holder.
+
+    That connects the same ids as linking all holders pairwise would, with one link per row.
+    """
+    held = holdings.toDF("holder", "value").dropna()
+    shared = (
+        held.groupBy("value")
+        .agg(F.min("holder").alias("first_holder"), F.max("holder").alias("last_holder"))
+        .where("first_holder < last_holder")
+    )
+    return lookup(held, value=measure(shared.drop("last_holder"))).select("holder", "first_holder")
+
+
 def connected_components(links: DataFrame) -> Measured:
     """From two columns of linked ids, ``(node, component)`` for every node but the least of each component.
 

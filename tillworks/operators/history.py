@@ -25,7 +25,8 @@ def differs(old: str, new: str, attributes: Sequence[str], *, null_safe: bool) -
 
 def open_versions(sightings: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """Each row as a current version that begins when it landed."""
-    return sightings.selectExpr(key, *attributes, "landed_at AS valid_from", f"{OPEN_END} AS valid_to", "1 AS is_current")
+    validity = "landed_at AS valid_from", f"{OPEN_END} AS valid_to", "1 AS is_current"
+    return sightings.selectExpr(key, *attributes, *validity)
 
 
 def merge_history(

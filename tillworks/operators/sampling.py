@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.lookup import lookup
+from tillworks.operators.repeats import repeat_rows
 from tillworks.operators.running import running_sums
 from tillworks.scratch import materialize, measure
 
-COPIES_PER_RUN = 10_000
-
 
 def stratified_sample(rows: DataFrame, stratum: str, one_in: int, seed: int = 0) -> DataFrame:
     """Draw ``k = ceil(n / one_in)`` of each stratum's ``n`` rows without replacement, and add ``weight = n / k``.
@@ -20,17 +19,12 @@ def stratified_sample(rows: DataFrame, stratum: str, one_in: int, seed: int = 0)
     falling short is below 1e-20 (Meng, "Scalable simple random sampling and stratified sampling").
     """
     columns = rows.columns
-    keyed = rows.withColumn("stratum_key", F.to_json(F.struct(stratum)))
-    sizes = measure(keyed.groupBy("stratum_key").agg(F.expr("count(*) AS n"), F.expr(f"ceil(count(*) / {one_in}) AS k")))
-    groups = lookup(keyed.groupBy(*columns, "stratum_key").agg(F.count("*").alias("copies")), stratum_key=sizes)
-
-    # A row with very many copies is cut into runs, which are numbered in different tasks.
-    few = groups.where(F.col("copies") <= COPIES_PER_RUN).withColumn("first_copy", F.lit(1))
-    many = groups.where(F.col("copies") > COPIES_PER_RUN).selectExpr("*", f"explode(sequence(1, copies, {COPIES_PER_RUN})) AS first_copy")
-    runs = few.unionByName(many.repartition(*columns, "first_copy"))
-
+    # Null is a stratum like any other, but would not join.
+    stratum_key = F.expr(f"concat_ws(' ', 'stratum', string({stratum})) AS stratum_key")
+    sizes = measure(rows.groupBy(stratum_key).agg(F.expr("count(*) AS n"), F.expr(f"ceil(count(*) / {one_in}) AS k")))
+    distinct = rows.groupBy(columns).agg(F.count("*").alias("copies")).select("*", stratum_key)
     candidates = (
-        runs.selectExpr("*", f"explode(sequence(first_copy, least(copies, first_copy + {COPIES_PER_RUN - 1}))) AS copy")
+        repeat_rows(lookup(distinct, stratum_key=sizes), times="copies", numbered_as="copy")
         .selectExpr(*columns, "n", "k", f"xxhash64({seed}, copy, {', '.join(columns)}) AS ticket")
         .where("ticket / pow(2, 64) + 0.5 <= (k + 10 * sqrt(k) + 100) / n")
     )

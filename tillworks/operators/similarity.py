@@ -51,8 +51,9 @@ def similar_texts(texts: DataFrame) -> DataFrame:
 def _keyed(texts: DataFrame, shifts_by_growth: dict[int, tuple[int, ...]], name: str) -> DataFrame:
     """One key per way of leaving out two segments, cut as in a text that is ``growth`` characters shorter."""
     sparse, crowded = (_ways(segments, shifts_by_growth) for segments in (SEGMENTS_IF_SPARSE, SEGMENTS_IF_CROWDED))
+    ways = f"if(segments = {SEGMENTS_IF_SPARSE}, {sparse}, {crowded})"
     return (
-        texts.selectExpr("*", f"inline(if(segments = {SEGMENTS_IF_SPARSE}, {sparse}, {crowded})) AS (i, j, growth, shift)")
+        texts.selectExpr("*", f"inline({ways}) AS (i, j, growth, shift)")
         .selectExpr("*", "length(text) - growth AS size")
         .selectExpr(
             "*",

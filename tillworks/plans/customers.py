@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import utc
+from tillworks.functions.evaluation import evaluated_once
 from tillworks.functions.text import MISSING_CELL, clean_address, clean_email, clean_name, clean_phone
 from tillworks.operators.history import (
     history_from_sightings,
@@ -32,10 +33,10 @@ def clean_values(customers: DataFrame) -> DataFrame:
     """Clean the typed-in columns. An empty region becomes null, as a partition folder cannot tell the two apart."""
     return customers.withColumns(
         {
-            "customer_name": clean_name("customer_name"),
-            "email": clean_email("email"),
-            "phone": clean_phone("phone"),
-            "address": clean_address("address"),
+            "customer_name": evaluated_once(clean_name(F.col("customer_name"))),
+            "email": clean_email(F.col("email")),
+            "phone": clean_phone(F.col("phone")),
+            "address": clean_address(F.col("address")),
             "region": F.expr("nullif(region, '')"),
         }
     )
@@ -43,7 +44,8 @@ def clean_values(customers: DataFrame) -> DataFrame:
 
 def clean_customers(customers: DataFrame, missing_names: Sequence[str] = (MISSING_CELL,)) -> DataFrame:
     """Clean the records and drop those whose name is then null or one of ``missing_names``."""
-    return clean_values(customers.where("customer_name IS NOT NULL")).where(~F.col("customer_name").isin(*missing_names))
+    named = customers.where("customer_name IS NOT NULL")
+    return clean_values(named).where(~F.col("customer_name").isin(*missing_names))
 
 
 def customer_sightings(delivered: DataFrame) -> DataFrame:
@@ -64,8 +66,12 @@ def merge_null_safe_history(stored: DataFrame, load: DataFrame) -> DataFrame:
 
 def silver_history_from_loads(delivered: DataFrame) -> DataFrame:
     """What ``merge_silver_history`` leaves after all loads, in one pass."""
-    history = restamped_history_from_sightings(customer_sightings(delivered), "customer_id", CUSTOMER_ATTRIBUTES)
-    return history.unionByName(_versions_without_id(delivered))
+    return identified_silver_versions(delivered).unionByName(_versions_without_id(delivered))
+
+
+def identified_silver_versions(delivered: DataFrame) -> DataFrame:
+    """The versions of ``silver_history_from_loads`` that have an id."""
+    return restamped_history_from_sightings(customer_sightings(delivered), "customer_id", CUSTOMER_ATTRIBUTES)
 
 
 def null_safe_history_from_loads(delivered: DataFrame) -> DataFrame:
@@ -73,48 +79,40 @@ def null_safe_history_from_loads(delivered: DataFrame) -> DataFrame:
     return history_from_sightings(customer_sightings(delivered), "customer_id", CUSTOMER_ATTRIBUTES)
 
 
-def current_customer_values(delivered: DataFrame, *attributes: str) -> DataFrame:
+def current_customer_values(delivered: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """Some attributes of each customer's current version in the null-safe history, without building the history."""
     return latest_values(clean_customers(delivered), "customer_id", "landed_at", CUSTOMER_ATTRIBUTES, attributes)
 
 
-def clean_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All delivered customer rows with name, e-mail, phone and address cleaned; rows without a name are dropped."""
-    return clean_customers(RAW_CUSTOMERS.read(spark, data_dir))
-
-
-def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's current details, since when they hold, and how many versions came up to them."""
+def current_versions(history: DataFrame) -> DataFrame:
+    """Each customer's current details, since when they hold, when the first version began, and how many there are."""
     customer = Window.partitionBy("customer_id")
     return (
-        null_safe_history_from_loads(RAW_CUSTOMERS.read(spark, data_dir))
-        .withColumns({"first_seen": F.min("valid_from").over(customer), "versions": F.count("*").over(customer)})
+        history.withColumns({"first_seen": F.min("valid_from").over(customer), "versions": F.count("*").over(customer)})
         .where("is_current = 1")
         .selectExpr(*CUSTOMER_FIELDS, "valid_from AS current_since", "first_seen", "versions")
     )
 
 
-def customers_as_of_date(spark: SparkSession, data_dir: str, moment: datetime = MID_2023) -> DataFrame:
-    """The customer list as it stood at ``moment``, with the number of versions that each has had since."""
+def versions_at(history: DataFrame, moment: datetime) -> DataFrame:
+    """The versions of a null-safe history that were valid at ``moment``, each with the number that followed it."""
     then = F.lit(moment)
     later_versions = F.count_if(F.col("valid_from") > then).over(Window.partitionBy("customer_id"))
     return (
-        null_safe_history_from_loads(RAW_CUSTOMERS.read(spark, data_dir))
-        .withColumn("later_versions", later_versions)
+        history.withColumn("later_versions", later_versions)
         .where((F.col("valid_from") <= then) & (then < F.col("valid_to")))
         .drop("is_current")
     )
 
 
-def customer_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every change of a cleaned customer attribute, with its old and new value as text."""
+def attribute_changes(history: DataFrame) -> DataFrame:
+    """One row per version and attribute that differs from the version before, with both values as text."""
     texts = ", ".join(f"string({name}) AS {name}" for name in CUSTOMER_ATTRIBUTES)
     comparisons = ", ".join(f"'{name}', old.{name}, new.{name}" for name in CUSTOMER_ATTRIBUTES)
     return (
-        customer_sightings(RAW_CUSTOMERS.read(spark, data_dir))
-        .selectExpr("customer_id", "landed_at AS changed_at", f"struct({texts}) AS new")
+        history.selectExpr("customer_id", "valid_from AS changed_at", f"struct({texts}) AS new")
         .withColumn("old", F.lag("new").over(Window.partitionBy("customer_id").orderBy("changed_at")))
-        .where("old != new")
+        .where("old IS NOT NULL")
         .selectExpr(
             "customer_id",
             "changed_at",
@@ -124,6 +122,36 @@ def customer_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archived_customers(spark: SparkSession, data_dir: str, attributes: Sequence[str] = ("customer_name",)) -> DataFrame:
+    """``current_customer_values`` after all loads of the archive."""
+    return current_customer_values(RAW_CUSTOMERS.read(spark, data_dir), attributes)
+
+
+def archived_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The null-safe history after all loads of the archive."""
+    return null_safe_history_from_loads(RAW_CUSTOMERS.read(spark, data_dir))
+
+
+def clean_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All delivered customer rows with name, e-mail, phone and address cleaned; rows without a name are dropped."""
+    return clean_customers(RAW_CUSTOMERS.read(spark, data_dir))
+
+
+def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's current details, since when they hold, and how many versions came up to them."""
+    return current_versions(archived_history(spark, data_dir))
+
+
+def customers_as_of_date(spark: SparkSession, data_dir: str, moment: datetime = MID_2023) -> DataFrame:
+    """The customer list as it stood at a past moment, with the number of versions that each has had since."""
+    return versions_at(archived_history(spark, data_dir), moment)
+
+
+def customer_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a cleaned customer attribute, with its old and new value as text."""
+    return attribute_changes(archived_history(spark, data_dir))
+
+
 def _merge(stored: DataFrame, load: DataFrame, **rules: bool) -> DataFrame:
     # One load has one time. Grouping by the id alone lets the merge's join reuse this shuffle.
     identified = clean_customers(load.where("customer_id IS NOT NULL"))

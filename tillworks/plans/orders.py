@@ -2,30 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import day_first_date, utc_midnight
+from tillworks.functions.evaluation import evaluated_once
 from tillworks.functions.numbers import to_cents
 from tillworks.functions.text import UNKNOWN
 from tillworks.operators.lookup import lookup
-from tillworks.plans.customers import current_customer_values, null_safe_history_from_loads, silver_history_from_loads
-from tillworks.plans.products import current_product_values
+from tillworks.plans.customers import archived_customers, archived_history, identified_silver_versions
+from tillworks.plans.products import archived_products
 from tillworks.scratch import Measured, measure
 from tillworks.session import side_by_side
-from tillworks.sources.deliveries import RAW_CUSTOMERS, RAW_ORDERS, RAW_PRODUCTS
+from tillworks.sources.deliveries import RAW_CUSTOMERS, RAW_ORDERS
 
 # What the attributes of a product and a customer are called on an order line.
 PRODUCT_LABELS = {"category": "product_category", "sub_category": "product_sub_category"}
 CUSTOMER_LABELS = {"customer_name": "customer_name", "country": "customer_country"}
 
 
-def type_lines(lines: DataFrame) -> DataFrame:
+def type_lines(delivered: DataFrame) -> DataFrame:
     """Turn the day-first texts into dates and round profit to cents. Unusable values become null."""
-    dates = {name: day_first_date(F.col(name)) for name in ("order_date", "ship_date")}
-    return lines.withColumns({**dates, "profit": to_cents(F.col("profit"))})
+    dates = {name: day_first_date(name) for name in ("order_date", "ship_date")}
+    return delivered.withColumns({**dates, "profit": to_cents(F.col("profit"))})
+
+
+def dated_only(lines: DataFrame) -> DataFrame:
+    """The typed lines that have an order date. Further filters on that date do not parse it again."""
+    return lines.withColumn("order_date", evaluated_once(F.col("order_date"))).where("order_date IS NOT NULL")
 
 
 @dataclass(frozen=True)
@@ -36,13 +43,15 @@ class Dimensions:
     customers: Measured
 
     @classmethod
-    def of(cls, products: DataFrame, customers: DataFrame) -> Dimensions:
+    def of(
+        cls, products: DataFrame, customers: DataFrame, prepare: Callable[[DataFrame], Measured] = measure
+    ) -> Dimensions:
         """Prepare whichever of the labelled attributes the two tables have."""
         return cls(
             *side_by_side(
                 products.sparkSession,
-                lambda: measure(_labelled(products, "product_id", PRODUCT_LABELS)),
-                lambda: measure(_labelled(customers, "customer_id", CUSTOMER_LABELS)),
+                lambda: prepare(_labelled(products, "product_id", PRODUCT_LABELS)),
+                lambda: prepare(_labelled(customers, "customer_id", CUSTOMER_LABELS)),
             )
         )
 
@@ -52,33 +61,38 @@ class Dimensions:
         return enriched.fillna(UNKNOWN, enriched.columns[len(lines.columns) :])
 
 
+def categorize_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the category and sub-category of each line's product, ``unknown`` where null or unmatched."""
+    categories = measure(_labelled(products, "product_id", PRODUCT_LABELS))
+    return lookup(lines, product_id=categories).fillna(UNKNOWN, list(PRODUCT_LABELS.values()))
+
+
+def categorize_subtotals(subtotals: DataFrame, products: DataFrame) -> DataFrame:
+    """The same for rows that were first aggregated by product: no product is hot, so a plain join does."""
+    categories = _labelled(products, "product_id", PRODUCT_LABELS)
+    return subtotals.join(categories, "product_id", "left").fillna(UNKNOWN, list(PRODUCT_LABELS.values()))
+
+
+def as_of_order_date(lines: DataFrame, versions: DataFrame, key: str) -> DataFrame:
+    """Add to each line the version of its ``key`` that was valid when the order date began in UTC, or nulls.
+
+    The periods of a key must not overlap. They are at most one per load, so the join is one on the key alone.
+    """
+    timed = lines.withColumn("ordered_at", utc_midnight("order_date"))
+    was_valid = "valid_from <= ordered_at AND ordered_at < valid_to"
+    return lookup(timed, was_valid, **{key: measure(versions)}).drop("ordered_at")
+
+
 def current_dimensions(spark: SparkSession, data_dir: str, *, with_country: bool = True) -> Dimensions:
     """One row per product and per customer, from all loads of the archive."""
     customer_attributes = list(CUSTOMER_LABELS) if with_country else ["customer_name"]
-    return Dimensions.of(
-        current_product_values(RAW_PRODUCTS.read(spark, data_dir), *PRODUCT_LABELS),
-        current_customer_values(RAW_CUSTOMERS.read(spark, data_dir), *customer_attributes),
-    )
+    return Dimensions.of(archived_products(spark, data_dir), archived_customers(spark, data_dir, customer_attributes))
 
 
 def silver_dimensions(spark: SparkSession, data_dir: str) -> Dimensions:
     """One row per product and per *version* of a customer, as in the silver tables after all loads of the archive."""
-    return Dimensions.of(
-        current_product_values(RAW_PRODUCTS.read(spark, data_dir), *PRODUCT_LABELS),
-        silver_history_from_loads(RAW_CUSTOMERS.read(spark, data_dir)),
-    )
-
-
-def categorize_lines(lines: DataFrame, delivered_products: DataFrame) -> DataFrame:
-    """Add the current category and sub-category of each line's product."""
-    categories = measure(_categories(delivered_products))
-    return lookup(lines, product_id=categories).fillna(UNKNOWN, list(PRODUCT_LABELS.values()))
-
-
-def categorize_subtotals(subtotals: DataFrame, delivered_products: DataFrame) -> DataFrame:
-    """The same for rows that were first aggregated by product: no product is hot, so a plain join does."""
-    categories = _categories(delivered_products)
-    return subtotals.join(categories, "product_id", "left").fillna(UNKNOWN, list(PRODUCT_LABELS.values()))
+    versions = identified_silver_versions(RAW_CUSTOMERS.read(spark, data_dir))
+    return Dimensions.of(archived_products(spark, data_dir), versions)
 
 
 def type_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,22 +106,17 @@ def orders_with_current_attributes(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def orders_with_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order line once, with the customer details that were valid when its order date began in UTC."""
-    history = null_safe_history_from_loads(RAW_CUSTOMERS.read(spark, data_dir)).withColumnsRenamed(CUSTOMER_LABELS)
+    """Each order line once, with the customer details that were valid on its order date."""
     details = ["customer_name", "customer_country", "segment", "region"]
-    versions = measure(history.select("customer_id", "valid_from", "valid_to", *details))
-    lines = type_order_lines(spark, data_dir).withColumn("ordered_at", utc_midnight("order_date"))
+    history = archived_history(spark, data_dir).withColumnsRenamed(CUSTOMER_LABELS)
+    versions = history.select("customer_id", "valid_from", "valid_to", *details)
     return (
-        lookup(lines, "valid_from <= ordered_at AND ordered_at < valid_to", customer_id=versions)
+        as_of_order_date(type_order_lines(spark, data_dir), versions, "customer_id")
         .select("row_id", "order_id", "customer_id", "order_date", "profit", "valid_from", *details)
         .fillna(UNKNOWN, details)
     )
 
 
-def _categories(delivered_products: DataFrame) -> DataFrame:
-    return current_product_values(delivered_products, *PRODUCT_LABELS).withColumnsRenamed(PRODUCT_LABELS)
-
-
 def _labelled(rows: DataFrame, key: str, labels: dict[str, str]) -> DataFrame:
     present = (f"{name} AS {label}" for name, label in labels.items() if name in rows.columns)
     return rows.where(f"{key} IS NOT NULL").selectExpr(key, *present)

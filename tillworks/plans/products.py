@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +28,8 @@ def product_sightings(delivered: DataFrame) -> DataFrame:
 
 def upsert_products(stored: DataFrame, load: DataFrame) -> DataFrame:
     """The silver products after one more load. Every delivered product is restamped, changed or not."""
-    return upsert(stored, product_sightings(load).withColumnRenamed("landed_at", "last_updated_timestamp"), "product_id")
+    delivered = product_sightings(load).withColumnRenamed("landed_at", "last_updated_timestamp")
+    return upsert(stored, delivered, "product_id")
 
 
 def products_from_loads(delivered: DataFrame) -> DataFrame:
@@ -37,21 +40,48 @@ def products_from_loads(delivered: DataFrame) -> DataFrame:
     return latest.selectExpr("product_id", *PRODUCT_ATTRIBUTES, "landed_at AS last_updated_timestamp")
 
 
-def current_product_values(delivered: DataFrame, *attributes: str) -> DataFrame:
+def upsert_products_by_age(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The silver products after rows of any loads, in any order: an older row never replaces a newer one."""
+    ids = delivered.selectExpr("product_id AS delivered_id").distinct()
+    same_id = F.expr("product_id <=> delivered_id")
+    contested = stored.join(ids, same_id, "left_semi").withColumnRenamed("last_updated_timestamp", "landed_at")
+    winners = products_from_loads(contested.unionByName(type_products(delivered)))
+    return stored.join(ids, same_id, "left_anti").unionByName(winners)
+
+
+def current_product_values(delivered: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """Some attributes of ``products_from_loads`` for each product that has an id."""
     return latest_values(type_products(delivered), "product_id", "landed_at", PRODUCT_ATTRIBUTES, attributes)
 
 
-def dedupe_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per load and product id, with how many ``copies`` were delivered and how many ``variants`` of them."""
+def one_row_per_load(delivered: DataFrame) -> DataFrame:
+    """One unchanged row per load and product id, with the number of ``copies`` and of ``variants`` among them."""
     keys = ["landed_at", "product_id"]
-    variants = RAW_PRODUCTS.read(spark, data_dir).groupBy(*keys, *PRODUCT_ATTRIBUTES).count()
-    return least_per_key(variants, keys, PRODUCT_ATTRIBUTES, F.sum("count").alias("copies"), F.count("*").alias("variants"))
+    variants = delivered.groupBy(*keys, *PRODUCT_ATTRIBUTES).count()
+    counts = F.sum("count").alias("copies"), F.count("*").alias("variants")
+    return least_per_key(variants, keys, PRODUCT_ATTRIBUTES, *counts)
 
 
-def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The list price periods that the upsert overwrites, each with the price before it."""
-    sightings = product_sightings(RAW_PRODUCTS.read(spark, data_dir).where("product_id IS NOT NULL"))
+def price_periods(delivered: DataFrame) -> DataFrame:
+    """One row per period in which a product kept its list price, with the price before it."""
+    sightings = product_sightings(delivered.where("product_id IS NOT NULL"))
     previous = F.lag("price_per_product").over(Window.partitionBy("product_id").orderBy("valid_from"))
     periods = history_from_sightings(sightings, "product_id", ["price_per_product"])
     return periods.select("product_id", *VALIDITY, "price_per_product", previous.alias("previous_price"))
+
+
+def archived_products(
+    spark: SparkSession, data_dir: str, attributes: Sequence[str] = ("category", "sub_category")
+) -> DataFrame:
+    """``current_product_values`` after all loads of the archive."""
+    return current_product_values(RAW_PRODUCTS.read(spark, data_dir), attributes)
+
+
+def dedupe_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product load reduced to one row per product, showing where the delivered rows conflicted."""
+    return one_row_per_load(RAW_PRODUCTS.read(spark, data_dir))
+
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The list price periods that the upsert overwrites, each with the price before it."""
+    return price_periods(RAW_PRODUCTS.read(spark, data_dir))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.history import differs
 from tillworks.operators.survivors import least
-from tillworks.plans.customers import customer_sightings, silver_history_from_loads
+from tillworks.plans.customers import customer_sightings, identified_silver_versions
 from tillworks.plans.products import type_products
-from tillworks.sources.deliveries import RAW_CUSTOMERS, RAW_PRODUCTS
+from tillworks.sources.deliveries import RAW_CUSTOMERS, RAW_PRODUCTS, in_newest_load
 from tillworks.tables import CUSTOMER_ATTRIBUTES, PRODUCT_ATTRIBUTES
 
 
@@ -38,14 +38,14 @@ def preview_merge(history: DataFrame, load: DataFrame) -> DataFrame:
 
 def overlapping_versions(history: DataFrame, key: str) -> DataFrame:
     """Each pair of versions of one key whose periods share an instant. A key has at most one version per load."""
-    overlapping = "filter(periods, later -> earlier.valid_from < later.valid_from AND later.valid_from < earlier.valid_to)"
+    begins_within = "earlier.valid_from < later.valid_from AND later.valid_from < earlier.valid_to"
     return (
         history.where(f"{key} IS NOT NULL AND valid_from < valid_to")
         .groupBy(key)
         .agg(F.expr("collect_list(struct(valid_from, valid_to, is_current)) AS periods"))
         .where("size(periods) > 1")
         .selectExpr(key, "periods", "explode(periods) AS earlier")
-        .selectExpr(key, "earlier", f"explode({overlapping}) AS later")
+        .selectExpr(key, "earlier", f"explode(filter(periods, later -> {begins_within})) AS later")
         .selectExpr(
             key,
             "earlier.valid_from AS earlier_from",
@@ -56,24 +56,11 @@ def overlapping_versions(history: DataFrame, key: str) -> DataFrame:
     )
 
 
-def customer_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dry run of the archive's newest customer load against the history of all loads before it."""
-    delivered = RAW_CUSTOMERS.read(spark, data_dir)
-    is_newest = F.col("landed_at") == delivered.agg(F.max("landed_at")).scalar()
-    identified = delivered.where("customer_id IS NOT NULL")
-    return preview_merge(silver_history_from_loads(identified.where(~is_newest)), identified.where(is_newest))
-
-
-def customer_history_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overlapping periods in the silver customer history, which closing old versions again leaves behind."""
-    return overlapping_versions(silver_history_from_loads(RAW_CUSTOMERS.read(spark, data_dir)), "customer_id")
-
-
-def product_upsert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per load, how many products the upsert inserted, changed, merely restamped and left alone."""
+def upsert_effects(delivered_products: DataFrame) -> DataFrame:
+    """What upserting the loads in order does, counted per load, from one pass and without running the upserts."""
     stored = F.lag("new").over(Window.partitionBy("product_id").orderBy("landed_at"))
     per_load = (
-        type_products(RAW_PRODUCTS.read(spark, data_dir))
+        type_products(delivered_products)
         .groupBy("product_id", "landed_at")
         .agg(least(PRODUCT_ATTRIBUTES).alias("new"), F.count("*").alias("copies"))
         .withColumn("old", F.when(F.col("product_id").isNotNull(), stored))
@@ -90,3 +77,20 @@ def product_upsert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     # This window has one row per load, however large the loads are.
     stored_before = F.sum("inserted").over(Window.orderBy("landed_at")) - F.col("inserted")
     return per_load.withColumn("untouched", stored_before - F.col("changed") - F.col("unchanged"))
+
+
+def customer_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dry run of the newest customer load against the history of all loads before it, with the changes it misses."""
+    delivered = RAW_CUSTOMERS.read(spark, data_dir)
+    is_newest = in_newest_load(delivered)
+    return preview_merge(identified_silver_versions(delivered.where(~is_newest)), delivered.where(is_newest))
+
+
+def customer_history_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overlapping periods in the silver customer history, which closing old versions again leaves behind."""
+    return overlapping_versions(identified_silver_versions(RAW_CUSTOMERS.read(spark, data_dir)), "customer_id")
+
+
+def product_upsert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load, how many products the upsert inserted, changed, merely restamped and left alone."""
+    return upsert_effects(RAW_PRODUCTS.read(spark, data_dir))

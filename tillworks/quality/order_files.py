@@ -1,4 +1,4 @@
-"""Looking at order files before they are loaded."""
+"""Looking at order files before they are loaded. ``files`` has one row per file, with ``file_id`` and ``content``."""
 
 from __future__ import annotations
 
@@ -9,17 +9,17 @@ from tillworks.functions.text import column_name
 from tillworks.operators.lookup import lookup
 from tillworks.scratch import materialize, measure
 from tillworks.sources.deliveries import ORDER_FILES
-from tillworks.sources.order_documents import parse_documents
+from tillworks.sources.json_files import parse_documents
 from tillworks.tables import ORDER_FIELDS
 
 
-def order_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_files(files: DataFrame) -> DataFrame:
     """Per file: whether it is ``ok``, ``empty`` or ``unreadable``, its records and size, and the file it repeats.
 
     Only a digest of each file is shuffled, never its text.
     """
-    files = materialize(
-        parse_documents(ORDER_FILES.read(spark, data_dir)).selectExpr(
+    checked = materialize(
+        parse_documents(files).selectExpr(
             "file_id",
             "status",
             "bigint(coalesce(array_size(objects), 0)) AS records",
@@ -27,17 +27,17 @@ def order_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             "sha2(content, 256) AS digest",
         )
     )
-    repeated = files.groupBy("digest").agg(F.min("file_id").alias("original"), F.count("*").alias("copies")).where("copies > 1")
-    return lookup(files, digest=measure(repeated)).selectExpr(
+    contents = checked.groupBy("digest").agg(F.min("file_id").alias("original"), F.count("*").alias("copies"))
+    return lookup(checked, digest=measure(contents.where("copies > 1"))).selectExpr(
         "file_id", "status", "records", "size_bytes", "nullif(original, file_id) AS copy_of"
     )
 
 
-def infer_order_file_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields that the order files really have, with their spellings and types, to reveal drift from bronze."""
+def infer_fields(files: DataFrame) -> DataFrame:
+    """Per normalised field name: its spellings, files, non-null values, and the narrowest type that holds them."""
     # Variants keep what a text loses: whether a number was quoted and whether it was written with a fraction.
     values = (
-        parse_documents(ORDER_FILES.read(spark, data_dir), value_type="variant")
+        parse_documents(files, value_type="variant")
         .selectExpr("file_id", "explode_outer(objects) AS object")
         .selectExpr("file_id", "explode(object) AS (label, value)")
         .groupBy("file_id", "label", F.expr("coalesce(schema_of_variant(value), 'VOID') AS kind"))
@@ -49,13 +49,20 @@ def infer_order_file_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         WHEN every(kind IN ('VOID', 'BIGINT', 'DOUBLE') OR startswith(kind, 'DECIMAL')) THEN 'double'
         WHEN every(kind IN ('VOID', 'BOOLEAN')) THEN 'boolean'
         ELSE 'string' END"""
-    return (
-        values.groupBy(column_name("label").alias("field_name"))
-        .agg(
-            F.count_distinct("label").alias("spellings"),
-            F.count_distinct("file_id").alias("files"),
-            F.expr("sum(if(kind = 'VOID', 0, count)) AS filled"),
-            F.expr(inferred_type).alias("inferred_type"),
-        )
-        .withColumn("in_bronze", F.col("field_name").isin(*ORDER_FIELDS))
+    return values.groupBy(column_name("label").alias("field_name")).agg(
+        F.count_distinct("label").alias("spellings"),
+        F.count_distinct("file_id").alias("files"),
+        F.expr("sum(if(kind = 'VOID', 0, count)) AS filled"),
+        F.expr(inferred_type).alias("inferred_type"),
     )
+
+
+def order_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed order file checked before loading: unreadable, empty or delivered twice."""
+    return audit_files(ORDER_FILES.read(spark, data_dir))
+
+
+def infer_order_file_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that the order files really have, with their spellings and types, to reveal drift from bronze."""
+    fields = infer_fields(ORDER_FILES.read(spark, data_dir))
+    return fields.withColumn("in_bronze", F.col("field_name").isin(*ORDER_FIELDS))

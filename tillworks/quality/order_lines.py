@@ -1,82 +1,36 @@
-"""Order lines that silver would quietly turn into nulls and unknowns, and what becomes of their profit."""
+"""Explaining the odd rows of the reports: the ``unknown`` profit, the null year, the inflated and the moving totals."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import day_first_date
+from tillworks.functions.dates import day_first_date, utc_date
+from tillworks.functions.evaluation import evaluated_once
 from tillworks.functions.numbers import TOTAL, money_total, to_cents
 from tillworks.functions.text import ascii_lower
-from tillworks.operators.lookup import lookup
+from tillworks.operators.percentiles import summarize_days
 from tillworks.plans.customers import clean_customers
-from tillworks.plans.orders import type_order_lines
+from tillworks.plans.orders import dated_only, type_order_lines
 from tillworks.plans.profit import totals_per_customer_version
-from tillworks.scratch import measure
-from tillworks.session import side_by_side
 from tillworks.sources.deliveries import RAW_CUSTOMERS, RAW_ORDERS, RAW_PRODUCTS
-from tillworks.tables import Table
-from tillworks.warehouse import Warehouse
-
-ACCEPTED_LINES = Table("bronze", "accepted_orders", RAW_ORDERS.fields)
-QUARANTINED_LINES = Table("bronze", "quarantined_orders", RAW_ORDERS.fields | {"reasons": "string"})
-
-# The reasons for setting a line aside, in the order in which they are listed, and when each applies.
-LINE_CHECKS = {
-    "bad_order_date": "ordered_on IS NULL",
-    "bad_ship_date": "shipped_on IS NULL",
-    "bad_profit": "profit_in_cents IS NULL",
-    "shipped_before_ordered": "shipped_on < ordered_on",
-    "unknown_product": "known_product IS NULL",
-    "unknown_customer": "known_customer IS NULL",
-}
-
-
-def with_reasons(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add ``reasons`` to untyped lines: the failed checks, separated by commas, or an empty text."""
-    product_ids, customer_ids = side_by_side(
-        lines.sparkSession,
-        lambda: measure(products.selectExpr("product_id", "true AS known_product").distinct()),
-        lambda: measure(customers.selectExpr("customer_id", "true AS known_customer").distinct()),
-    )
-    typed = {
-        "ordered_on": day_first_date(F.col("order_date")),
-        "shipped_on": day_first_date(F.col("ship_date")),
-        "profit_in_cents": to_cents(F.col("profit")),
-    }
-    failed = ", ".join(f"if({condition}, '{reason}', NULL)" for reason, condition in LINE_CHECKS.items())
-    return (
-        lookup(lines, product_id=product_ids, customer_id=customer_ids)
-        .withColumns(typed)
-        .selectExpr(*lines.columns, f"concat_ws(',', {failed}) AS reasons")
-    )
-
-
-def quarantine(warehouse: Warehouse, lines: DataFrame, products: DataFrame, customers: DataFrame) -> None:
-    """Store every line unchanged, in the accepted table or with its reasons in the quarantine table."""
-    warehouse.create(ACCEPTED_LINES, QUARANTINED_LINES)
-    checked = with_reasons(lines, products, customers)
-    for table, staged in warehouse.stage_split(checked, F.col("reasons") == "", ACCEPTED_LINES, QUARANTINED_LINES).items():
-        warehouse.publish(table, [staged])
-
 
-def quarantine_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine table for the archive, checked against the products and cleaned customers of all loads."""
-    warehouse = Warehouse.scratch(spark)
-    customers = clean_customers(RAW_CUSTOMERS.read(spark, data_dir))
-    quarantine(warehouse, RAW_ORDERS.read(spark, data_dir), RAW_PRODUCTS.read(spark, data_dir), customers)
-    return warehouse.read(QUARANTINED_LINES)
+# Layouts in which dates arrive although silver does not accept them, and how each becomes day/month/year.
+DATE_REPAIRS = {
+    "stray_white_space": (r"\A\s*(\d+)/(\d+)/(\d+)\s*\z", "$1/$2/$3"),
+    "year_first": (r"\A(\d{4})-(\d+)-(\d+)\z", "$3/$2/$1"),
+    "two_digit_year": (r"\A(\d+)/(\d+)/(\d\d)\z", "$1/$2/20$3"),
+    "month_first": (r"\A(\d+)/(\d+)/(\d{4})\z", "$2/$1/$3"),
+}
 
 
-def orphan_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product and customer ids on order lines that silver lacks, with the cause and the profit at stake."""
+def orphan_keys(lines: DataFrame, delivered_products: DataFrame, delivered_customers: DataFrame) -> DataFrame:
+    """Per product or customer id on typed lines that silver lacks: the ``cause``, the lines and their profit."""
     key = ["dimension", "id"]
-    customers = RAW_CUSTOMERS.read(spark, data_dir)
     delivered = (
-        RAW_PRODUCTS.read(spark, data_dir)
-        .selectExpr("'product' AS dimension", "product_id AS id", "true AS known")
-        .union(clean_customers(customers).selectExpr("'customer'", "customer_id", "true"))
-        .union(customers.selectExpr("'customer'", "customer_id", "false"))
+        delivered_products.selectExpr("'product' AS dimension", "product_id AS id", "true AS known")
+        .union(clean_customers(delivered_customers).selectExpr("'customer'", "customer_id", "true"))
+        .union(delivered_customers.selectExpr("'customer'", "customer_id", "false"))
         .groupBy(key)
         .agg(F.bool_or("known").alias("known"))
     )
@@ -88,8 +42,7 @@ def orphan_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         WHEN has_lookalike THEN 'case_or_blanks'
         ELSE 'never_delivered' END"""
     return (
-        type_order_lines(spark, data_dir)
-        .selectExpr("inline(array(('product', product_id AS id), ('customer', customer_id AS id))) AS (dimension, id)", "profit")
+        lines.selectExpr("stack(2, 'product', product_id, 'customer', customer_id) AS (dimension, id)", "profit")
         .groupBy(key)
         .agg(F.count("*").alias("line_count"), money_total("profit").alias("total_profit"))
         .join(delivered, key, "left")
@@ -100,21 +53,48 @@ def orphan_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def profit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines and profit per year in bronze, beside what silver and gold make of them through customer versions."""
-    bronze = (
-        type_order_lines(spark, data_dir)
-        .groupBy(F.year("order_date").alias("year"))
+def undated_causes(delivered: DataFrame) -> DataFrame:
+    """The untyped lines without a usable order date, by ``cause`` and by the year that a repair would give them.
+
+    The cause is ``missing``, the first of ``DATE_REPAIRS`` that yields a date, or else ``not_a_date``. Lines are
+    summed per text first, so each different text is examined once.
+    """
+    repaired = {cause: day_first_date(F.regexp_replace("order_date", *fix)) for cause, fix in DATE_REPAIRS.items()}
+    repairable = " ".join(f"WHEN {cause} IS NOT NULL THEN '{cause}'" for cause in DATE_REPAIRS)
+    cause = f"CASE WHEN coalesce(trim(order_date), '') = '' THEN 'missing' {repairable} ELSE 'not_a_date' END"
+    return (
+        delivered.groupBy("order_date")
+        .agg(F.count("*").alias("lines"), F.sum(to_cents(F.col("profit"))).alias("profit"))
+        .withColumn("accepted", evaluated_once(day_first_date("order_date")))
+        .where("accepted IS NULL")
+        .withColumns(repaired)
+        .groupBy(F.expr(cause).alias("cause"), F.year(F.coalesce(*DATE_REPAIRS)).alias("probable_year"))
         .agg(
-            F.count("*").alias("bronze_lines"),
-            F.expr("count_if(profit IS NULL) AS lines_without_profit"),
-            money_total("profit").alias("bronze_profit"),
+            F.sum("lines").alias("line_count"),
+            money_total("profit").alias("total_profit"),
+            F.min("order_date").alias("example"),
         )
     )
-    gold = (
-        totals_per_customer_version(spark, data_dir)
-        .groupBy(F.col("year").alias("gold_year"))
-        .agg(F.sum("line_count").alias("silver_rows"), money_total("total_profit").alias("gold_profit"))
+
+
+def arrival_delays(lines: DataFrame) -> DataFrame:
+    """Days from the order to its landing, in UTC, per order month. Typed lines dated after they landed are left out."""
+    delays = dated_only(lines).select(
+        F.trunc("order_date", "month").alias("order_month"),
+        F.datediff(utc_date("landed_at"), "order_date").alias("days"),
+    )
+    return summarize_days(delays.where("days >= 0"), ["order_month"])
+
+
+def reconcile_profit(lines: DataFrame, gold_totals: DataFrame) -> DataFrame:
+    """Per year, the count and profit of typed lines beside those of the ``profit_totals`` that were made of them."""
+    bronze = lines.groupBy(F.year("order_date").alias("year")).agg(
+        F.count("*").alias("bronze_lines"),
+        F.expr("count_if(profit IS NULL) AS lines_without_profit"),
+        money_total("profit").alias("bronze_profit"),
+    )
+    gold = gold_totals.groupBy(F.col("year").alias("gold_year")).agg(
+        F.sum("line_count").alias("silver_rows"), money_total("total_profit").alias("gold_profit")
     )
     return bronze.join(gold, F.expr("year <=> gold_year")).selectExpr(
         "year",
@@ -125,3 +105,24 @@ def profit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         "gold_profit",
         f"CAST(gold_profit - bronze_profit AS {TOTAL}) AS overcount",
     )
+
+
+def orphan_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product and customer ids on order lines that silver lacks, with the cause and the profit at stake."""
+    products, customers = RAW_PRODUCTS.read(spark, data_dir), RAW_CUSTOMERS.read(spark, data_dir)
+    return orphan_keys(type_order_lines(spark, data_dir), products, customers)
+
+
+def unusable_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why lines fall into the null year of the reports, and the years that their profit probably belongs to."""
+    return undated_causes(RAW_ORDERS.read(spark, data_dir))
+
+
+def order_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after the order its lines land, per month: how long a month's totals keep moving."""
+    return arrival_delays(type_order_lines(spark, data_dir))
+
+
+def profit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and profit per year in bronze, beside what silver and gold make of them through customer versions."""
+    return reconcile_profit(type_order_lines(spark, data_dir), totals_per_customer_version(spark, data_dir))

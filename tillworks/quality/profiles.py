@@ -29,19 +29,23 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     The table is read once. Each cell becomes a row, with its value in a slot of its own type, and equal cells are
     counted before the shuffle. One cell of weight 0 per column keeps the columns of an empty table in the result.
     """
-    slots = {kind: f"slot_{at}" for at, kind in enumerate(dict.fromkeys(["string", *(kind for _, kind in rows.dtypes)]))}
+    kinds = dict.fromkeys(["string", *(kind for _, kind in rows.dtypes)])
+    slots = {kind: f"slot_{number}" for number, kind in enumerate(kinds)}
 
     def cell(name: str, own_kind: str) -> str:
-        values = (f"{f'`{name}`' if kind == own_kind else f'CAST(NULL AS {kind})'} AS {slot}" for kind, slot in slots.items())
-        return f"struct('{name}' AS column_name, {own_kind == 'string'} AS is_text, {', '.join(values)})"
+        values = {kind: f"CAST(NULL AS {kind})" for kind in kinds} | {own_kind: f"`{name}`"}
+        filled = ", ".join(f"{values[kind]} AS {slot}" for kind, slot in slots.items())
+        return f"struct('{name}' AS column_name, {own_kind == 'string'} AS is_text, {filled})"
 
     cells = f"inline(array({', '.join(cell(name, kind) for name, kind in rows.dtypes)}))"
     blank_row = rows.sparkSession.range(1).select([F.lit(None).cast(kind).alias(name) for name, kind in rows.dtypes])
-    values = rows.selectExpr(cells).groupBy("column_name", "is_text", *slots.values()).count()
     is_null = " AND ".join(f"{slot} IS NULL" for slot in slots.values())
     text = slots["string"]
     return (
-        values.union(blank_row.selectExpr(cells, "0"))
+        rows.selectExpr(cells)
+        .groupBy("column_name", "is_text", *slots.values())
+        .count()
+        .union(blank_row.selectExpr(cells, "0"))
         .groupBy("column_name", "is_text")
         .agg(
             F.expr("sum(count) AS row_count"),
@@ -54,21 +58,11 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     )
 
 
-def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profile of every source column of the three raw tables, on uncleaned values."""
-    profiles = (
-        profile_columns(feed.read(spark, data_dir).drop("landed_at")).selectExpr(f"'{feed.name}' AS table_name", "*")
-        for feed in (RAW_ORDERS, RAW_CUSTOMERS, RAW_PRODUCTS)
-    )
-    return reduce(DataFrame.unionByName, profiles)
-
-
-def customer_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per load, how many customer rows each cleaning rule dropped, changed or rejected."""
-    delivered = RAW_CUSTOMERS.read(spark, data_dir).withColumn("raw", F.struct("customer_name", "email", "address"))
+def cleaning_effects(delivered_customers: DataFrame) -> DataFrame:
+    """Per load, the rows that came in, those that cleaning drops, and the ``CLEANING_EFFECTS`` on the others."""
     kept = f"customer_name != '{MISSING_CELL}'"
     return (
-        clean_values(delivered)
+        clean_values(delivered_customers.withColumn("raw", F.struct("customer_name", "email", "address")))
         .groupBy("landed_at")
         .agg(
             F.expr("count(*) AS rows_in"),
@@ -77,3 +71,17 @@ def customer_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             *(F.expr(f"count_if({kept} AND {effect}) AS {name}") for name, effect in CLEANING_EFFECTS.items()),
         )
     )
+
+
+def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, distinct values and text lengths of every source column of the three raw tables, uncleaned."""
+    profiles = (
+        profile_columns(feed.read(spark, data_dir).drop("landed_at")).selectExpr(f"'{feed.name}' AS table_name", "*")
+        for feed in (RAW_ORDERS, RAW_CUSTOMERS, RAW_PRODUCTS)
+    )
+    return reduce(DataFrame.unionByName, profiles)
+
+
+def customer_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load, how many customer rows each cleaning rule dropped, changed or rejected."""
+    return cleaning_effects(RAW_CUSTOMERS.read(spark, data_dir))

@@ -1,30 +1,140 @@
-"""Finding the queries on the delivery archive by name."""
+"""The queries that run by name on a delivery archive. Each takes ``(spark, data_dir)`` and returns a DataFrame."""
 
 from __future__ import annotations
 
-import importlib
-import inspect
-import pkgutil
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-PACKAGES = ("plans", "jobs", "streaming", "quality", "analytics", "models")
+from tillworks.analytics import baskets, estimates, fulfilment, identity, people, sales
+from tillworks.analytics import customers as customer_value
+from tillworks.jobs import (
+    bronze,
+    catalog,
+    customer_history,
+    full_run,
+    gold,
+    late_orders,
+    order_ledger,
+    running_gold,
+    silver,
+)
+from tillworks.models import anomalies, categories, churn, losses, recommendations, segments, trends
+from tillworks.plans import customers, orders, products, profit
+from tillworks.quality import merges, order_files, order_lines, profiles, quarantine
+from tillworks.streaming import dimensions as dimension_streams
+from tillworks.streaming import orders as order_streams
+from tillworks.streaming import profit as profit_streams
 
+Query = Callable[[SparkSession, str], DataFrame]
 
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the library whose first parameters are ``(spark, data_dir)`` and that returns rows."""
-    found = {}
-    for name in PACKAGES:
-        package = importlib.import_module(f"tillworks.{name}")
-        for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            members = vars(importlib.import_module(info.name)).values()
-            found.update({member.__name__: member for member in members if _is_query(member, info.name)})
-    return found
+TOPICS: dict[str, list[Query]] = {
+    "Landing to gold": [
+        catalog.create_layer_tables,
+        bronze.ingest_products_csv,
+        bronze.ingest_customers_sheet,
+        bronze.ingest_orders_json,
+        bronze.load_bronze_layer,
+        customers.clean_customer_records,
+        orders.type_order_lines,
+        silver.silver_products_upsert,
+        silver.silver_customers_merge,
+        silver.silver_orders_information,
+        silver.build_silver_layer,
+        silver.silver_merge_restart,
+        gold.gold_profit_agg,
+        full_run.landing_to_gold_first_run,
+        full_run.landing_to_gold_next_run,
+    ],
+    "Profit reports": [
+        gold.profit_by_year,
+        gold.profit_by_year_category,
+        gold.profit_by_customer,
+        gold.profit_by_customer_year,
+        gold.gold_profit_counted_once,
+        profit.profit_rollups_counted_once,
+        profit.gold_restatement,
+    ],
+    "History": [
+        customer_history.customer_history_null_safe,
+        customer_history.customer_history_backdated_load,
+        customers.current_customers,
+        customers.customers_as_of_date,
+        customers.customer_change_log,
+        products.dedupe_products,
+        products.product_price_history,
+        orders.orders_with_current_attributes,
+        orders.orders_with_customer_as_of,
+    ],
+    "Incremental refreshes": [
+        order_ledger.order_lines_upsert,
+        late_orders.silver_orders_late_refresh,
+        running_gold.gold_incremental_refresh,
+    ],
+    "Streams": [
+        order_streams.stream_order_files_to_bronze,
+        order_streams.stream_drop_resent_lines,
+        order_streams.stream_enrich_orders,
+        dimension_streams.stream_products_upsert,
+        dimension_streams.stream_customer_history,
+        profit_streams.stream_gold_profit,
+        profit_streams.stream_weekly_profit,
+    ],
+    "Data quality": [
+        order_files.order_file_audit,
+        order_files.infer_order_file_schema,
+        profiles.bronze_column_profile,
+        profiles.customer_cleaning_audit,
+        quarantine.quarantine_order_lines,
+        order_lines.orphan_order_keys,
+        order_lines.unusable_order_dates,
+        order_lines.order_arrival_delays,
+        order_lines.profit_reconciliation,
+        merges.product_upsert_audit,
+        merges.customer_merge_preview,
+        merges.customer_history_overlaps,
+    ],
+    "Sales": [
+        sales.profit_year_over_year,
+        sales.daily_profit_running,
+        sales.loss_making_products,
+        sales.profit_by_discount,
+        sales.revenue_against_list_price,
+        fulfilment.shipping_delay_by_mode,
+        fulfilment.order_totals,
+        baskets.products_bought_together,
+        baskets.product_copurchase_rank,
+        baskets.frequent_sub_category_sets,
+    ],
+    "Customers": [
+        customer_value.top_customers_per_year,
+        customer_value.customer_profit_concentration,
+        customer_value.customer_rfm_scores,
+        customer_value.customer_cohort_profit,
+        customer_value.profit_by_segment_then_and_now,
+        customer_value.customer_name_collisions,
+        identity.customer_near_duplicates,
+        identity.customer_identity_clusters,
+        people.customer_golden_records,
+        people.customer_golden_ids,
+        people.profit_by_person,
+    ],
+    "Estimates and samples": [
+        estimates.approx_distinct_customers,
+        estimates.approx_profit_quantiles,
+        estimates.approx_heavy_order_keys,
+        estimates.audit_sample_of_orders,
+    ],
+    "Models": [
+        trends.discount_margin_regression,
+        trends.monthly_profit_forecast,
+        losses.loss_line_classifier,
+        churn.customer_churn_scores,
+        categories.product_category_from_name,
+        segments.customer_value_segments,
+        recommendations.product_recommendations,
+        anomalies.order_line_anomaly_scores,
+    ],
+}
 
-
-def _is_query(member: object, module: str) -> bool:
-    if not inspect.isfunction(member) or member.__module__ != module or member.__name__.startswith("_"):
-        return False
-    signature = inspect.signature(member)
-    return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"
+QUERIES: dict[str, Query] = {query.__name__: query for queries in TOPICS.values() for query in queries}

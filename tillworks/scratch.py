@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -44,19 +44,27 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def measure(rows: DataFrame) -> Measured:
     """Materialize rows, counting them and their bytes on the way."""
+    counts = Observation()
+    return Measured(materialize(rows.observe(counts, *_counts_of(rows))), **counts.get)
+
+
+def measure_stored(rows: DataFrame) -> Measured:
+    """Count rows and bytes without making a copy, for rows that come straight from files that no longer change."""
+    return Measured(rows, *rows.agg(*_counts_of(rows)).first())
+
+
+def _counts_of(rows: DataFrame) -> list[Column]:
     row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)
-    observation = Observation()
-    counted = rows.observe(observation, F.expr("count(*) AS row_count"), F.expr(f"nvl(sum({row_bytes}), 0) AS size_bytes"))
-    return Measured(materialize(counted), **observation.get)
+    return [F.expr("count(*) AS row_count"), F.expr(f"coalesce(sum({row_bytes}), 0) AS size_bytes")]
 
 
 def _bytes_of(value: str, data_type: DataType) -> str:
     """SQL for an upper bound on the bytes that a value takes in a row."""
     if isinstance(data_type, ArrayType):
         elements = f"aggregate({value}, 0L, (bytes, element) -> bytes + {_bytes_of('element', data_type.elementType)})"
-        return f"{BYTES_PER_VALUE} + nvl({elements}, 0)"
+        return f"{BYTES_PER_VALUE} + coalesce({elements}, 0)"
     if isinstance(data_type, (StringType, BinaryType)):
-        return f"{BYTES_PER_VALUE}L + nvl(octet_length({value}), 0)"
+        return f"{BYTES_PER_VALUE}L + coalesce(octet_length({value}), 0)"
     if isinstance(data_type, (MapType, StructType)):
         raise TypeError(f"cannot measure {value} of type {data_type.simpleString()}")
     return f"{BYTES_PER_VALUE}L"

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.tables import ARRIVAL_FIELDS, CUSTOMER_FIELDS, ORDER_FIELDS, PRODUCT_FIELDS, ddl
 
@@ -48,6 +49,11 @@ def load_times(rows: DataFrame) -> list[int]:
     return sorted(time for (time,) in rows.selectExpr("unix_micros(landed_at)").distinct().collect())
 
 
-def landed_at(time: int) -> str:
-    """SQL condition for the rows of one load."""
-    return f"landed_at = timestamp_micros({time})"
+def in_load(time: int) -> Column:
+    """Condition for the rows of the load with one of the ``load_times``."""
+    return F.expr(f"landed_at = timestamp_micros({time})")
+
+
+def in_newest_load(rows: DataFrame) -> Column:
+    """Condition for those of the rows that landed last."""
+    return F.col("landed_at") == rows.agg(F.max("landed_at")).scalar()

@@ -1,54 +1,76 @@
-"""Landing folders: ``products``, ``customers`` and ``orders``, each holding the files of one delivery."""
+"""The files of one delivery, as a file, folder or pattern for each bronze table."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
+from posixpath import splitext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.numbers import from_text
 from tillworks.scratch import scratch_folder
 from tillworks.session import side_by_side
+from tillworks.sources.csv_files import read_csv_files
 from tillworks.sources.deliveries import CUSTOMER_FILES, ORDER_FILES, PRODUCT_FILES
-from tillworks.tables import ddl
+from tillworks.sources.json_files import read_json_documents, read_json_lines
+from tillworks.sources.workbooks import read_workbooks
+from tillworks.tables import BRONZE_CUSTOMERS, BRONZE_ORDERS, BRONZE_PRODUCTS, BRONZE_TABLES, Table
 
-ARCHIVED_FILES = {"products": PRODUCT_FILES, "customers": CUSTOMER_FILES, "orders": ORDER_FILES}
+Landing = dict[Table, str]
 
-# Left to guess, the reader takes a file's first line ending for all of them and glues records that end otherwise.
-# Splitting at line feeds is right for both kinds; treating a leading CR as a comment skips blank CRLF lines.
-CSV_DIALECT = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n", "comment": "\r"}
+ARCHIVED_FILES = {BRONZE_PRODUCTS: PRODUCT_FILES, BRONZE_CUSTOMERS: CUSTOMER_FILES, BRONZE_ORDERS: ORDER_FILES}
+USUAL_FORMATS = {BRONZE_PRODUCTS: ".csv", BRONZE_CUSTOMERS: ".csv", BRONZE_ORDERS: ".json"}
 
 
-def read_csv_files(spark: SparkSession, path: str, fields: dict[str, str]) -> DataFrame:
-    """Read CSV files by position. Missing, empty and malformed fields are null; no record is dropped.
-
-    Quoted fields may span lines, so a file cannot be split: the work is spread file by file.
-    """
-    names = list(fields)
-    texts = spark.read.schema(ddl(dict.fromkeys(names, "string"))).options(**CSV_DIALECT).csv(path)
-    texts = texts.selectExpr([_without_line_end(name, names[at + 1 :]) for at, name in enumerate(names)])
-    return texts.select([from_text(F.col(name), kind).alias(name) for name, kind in fields.items()])
-
-
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per text file, with its ``file_path`` and ``content``."""
-    return spark.read.text(path, wholetext=True).selectExpr("_metadata.file_path", "value AS content")
+def landing_under(folder: str, tables: Sequence[Table] = BRONZE_TABLES) -> Landing:
+    """The usual layout: the sub-folders ``products``, ``customers`` and ``orders``."""
+    return {table: f"{folder}/{table.name}" for table in tables}
 
 
-def restore_landing(spark: SparkSession, data_dir: str, *folders: str) -> str:
-    """Write the archived delivery back out as files, by default all three folders, and return where they lie."""
-    landing_dir = scratch_folder(spark)
+def read_landing(spark: SparkSession, table: Table, path: str) -> DataFrame:
+    """The delivered rows for a bronze table, in the format that the path's ending names or else the usual one.
 
-    def restore(folder: str) -> None:
-        contents = ARCHIVED_FILES[folder].read(spark, data_dir).select("content")
-        contents.write.option("maxRecordsPerFile", 1).text(f"{landing_dir}/{folder}")
-
-    side_by_side(spark, *(partial(restore, folder) for folder in folders or ARCHIVED_FILES))
-    return landing_dir
-
-
-def _without_line_end(name: str, later: list[str]) -> str:
-    """SQL that removes the CR which a CRLF line ending leaves on the record's last field."""
-    ends_record = " AND ".join([f"endswith({name}, '\\r')", *(f"{other} IS NULL" for other in later)])
-    return f"if({ends_record}, nullif(left({name}, length({name}) - 1), ''), {name}) AS {name}"
+    From JSON there are two more columns, ``file_path`` and ``readable``, and a row for each unreadable document.
+    """
+    readers = {
+        ".csv": read_csv_files,
+        ".xlsx": read_workbooks,
+        ".json": read_json_documents,
+        ".jsonl": read_json_lines,
+        ".parquet": read_parquet_files,
+    }
+    read = readers.get(splitext(path)[1].lower(), readers[USUAL_FORMATS[table]])
+    return read(spark, path, table.fields)
+
+
+def read_parquet_files(spark: SparkSession, path: str, fields: dict[str, str]) -> DataFrame:
+    """Read Parquet files by normalised column name. Missing columns and values that do not convert are null."""
+    rows = normalize_column_names(spark.read.parquet(path))
+    values = {name: F.col(name) if name in rows.columns else F.lit(None) for name in fields}
+    return rows.select([values[name].try_cast(kind).alias(name) for name, kind in fields.items()])
+
+
+def normalize_column_names(rows: DataFrame) -> DataFrame:
+    """Rename columns such as ``Order ID`` to ``order_id``. Raises ``ValueError`` if two get the same name."""
+    names = [label.lower().replace(" ", "_") for label in rows.columns]
+    colliding = [label for label, name in zip(rows.columns, names) if names.count(name) > 1]
+    if colliding:
+        raise ValueError(f"columns differ only in case or spaces: {', '.join(colliding)}")
+    return rows.toDF(*names)
+
+
+def restore_landing(spark: SparkSession, data_dir: str, tables: Sequence[Table] = BRONZE_TABLES) -> Landing:
+    """Write the archived delivery back out as files in a scratch folder, so that it can be loaded again."""
+    landing = landing_under(scratch_folder(spark), tables)
+    cores = spark.sparkContext.defaultParallelism
+
+    def restore(table: Table) -> None:
+        files = ARCHIVED_FILES[table].read(spark, data_dir)
+        # The cost is per file written, so an archive of few large files would leave most cores idle.
+        if len(files.inputFiles()) < cores:
+            files = files.repartition(cores, "file_id")
+        files.select("content").write.option("maxRecordsPerFile", 1).text(landing[table])
+
+    side_by_side(spark, *(partial(restore, table) for table in tables))
+    return landing

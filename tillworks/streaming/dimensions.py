@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.jobs.customer_history import REVISABLE_HISTORY, SIGHTINGS, revise_history
-from tillworks.plans.products import products_from_loads, type_products
+from tillworks.plans.products import upsert_products_by_age
 from tillworks.sources.deliveries import RAW_CUSTOMERS, RAW_PRODUCTS
 from tillworks.streaming.sink import start_feeding
 from tillworks.tables import SILVER_PRODUCTS
@@ -19,8 +19,7 @@ def start_product_upsert(warehouse: Warehouse, products: DataFrame, every: str |
     """Keep ``silver.products`` current. Stored rows compete with new ones by age, so an older row never wins."""
 
     def merge(rows: DataFrame, batch: int) -> None:
-        stored = warehouse.read(SILVER_PRODUCTS).withColumnRenamed("last_updated_timestamp", "landed_at")
-        warehouse.replace(SILVER_PRODUCTS, products_from_loads(stored.unionByName(type_products(rows))), [batch])
+        warehouse.replace(SILVER_PRODUCTS, upsert_products_by_age(warehouse.read(SILVER_PRODUCTS), rows), [batch])
 
     return start_feeding(warehouse, SILVER_PRODUCTS, products, merge, every)
 

@@ -2,31 +2,32 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillworks.jobs.bronze import stage_readable
 from tillworks.plans.orders import Dimensions, current_dimensions, type_lines
 from tillworks.session import defaulting
 from tillworks.sources.deliveries import ORDER_FILES, RAW_ORDERS
-from tillworks.sources.order_documents import lines_and_unreadable_files
+from tillworks.sources.json_files import records_and_unreadable
 from tillworks.streaming.sink import start_feeding
 from tillworks.tables import ARRIVAL_FIELDS, ENRICHMENT_FIELDS, ORDER_FIELDS, TYPED_ORDER_FIELDS, Table
 from tillworks.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 ORIGIN_FIELDS = {"file_id": "bigint"} | ARRIVAL_FIELDS
 ORDER_FEED = Table("bronze", "order_feed", ORDER_FIELDS | ORIGIN_FIELDS, incremental=True)
 UNREADABLE_FEED_FILES = Table("bronze", "unreadable_feed_files", ORIGIN_FIELDS, incremental=True)
 DISTINCT_ORDERS = Table("bronze", "distinct_orders", ORDER_FIELDS, incremental=True)
-ENRICHED_ORDERS = Table("silver", "enriched_orders", TYPED_ORDER_FIELDS | ARRIVAL_FIELDS | ENRICHMENT_FIELDS, incremental=True)
+ENRICHED_ORDERS = Table(
+    "silver", "enriched_orders", TYPED_ORDER_FIELDS | ARRIVAL_FIELDS | ENRICHMENT_FIELDS, incremental=True
+)
 
 # State that grows with the lines belongs on the executors' disks, with only its changes uploaded per batch.
 LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -37,12 +38,13 @@ def start_order_feed(warehouse: Warehouse, files: DataFrame, every: str | None =
     warehouse.create(UNREADABLE_FEED_FILES)
 
     def append(rows: DataFrame, batch: int) -> None:
-        for table, staged in warehouse.stage_split(rows, F.col("readable"), ORDER_FEED, UNREADABLE_FEED_FILES).items():
+        for table, staged in stage_readable(warehouse, rows, ORDER_FEED, UNREADABLE_FEED_FILES).items():
             stored = warehouse.version(table)
             if batch not in stored.batches:
                 warehouse.publish(table, [*stored.folders, staged], [batch])
 
-    return start_feeding(warehouse, ORDER_FEED, lines_and_unreadable_files(files, list(ORIGIN_FIELDS)), append, every)
+    lines = records_and_unreadable(files, ORDER_FIELDS, keep=list(ORIGIN_FIELDS))
+    return start_feeding(warehouse, ORDER_FEED, lines, append, every)
 
 
 def start_dropping_resent_lines(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -79,8 +81,6 @@ def stream_order_files_to_bronze(spark: SparkSession, data_dir: str) -> DataFram
     """The stored order feed after streaming the archived order files."""
     warehouse = Warehouse.scratch(spark)
     start_order_feed(warehouse, ORDER_FILES.stream(spark, data_dir)).awaitTermination()
-    if not warehouse.read(UNREADABLE_FEED_FILES).isEmpty():
-        log.warning("skipped unreadable order files, listed in %s", UNREADABLE_FEED_FILES)
     return warehouse.read(ORDER_FEED)
 
 
@@ -94,5 +94,6 @@ def stream_drop_resent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lines after streaming the archived orders past the current products and customers."""
     warehouse = Warehouse.scratch(spark)
-    start_enriching(warehouse, RAW_ORDERS.stream(spark, data_dir), current_dimensions(spark, data_dir)).awaitTermination()
+    dimensions = current_dimensions(spark, data_dir)
+    start_enriching(warehouse, RAW_ORDERS.stream(spark, data_dir), dimensions).awaitTermination()
     return warehouse.read(ENRICHED_ORDERS)

@@ -14,6 +14,9 @@ def ddl(fields: dict[str, str]) -> str:
 class Table:
     """Declaration of a stored table.
 
+    A table with ``many_partitions`` is shuffled by its partition column before it is written; otherwise every
+    task would leave a small file in each of them.
+
     An ``incremental`` table grows by appends or partition swaps and so spans several folders. The catalog
     cannot point at more than one, so such a table is read through ``Warehouse.read`` only.
     """
@@ -22,6 +25,7 @@ class Table:
     name: str
     fields: dict[str, str]
     partition_by: str | None = None
+    many_partitions: bool = False
     incremental: bool = False
 
     @property
@@ -101,15 +105,10 @@ SILVER_ORDERS = Table(
     "orders_information",
     TYPED_ORDER_FIELDS | ENRICHMENT_FIELDS | {"record_creation_timestamp": "timestamp"},
     partition_by="order_date",
+    many_partitions=True,
 )
 GOLD_PROFIT = Table("gold", "profit_agg", PROFIT_GROUP_FIELDS | {"total_profit": "decimal(20,2)"}, partition_by="year")
 
-LAYER_TABLES = (
-    BRONZE_PRODUCTS,
-    BRONZE_CUSTOMERS,
-    BRONZE_ORDERS,
-    SILVER_PRODUCTS,
-    SILVER_CUSTOMERS,
-    SILVER_ORDERS,
-    GOLD_PROFIT,
-)
+BRONZE_TABLES = (BRONZE_PRODUCTS, BRONZE_CUSTOMERS, BRONZE_ORDERS)
+SILVER_TABLES = (SILVER_PRODUCTS, SILVER_CUSTOMERS, SILVER_ORDERS)
+LAYER_TABLES = (*BRONZE_TABLES, *SILVER_TABLES, GOLD_PROFIT)

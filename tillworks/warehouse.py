@@ -32,7 +32,10 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Version:
-    """A published state of a table. Folders are relative to the warehouse root."""
+    """A published state of a table. Folders are relative to the warehouse root.
+
+    A batch is whatever number the table's job counts its input by: a load's time, or a stream's batch number.
+    """
 
     number: int
     folders: list[str]
@@ -69,8 +72,13 @@ class Warehouse:
                 empty = f"{_home(table)}/write=empty"
                 self._folder(empty).create()
                 self._record(table, Version(0, [empty], []))
+            self.attach(table)
+
+    def attach(self, *tables: Table) -> None:
+        """Make stored tables known to the catalog, which without a metastore starts empty in every session."""
+        for table in tables:
             if not table.incremental:
-                self._attach(table, self.version(table))
+                self._point_catalog(table, self.version(table))
 
     def exists(self, table: Table) -> bool:
         return bool(self._versions(table).names())
@@ -80,10 +88,10 @@ class Warehouse:
         for table in tables:
             self.version(table)
 
-    def version(self, table: Table) -> Version:
-        """The last published state of the table."""
+    def version(self, table: Table, number: int | None = None) -> Version:
+        """A published state of the table, by default the last."""
         versions = self._versions(table)
-        names = versions.names()
+        names = versions.names() if number is None else [_version_file(number)]
         if not names:
             raise MissingTableError(f"table {table} does not exist in {self.root}")
         return Version(**json.loads(versions.read_text(names[-1])))
@@ -94,13 +102,12 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         """The table as last published. Later writes do not change the returned rows."""
         version = self.version(table)
-        reader = self.spark.read.schema(ddl(table.fields))
-        if table.partition_by:
-            reader = reader.option("basePath", f"{self.root}/{_home(table)}")
-        with self._bounded_listing():
-            rows = reader.parquet(*(f"{self.root}/{folder}" for folder in version.folders)).selectExpr(table.columns)
-        # Saying that a new table is empty lets the optimizer drop the joins of a first merge.
-        return rows if version.number else rows.limit(0)
+        return self._scan(table, version.folders if version.number else [])
+
+    def read_difference(self, table: Table, before: Version, after: Version) -> tuple[DataFrame, DataFrame]:
+        """The rows of the partitions that left a partitioned table between two states, and of those that came."""
+        old, new = (set(self._partition_folders(table, version)) for version in (before, after))
+        return self._scan(table, sorted(old - new)), self._scan(table, sorted(new - old))
 
     def replace(self, table: Table, rows: DataFrame, batches: Sequence[int] = ()) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
@@ -115,26 +122,37 @@ class Warehouse:
     ) -> None:
         """Take the given partitions out of an incremental table and add ``rows``; all other files stay."""
         dropped = {f"{table.partition_by}={NULL_PARTITION if value is None else value}" for value in partitions}
-        kept = [folder for folder in self._partition_folders(table) if folder.rpartition("/")[2] not in dropped]
+        stored = self._partition_folders(table, self.version(table))
+        kept = [folder for folder in stored if folder.rpartition("/")[2] not in dropped]
         self.publish(table, [*kept, self.stage(table, rows)], batches)
 
+    def compact(self, table: Table) -> None:
+        """Rewrite the many small writes of an incremental table as one. Its rows and batches stay the same."""
+        self.replace(table, self.read(table))
+
     def stage(self, table: Table, rows: DataFrame) -> str:
         """Write rows to a new folder, which stays invisible until it is published."""
         self.require(table)
         rows = rows.selectExpr([f"CAST({column} AS {kind}) AS {column}" for column, kind in table.fields.items()])
-        if table.fields.get(table.partition_by) == "date":
-            # Dates are many: without this every task would write a file for each. Oversized dates are split.
+        if table.many_partitions:
+            # Unlike a plain repartition, this splits an oversized partition over several tasks.
             rows = rows.hint("rebalance", table.partition_by)
-        folder = f"{_home(table)}/write={unique_name()}"
+        folder = _new_folder(table)
         rows.write.parquet(f"{self.root}/{folder}", partitionBy=table.partition_by)
         return folder
 
     def stage_split(self, rows: DataFrame, passes: Column, passed: Table, failed: Table) -> dict[Table, str]:
-        """Stage the rows of two unpartitioned tables in a single pass, with nothing cached or computed twice."""
-        parent = f"{_home(passed)}/write={unique_name()}"
-        destination = F.when(passes, passed.name).otherwise(failed.name)
-        rows.withColumn("table", destination).write.parquet(f"{self.root}/{parent}", partitionBy="table")
-        folders = {table: f"{parent}/table={table.name}" for table in (failed, passed)}
+        """Stage the rows of two unpartitioned tables in a single pass, with nothing cached or computed twice.
+
+        The failed table comes first in the result, so that it is complete by the time the other is published.
+        """
+        self.require(passed, failed)
+        both = _new_folder(passed)
+        outcome = F.when(passes, "passed").otherwise("failed")
+        rows.withColumn("outcome", outcome).write.parquet(f"{self.root}/{both}", partitionBy="outcome")
+        folders = {failed: _new_folder(failed), passed: f"{both}/outcome=passed"}
+        if "outcome=failed" in self._folder(both).names():
+            self._folder(f"{both}/outcome=failed").move_to(f"{self.root}/{folders[failed]}")
         for folder in folders.values():
             self._folder(folder).create()
         return folders
@@ -147,16 +165,26 @@ class Warehouse:
         version = Version(last.number + 1, list(folders), [*last.batches, *batches])
         self._record(table, version)
         if not table.incremental:
-            self._attach(table, version)
+            self._point_catalog(table, version)
 
     def unused_folders(self, table: Table) -> list[str]:
-        """Superseded and abandoned writes, which a retention job may remove once no reader or writer is active."""
+        """Superseded and abandoned writes, which a retention job may remove once all jobs have run to their end."""
         used = {folder.split("/")[2] for folder in self.version(table).folders}
         home = _home(table)
         return [f"{self.root}/{home}/{name}" for name in self._folder(home).names() if name not in used]
 
-    def _attach(self, table: Table, version: Version) -> None:
-        """Point the catalog's entry at the version's folder."""
+    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            # Rows that are known to be none let the optimizer drop the joins of a first merge.
+            nulls = [f"CAST(NULL AS {kind}) AS {column}" for column, kind in table.fields.items()]
+            return self.spark.range(0).selectExpr(nulls).limit(0)
+        reader = self.spark.read.schema(ddl(table.fields))
+        if table.partition_by:
+            reader = reader.option("basePath", f"{self.root}/{_home(table)}")
+        with self._bounded_listing():
+            return reader.parquet(*(f"{self.root}/{folder}" for folder in folders)).selectExpr(table.columns)
+
+    def _point_catalog(self, table: Table, version: Version) -> None:
         name = self.catalog_name(table)
         location = _quoted(f"{self.root}/{version.folders[0]}")
         if self.spark.catalog.tableExists(name):
@@ -166,20 +194,19 @@ class Warehouse:
         schema_location = _quoted(f"{self.root}/{table.layer}")
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema_prefix}{table.layer} LOCATION {schema_location}")
         partitioning = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
+        definition = f"({ddl(table.fields)}) USING parquet {partitioning} LOCATION {location}"
         # Partitions that are found in the folder, not listed in the catalog, all move with one change of location.
         with overriding(self.spark, {"spark.sql.hive.manageFilesourcePartitions": "false"}), self._bounded_listing():
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.fields)}) USING parquet {partitioning} LOCATION {location}"
-            )
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
 
     def _bounded_listing(self) -> AbstractContextManager[None]:
         """List partitions with one task per core; by default Spark starts one for each folder."""
         tasks = max(MIN_LISTING_TASKS, self.spark.sparkContext.defaultParallelism)
         return defaulting(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)})
 
-    def _partition_folders(self, table: Table) -> list[str]:
+    def _partition_folders(self, table: Table, version: Version) -> list[str]:
         found = []
-        for folder in self.version(table).folders:
+        for folder in version.folders:
             if f"/{table.partition_by}=" in folder:
                 found.append(folder)
             else:
@@ -187,7 +214,7 @@ class Warehouse:
         return found
 
     def _record(self, table: Table, version: Version) -> None:
-        self._versions(table).write_new_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+        self._versions(table).write_new_text(_version_file(version.number), json.dumps(asdict(version)))
 
     def _versions(self, table: Table) -> Folder:
         return self._folder(f"{_home(table)}/_versions")
@@ -200,6 +227,14 @@ def _home(table: Table) -> str:
     return f"{table.layer}/{table.name}"
 
 
+def _new_folder(table: Table) -> str:
+    return f"{_home(table)}/write={unique_name()}"
+
+
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _quoted(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"
