@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tillworks.functions.dates import utc
-from tillworks.sources.deliveries import FEEDS
+from tillworks.sources.deliveries import FEEDS, Feed
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -49,7 +49,10 @@ CUSTOMER_VALUES = {
         *("A", "Bo", "José Ruiz", "123", "", "NaN", " Na1N", "Na N", "nan", "unknown", None),
     ],
     "email": [*(f"{number}@x.example" for number in range(120)), "1@X.EXAMPLE", "2@x\n.example", "NaN", "", None],
-    "phone": [*(f"555010{number:04d}" for number in range(120)), "(555) 010-0001", "5550100002x9", "1" * 40, "12", None],
+    "phone": [
+        *(f"555010{number:04d}" for number in range(120)),
+        *("(555) 010-0001", "5550100002x9", "1" * 40, "12", None),
+    ],
     "address": ["1 Elm Row\n\nOakby", "1 Elm Row Oakby", "", None],
     "segment": ["Trade", "Household", None],
     "country": ["Ruritania", "Freedonia", None],
@@ -75,12 +78,16 @@ ORDER_VALUES = {
 
 def write_archive(folder: Path, tables: dict[str, list[dict]]) -> str:
     for feed in FEEDS:
-        schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in feed.fields.items()})
-        rows = [{"landed_at": LOADS[0], **row} for row in tables.get(feed.name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{feed.name}.parquet")
+        write_rows(folder / f"{feed.name}.parquet", feed, tables.get(feed.name, []))
     return str(folder)
 
 
+def write_rows(file: Path, feed: Feed, rows: list[dict]) -> None:
+    schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in feed.fields.items()})
+    file.parent.mkdir(exist_ok=True)
+    pq.write_table(pa.Table.from_pylist([{"landed_at": LOADS[0], **row} for row in rows], schema), file)
+
+
 def files(*contents: str) -> list[dict]:
     """Rows of a table of landing files."""
     first_arrival = utc(2025, 3, 1)
@@ -117,7 +124,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         def is_json(value: object) -> bool:
             return not isinstance(value, float) or abs(value) < INFINITY
 
-        return json.dumps([{k.replace("_", " ").title(): row[k] for k in ORDER_VALUES if is_json(row[k])} for row in rows])
+        labels = {name: name.replace("_", " ").title() for name in ORDER_VALUES}
+        return json.dumps([{labels[name]: value for name, value in row.items() if is_json(value)} for row in rows])
 
     products = loads("product_id", PRODUCT_IDS, PRODUCT_VALUES)
     customers = loads("customer_id", CUSTOMER_IDS, CUSTOMER_VALUES)
@@ -129,5 +137,5 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "raw_orders": [line | {"landed_at": random.choice(ARRIVALS)} for line in lines],
         "product_files": files(as_csv(products[:10], "\n"), as_csv(products[10:20], "\r\n"), ""),
         "customer_files": files(as_csv(customers[:20], "\n"), as_csv(customers[20:40], "\r\n"), "header\n"),
-        "order_files": files(as_json(lines[:60]), as_json(lines[60:90]), as_json(lines[60:90]), "[]", "", '[{"Row ID": 1'),
+        "order_files": files(as_json(lines[:60]), *[as_json(lines[60:90])] * 2, "[]", "", '[{"Row ID": 1'),
     }

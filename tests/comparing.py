@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tillworks.sources.deliveries import FEEDS
 from tillworks.specifications import specification
@@ -31,6 +31,11 @@ def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     return sorted((tuple(map(_in_utc, row)) for row in result), key=_order)
 
 
+def column_of(rows: DataFrame, column: Column | str) -> list:
+    """The values of one column in the order of the rows."""
+    return rows.select(column).toArrow().column(0).to_pylist()
+
+
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
     """Equal as multisets. Floating-point numbers may differ in their last digits."""
     actual, expected = rows_of(actual), rows_of(expected)
@@ -40,6 +45,7 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
 
 
 def assert_as_specified(actual: DataFrame, name: str, data_dir: str) -> None:
+    """The same columns and rows as the SQL specification of that name gives."""
     expected = specified(name, data_dir)
     assert actual.columns == expected.column_names
     assert_same_rows(actual, expected)

@@ -1,14 +1,19 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tests.archives import awkward_tables, write_archive
+from tests.scale import large_input_paths
 from tillworks.session import build_session
+from tillworks.tables import ddl
 from tillworks.warehouse import Warehouse
 
 
@@ -20,13 +25,27 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
         "spark.driver.memory": "6g",
-        "spark.log.level": "ERROR",
+        # The tests run thousands of tiny jobs, for which starting fast matters more than running fast.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=vfork",
+        "spark.log.level": "OFF",
     }
     return build_session("local[*]", settings)
 
 
+@pytest.fixture(scope="session")
+def frame(spark: SparkSession) -> Callable[..., DataFrame]:
+    """Build a DataFrame from a schema and rows. Rows are tuples, or dicts that leave out their nulls."""
+
+    def build(schema: str | dict[str, str], rows: Iterable[tuple | dict]) -> DataFrame:
+        struct = StructType.fromDDL(schema if isinstance(schema, str) else ddl(schema))
+        records = [row if isinstance(row, dict) else dict(zip(struct.names, row, strict=True)) for row in rows]
+        return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+    return build
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample archives sf0.001, sf0.01 and sf0.1."""
@@ -45,40 +64,21 @@ def archive(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
 
 
 @pytest.fixture(scope="session")
-def awkward(archive: Callable[..., str]) -> str:
-    return archive(**awkward_tables(seed=7))
+def awkward_rows() -> dict[str, list[dict]]:
+    return awkward_tables(seed=7)
 
 
-@pytest.fixture
-def warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse.scratch(spark)
+@pytest.fixture(scope="session")
+def awkward(archive: Callable[..., str], awkward_rows: dict[str, list[dict]]) -> str:
+    return archive(**awkward_rows)
 
 
 @pytest.fixture
-def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Make small inputs take the paths that large ones take: no broadcasts, salted keys, split groups."""
-    monkeypatch.setattr("tillworks.operators.lookup.HOT_KEY_SAMPLE", 1.0)
-    monkeypatch.setattr("tillworks.operators.lookup.PAIRING_LANE_ROWS", 3)
-    monkeypatch.setattr("tillworks.operators.lookup.LOOKUP_LANE_ROWS", 4)
-    monkeypatch.setattr("tillworks.operators.similarity.CROWDED_BLOCK", 4)
-    monkeypatch.setattr("tillworks.operators.sampling.COPIES_PER_RUN", 7)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "3",
-    }
-    yield from _with_settings(spark, settings)
+def warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse.scratch(spark)
 
 
 @pytest.fixture
-def far_from_utc(spark: SparkSession) -> Iterator[None]:
-    yield from _with_settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"})
-
-
-def _with_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
+def as_if_huge(spark: SparkSession) -> Iterator[None]:
+    with large_input_paths(spark):
+        yield

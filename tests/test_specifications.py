@@ -1,35 +1,68 @@
-"""Every query that has a SQL specification beside it returns what that specification says."""
+"""Every query that has a SQL specification beside it returns what that specification says.
+
+On inputs this small a query spends most of its time being planned, so several are checked at once.
+"""
 
 from __future__ import annotations
 
-import importlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from tests.comparing import assert_as_specified
+from tests.scale import large_input_paths, with_settings
+from tillworks.queries import QUERIES
 from tillworks.specifications import FILES
 
+SPECIFIED = [name for name in QUERIES if name in FILES]
+AT_ONCE = 6
+
+# The queries that describe tables and so have rows even if those are empty.
+ROWS_WITHOUT_INPUT = {"create_layer_tables": 70, "load_bronze_layer": 3, "bronze_column_profile": 28}
+
+
+def start_selected(request: pytest.FixtureRequest, run: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """Start ``run(name)`` for each selected test of the requesting class."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(AT_ONCE)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="class")
+def on_sample(request, spark, sample):
+    yield from start_selected(request, lambda name: assert_as_specified(QUERIES[name](spark, sample), name, sample))
+
+
+@pytest.fixture(scope="class")
+def on_awkward_rows(request, spark, awkward):
+    def check(name: str) -> None:
+        assert_as_specified(QUERIES[name](spark, awkward), name, awkward)
+
+    with large_input_paths(spark), with_settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+        yield from start_selected(request, check)
+
 
-def specified_queries() -> list[Callable]:
-    found = {}
-    for name, path in sorted(FILES.items()):
-        for source in path.parent.glob("[a-z]*.py"):
-            function = getattr(importlib.import_module(f"tillworks.{path.parent.name}.{source.stem}"), name, None)
-            if function and function.__code__.co_varnames[:2] == ("spark", "data_dir"):
-                found[name] = function
-    return list(found.values())
+@pytest.fixture(scope="class")
+def on_nothing(request, spark, archive):
+    empty = archive()
+    yield from start_selected(request, lambda name: QUERIES[name](spark, empty).collect())
 
 
-every_query = pytest.mark.parametrize("query", specified_queries(), ids=lambda query: query.__name__)
+class TestOnTheSampleArchive:
+    @pytest.mark.parametrize("name", SPECIFIED)
+    def test_result_is_as_specified(self, on_sample, name):
+        on_sample[name].result()
 
 
-@every_query
-def test_on_the_sample_archive(spark, sample, query):
-    assert_as_specified(query(spark, sample), query.__name__, sample)
+class TestOnAwkwardRowsWithoutBroadcastsFarFromUtc:
+    @pytest.mark.parametrize("name", SPECIFIED)
+    def test_result_is_as_specified(self, on_awkward_rows, name):
+        on_awkward_rows[name].result()
 
 
-@every_query
-@pytest.mark.usefixtures("as_if_huge", "far_from_utc")
-def test_on_awkward_rows_without_broadcasts(spark, awkward, query):
-    assert_as_specified(query(spark, awkward), query.__name__, awkward)
+class TestOnAnEmptyArchive:
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_query_runs_and_invents_no_rows(self, on_nothing, name):
+        assert len(on_nothing[name].result()) == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -14,4 +14,5 @@ SELECT
     y.total_profit / nullif(sum(y.total_profit) OVER (PARTITION BY y.product_category, y.year), 0) AS category_share
 FROM yearly y
 LEFT JOIN yearly p
-    ON y.product_category = p.product_category AND y.product_sub_category = p.product_sub_category AND y.year = p.year + 1
+    ON y.product_category = p.product_category AND y.product_sub_category = p.product_sub_category
+    AND y.year = p.year + 1

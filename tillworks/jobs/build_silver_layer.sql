@@ -1,5 +1,7 @@
 -- uses: lines_per_customer_version
-SELECT 'products' AS table_name, category AS partition_value, count(*) AS row_count FROM silver_products_upsert GROUP BY 2
+SELECT 'products' AS table_name, category AS partition_value, count(*) AS row_count
+FROM silver_products_upsert
+GROUP BY 2
 UNION ALL
 SELECT 'customers', region, count(*) FROM silver_customers_merge GROUP BY 2
 UNION ALL

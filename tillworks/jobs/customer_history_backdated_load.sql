@@ -10,8 +10,9 @@ WITH held AS (
     SELECT
         customer_id,
         landed_at AS valid_from,
-        lead(landed_at, 1, TIMESTAMP '2099-12-31 23:59:59') OVER (PARTITION BY customer_id ORDER BY landed_at) AS valid_to
+        lead(landed_at, 1, TIMESTAMP '2099-12-31 23:59:59') OVER versions AS valid_to
     FROM openings
+    WINDOW versions AS (PARTITION BY customer_id ORDER BY landed_at)
 )
 SELECT
     customer_id, valid_from,

@@ -3,8 +3,8 @@ SELECT
     product_category, product_sub_category,
     count(*) AS line_count,
     -- Both coefficients as weighted sums of the margins, which loses fewer digits than a difference of means.
-    CASE WHEN count(DISTINCT x) > 1 THEN sum(margin * (sum_xx - x * sum_x) / (n * sum_xx - sum_x * sum_x)) END AS intercept,
-    CASE WHEN count(DISTINCT x) > 1 THEN sum(margin * (n * x - sum_x) / (n * sum_xx - sum_x * sum_x)) END AS slope
+    if(min(x) < max(x), sum(margin * (sum_xx - x * sum_x) / (n * sum_xx - sum_x * sum_x)), NULL) AS intercept,
+    if(min(x) < max(x), sum(margin * (n * x - sum_x) / (n * sum_xx - sum_x * sum_x)), NULL) AS slope
 FROM (
     SELECT
         product_category, product_sub_category, discount AS x, profit / price AS margin,

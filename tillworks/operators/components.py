@@ -32,11 +32,12 @@ def connected_components(links: DataFrame) -> Measured:
     never grows, and no node's neighbours are gathered in one place, so hubs and long chains are both safe.
     """
     edges = measure(_downhill(links.toDF("a", "b")))
-    while True:
+    moved = edges.row_count
+    while moved:
         moves = Observation()
         edges = measure(_downhill(_climb(edges).observe(moves, F.count_if("moved").alias("moved"))))
-        if not moves.get.get("moved"):
-            return replace(edges, rows=edges.rows.toDF("node", "component"))
+        moved = moves.get["moved"]
+    return replace(edges, rows=edges.rows.toDF("node", "component"))
 
 
 def _downhill(links: DataFrame) -> DataFrame:

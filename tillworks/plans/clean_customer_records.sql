@@ -7,7 +7,8 @@ SELECT * FROM (
         replace(email, chr(10), '') AS email,
         CASE
             WHEN length(digits) = 10 THEN digits[1:3] || '-' || digits[4:6] || '-' || digits[7:10]
-            WHEN length(digits) > 10 THEN digits[1:3] || '-' || digits[4:6] || '-' || digits[7:10] || 'x' || digits[11:30]
+            WHEN length(digits) > 10
+                THEN digits[1:3] || '-' || digits[4:6] || '-' || digits[7:10] || 'x' || digits[11:30]
             ELSE 'Invalid phone'
         END AS phone,
         regexp_replace(address, '\n+', ' ', 'g') AS address,

@@ -2,7 +2,8 @@
 WITH cells AS (
     FROM (SELECT * REPLACE (postal_code::VARCHAR AS postal_code) FROM customer_history_null_safe)
     UNPIVOT INCLUDE NULLS (
-        value FOR attribute IN (customer_name, email, phone, address, segment, country, city, state, postal_code, region)
+        value FOR attribute
+        IN (customer_name, email, phone, address, segment, country, city, state, postal_code, region)
     )
 )
 SELECT b.customer_id, b.valid_from AS changed_at, b.attribute, a.value AS old_value, b.value AS new_value

@@ -1,12 +1,15 @@
 WITH cells AS (
     SELECT 'raw_orders' AS table_name, *
-    FROM (SELECT COLUMNS(* EXCLUDE (landed_at))::VARCHAR FROM raw_orders) UNPIVOT INCLUDE NULLS (text FOR column_name IN (*))
+    FROM (SELECT COLUMNS(* EXCLUDE (landed_at))::VARCHAR FROM raw_orders)
+    UNPIVOT INCLUDE NULLS (text FOR column_name IN (*))
     UNION ALL
     SELECT 'raw_customers', *
-    FROM (SELECT COLUMNS(* EXCLUDE (landed_at))::VARCHAR FROM raw_customers) UNPIVOT INCLUDE NULLS (text FOR column_name IN (*))
+    FROM (SELECT COLUMNS(* EXCLUDE (landed_at))::VARCHAR FROM raw_customers)
+    UNPIVOT INCLUDE NULLS (text FOR column_name IN (*))
     UNION ALL
     SELECT 'raw_products', *
-    FROM (SELECT COLUMNS(* EXCLUDE (landed_at))::VARCHAR FROM raw_products) UNPIVOT INCLUDE NULLS (text FOR column_name IN (*))
+    FROM (SELECT COLUMNS(* EXCLUDE (landed_at))::VARCHAR FROM raw_products)
+    UNPIVOT INCLUDE NULLS (text FOR column_name IN (*))
 )
 SELECT
     table_name, column_name,
@@ -16,7 +19,9 @@ SELECT
     if(is_number, NULL, count(*) FILTER (text = '')) AS empty_count,
     if(is_number, NULL, max(length(text)))::INT AS max_length
 FROM (
-    SELECT *, column_name IN ('discount', 'price', 'profit', 'quantity', 'row_id', 'postal_code', 'price_per_product') AS is_number
+    SELECT *, column_name IN (
+        'discount', 'price', 'profit', 'quantity', 'row_id', 'postal_code', 'price_per_product'
+    ) AS is_number
     FROM cells
 )
 GROUP BY table_name, column_name, is_number

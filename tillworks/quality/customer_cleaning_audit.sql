@@ -5,7 +5,9 @@ WITH delivered AS (
         count(*) AS rows_in,
         count(*) - count(customer_name) AS dropped_null,
         count(*) FILTER (NOT kept) AS dropped_nan,
-        count(*) FILTER (kept AND NOT regexp_full_match(customer_name, '([A-Za-z][A-Za-z'']*( [A-Z''][A-Za-z'']*)*)?')) AS names_changed,
+        count(*) FILTER (
+            kept AND NOT regexp_full_match(customer_name, '([A-Za-z][A-Za-z'']*( [A-Z''][A-Za-z'']*)*)?')
+        ) AS names_changed,
         count(*) FILTER (kept AND contains(email, chr(10))) AS emails_changed,
         count(*) FILTER (kept AND contains(address, chr(10))) AS addresses_changed,
         count(*) FILTER (kept AND regexp_matches(phone, '(\d\D*){11}')) AS phones_extended

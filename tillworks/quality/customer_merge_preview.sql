@@ -5,12 +5,16 @@ WITH newest AS (
     SELECT
         customer_id,
         valid_from = max(valid_from) OVER (PARTITION BY customer_id) AS was_current,
-        (customer_id, valid_from) IN (SELECT (customer_id, earlier) FROM conflicting_sightings WHERE later = (FROM newest)) AS conflicts,
+        (customer_id, valid_from) IN (
+            SELECT (customer_id, earlier) FROM conflicting_sightings WHERE later = (FROM newest)
+        ) AS conflicts,
         [customer_name, email, phone, address, segment, country, city, state, postal_code::VARCHAR, region] AS old
     FROM silver_customers_merge
     WHERE customer_id IS NOT NULL AND valid_from < (FROM newest)
 ), delivered AS (
-    SELECT customer_id, [customer_name, email, phone, address, segment, country, city, state, postal_code::VARCHAR, region] AS new
+    SELECT
+        customer_id,
+        [customer_name, email, phone, address, segment, country, city, state, postal_code::VARCHAR, region] AS new
     FROM customer_sightings
     WHERE landed_at = (FROM newest)
 )

@@ -17,7 +17,8 @@ SELECT
     CASE
         WHEN id IS NULL THEN 'null_id'
         WHEN dimension = 'customer' AND id IN (SELECT customer_id FROM raw_customers) THEN 'dropped_by_cleaning'
-        WHEN dimension || lower(trim(id, ' ')) IN (SELECT k.dimension || lower(trim(k.id, ' ')) FROM known k) THEN 'case_or_blanks'
+        WHEN dimension || lower(trim(id, ' ')) IN (SELECT k.dimension || lower(trim(k.id, ' ')) FROM known k)
+            THEN 'case_or_blanks'
         ELSE 'never_delivered'
     END AS cause,
     line_count, total_profit

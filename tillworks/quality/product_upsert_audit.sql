@@ -21,4 +21,6 @@ SELECT
     moved_category,
     (sum(inserted) OVER (ORDER BY landed_at) - kept)::BIGINT AS untouched
 FROM compared
-JOIN (SELECT make_timestamp(epoch_us(landed_at)) AS landed_at, count(*) AS source_rows FROM raw_products GROUP BY ALL) USING (landed_at)
+JOIN (
+    SELECT make_timestamp(epoch_us(landed_at)) AS landed_at, count(*) AS source_rows FROM raw_products GROUP BY ALL
+) USING (landed_at)

@@ -14,7 +14,8 @@ SELECT * FROM (
             CASE WHEN try_cast(profit::VARCHAR AS DECIMAL(20, 2)) IS NULL THEN 'bad_profit' END,
             CASE WHEN shipped.day < ordered.day THEN 'shipped_before_ordered' END,
             CASE WHEN (product_id IN (SELECT product_id FROM raw_products)) IS NOT TRUE THEN 'unknown_product' END,
-            CASE WHEN (customer_id IN (SELECT customer_id FROM clean_customer_records)) IS NOT TRUE THEN 'unknown_customer' END
+            CASE WHEN (customer_id IN (SELECT customer_id FROM clean_customer_records)) IS NOT TRUE
+                THEN 'unknown_customer' END
         ) AS reasons
     FROM raw_orders o
     LEFT JOIN dates ordered ON order_date = ordered.text

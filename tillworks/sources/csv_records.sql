@@ -6,5 +6,9 @@ SELECT
     ] AS fields
 FROM (
     SELECT folder, unnest(regexp_extract_all(content, '(?:"[^"]*"|[^"\r\n])+')[2:]) AS record
-    FROM (SELECT 'products' AS folder, content FROM product_files UNION ALL SELECT 'customers', content FROM customer_files)
+    FROM (
+        SELECT 'products' AS folder, content FROM product_files
+        UNION ALL
+        SELECT 'customers', content FROM customer_files
+    )
 )

@@ -6,5 +6,8 @@ SELECT
     json_type(item -> label) AS kind
 FROM (
     SELECT *, unnest(list_append(json_keys(item), NULL)) AS label
-    FROM (SELECT file_id, landed_at, unnest(objects) AS item, unnest(range(len(objects))) AS position FROM order_documents)
+    FROM (
+        SELECT file_id, landed_at, unnest(objects) AS item, unnest(range(len(objects))) AS position
+        FROM order_documents
+    )
 )

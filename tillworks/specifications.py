@@ -1,15 +1,16 @@
 """Plain SQL statements of what the queries return, for checking them with a second engine.
 
 Each ``<name>.sql`` lies beside the code that it specifies and is written for DuckDB, over views named like the
-tables of the delivery archive. A first line ``-- uses: a, b`` lets it read other specifications as tables, and
+tables of the delivery archive. A line ``-- uses: a, b`` lets it read other specifications as tables, and
 ``a as raw_orders`` makes those that follow read ``a`` in place of that table. Timestamps are UTC without a zone.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
-USES = "-- uses:"
+USES = re.compile(r"^-- uses:(.*)", re.MULTILINE)
 FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
@@ -20,8 +21,8 @@ def specification(name: str) -> str:
     def add(entry: str) -> None:
         part, _, alias = entry.strip().partition(" as ")
         text = FILES[part].read_text(encoding="utf-8")
-        if text.startswith(USES):
-            for used in text.splitlines()[0].removeprefix(USES).split(","):
+        for listed in USES.findall(text):
+            for used in listed.split(","):
                 add(used)
         parts.setdefault(part, text)
         if alias:
