@@ -32,7 +32,8 @@ def large_input_paths(spark: SparkSession) -> Iterator[None]:
     with with_settings(spark, settings), pytest.MonkeyPatch.context() as patch:
         patch.setattr("tillworks.operators.lookup.HOT_KEY_SAMPLE", 1.0)
         patch.setattr("tillworks.operators.lookup.PAIRING_LANE_ROWS", 3)
-        patch.setattr("tillworks.operators.lookup.LOOKUP_LANE_ROWS", 4)
+        patch.setattr("tillworks.operators.baskets.SMALL_BASKET_ROWS", 5)
+        patch.setattr("tillworks.models.recommendations.PURCHASES_PER_SEQUENCE", 4)
         patch.setattr("tillworks.operators.similarity.CROWDED_BLOCK", 4)
         patch.setattr("tillworks.operators.repeats.REPEATS_PER_RUN", 7)
         yield

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, column_of
 from tests.scale import with_settings
-from tillworks.operators.baskets import basket_contents, frequent_pairs, page_rank, partner_counts
+from tillworks.operators.baskets import Baskets, frequent_pairs, page_rank, partner_counts
 from tillworks.operators.components import connected_components
 from tillworks.operators.lookup import lookup
 from tillworks.operators.repeats import repeat_rows
@@ -126,18 +126,20 @@ def test_similar_texts_are_exactly_those_within_two_edits(frame, monkeypatch, cr
 
 @pytest.fixture
 def baskets() -> dict[str, set[str]]:
-    """Many small baskets, a few large ones, and one with the whole catalogue."""
+    """Many small baskets, a few large ones, and one with nearly the whole catalogue."""
     random = Random(4)
     items = [f"i{number}" for number in range(90)]
-    sizes = [90, 40, 30, *random.choices([1, 2, 3, 4], k=150)]
-    return {f"b{at}": set(random.sample(items[: max(size, 25)], size)) for at, size in enumerate(sizes)}
+    sizes = [90, 40, 30, *random.choices([1, 2, 3, 4, 7], k=150)]
+    drawn = {f"b{at}": set(random.sample(items[: max(size, 25)], size)) for at, size in enumerate(sizes)}
+    return drawn | {"resent": {"loner"}} | {f"apart {at}": {"x", "y", "i1"} for at in range(5)}
 
 
 @pytest.fixture
 def contents(frame, baskets):
     rows = [(basket, item) for basket, items in baskets.items() for item in items]
-    found, count = basket_contents(frame("basket string, item string", [*rows, *rows[:50], ("b1", None), (None, "i1")]))
-    assert count == len(baskets)
+    odd_rows = [*rows[:50], *[("resent", "loner")] * 9, ("b1", None), (None, "i1")]
+    found = Baskets.of(frame("basket string, item string", rows + odd_rows))
+    assert found.count == len(baskets)
     return found
 
 

@@ -51,6 +51,13 @@ def test_gold_reads_four_order_columns_and_sums_before_its_one_shuffle(spark, aw
     assert count_steps(text, "Exchange") == 1 and "partial_sum" in text
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_salting_does_not_make_gold_read_more_columns(spark, awkward, plan):
+    text = plan(totals_counted_once(spark, awkward))
+    assert "ReadSchema: struct<customer_id:string,order_date:string,product_id:string,profit:double>" in text
+    assert "Broadcast" not in text
+
+
 def test_a_merge_reads_only_its_load_and_shuffles_each_side_once(spark, awkward, plan):
     delivered = RAW_CUSTOMERS.read(spark, awkward)
     stored = materialize(null_safe_history_from_loads(delivered))

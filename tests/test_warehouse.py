@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tillworks.folders import Folder
-from tillworks.scratch import materialize, measure, measure_stored, scratch_folder
+from tillworks.scratch import batch_scratch, materialize, measure, measure_stored, scratch_folder
 from tillworks.tables import Table
 from tillworks.warehouse import MissingTableError, Warehouse
 
@@ -69,6 +69,10 @@ def test_a_new_catalog_finds_the_stored_tables(spark, warehouse, frame):
     reopened.attach(ITEMS)
     assert_same_rows(spark.table(reopened.catalog_name(ITEMS)), [(1, "a")])
 
+    for item in (2, 3):
+        warehouse.replace(ITEMS, frame(ITEMS.fields, [("a", item)]))
+    assert_same_rows(reopened.read(ITEMS), [("a", 3)])
+
 
 def test_replacing_partitions_leaves_the_other_files_alone(warehouse, frame):
     warehouse.create(SALES)
@@ -125,6 +129,13 @@ def test_intermediate_rows_go_to_the_shared_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_the_scratch_folder_of_a_batch_goes_with_it_and_takes_nothing_else(spark):
+    kept = materialize(spark.range(2))
+    with batch_scratch(spark) as scratch:
+        assert materialize(spark.range(3), scratch).count() == 3 and Folder(spark, scratch).names()
+    assert not Folder(spark, scratch).names() and kept.count() == 2
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

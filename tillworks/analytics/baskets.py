@@ -9,7 +9,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.operators.baskets import basket_contents, frequent_pairs, page_rank, partner_counts
+from tillworks.operators.baskets import Baskets, frequent_pairs, page_rank, partner_counts
 from tillworks.operators.lookup import lookup
 from tillworks.plans.products import archived_products
 from tillworks.scratch import materialize, measure
@@ -21,18 +21,18 @@ HALF_A_PERCENT = Fraction(1, 200)
 
 def product_pairs(lines: DataFrame, min_orders: int) -> DataFrame:
     """Product pairs that share at least ``min_orders`` orders. ``lift`` is how much more often than by chance."""
-    contents, orders = basket_contents(lines.select("order_id", "product_id"))
-    pairs = frequent_pairs(contents, min_orders).toDF("product_a", "product_b", "orders_both", "orders_a", "orders_b")
-    return pairs.withColumn("lift", F.expr(f"orders_both / orders_a * {orders} / orders_b"))
+    baskets = Baskets.of(lines.select("order_id", "product_id"))
+    pairs = frequent_pairs(baskets, min_orders).toDF("product_a", "product_b", "orders_both", "orders_a", "orders_b")
+    return pairs.withColumn("lift", F.expr(f"orders_both / orders_a * {baskets.count} / orders_b"))
 
 
 def product_centrality(lines: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Per product that shares an order: its ``partners`` and its PageRank ``score``, with shared orders as weights."""
-    contents, _ = basket_contents(lines.select("order_id", "product_id"))
+    baskets = Baskets.of(lines.select("order_id", "product_id"))
     partners, scores = side_by_side(
         lines.sparkSession,
-        lambda: materialize(partner_counts(contents)),
-        lambda: page_rank(contents, iterations, damping),
+        lambda: materialize(partner_counts(baskets)),
+        lambda: page_rank(baskets, iterations, damping),
     )
     return partners.join(scores, "item").withColumnRenamed("item", "product_id")
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,12 +34,24 @@ class Folder:
         if not self._fs.rename(self._path, self._to_path(path)):
             raise OSError(f"cannot move {self.uri()} to {path}")
 
-    def temporary_child(self) -> str:
+    def child_until_exit(self) -> str:
         """Make a new sub-folder that is removed again when the application exits."""
-        child = self._to_path(self._path, f"tillworks-{unique_name()}")
+        child = self._fs.makeQualified(self._to_path(self._path, f"tillworks-{unique_name()}"))
         self._fs.mkdirs(child)
         self._fs.deleteOnExit(child)
-        return self._fs.makeQualified(child).toString()
+        return child.toString()
+
+    @contextmanager
+    def temporary_child(self) -> Iterator[str]:
+        """Make a new sub-folder that is removed again when the block has run to its end, or else at exit."""
+        location = self.child_until_exit()
+        yield location
+        child = self._to_path(location)
+        self._fs.delete(child, True)
+        self._fs.cancelDeleteOnExit(child)
+
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._to_path(self._path, name))
 
     def names(self) -> list[str]:
         """Sorted names of the entries that are not hidden; none if the folder does not exist."""
@@ -62,5 +76,5 @@ class Folder:
         finally:
             stream.close()
         target = self._to_path(self._path, name)
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        if self.has(name) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())

@@ -13,7 +13,7 @@ UNKNOWN = "unknown"
 MISSING_CELL = "NaN"
 
 # Most names look like this already and are spared the three replacements.
-TIDY_NAME = r"\A[A-Z][a-z]*+ [A-Z][a-z]*+\z"
+TIDY_NAME = r"\A[A-Z][a-z]*+(?: [A-Z][a-z]*+){0,3}+\z"
 
 
 def clean_name(name: Column) -> Column:

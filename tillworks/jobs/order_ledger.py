@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import utc, utc_date
 from tillworks.jobs.arrivals import feed_new_arrivals
+from tillworks.operators.lookup import fits_broadcast
 from tillworks.operators.survivors import latest_per_key
 from tillworks.plans.orders import type_lines
-from tillworks.scratch import materialize
+from tillworks.scratch import Measured, batch_scratch, measure
 from tillworks.session import side_by_side
 from tillworks.sources.deliveries import RAW_ORDERS
 from tillworks.tables import ARRIVAL_FIELDS, TYPED_ORDER_FIELDS, Table
@@ -35,24 +36,17 @@ def merge_lines(warehouse: Warehouse, ledger: Table, lines: DataFrame, batch: in
     The result does not depend on how the lines are cut into batches or in which order those come. Of the months
     that the batch does not touch, only ``row_id`` is read.
     """
-    numbered = lines.where("row_id IS NOT NULL")
+    arrivals = lines.where("row_id IS NOT NULL").selectExpr("*", "landed_at AS first_landed_at", "1L AS deliveries")
     stored = warehouse.read(ledger)
-    repeats = stored.select("row_id", "first_month").join(numbered.select("row_id").distinct(), "row_id", "left_semi")
-    repeats = materialize(repeats)
-    months = [month for (month,) in repeats.select("first_month").distinct().collect()]
-
-    touched = stored.where(F.col("first_month").isin(months))
-    contested = touched.join(repeats, "row_id", "left_semi").drop("first_month")
-    winners = latest_per_key(
-        contested.unionByName(numbered.selectExpr("*", "landed_at AS first_landed_at", "1L AS deliveries")),
-        ["row_id"],
-        "landed_at",
-        [column for column in ledger.columns if column != "row_id" and column not in DELIVERY_FIELDS],
-        F.min("first_landed_at").alias("first_landed_at"),
-        F.sum("deliveries").alias("deliveries"),
-    ).withColumn("first_month", F.trunc(utc_date("first_landed_at"), "month"))
-    rewritten = touched.join(repeats, "row_id", "left_anti").unionByName(winners)
-    warehouse.replace_partitions(ledger, months, rewritten, [batch])
+    arrived = arrivals.groupBy("row_id").count()
+    already_stored = stored.select("row_id", "first_month").join(arrived, "row_id", "left_semi")
+    with batch_scratch(warehouse.spark) as scratch:
+        repeated = measure(already_stored.union(arrived.where("count > 1").selectExpr("row_id", "NULL")), scratch)
+        months = [month for (month,) in repeated.rows.select("first_month").dropna().distinct().collect()]
+        touched = stored.where(F.col("first_month").isin(months)).drop("first_month")
+        merged = _one_row_per_id(touched.unionByName(arrivals), repeated)
+        first_month = F.trunc(utc_date("first_landed_at"), "month")
+        warehouse.replace_partitions(ledger, months, merged.withColumn("first_month", first_month), [batch])
 
 
 def refresh_order_ledger(warehouse: Warehouse, delivered: DataFrame) -> None:
@@ -77,3 +71,22 @@ def order_lines_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         year_end = utc(year, 12, 31, 23, 59, 59, 999_999)
         refresh_order_ledger(warehouse, delivered.where(F.col("landed_at") <= year_end))
     return warehouse.read(ORDER_LINES).drop("first_month")
+
+
+def _one_row_per_id(rows: DataFrame, repeated: Measured) -> DataFrame:
+    """While the ids that occur more than once are few enough to broadcast, only their rows are shuffled."""
+    if not fits_broadcast(repeated):
+        return _latest(rows)
+    ids = F.broadcast(repeated.rows.select("row_id"))
+    return rows.join(ids, "row_id", "left_anti").unionByName(_latest(rows.join(ids, "row_id", "left_semi")))
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    return latest_per_key(
+        rows,
+        ["row_id"],
+        "landed_at",
+        [column for column in rows.columns if column != "row_id" and column not in DELIVERY_FIELDS],
+        F.min("first_landed_at").alias("first_landed_at"),
+        F.sum("deliveries").alias("deliveries"),
+    )

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillworks.operators.lookup import lookup, lookup_lanes
+from tillworks.operators.lookup import lookup
 from tillworks.operators.repeats import repeat_rows
 from tillworks.operators.running import running_sums
 from tillworks.plans.orders import dated_only, type_order_lines
@@ -21,6 +21,7 @@ from tillworks.session import side_by_side
 RECOMMENDATION_CUTOFF = date(2024, 7, 1)
 CONTEXT_PURCHASES = 5
 NEIGHBOURS = 20
+PURCHASES_PER_SEQUENCE = 10_000
 
 
 def recommend(lines: DataFrame, count: int) -> DataFrame:
@@ -68,7 +69,7 @@ def product_recommendations(
 def _neighbours(purchases: DataFrame, customers: Measured) -> DataFrame:
     """Each product's nearest neighbours, with their share of its context as ``affinity``."""
     # A very long history is dealt into several sequences. Those who buy everything say little, and weigh less.
-    lane = F.pmod(F.xxhash64("product_id"), lookup_lanes("bought"))
+    lane = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("bought") / PURCHASES_PER_SEQUENCE))
     sequence = Window.partitionBy("customer_id", lane).orderBy("bought_on", F.xxhash64("customer_id", "product_id"))
     following = F.array([F.lead("product_id", step).over(sequence) for step in range(1, CONTEXT_PURCHASES + 1)])
     strongest_first = Window.partitionBy("product_id").orderBy(F.desc("weight"), "neighbour")

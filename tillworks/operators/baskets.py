@@ -1,148 +1,184 @@
-"""Items that share baskets. A basket may hold the whole catalogue, so none is ever expanded into all its pairs."""
+"""Items that share baskets.
+
+Nearly all baskets are small, and an item in one has a bounded number of partners, which are simply listed. A large
+basket may hold the whole catalogue, so it stays one row per item, and each operator has an exact way of accounting
+for it without listing its pairs.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.operators.lookup import lane_join, lookup, lookup_lanes, pairing_lanes
-from tillworks.scratch import materialize, measure
+from tillworks.operators.lookup import lane_join, lookup, pairing_lanes
+from tillworks.scratch import Measured, materialize, measure
 from tillworks.session import side_by_side
 
-ITERATIONS_PER_CHECKPOINT = 2
+SMALL_BASKET_ROWS = 32
 
 
-def basket_contents(rows: DataFrame) -> tuple[DataFrame, int]:
-    """From two columns, the distinct ``(basket, item, basket_size, item_baskets)`` and the number of baskets.
+@dataclass(frozen=True)
+class Baskets:
+    """Sets of items, stored by size.
 
-    Baskets of a single item are counted but left out, as they connect nothing.
+    * ``small``: one array of ``items`` per basket.
+    * ``large``: one ``(basket, item)`` per member; ``large_sizes`` has the ``basket_size`` of each.
+    * ``items``: per ``item``, its ``baskets``, the ``large_baskets`` among them, the ``weight`` or number of other
+      members that they have in all, and a unique ``number``.
     """
-    contents = materialize(rows.toDF("basket", "item").dropna().distinct())
-    baskets, items = side_by_side(
-        rows.sparkSession,
-        lambda: measure(contents.groupBy("basket").agg(F.count("*").alias("basket_size"))),
-        lambda: measure(contents.groupBy("item").agg(F.count("*").alias("item_baskets"))),
-    )
-    return materialize(lookup(contents, basket=baskets, item=items).where("basket_size > 1")), baskets.row_count
 
+    small: Measured
+    large: DataFrame
+    large_sizes: Measured
+    items: Measured
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Baskets:
+        """From two columns, a basket and an item in it. Repeated rows and nulls do not matter."""
+        spark = rows.sparkSession
+        members = rows.toDF("basket", "item").dropna()
+        crowded = measure(members.groupBy("basket").count().where(F.col("count") > SMALL_BASKET_ROWS))
+        marked = lookup(members, basket=crowded)
+        item_sets = marked.where("count IS NULL").groupBy("basket").agg(F.collect_set("item").alias("items"))
+        small, large = side_by_side(
+            spark,
+            lambda: measure(item_sets.select("items")),
+            lambda: materialize(marked.where("count IS NOT NULL").select("basket", "item").distinct()),
+        )
+        large_sizes = measure(large.groupBy("basket").agg(F.count("*").alias("basket_size")))
+        items = (
+            small.rows.selectExpr("explode(items) AS item", "size(items) AS basket_size", "false AS is_large")
+            .union(lookup(large, basket=large_sizes).selectExpr("item", "basket_size", "true"))
+            .groupBy("item")
+            .agg(
+                F.expr("count(*) AS baskets"),
+                F.expr("count_if(is_large) AS large_baskets"),
+                F.expr("sum(basket_size - 1) AS weight"),
+            )
+        )
+        return cls(small, large, large_sizes, measure(items.withColumn("number", F.monotonically_increasing_id())))
+
+    @property
+    def count(self) -> int:
+        return self.small.row_count + self.large_sizes.row_count
+
+    def small_partners(self) -> DataFrame:
+        """One row per member of a small basket that has others: the ``item`` and the array of those ``others``."""
+        members = self.small.rows.where("size(items) > 1").selectExpr("explode(items) AS item", "items")
+        return members.selectExpr("item", "array_remove(items, item) AS others")
 
-def frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
+    def largest_of_each_item(self, count: int) -> DataFrame:
+        """``(item, basket, basket_size)`` for up to ``count`` of each item's large baskets, the largest first."""
+        largest_first = Window.partitionBy("item").orderBy(F.desc("basket_size"), "basket")
+        ranked = lookup(self.large, basket=self.large_sizes).withColumn("rank", F.row_number().over(largest_first))
+        return ranked.where(F.col("rank") <= count).select("item", "basket", "basket_size")
+
+
+def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
     """Pairs that share at least ``min_baskets`` baskets: ``(item_a, item_b, shared, baskets_a, baskets_b)``.
 
-    Each item holds back its ``min_baskets - 1`` largest baskets. A frequent pair must also share a basket that
-    neither holds back (the prefix filter of Chaudhuri et al., "A primitive operator for similarity joins"), so
-    only those produce candidates. The held-back baskets are then probed to complete the counts. A huge basket
+    Each item holds back its ``min_baskets - 1`` largest large baskets. A frequent pair must also share a basket
+    that neither holds back (the prefix filter of Chaudhuri et al., "A primitive operator for similarity joins"),
+    so only those produce candidates. The held-back baskets are then probed to complete the counts. A huge basket
     thus pairs only the items that lie in ``min_baskets - 1`` even larger ones.
     """
-    frequent = contents.where(F.col("item_baskets") >= min_baskets)
-    largest_first = Window.partitionBy("item").orderBy(F.desc("basket_size"), "basket")
-    held_back = measure(
-        frequent.withColumn("rank", F.row_number().over(largest_first))
-        .where(F.col("rank") < min_baskets)
-        .groupBy("item")
-        .agg(F.sort_array(F.collect_list("basket")).alias("held"))
+    held = baskets.largest_of_each_item(min_baskets - 1).groupBy("item").agg(F.collect_list("basket").alias("held"))
+    frequent = baskets.items.rows.where(F.col("baskets") >= min_baskets).select("item", "baskets", "large_baskets")
+    items = measure(frequent.join(held, "item", "left"))
+
+    offered = (
+        lookup(baskets.large, basket=baskets.large_sizes, item=items)
+        .where("baskets IS NOT NULL AND array_contains(held, basket) IS NOT TRUE")
+        .select("basket", pairing_lanes("basket_size").alias("lanes"), "item")
     )
-    offered = materialize(lookup(frequent, item=held_back).where("array_contains(held, basket) IS NOT TRUE"))
-    offered = offered.withColumn("lanes", pairing_lanes("basket_size"))
-    side_a, side_b = (
-        offered.selectExpr(
-            "basket", "lanes", f"item AS item_{side}", f"item_baskets AS baskets_{side}", f"held AS held_{side}"
-        )
-        for side in "ab"
-    )
-    pair = ["item_a", "item_b", "baskets_a", "baskets_b"]
-    candidates = (
-        lane_join(side_a, side_b, ["basket"], split_by="item_a")
+    side_a, side_b = (offered.withColumnRenamed("item", f"item_{side}") for side in "ab")
+    seen = materialize(
+        baskets.small_partners()
+        .selectExpr("item AS item_a", "explode(others) AS item_b")
+        .union(lane_join(side_a, side_b, ["basket"], split_by="item_a").select("item_a", "item_b"))
         .where("item_a < item_b")
-        .groupBy(*pair, "held_a", "held_b")
+        .groupBy("item_a", "item_b")
         .agg(F.count("*").alias("seen"))
     )
+
+    items_a, items_b = (
+        replace(items, rows=items.rows.toDF(*(f"{name}_{side}" for name in items.rows.columns))) for side in "ab"
+    )
     # The item that holds a basket back is in it; ask whether the other one is too.
     probes = """concat(transform(held_a, basket -> struct(basket, item_b AS item)),
                        transform(array_except(held_b, held_a), basket -> struct(basket, item_a AS item)))"""
     return (
-        candidates.selectExpr(*pair, "seen", f"inline_outer({probes})")
-        .join(frequent.selectExpr("basket", "item", "true AS found"), ["basket", "item"], "left")
-        .groupBy(*pair, "seen")
+        lookup(seen, item_a=items_a, item_b=items_b)
+        .where(f"seen + large_baskets_a >= {min_baskets} AND seen + large_baskets_b >= {min_baskets}")
+        .selectExpr(*seen.columns, "baskets_a", "baskets_b", f"inline_outer({probes})")
+        # Pairs with nothing to probe would all meet under the null key.
+        .withColumn("item", F.coalesce("item", F.concat("item_a", "item_b")))
+        .join(baskets.large.selectExpr("basket", "item", "true AS found"), ["basket", "item"], "left")
+        .groupBy(*seen.columns, "baskets_a", "baskets_b")
         .agg(F.count("found").alias("found"))
         .selectExpr("item_a", "item_b", "seen + found AS shared", "baskets_a", "baskets_b")
         .where(F.col("shared") >= min_baskets)
     )
 
 
-def partner_counts(contents: DataFrame) -> DataFrame:
-    """``(item, partners)``: with how many different items each shares a basket.
+def partner_counts(baskets: Baskets) -> DataFrame:
+    """``(item, partners)``: with how many different items each shares a basket, if with any.
 
-    An item's largest basket is counted by its size and never listed. Its other baskets are united as bit sets,
-    64 items to a word, and only the bits that the largest basket lacks are added.
+    An item's largest large basket is counted by its size and never listed. Its other baskets are united as bit
+    sets, 64 items to a word, and only the bits that the largest one lacks are added.
     """
-    items = measure(
-        contents.groupBy("item")
-        .agg(F.expr("max(struct(basket_size, basket)) AS largest"))
-        .selectExpr(
-            "item",
-            "largest.basket AS largest",
-            "largest.basket_size AS largest_size",
-            "monotonically_increasing_id() AS bit",
-        )
+    bit = "number div 64 AS word", "shiftleft(1L, number % 64) AS bits"
+    words = materialize(
+        lookup(baskets.large, basket=baskets.large_sizes, item=baskets.items)
+        .selectExpr("basket", "basket_size", *bit)
+        .groupBy("basket", pairing_lanes("basket_size").alias("lanes"), "word")
+        .agg(F.bit_or("bits").alias("bits"))
+    )
+    largest = measure(baskets.largest_of_each_item(1).toDF("item", "largest", "largest_size"))
+    other_large = (
+        lookup(baskets.large, basket=baskets.large_sizes, item=largest)
+        .where("basket != largest")
+        .select("basket", pairing_lanes("basket_size").alias("lanes"), "item")
     )
-    members = lookup(contents, item=items).withColumn("lanes", pairing_lanes("basket_size"))
-    bits = F.expr("bit_or(shiftleft(1L, bit % 64)) AS bits")
-    words = materialize(members.groupBy("basket", "lanes", F.expr("bit div 64 AS word")).agg(bits))
-    others = members.where("basket != largest").select("basket", "lanes", "item", "largest")
-    beyond_largest = (
-        lane_join(others, words, ["basket"], split_by="item")
-        .groupBy("item", "largest", "word")
+    united = materialize(
+        lookup(baskets.small_partners(), item=baskets.items)
+        .selectExpr("explode(others) AS item", *bit)
+        .union(lane_join(other_large, words, ["basket"], split_by="item").select("item", "word", "bits"))
+        .groupBy("item", "word")
         .agg(F.bit_or("bits").alias("bits"))
+    )
+    return (
+        lookup(united, item=largest)
         .join(words.selectExpr("basket AS largest", "word", "bits AS counted"), ["largest", "word"], "left")
         .selectExpr("item", "bit_count(bits & ~coalesce(counted, 0)) AS partners")
+        .union(largest.rows.selectExpr("item", "largest_size - 1"))
+        .groupBy("item")
+        .agg(F.sum("partners").alias("partners"))
+        .where("partners > 0")
     )
-    in_largest = items.rows.selectExpr("item", "largest_size - 1 AS partners")
-    return in_largest.unionByName(beyond_largest).groupBy("item").agg(F.sum("partners").alias("partners"))
 
 
-def page_rank(contents: DataFrame, iterations: int, damping: float) -> DataFrame:
+def page_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
     """``(item, score)``: PageRank where two items are linked with the number of baskets they share as weight.
 
-    The links are never formed. Each item pours its score per unit of weight into its baskets and receives their
-    totals back, less its own share. That share travels through a private basket of negative weight, so that an
-    iteration reads the scores before it only once. The cost is linear in the basket contents.
+    An item's ``share`` is its score per unit of weight. In a small basket it hands that to each other member. In a
+    large one the shares are added up, and each member receives the total less its own, so no link is formed.
     """
-    weights = measure(
-        contents.groupBy("item", "item_baskets").agg(
-            F.sum(F.col("basket_size") - 1).alias("weight"), F.count("*").alias("memberships")
-        )
-    )
-    shared = lookup(contents.drop("item_baskets"), item=weights).selectExpr(
-        "item", "item_baskets", "weight", "basket", "false AS private", "basket_size", "1 AS returned"
-    )
-    private = weights.rows.selectExpr("item", "item_baskets", "weight", "item", "true", "1", "-memberships")
-    links = materialize(
-        shared.union(private).select(
-            "item",
-            "basket",
-            "private",
-            "weight",
-            "returned",
-            lookup_lanes("item_baskets").alias("item_lanes"),
-            lookup_lanes("basket_size").alias("basket_lanes"),
-        )
-    )
-    outward = links.selectExpr("item", "item_lanes AS lanes", "basket", "private", "basket_lanes", "weight")
-    inward = links.selectExpr("basket", "private", "basket_lanes AS lanes", "item", "item_lanes", "returned")
-
-    scores = links.where("private").selectExpr("item", "item_lanes AS lanes", "1D AS score")
-    for iteration in range(iterations):
-        if iteration and iteration % ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
-        poured = (
-            lane_join(outward, scores, ["item"], split_by="basket")
-            .groupBy("basket", "private", F.col("basket_lanes").alias("lanes"))
-            .agg(F.expr("sum(score / weight) AS total"))
-        )
-        scores = (
-            lane_join(inward, poured, ["basket", "private"], split_by="item")
-            .groupBy("item", F.col("item_lanes").alias("lanes"))
-            .agg((1 - damping + damping * F.expr("sum(returned * total)")).alias("score"))
+    small_partners = baskets.small_partners()
+    linked = baskets.items.rows.where("weight > 0")
+    shares = replace(baskets.items, rows=linked.selectExpr("item", "weight", "1 / weight AS share"))
+    for _ in range(iterations):
+        totals = lookup(baskets.large, item=shares).groupBy("basket").agg(F.sum("share").alias("total"))
+        in_large = lookup(baskets.large, item=shares, basket=replace(baskets.large_sizes, rows=totals))
+        shares = measure(
+            linked.selectExpr("item", "weight", "0D AS received")
+            .union(lookup(small_partners, item=shares).selectExpr("explode(others)", "0", "share"))
+            .union(in_large.selectExpr("item", "0", "total - share"))
+            .groupBy("item")
+            .agg(F.max("weight").alias("weight"), (1 - damping + damping * F.sum("received")).alias("score"))
+            .where("weight > 0")
+            .selectExpr("item", "weight", "score / weight AS share")
         )
-    return scores.drop("lanes")
+    return shares.rows.selectExpr("item", "share * weight AS score")

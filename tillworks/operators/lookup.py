@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillworks.scratch import Measured
 
@@ -13,8 +16,11 @@ BROADCAST_LIMIT_BYTES = 64 << 20
 HOT_KEY_SAMPLE = 0.01
 HOT_KEY_COUNT = 1000
 HOT_KEY_MIN_SAMPLED = 10
+SALTS_PER_TASK = 8
 PAIRING_LANE_ROWS = 500
-LOOKUP_LANE_ROWS = 200_000
+
+# An iteration looks up the same facts again and again; they are sampled only the first time.
+_known_hot_keys: WeakKeyDictionary[DataFrame, dict[str, dict[object, int]]] = WeakKeyDictionary()
 
 
 def lookup(facts: DataFrame, condition: str = "true", /, **dimensions: Measured) -> DataFrame:
@@ -48,11 +54,6 @@ def pairing_lanes(group_size: str) -> Column:
     return F.expr(f"int(ceil({group_size} / {PAIRING_LANE_ROWS}))")
 
 
-def lookup_lanes(group_size: str) -> Column:
-    """Into how many lanes to split a group whose rows each meet few others."""
-    return F.expr(f"int(ceil({group_size} / {LOOKUP_LANE_ROWS}))")
-
-
 def lane_join(split: DataFrame, copied: DataFrame, keys: Sequence[str], split_by: str) -> DataFrame:
     """Inner join for groups of known size, each spread over as many tasks as its ``lanes`` column says.
 
@@ -66,19 +67,33 @@ def lane_join(split: DataFrame, copied: DataFrame, keys: Sequence[str], split_by
     )
 
 
-def _hot_keys(facts: DataFrame, key: str) -> list:
-    """The most frequent keys in a sample of that one column. A key that is missed costs balance, never rows."""
-    sampled = facts.select(key).sample(HOT_KEY_SAMPLE, seed=0).dropna().groupBy(key).count()
-    frequent = sampled.where(F.col("count") >= HOT_KEY_MIN_SAMPLED).orderBy(F.desc("count"))
-    return [row[key] for row in frequent.take(HOT_KEY_COUNT)]
+def _hot_keys(facts: DataFrame, key: str) -> dict[object, int]:
+    """The most frequent keys in a sample of that one column, counted. A key that is missed costs balance, not rows."""
+    known = _known_hot_keys.setdefault(facts, {})
+    if key not in known:
+        sampled = facts.select(key).sample(HOT_KEY_SAMPLE, seed=0).dropna().groupBy(key).count()
+        frequent = sampled.where(F.col("count") >= HOT_KEY_MIN_SAMPLED).orderBy(F.desc("count"))
+        known[key] = dict(frequent.take(HOT_KEY_COUNT))
+    return known[key]
+
+
+def _salted(facts: DataFrame, matches: DataFrame, key: str, hot: dict[object, int]) -> tuple[DataFrame, DataFrame]:
+    """Give each fact one of its key's salts, and copy the key's matches to all of them.
+
+    The hot keys divide a fixed number of salts by frequency, which bounds the copies. Any other key has one salt,
+    except null, which has no matches to copy and so can have many.
+    """
+    budget = SALTS_PER_TASK * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_rows = sum(hot.values())
+    keys = F.lit(list(hot)).cast(ArrayType(facts.schema[key].dataType))
+    shares = F.map_from_arrays(keys, F.lit([ceil(budget * rows / hot_rows) for rows in hot.values()]))
 
+    def salts_of(value: Column) -> Column:
+        salts = F.when(value.isNull(), budget)
+        return (salts.when(value.isin(*hot), shares[value]) if hot else salts).otherwise(1)
 
-def _salted(facts: DataFrame, matches: DataFrame, key: str, hot_keys: list) -> tuple[DataFrame, DataFrame]:
-    """Give each fact of a hot key one of many salts, and copy that key's matches to all of them."""
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = F.col(key).isin(hot_keys) | F.col(key).isNull()
     # The input partition, unlike a hash of the row, also spreads exact copies, and is the same on a retry.
-    one_salt = F.when(spread, F.spark_partition_id() % salts).otherwise(0)
-    last_salt = F.when(F.col("matched_key").isin(hot_keys), salts - 1).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), last_salt))
+    one_salt = F.spark_partition_id() % salts_of(F.col(key))
+    every_salt = F.explode(F.sequence(F.lit(0), salts_of(F.col("matched_key")) - 1))
+    matches = matches.where("matched_key IS NOT NULL")
     return facts.withColumn("salt", one_salt), matches.withColumn("matched_salt", every_salt)

@@ -18,7 +18,7 @@ from tillworks.scratch import materialize, measure
 MAX_EDITS = 2
 
 # More segments give more keys per text, but longer and so rarer ones, which pays off only in a crowded block.
-CROWDED_BLOCK = 200
+CROWDED_BLOCK = 2000
 SEGMENTS_IF_SPARSE = 3
 SEGMENTS_IF_CROWDED = 6
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from tillworks.folders import Folder
+from tillworks.folders import Folder, unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BYTES_PER_VALUE = 24
@@ -26,26 +28,28 @@ class Measured:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder that all executors can reach. It is removed when the application exits."""
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        shared = f"file:{tempfile.gettempdir()}"
-    return Folder(spark, shared).temporary_child()
+    return _shared_folder(spark).child_until_exit()
+
+
+@contextmanager
+def batch_scratch(spark: SparkSession) -> Iterator[str]:
+    """A scratch folder for the length of a block, so that an application that never exits does not pile them up."""
+    with _shared_folder(spark).temporary_child() as folder:
+        yield folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage by writing them to a scratch table."""
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute rows once and cut their lineage by writing them into a scratch folder, by default a new one."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = f"{folder or scratch_folder(spark)}/{unique_name()}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def measure(rows: DataFrame) -> Measured:
+def measure(rows: DataFrame, folder: str | None = None) -> Measured:
     """Materialize rows, counting them and their bytes on the way."""
     counts = Observation()
-    return Measured(materialize(rows.observe(counts, *_counts_of(rows))), **counts.get)
+    return Measured(materialize(rows.observe(counts, *_counts_of(rows)), folder), **counts.get)
 
 
 def measure_stored(rows: DataFrame) -> Measured:
@@ -53,6 +57,15 @@ def measure_stored(rows: DataFrame) -> Measured:
     return Measured(rows, *rows.agg(*_counts_of(rows)).first())
 
 
+def _shared_folder(spark: SparkSession) -> Folder:
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if shared:
+        return Folder(spark, shared)
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    return Folder(spark, f"file:{tempfile.gettempdir()}")
+
+
 def _counts_of(rows: DataFrame) -> list[Column]:
     row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)
     return [F.expr("count(*) AS row_count"), F.expr(f"coalesce(sum({row_bytes}), 0) AS size_bytes")]

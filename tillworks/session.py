@@ -16,6 +16,8 @@ T = TypeVar("T")
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Landing files are many and small. At the default, a task would read only 32 of them and write a tiny file.
+    "spark.sql.files.openCostInBytes": "512k",
     # Unlike the default encoding, this one has min/max statistics, so filters on load times skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression makes building a plan several times slower.

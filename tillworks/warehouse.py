@@ -49,6 +49,7 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root).uri()
         self.schema_prefix = schema_prefix
+        self._last_seen: dict[Table, int] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, *tables: Table) -> Warehouse:
@@ -81,20 +82,25 @@ class Warehouse:
                 self._point_catalog(table, self.version(table))
 
     def exists(self, table: Table) -> bool:
-        return bool(self._versions(table).names())
+        return self._versions(table).has(_version_file(0))
 
     def require(self, *tables: Table) -> None:
         """Raise ``MissingTableError`` for the first of the tables that does not exist."""
         for table in tables:
-            self.version(table)
+            if not self.exists(table):
+                raise MissingTableError(f"table {table} does not exist in {self.root}")
 
     def version(self, table: Table, number: int | None = None) -> Version:
         """A published state of the table, by default the last."""
+        self.require(table)
         versions = self._versions(table)
-        names = versions.names() if number is None else [_version_file(number)]
-        if not names:
-            raise MissingTableError(f"table {table} does not exist in {self.root}")
-        return Version(**json.loads(versions.read_text(names[-1])))
+        if number is None:
+            # A stream leaves a file per batch, so the folder is listed once and from then on only probed.
+            number = self._last_seen.get(table) or int(versions.names()[-1].removesuffix(".json"))
+            while versions.has(_version_file(number + 1)):
+                number += 1
+            self._last_seen[table] = number
+        return Version(**json.loads(versions.read_text(_version_file(number))))
 
     def has_batch(self, table: Table, batch: int) -> bool:
         return batch in self.version(table).batches
