@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
@@ -16,9 +16,9 @@ def stopped_at_publishing(table: Table, *, published: bool) -> Iterator[None]:
     """Expect the block to fail, which it is made to do just before or just after it publishes the table."""
     publish = Warehouse.publish
 
-    def stop(warehouse: Warehouse, target: Table, folders: Sequence[str], batches: Sequence[int] = ()) -> None:
+    def stop(warehouse: Warehouse, target: Table, *arguments: object, **options: object) -> None:
         if published or target is not table:
-            publish(warehouse, target, folders, batches)
+            publish(warehouse, target, *arguments, **options)
         if target is table:
             raise RuntimeError("stopped by the test")
 

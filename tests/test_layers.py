@@ -17,10 +17,11 @@ from tillworks.jobs.catalog import create_layer_tables
 from tillworks.jobs.full_run import run_delivery
 from tillworks.jobs.gold import build_gold, read_report
 from tillworks.jobs.outcomes import JobFailedError, require_success
-from tillworks.jobs.silver import CUSTOMER_MERGE, PRODUCT_MERGE, build_silver, silver_orders_information
+from tillworks.jobs.silver import CUSTOMER_MERGE, PRODUCT_MERGE, build_silver
+from tillworks.jobs.silver_replay import silver_orders_information
 from tillworks.plans.orders import Dimensions
 from tillworks.plans.profit import profit_totals
-from tillworks.sources.deliveries import RAW_CUSTOMERS, RAW_PRODUCTS, load_times
+from tillworks.sources.deliveries import RAW_CUSTOMERS, RAW_PRODUCTS, in_newest_load, load_times
 from tillworks.sources.landing import Landing, landing_under
 from tillworks.tables import (
     BRONZE_CUSTOMERS,
@@ -118,6 +119,15 @@ def test_a_merge_that_stops_before_or_after_publishing_resumes(spark, warehouse,
     assert_as_specified(warehouse.read(merge.table), specification, awkward)
 
 
+def test_a_rebuild_forgets_the_loads_that_it_leaves_out(spark, warehouse, awkward):
+    delivered = RAW_PRODUCTS.read(spark, awkward)
+    warehouse.create(SILVER_PRODUCTS)
+    PRODUCT_MERGE.rebuild(warehouse, delivered)
+    PRODUCT_MERGE.rebuild(warehouse, delivered.where(~in_newest_load(delivered)))
+    PRODUCT_MERGE.apply(warehouse, delivered)
+    assert_as_specified(warehouse.read(SILVER_PRODUCTS), "silver_products_upsert", awkward)
+
+
 def test_the_catalog_describes_all_seven_tables(spark, awkward, awkward_rows):
     expected = [
         (table.layer, table.name, column, data_type, column == table.partition_by, row_count)

@@ -13,7 +13,7 @@ from tests.comparing import assert_same_rows, column_of
 from tests.scale import with_settings
 from tillworks.operators.baskets import Baskets, frequent_pairs, page_rank, partner_counts
 from tillworks.operators.components import connected_components
-from tillworks.operators.lookup import lookup
+from tillworks.operators.lookup import lane_join, lookup
 from tillworks.operators.repeats import repeat_rows
 from tillworks.operators.running import running_sums
 from tillworks.operators.similarity import similar_texts
@@ -60,6 +60,17 @@ def test_repeats_are_numbered_across_runs(frame):
     assert_same_rows(repeated, [(name, number + 1) for name, count in times.items() for number in range(count)])
 
 
+def test_small_inputs_with_large_outputs_stay_spread_although_spark_merges_small_tasks(spark):
+    group = spark.range(0, 200, 1, 1).selectExpr("id", "'hot' AS key", "50 AS lanes")
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "true", "spark.sql.autoBroadcastJoinThreshold": "10m"}
+    with with_settings(spark, settings):
+        pairs = lane_join(group, group.withColumnRenamed("id", "other"), ["key"], split_by="id")
+        repeats = repeat_rows(spark.range(0, 1, 1, 1).selectExpr("40000 AS times"), "times", "number")
+        for rows in (pairs, repeats):
+            tasks = Counter(column_of(rows, F.spark_partition_id()))
+            assert tasks.total() == 40_000 and max(tasks.values()) < 20_000
+
+
 def test_running_sums_restart_in_each_group(frame):
     random = Random(1)
     groups = {name: random.choices(range(-9, 10), k=size) for name, size in [("a", 300), (None, 40), ("b", 1)]}

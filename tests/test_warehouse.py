@@ -74,6 +74,14 @@ def test_a_new_catalog_finds_the_stored_tables(spark, warehouse, frame):
     assert_same_rows(reopened.read(ITEMS), [("a", 3)])
 
 
+def test_a_catalog_entry_of_another_warehouse_is_not_taken_over(spark, warehouse, frame, tmp_path):
+    warehouse.create(ITEMS)
+    warehouse.replace(ITEMS, frame(ITEMS.fields, [("a", 1)]))
+    with pytest.raises(ValueError, match="schema prefix"):
+        Warehouse(spark, str(tmp_path), warehouse.schema_prefix).create(ITEMS)
+    assert_same_rows(spark.table(warehouse.catalog_name(ITEMS)), [(1, "a")])
+
+
 def test_replacing_partitions_leaves_the_other_files_alone(warehouse, frame):
     warehouse.create(SALES)
     warehouse.append(SALES, frame(SALES.fields, [(2022, 1), (2023, 2), (None, 3)]))

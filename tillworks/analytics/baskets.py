@@ -23,7 +23,7 @@ def product_pairs(lines: DataFrame, min_orders: int) -> DataFrame:
     """Product pairs that share at least ``min_orders`` orders. ``lift`` is how much more often than by chance."""
     baskets = Baskets.of(lines.select("order_id", "product_id"))
     pairs = frequent_pairs(baskets, min_orders).toDF("product_a", "product_b", "orders_both", "orders_a", "orders_b")
-    return pairs.withColumn("lift", F.expr(f"orders_both / orders_a * {baskets.count} / orders_b"))
+    return pairs.withColumn("lift", F.expr(f"double(orders_both) * {baskets.count} / (double(orders_a) * orders_b)"))
 
 
 def product_centrality(lines: DataFrame, iterations: int, damping: float) -> DataFrame:

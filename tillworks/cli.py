@@ -39,6 +39,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def build_parser() -> ArgumentParser:
+    """The options of every command. A command's name and help text are those of its function."""
     parser = ArgumentParser(prog="tillworks", description="Retail sales warehouse on Spark.")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     choices = parser.add_subparsers(required=True, metavar="COMMAND")

@@ -13,6 +13,7 @@ SECONDS_PER_DAY = 86_400
 
 
 def utc(year: int, month: int, day: int, *time: int) -> datetime:
+    """A moment in UTC."""
     return datetime(year, month, day, *time, tzinfo=timezone.utc)
 
 

@@ -55,6 +55,7 @@ def attempt_all(spark: SparkSession, steps: Mapping[Table, Callable[[], object]]
 
 
 def all_succeeded(outcomes: Iterable[Outcome]) -> bool:
+    """Whether every table was written."""
     return all(outcome.succeeded for outcome in outcomes)
 
 

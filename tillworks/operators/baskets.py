@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators.lookup import lane_join, lookup, pairing_lanes
-from tillworks.scratch import Measured, materialize, measure
+from tillworks.scratch import Measured, materialize, measure, measure_stored
 from tillworks.session import side_by_side
 
 SMALL_BASKET_ROWS = 32
@@ -109,13 +109,15 @@ def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
     # The item that holds a basket back is in it; ask whether the other one is too.
     probes = """concat(transform(held_a, basket -> struct(basket, item_b AS item)),
                        transform(array_except(held_b, held_a), basket -> struct(basket, item_a AS item)))"""
-    return (
+    candidates = (
         lookup(seen, item_a=items_a, item_b=items_b)
         .where(f"seen + large_baskets_a >= {min_baskets} AND seen + large_baskets_b >= {min_baskets}")
         .selectExpr(*seen.columns, "baskets_a", "baskets_b", f"inline_outer({probes})")
-        # Pairs with nothing to probe would all meet under the null key.
-        .withColumn("item", F.coalesce("item", F.concat("item_a", "item_b")))
-        .join(baskets.large.selectExpr("basket", "item", "true AS found"), ["basket", "item"], "left")
+        .withColumn("place", _place("basket", "item"))
+    )
+    memberships = baskets.large.select(_place("basket", "item").alias("place"), F.lit(True).alias("found"))
+    return (
+        lookup(candidates, place=measure_stored(memberships))
         .groupBy(*seen.columns, "baskets_a", "baskets_b")
         .agg(F.count("found").alias("found"))
         .selectExpr("item_a", "item_b", "seen + found AS shared", "baskets_a", "baskets_b")
@@ -149,9 +151,10 @@ def partner_counts(baskets: Baskets) -> DataFrame:
         .groupBy("item", "word")
         .agg(F.bit_or("bits").alias("bits"))
     )
+    compared = lookup(united, item=largest).withColumn("place", _place("largest", "word"))
+    counted = words.select(_place("basket", "word").alias("place"), F.col("bits").alias("counted"))
     return (
-        lookup(united, item=largest)
-        .join(words.selectExpr("basket AS largest", "word", "bits AS counted"), ["largest", "word"], "left")
+        lookup(compared, place=measure_stored(counted))
         .selectExpr("item", "bit_count(bits & ~coalesce(counted, 0)) AS partners")
         .union(largest.rows.selectExpr("item", "largest_size - 1"))
         .groupBy("item")
@@ -182,3 +185,8 @@ def page_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
             .selectExpr("item", "weight", "score / weight AS share")
         )
     return shares.rows.selectExpr("item", "share * weight AS score")
+
+
+def _place(basket: str, part: str) -> Column:
+    """A single lookup key for a basket and something in it; null without a basket."""
+    return F.expr(f"concat(length({basket}), ':', {basket}, {part})")

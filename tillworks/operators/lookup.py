@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillworks.scratch import Measured
+from tillworks.session import shuffle_tasks
 
 BROADCAST_LIMIT_BYTES = 64 << 20
 HOT_KEY_SAMPLE = 0.01
@@ -62,6 +63,8 @@ def lane_join(split: DataFrame, copied: DataFrame, keys: Sequence[str], split_by
     """
     return (
         split.selectExpr("*", f"pmod(xxhash64({split_by}), lanes) AS lane")
+        # Spark would merge the lanes again, as it sizes tasks by their input, which here is small.
+        .repartition(shuffle_tasks(split.sparkSession), *keys, "lane")
         .join(copied.selectExpr("*", "explode(sequence(0L, lanes - 1)) AS lane").drop("lanes"), [*keys, "lane"])
         .drop("lane", "lanes")
     )
@@ -83,7 +86,7 @@ def _salted(facts: DataFrame, matches: DataFrame, key: str, hot: dict[object, in
     The hot keys divide a fixed number of salts by frequency, which bounds the copies. Any other key has one salt,
     except null, which has no matches to copy and so can have many.
     """
-    budget = SALTS_PER_TASK * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    budget = SALTS_PER_TASK * shuffle_tasks(facts.sparkSession)
     hot_rows = sum(hot.values())
     keys = F.lit(list(hot)).cast(ArrayType(facts.schema[key].dataType))
     shares = F.map_from_arrays(keys, F.lit([ceil(budget * rows / hot_rows) for rows in hot.values()]))

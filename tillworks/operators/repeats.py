@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tillworks.session import shuffle_tasks
+
 REPEATS_PER_RUN = 10_000
 
 
@@ -16,4 +18,5 @@ def repeat_rows(rows: DataFrame, times: str, numbered_as: str) -> DataFrame:
     many = rows.where(f"{times} > {REPEATS_PER_RUN}")
     runs = many.selectExpr("*", f"explode(sequence(1L, {times}, {REPEATS_PER_RUN})) AS run_start")
     run = f"sequence(run_start, least({times}, run_start + {REPEATS_PER_RUN - 1}))"
-    return few.union(runs.repartition(*runs.columns)).selectExpr(*rows.columns, f"explode({run}) AS {numbered_as}")
+    spread = runs.repartition(shuffle_tasks(rows.sparkSession), *runs.columns)
+    return few.union(spread).selectExpr(*rows.columns, f"explode({run}) AS {numbered_as}")

@@ -10,7 +10,6 @@ from __future__ import annotations
 from itertools import combinations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillworks.operators.lookup import lookup
 from tillworks.scratch import materialize, measure

@@ -17,7 +17,7 @@ from tillworks.jobs import (
     late_orders,
     order_ledger,
     running_gold,
-    silver,
+    silver_replay,
 )
 from tillworks.models import anomalies, categories, churn, losses, recommendations, segments, trends
 from tillworks.plans import customers, orders, products, profit
@@ -37,11 +37,11 @@ TOPICS: dict[str, list[Query]] = {
         bronze.load_bronze_layer,
         customers.clean_customer_records,
         orders.type_order_lines,
-        silver.silver_products_upsert,
-        silver.silver_customers_merge,
-        silver.silver_orders_information,
-        silver.build_silver_layer,
-        silver.silver_merge_restart,
+        silver_replay.silver_products_upsert,
+        silver_replay.silver_customers_merge,
+        silver_replay.silver_orders_information,
+        silver_replay.build_silver_layer,
+        silver_replay.silver_merge_restart,
         gold.gold_profit_agg,
         full_run.landing_to_gold_first_run,
         full_run.landing_to_gold_next_run,

@@ -24,6 +24,7 @@ from tillworks.tables import Table, ddl
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 MIN_LISTING_TASKS = 16
+ROOT_PROPERTY = "tillworks.root"
 
 
 class MissingTableError(LookupError):
@@ -50,6 +51,7 @@ class Warehouse:
         self.root = Folder(spark, root).uri()
         self.schema_prefix = schema_prefix
         self._last_seen: dict[Table, int] = {}
+        self._in_catalog: set[Table] = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession, *tables: Table) -> Warehouse:
@@ -163,12 +165,17 @@ class Warehouse:
             self._folder(folder).create()
         return folders
 
-    def publish(self, table: Table, folders: Sequence[str], batches: Sequence[int] = ()) -> None:
-        """Switch the table to ``folders`` and note, in the same step, that it now contains ``batches``."""
+    def publish(
+        self, table: Table, folders: Sequence[str], batches: Sequence[int] = (), *, from_scratch: bool = False
+    ) -> None:
+        """Switch the table to ``folders`` and note, in the same step, that it now contains ``batches``.
+
+        Earlier batches count as still contained, unless the table was rebuilt ``from_scratch``.
+        """
         if len(folders) != 1 and not table.incremental:
             raise ValueError(f"{table} is not incremental and can only be replaced as a whole")
         last = self.version(table)
-        version = Version(last.number + 1, list(folders), [*last.batches, *batches])
+        version = Version(last.number + 1, list(folders), [*([] if from_scratch else last.batches), *batches])
         self._record(table, version)
         if not table.incremental:
             self._point_catalog(table, version)
@@ -193,7 +200,7 @@ class Warehouse:
     def _point_catalog(self, table: Table, version: Version) -> None:
         name = self.catalog_name(table)
         location = _quoted(f"{self.root}/{version.folders[0]}")
-        if self.spark.catalog.tableExists(name):
+        if self._is_in_catalog(table):
             with self._bounded_listing():
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
             return
@@ -201,9 +208,20 @@ class Warehouse:
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema_prefix}{table.layer} LOCATION {schema_location}")
         partitioning = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
         definition = f"({ddl(table.fields)}) USING parquet {partitioning} LOCATION {location}"
+        definition += f" TBLPROPERTIES ('{ROOT_PROPERTY}' = {_quoted(self.root)})"
         # Partitions that are found in the folder, not listed in the catalog, all move with one change of location.
         with overriding(self.spark, {"spark.sql.hive.manageFilesourcePartitions": "false"}), self._bounded_listing():
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
+        self._in_catalog.add(table)
+
+    def _is_in_catalog(self, table: Table) -> bool:
+        """Whether the catalog has this table. Somebody else's table of the same name is never taken over."""
+        name = self.catalog_name(table)
+        if table not in self._in_catalog and self.spark.catalog.tableExists(name):
+            if self.spark.sql(f"SHOW TBLPROPERTIES {name} ('{ROOT_PROPERTY}')").first().value != self.root:
+                raise ValueError(f"the catalog's {name} does not belong to {self.root}; choose a schema prefix")
+            self._in_catalog.add(table)
+        return table in self._in_catalog
 
     def _bounded_listing(self) -> AbstractContextManager[None]:
         """List partitions with one task per core; by default Spark starts one for each folder."""
