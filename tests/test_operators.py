@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, column_of
 from tests.scale import with_settings
 from tillworks.operators.baskets import Baskets, frequent_pairs, page_rank, partner_counts
+from tillworks.operators.communities import item_communities
 from tillworks.operators.components import connected_components
 from tillworks.operators.lookup import lane_join, lookup
 from tillworks.operators.repeats import repeat_rows
@@ -99,6 +100,18 @@ def test_components_of_a_long_chain_a_hub_and_random_links(frame):
     assert_same_rows(connected_components(frame("a int, b int", links)).rows, expected)
 
 
+def test_planted_communities_are_found_despite_an_item_and_a_holder_linked_to_all(frame):
+    random = Random(8)
+    planted = [frozenset(range(start, start + 6)) for start in range(0, 60, 6)]
+    pairs = [(holder, item) for holder in range(200) for item in [*random.sample(sorted(planted[holder % 10]), 4), -1]]
+    pairs += [(-1, item) for item in range(60)]
+
+    found = defaultdict(set)
+    for item, _, community in item_communities(frame("holder int, item int", pairs), iterations=2).rows.collect():
+        found[community].add(item)
+    assert set(planted) <= {frozenset(items - {-1}) for items in found.values()}
+
+
 def edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, start=1):

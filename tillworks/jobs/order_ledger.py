@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import utc, utc_date
 from tillworks.jobs.arrivals import feed_new_arrivals
-from tillworks.operators.lookup import fits_broadcast
 from tillworks.operators.survivors import latest_per_key
 from tillworks.plans.orders import type_lines
-from tillworks.scratch import Measured, batch_scratch, measure
+from tillworks.scratch import batch_scratch, materialize
 from tillworks.session import side_by_side
 from tillworks.sources.deliveries import RAW_ORDERS
 from tillworks.tables import ARRIVAL_FIELDS, TYPED_ORDER_FIELDS, Table
@@ -38,15 +37,14 @@ def merge_lines(warehouse: Warehouse, ledger: Table, lines: DataFrame, batch: in
     """
     arrivals = lines.where("row_id IS NOT NULL").selectExpr("*", "landed_at AS first_landed_at", "1L AS deliveries")
     stored = warehouse.read(ledger)
-    arrived = arrivals.groupBy("row_id").count()
-    already_stored = stored.select("row_id", "first_month").join(arrived, "row_id", "left_semi")
+    arrived_ids = arrivals.select("row_id").distinct()
     with batch_scratch(warehouse.spark) as scratch:
-        repeated = measure(already_stored.union(arrived.where("count > 1").selectExpr("row_id", "NULL")), scratch)
-        months = [month for (month,) in repeated.rows.select("first_month").dropna().distinct().collect()]
-        touched = stored.where(F.col("first_month").isin(months)).drop("first_month")
-        merged = _one_row_per_id(touched.unionByName(arrivals), repeated)
-        first_month = F.trunc(utc_date("first_landed_at"), "month")
-        warehouse.replace_partitions(ledger, months, merged.withColumn("first_month", first_month), [batch])
+        resent = materialize(stored.select("row_id", "first_month").join(arrived_ids, "row_id", "left_semi"), scratch)
+        months = [month for (month,) in resent.select("first_month").distinct().collect()]
+        touched = stored.where(F.col("first_month").isin(months))
+        winners = _latest(touched.join(resent, "row_id", "left_semi").drop("first_month").unionByName(arrivals))
+        rewritten = touched.join(resent, "row_id", "left_anti").unionByName(winners)
+        warehouse.replace_partitions(ledger, months, rewritten, [batch])
 
 
 def refresh_order_ledger(warehouse: Warehouse, delivered: DataFrame) -> None:
@@ -73,14 +71,6 @@ def order_lines_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(ORDER_LINES).drop("first_month")
 
 
-def _one_row_per_id(rows: DataFrame, repeated: Measured) -> DataFrame:
-    """While the ids that occur more than once are few enough to broadcast, only their rows are shuffled."""
-    if not fits_broadcast(repeated):
-        return _latest(rows)
-    ids = F.broadcast(repeated.rows.select("row_id"))
-    return rows.join(ids, "row_id", "left_anti").unionByName(_latest(rows.join(ids, "row_id", "left_semi")))
-
-
 def _latest(rows: DataFrame) -> DataFrame:
     return latest_per_key(
         rows,
@@ -89,4 +79,4 @@ def _latest(rows: DataFrame) -> DataFrame:
         [column for column in rows.columns if column != "row_id" and column not in DELIVERY_FIELDS],
         F.min("first_landed_at").alias("first_landed_at"),
         F.sum("deliveries").alias("deliveries"),
-    )
+    ).withColumn("first_month", F.trunc(utc_date("first_landed_at"), "month"))

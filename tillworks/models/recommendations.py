@@ -1,59 +1,61 @@
-"""Item-to-item recommendations: people who bought this bought that around the same time.
+"""Recommending products from the niches in which a customer buys.
 
-The model learns from a sliding window over each customer's purchases, as skip-gram models do over a sentence, so
-its cost is linear in the purchases even for a customer who has bought the whole catalogue.
+A niche is a community of products that the same customers buy. Every product stands in two best seller lists, that
+of its niche and that of the whole catalogue. The cost is linear in the purchases, even if one customer has bought
+everything or everybody has bought one product.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillworks.operators.communities import item_communities
 from tillworks.operators.lookup import lookup
 from tillworks.operators.repeats import repeat_rows
 from tillworks.operators.running import running_sums
 from tillworks.plans.orders import dated_only, type_order_lines
-from tillworks.scratch import Measured, materialize, measure
-from tillworks.session import side_by_side
+from tillworks.scratch import materialize, measure
 
 RECOMMENDATION_CUTOFF = date(2024, 7, 1)
-CONTEXT_PURCHASES = 5
-NEIGHBOURS = 20
-PURCHASES_PER_SEQUENCE = 10_000
+NICHE_ITERATIONS = 3
+
+WHOLE_CATALOGUE = "all"
+BOTH_LISTS = f"explode(array(string(niche), '{WHOLE_CATALOGUE}')) AS list"
+PLACE_IN_LIST = "list || ' ' || rank AS place"
 
 
 def recommend(lines: DataFrame, count: int) -> DataFrame:
     """``(customer_id, position, product_id)``: the ``count`` best products that each customer has not bought.
 
-    A product scores the affinities of the customer's purchases to it, plus its share of all purchases. Of the
-    most popular products, a customer with ``n`` purchases is offered ``n + count``, so the list is always full
-    unless the products run out.
+    In each of its lists a product scores its share of the list's purchases, times the customer's interest in the
+    list; the higher score counts. The interest is the number of purchases there, less one in a niche, where a
+    single purchase may be chance. With ``n`` purchases in a list, its best unbought products lie among the first
+    ``n + count``, so scoring only those gives the same result as scoring every product.
     """
-    purchases = materialize(
-        lines.where("customer_id IS NOT NULL AND product_id IS NOT NULL")
-        .groupBy("customer_id", "product_id")
-        .agg(F.min("order_date").alias("bought_on"))
-    )
-    customers = measure(purchases.groupBy("customer_id").agg(F.count("*").alias("bought")))
-    neighbours, popular = side_by_side(
-        lines.sparkSession, lambda: measure(_neighbours(purchases, customers)), lambda: measure(_popularity(purchases))
-    )
-    similar = lookup(purchases, product_id=neighbours).selectExpr(
-        "customer_id", "neighbour AS product_id", "affinity AS score"
+    purchases = materialize(lines.select("customer_id", "product_id").dropna().distinct())
+    communities = item_communities(purchases, NICHE_ITERATIONS)
+    niches = replace(communities, rows=communities.rows.toDF("product_id", "purchasers", "niche"))
+    interests = (
+        lookup(purchases, product_id=niches)
+        .selectExpr("customer_id", BOTH_LISTS)
+        .groupBy("customer_id", "list")
+        .agg(F.expr(f"count(*) - int(list != '{WHOLE_CATALOGUE}') AS interest"), F.expr(f"count(*) + {count} AS depth"))
+        .where("interest > 0")
     )
-    ranks = repeat_rows(customers.rows.selectExpr("customer_id", f"bought + {count} AS offers"), "offers", "rank")
-    common = lookup(ranks, rank=popular).select("customer_id", "product_id", "share")
-    owned = purchases.selectExpr("customer_id", "product_id", "NULL")
+    places = repeat_rows(interests, times="depth", numbered_as="rank").selectExpr("*", PLACE_IN_LIST)
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        similar.union(common)
+        lookup(places, place=measure(_best_sellers(niches.rows)))
         .where("product_id IS NOT NULL")
-        .union(owned)
+        .selectExpr("customer_id", "product_id", "interest * share AS score", "false AS bought")
+        .union(purchases.selectExpr("customer_id", "product_id", "NULL", "true"))
         .groupBy("customer_id", "product_id")
-        .agg(F.expr("float(sum(score)) AS score"), F.expr("every(score IS NOT NULL) AS is_new"))
-        .where("is_new")
+        .agg(F.max("score").alias("score"), F.bool_or("bought").alias("bought"))
+        .where("NOT bought")
         .select("customer_id", F.row_number().over(best_first).alias("position"), "product_id")
         .where(F.col("position") <= count)
     )
@@ -66,29 +68,13 @@ def product_recommendations(
     return recommend(dated_only(type_order_lines(spark, data_dir)).where(F.col("order_date") < cutoff), count)
 
 
-def _neighbours(purchases: DataFrame, customers: Measured) -> DataFrame:
-    """Each product's nearest neighbours, with their share of its context as ``affinity``."""
-    # A very long history is dealt into several sequences. Those who buy everything say little, and weigh less.
-    lane = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("bought") / PURCHASES_PER_SEQUENCE))
-    sequence = Window.partitionBy("customer_id", lane).orderBy("bought_on", F.xxhash64("customer_id", "product_id"))
-    following = F.array([F.lead("product_id", step).over(sequence) for step in range(1, CONTEXT_PURCHASES + 1)])
-    strongest_first = Window.partitionBy("product_id").orderBy(F.desc("weight"), "neighbour")
-    return (
-        lookup(purchases, customer_id=customers)
-        .withColumn("following", following)
-        .selectExpr("product_id AS first", "explode(following) AS second", "1 / sqrt(bought) AS weight")
-        .where("second IS NOT NULL")
-        .selectExpr("stack(2, first, second, second, first) AS (product_id, neighbour)", "weight")
-        .groupBy("product_id", "neighbour")
-        .agg(F.expr("float(sum(weight)) AS weight"))
-        .withColumn("rank", F.row_number().over(strongest_first))
-        .where(F.col("rank") <= NEIGHBOURS)
-        .selectExpr("product_id", "neighbour", "weight / sum(weight) OVER (PARTITION BY product_id) AS affinity")
+def _best_sellers(products: DataFrame) -> DataFrame:
+    """The product at each ``place`` of each list, with its ``share`` of the list's purchases."""
+    ranked = running_sums(
+        products.selectExpr("product_id", "purchasers", BOTH_LISTS),
+        [F.desc("purchasers"), F.asc("product_id")],
+        per=["list"],
+        rank=F.lit(1),
+        purchases=F.col("purchasers"),
     )
-
-
-def _popularity(purchases: DataFrame) -> DataFrame:
-    """All products ranked by their purchasers."""
-    purchasers = purchases.groupBy("product_id").count()
-    ranked = running_sums(purchasers, [F.desc("count"), F.asc("product_id")], rank=F.lit(1), purchases=F.col("count"))
-    return ranked.selectExpr("rank", "product_id", "count / purchases_total AS share")
+    return ranked.selectExpr(PLACE_IN_LIST, "product_id", "purchasers / purchases_total AS share")
