@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 
 from tillworks.operators.lookup import BROADCAST_LIMIT_BYTES, lookup
 from tillworks.plans.customers import merge_null_safe_history, null_safe_history_from_loads
+from tillworks.plans.products import upsert_products_by_age
 from tillworks.plans.profit import totals_counted_once
 from tillworks.queries import QUERIES
 from tillworks.scratch import materialize, measure
-from tillworks.sources.deliveries import RAW_CUSTOMERS, in_load
+from tillworks.sources.deliveries import RAW_CUSTOMERS, RAW_PRODUCTS, in_load
+from tillworks.tables import SILVER_CUSTOMERS, SILVER_PRODUCTS
 
 
 @pytest.fixture
@@ -66,6 +68,13 @@ def test_a_merge_reads_only_its_load_and_shuffles_each_side_once(spark, awkward,
     assert count_steps(text, "Exchange") == 2
 
 
+def test_the_first_merge_into_a_new_table_joins_nothing(spark, warehouse, awkward, plan):
+    warehouse.create(SILVER_PRODUCTS, SILVER_CUSTOMERS)
+    products = upsert_products_by_age(warehouse.read(SILVER_PRODUCTS), RAW_PRODUCTS.read(spark, awkward))
+    customers = merge_null_safe_history(warehouse.read(SILVER_CUSTOMERS), RAW_CUSTOMERS.read(spark, awkward))
+    assert "Join" not in plan(products) + plan(customers)
+
+
 @pytest.mark.parametrize("name", ["clean_customer_records", "customer_cohort_profit", "monthly_profit_forecast"])
 def test_no_regular_expression_is_copied_into_a_filter(spark, awkward, plan, name):
     conditions = re.findall(r"^Condition : .*", plan(QUERIES[name](spark, awkward)), re.MULTILINE)

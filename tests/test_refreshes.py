@@ -89,6 +89,15 @@ def test_a_correction_leaves_the_group_it_was_counted_in_and_other_years_stay(wa
     assert untouched and untouched < set(warehouse.read(RUNNING_PROFIT).inputFiles())
 
 
+def test_batches_that_change_no_total_leave_gold_readable(warehouse, frame, dimensions):
+    line = {"row_id": 1, "order_date": "1/1/2024", "profit": 3.0}
+    batches = [{"row_id": None}, line, line, {"row_id": None}]
+    rows = [row | {"landed_at": landed_at} for row, landed_at in zip(batches, ARRIVALS)]
+    for count, expected in enumerate([[], *[[(2024, Decimal(3), 1)]] * 3], start=1):
+        refresh_running_gold(warehouse, frame(RAW_ORDERS.fields, rows[:count]), dimensions)
+        assert_same_rows(read_running_totals(warehouse).select("year", "total_profit", "line_count"), expected)
+
+
 def test_a_backdated_load_revives_a_later_load_that_had_changed_nothing(spark, archive):
     first, late, last = (utc(year, 1, 1) for year in (2022, 2023, 2024))
     cities = {"came back": "ABA", "moved early": "ABB", "stayed": "AAA"}

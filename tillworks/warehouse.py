@@ -81,7 +81,7 @@ class Warehouse:
         """Make stored tables known to the catalog, which without a metastore starts empty in every session."""
         for table in tables:
             if not table.incremental:
-                self._point_catalog(table, self.version(table))
+                self._point_catalog(table)
 
     def exists(self, table: Table) -> bool:
         return self._versions(table).has(_version_file(0))
@@ -176,9 +176,11 @@ class Warehouse:
             raise ValueError(f"{table} is not incremental and can only be replaced as a whole")
         last = self.version(table)
         version = Version(last.number + 1, list(folders), [*([] if from_scratch else last.batches), *batches])
+        if table not in self._in_catalog:
+            # A clash with another table in the catalog has to show before anything has changed.
+            self.attach(table)
         self._record(table, version)
-        if not table.incremental:
-            self._point_catalog(table, version)
+        self.attach(table)
 
     def unused_folders(self, table: Table) -> list[str]:
         """Superseded and abandoned writes, which a retention job may remove once all jobs have run to their end."""
@@ -190,16 +192,16 @@ class Warehouse:
         if not folders:
             # Rows that are known to be none let the optimizer drop the joins of a first merge.
             nulls = [f"CAST(NULL AS {kind}) AS {column}" for column, kind in table.fields.items()]
-            return self.spark.range(0).selectExpr(nulls).limit(0)
+            return self.spark.range(1).selectExpr(nulls).where("false")
         reader = self.spark.read.schema(ddl(table.fields))
         if table.partition_by:
             reader = reader.option("basePath", f"{self.root}/{_home(table)}")
         with self._bounded_listing():
             return reader.parquet(*(f"{self.root}/{folder}" for folder in folders)).selectExpr(table.columns)
 
-    def _point_catalog(self, table: Table, version: Version) -> None:
+    def _point_catalog(self, table: Table) -> None:
         name = self.catalog_name(table)
-        location = _quoted(f"{self.root}/{version.folders[0]}")
+        location = _quoted(f"{self.root}/{self.version(table).folders[0]}")
         if self._is_in_catalog(table):
             with self._bounded_listing():
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
