@@ -16,11 +16,12 @@ from tillworks.models.anomalies import order_line_anomaly_scores, score_lines
 from tillworks.models.categories import product_category_from_name, suggest_categories
 from tillworks.models.churn import CHURN_CUTOFF, customer_churn_scores, predict_churn
 from tillworks.models.losses import LOSS_CUTOFF, loss_line_classifier, predict_losses
-from tillworks.models.recommendations import RECOMMENDATION_CUTOFF, product_recommendations
+from tillworks.models.recommendations import RECOMMENDATION_CUTOFF, product_recommendations, recommend
 from tillworks.models.segments import assign_segments, customer_value_segments
 from tillworks.models.trends import forecast_next_year
 from tillworks.plans.orders import type_order_lines
 from tillworks.plans.products import archived_products
+from tillworks.scratch import measure
 from tillworks.sources.deliveries import RAW_ORDERS
 
 on_both_archives = pytest.mark.parametrize("archive_name", ["sample", "awkward"])
@@ -176,6 +177,33 @@ def test_recommendations_are_full_lists_of_new_products_that_beat_popularity(
         assert hits > baseline_hits
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_for_given_niches_recommendations_equal_scoring_every_product(frame, monkeypatch):
+    random = Random(9)
+    niches = {f"P{number}": number % 5 for number in range(40)}
+    sizes = [40, 38, *random.choices(range(1, 12), k=60)]
+    owned = {f"C{at}": set(random.sample(list(niches), size)) for at, size in enumerate(sizes)}
+    purchases = [(customer, product) for customer, products in owned.items() for product in products]
+    buyers = Counter(product for _, product in purchases)
+    niche_purchases = Counter(niches[product] for _, product in purchases)
+
+    def score(products: set[str], product: str) -> float:
+        interest = sum(niches[other] == niches[product] for other in products) - 1
+        in_niche = interest * (buyers[product] / niche_purchases[niches[product]])
+        return max(in_niche, len(products) * (buyers[product] / len(purchases)))
+
+    expected = [
+        (customer, position, product)
+        for customer, products in owned.items()
+        for position, product in enumerate(sorted(set(niches) - products, key=lambda p: (-score(products, p), p)), 1)
+        if position <= 3
+    ]
+    given = frame("item string, degree bigint, community bigint", [(p, buyers[p], niches[p]) for p in niches])
+    monkeypatch.setattr("tillworks.models.recommendations.item_communities", lambda *_: measure(given))
+    lines = frame("customer_id string, product_id string", [*purchases, *purchases[:9], (None, "P1"), ("C1", None)])
+    assert_same_rows(recommend(lines, count=3), expected)
+
+
 @pytest.mark.parametrize("first_year", [2022, 2023])
 def test_the_forecast_equals_a_general_least_squares_fit(frame, first_year):
     random = Random(6)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,3 +13,13 @@ def evaluated_once(value: Column) -> Column:
     expression two or three times per row. It does not push a filter through the generator that makes the column.
     """
     return F.explode(F.array(value))
+
+
+def evaluated_here(rows: DataFrame, *columns: str) -> DataFrame:
+    """The same rows with some of their columns ``evaluated_once``.
+
+    That also pays before a broadcast join that repeats rows, as generated code would compute them for each repeat.
+    """
+    for column in columns:
+        rows = rows.withColumn(column, evaluated_once(F.col(column)))
+    return rows

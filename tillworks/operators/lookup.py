@@ -14,10 +14,16 @@ from tillworks.scratch import Measured
 from tillworks.session import shuffle_tasks
 
 BROADCAST_LIMIT_BYTES = 64 << 20
+
+# Hot keys are looked for in this share of the rows. They are the most frequent of those that it has often enough.
 HOT_KEY_SAMPLE = 0.01
 HOT_KEY_COUNT = 1000
 HOT_KEY_MIN_SAMPLED = 10
+
+# Salts are hashed to tasks, so it takes several per task for the tasks to get about equally many.
 SALTS_PER_TASK = 8
+
+# How many rows of a group one task pairs with all the others.
 PAIRING_LANE_ROWS = 500
 
 # An iteration looks up the same facts again and again; they are sampled only the first time.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import day_first_date, utc_midnight
-from tillworks.functions.evaluation import evaluated_once
+from tillworks.functions.evaluation import evaluated_here
 from tillworks.functions.numbers import to_cents
 from tillworks.functions.text import UNKNOWN
 from tillworks.operators.lookup import lookup
@@ -32,7 +32,7 @@ def type_lines(delivered: DataFrame) -> DataFrame:
 
 def dated_only(lines: DataFrame) -> DataFrame:
     """The typed lines that have an order date. Further filters on that date do not parse it again."""
-    return lines.withColumn("order_date", evaluated_once(F.col("order_date"))).where("order_date IS NOT NULL")
+    return evaluated_here(lines, "order_date").where("order_date IS NOT NULL")
 
 
 @dataclass(frozen=True)
