@@ -115,7 +115,7 @@ def test_a_merge_that_stops_before_or_after_publishing_resumes(spark, warehouse,
 
     for _ in range(2):
         merge.apply(Warehouse(spark, warehouse.root, warehouse.schema_prefix), delivered)
-    assert warehouse.version(merge.table).batches == load_times(delivered)
+    assert [time for time, _ in warehouse.version(merge.table).notes["loads"]] == load_times(delivered)
     assert_as_specified(warehouse.read(merge.table), specification, awkward)
 
 

@@ -13,10 +13,11 @@ from tests.archives import write_rows
 from tests.comparing import assert_same_rows, column_of, specified
 from tests.scale import with_settings
 from tests.stops import stopped_at_publishing
+from tillworks.functions.dates import utc
 from tillworks.jobs.customer_history import REVISABLE_HISTORY
 from tillworks.plans.orders import current_dimensions
 from tillworks.sources.deliveries import ORDER_FILES, RAW_CUSTOMERS, RAW_ORDERS, RAW_PRODUCTS, Feed
-from tillworks.streaming.dimensions import start_customer_history, start_product_upsert
+from tillworks.streaming.dimensions import REVISABLE_PRODUCTS, start_customer_history, start_product_upsert
 from tillworks.streaming.orders import (
     DISTINCT_ORDERS,
     ENRICHED_ORDERS,
@@ -27,7 +28,7 @@ from tillworks.streaming.orders import (
     start_order_feed,
 )
 from tillworks.streaming.profit import STREAMED_PROFIT, WEEKLY_PROFIT, start_gold_profit, start_weekly_profit
-from tillworks.tables import SILVER_PRODUCTS, Table
+from tillworks.tables import Table
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,7 @@ CASES = {
     "stream_order_files_to_bronze": Case(start_order_feed, ORDER_FILES, ORDER_FEED),
     "stream_drop_resent_lines": Case(start_dropping_resent_lines, RAW_ORDERS, DISTINCT_ORDERS),
     "stream_enrich_orders": Case(start_enriching, RAW_ORDERS, ENRICHED_ORDERS, needs_dimensions=True),
-    "stream_products_upsert": Case(start_product_upsert, RAW_PRODUCTS, SILVER_PRODUCTS),
+    "stream_products_upsert": Case(start_product_upsert, RAW_PRODUCTS, REVISABLE_PRODUCTS),
     "stream_customer_history": Case(start_customer_history, RAW_CUSTOMERS, REVISABLE_HISTORY),
     "stream_gold_profit": Case(start_gold_profit, RAW_ORDERS, STREAMED_PROFIT, needs_dimensions=True),
     "stream_weekly_profit": Case(start_weekly_profit, RAW_ORDERS, WEEKLY_PROFIT),
@@ -77,7 +78,7 @@ def test_three_shuffled_batches_with_a_stop_after_and_before_publishing(
     catch_up()
 
     expected = specified(name, awkward)
-    assert warehouse.version(case.table).batches == [0, 1, 2]
+    assert warehouse.version(case.table).batch == 2 and warehouse.version(case.table).number == 3
     assert_same_rows(warehouse.read(case.table).select(expected.column_names), expected)
     if case.table is ORDER_FEED:
         assert column_of(warehouse.read(UNREADABLE_FEED_FILES), "file_id") == [6]
@@ -98,3 +99,20 @@ def test_a_running_stream_leaves_one_current_version_per_customer_after_every_ba
             assert set(column_of(per_customer, "n")) == {1}
     finally:
         running.stop()
+
+
+@pytest.mark.parametrize(
+    ("name", "key", "attribute"),
+    [("stream_products_upsert", "product_id", "category"), ("stream_customer_history", "customer_id", "city")],
+)
+def test_a_small_batch_rewrites_only_the_partition_that_changes(spark, warehouse, tmp_path, name, key, attribute):
+    case = CASES[name]
+    stored = [{key: str(number), attribute: f"a/{number % 9},}}", "customer_name": "Ann"} for number in range(200)]
+    older, newer = ({attribute: "new", "landed_at": utc(year, 1, 1)} for year in (2000, 2030))
+    replacing_nothing, files = [stored[0], stored[1] | {key: "new"}, stored[2] | older], []
+    for part, rows in enumerate([stored, replacing_nothing, [stored[3] | newer]]):
+        write_rows(tmp_path / f"{case.feed.name}.parquet" / f"{part}.parquet", case.feed, rows)
+        case.start(warehouse, case.feed.stream(spark, str(tmp_path))).awaitTermination()
+        files.append(set(warehouse.read(case.table).inputFiles()))
+    assert files[0] < files[1] and len({file.rpartition("/")[0] for file in files[1] - files[2]}) == 1
+    assert_same_rows(spark.table(warehouse.catalog_name(case.table)), warehouse.read(case.table))

@@ -11,7 +11,7 @@ from tests.comparing import assert_same_rows
 from tillworks.folders import Folder
 from tillworks.scratch import batch_scratch, materialize, measure, measure_stored, scratch_folder
 from tillworks.tables import Table
-from tillworks.warehouse import MissingTableError, Warehouse
+from tillworks.warehouse import MAX_WRITES, MissingTableError, Warehouse
 
 ITEMS = Table("silver", "items", {"shelf": "string", "item": "int"}, partition_by="shelf")
 SALES = Table("gold", "sales", {"year": "int", "amount": "int"}, partition_by="year", incremental=True)
@@ -53,13 +53,13 @@ def test_a_table_can_be_replaced_from_itself_while_it_is_being_read(spark, wareh
 
 def test_unpublished_and_failed_writes_stay_invisible(warehouse, frame):
     warehouse.create(ITEMS)
-    warehouse.replace(ITEMS, frame(ITEMS.fields, [("a", 1)]), batches=[5])
+    warehouse.replace(ITEMS, frame(ITEMS.fields, [("a", 1)]), batch=5)
     abandoned = warehouse.stage(ITEMS, frame(ITEMS.fields, [("b", 2)]))
     with pytest.raises(Exception, match="lost"):
-        warehouse.replace(ITEMS, warehouse.read(ITEMS).withColumn("item", F.raise_error("lost")), batches=[6])
+        warehouse.replace(ITEMS, warehouse.read(ITEMS).withColumn("item", F.raise_error("lost")), batch=6)
     assert_same_rows(warehouse.read(ITEMS), [("a", 1)])
-    assert warehouse.version(ITEMS).batches == [5]
-    assert f"{warehouse.root}/{abandoned}" in warehouse.unused_folders(ITEMS)
+    assert warehouse.version(ITEMS).batch == 5
+    assert f"{warehouse.root}/silver/items/{abandoned}" in warehouse.unused_folders(ITEMS)
 
 
 def test_a_new_catalog_finds_the_stored_tables(spark, warehouse, frame):
@@ -86,23 +86,48 @@ def test_replacing_partitions_leaves_the_other_files_alone(warehouse, frame):
     warehouse.create(SALES)
     warehouse.append(SALES, frame(SALES.fields, [(2022, 1), (2023, 2), (None, 3)]))
     warehouse.append(SALES, frame(SALES.fields, [(2023, 4)]))
-    before, files_before = warehouse.version(SALES), warehouse.read(SALES).inputFiles()
+    files_before = warehouse.read(SALES).inputFiles()
     warehouse.replace_partitions(SALES, [2023, None], frame(SALES.fields, [(2023, 6)]))
 
     assert_same_rows(warehouse.read(SALES), [(2022, 1), (2023, 6)])
     assert {file for file in files_before if "year=2022" in file} < set(warehouse.read(SALES).inputFiles())
-    removed, added = warehouse.read_difference(SALES, before, warehouse.version(SALES))
-    assert_same_rows(removed, [(2023, 2), (2023, 4), (None, 3)])
-    assert_same_rows(added, [(2023, 6)])
+    assert_same_rows(warehouse.spark.table(warehouse.catalog_name(SALES)), [(2022, 1), (2023, 6)])
+
+
+def test_after_fifty_batches_the_stored_copies_and_versions_are_bounded(spark, warehouse):
+    log = Table("bronze", "log", {"id": "bigint"}, incremental=True)
+    warehouse.create(log)
+    warehouse.append(log, spark.range(-5000, 0, numPartitions=1))
+    large = set(warehouse.read(log).inputFiles())
+    for batch in range(50):
+        warehouse.append(log, spark.range(batch, batch + 1, numPartitions=1), batch)
+
+    home, versions = (Folder(spark, f"{warehouse.root}/bronze/log{below}") for below in ("", "/_versions"))
+    assert len(warehouse.version(log).folders) <= MAX_WRITES and len(home.names()) <= MAX_WRITES + 2
+    assert len(versions.names()) == 2 and len(versions.read_text(versions.names()[-1])) < 600
+    assert large < set(warehouse.read(log).inputFiles())
+    assert_same_rows(spark.table(warehouse.catalog_name(log)), spark.range(-5000, 50))
+
+
+def test_a_writer_keeps_the_previous_version_and_never_removes_what_another_run_wrote(spark, warehouse, frame):
+    warehouse.create(ITEMS)
+    warehouse.replace(ITEMS, frame(ITEMS.fields, [("a", 0)]))
+    inherited = warehouse.read(ITEMS)
+    next_run = Warehouse(spark, warehouse.root, warehouse.schema_prefix)
+    for item in range(1, 5):
+        previous = next_run.read(ITEMS)
+        next_run.replace(ITEMS, frame(ITEMS.fields, [("a", item)]))
+    assert_same_rows(inherited.union(previous), [("a", 0), ("a", 3)])
+    assert sum(bool(Folder(spark, folder).names()) for folder in next_run.unused_folders(ITEMS)) == 2
 
 
 def test_compacting_keeps_rows_and_batches(warehouse, frame):
     warehouse.create(SALES)
     for batch in range(3):
-        warehouse.append(SALES, frame(SALES.fields, [(2022, batch)]), [batch])
+        warehouse.append(SALES, frame(SALES.fields, [(2022, batch)]), batch)
     warehouse.compact(SALES)
     assert_same_rows(warehouse.read(SALES), [(2022, 0), (2022, 1), (2022, 2)])
-    assert (len(warehouse.version(SALES).folders), warehouse.version(SALES).batches) == (1, [0, 1, 2])
+    assert (len(warehouse.version(SALES).folders), warehouse.version(SALES).batch) == (1, 2)
 
 
 def test_only_incremental_tables_take_appends(warehouse, frame):

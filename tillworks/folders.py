@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -50,6 +50,9 @@ class Folder:
         self._fs.delete(child, True)
         self._fs.cancelDeleteOnExit(child)
 
+    def size_bytes(self) -> int:
+        return self._fs.getContentSummary(self._path).getLength()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._to_path(self._path, name))
 
@@ -69,12 +72,31 @@ class Folder:
 
     def write_new_text(self, name: str, text: str) -> None:
         """Write a file that must not exist yet. It appears under its name complete or not at all."""
-        draft = self._to_path(self._path, f".{unique_name()}")
+        target = self._to_path(self._path, name)
+        draft = self._to_path(target.getParent(), f".{unique_name()}")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        target = self._to_path(self._path, name)
         if self.has(name) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
+
+
+class OwnFiles:
+    """The files and folders that one writer has made in this run. They are the only ones that it can remove."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def note(self, path: str) -> str:
+        self._made.add(path)
+        return path
+
+    def remove(self, paths: Iterable[str]) -> None:
+        """Remove those of the paths that were noted, and leave all others alone."""
+        for path in self._made.intersection(paths):
+            entry = Folder(self._spark, path)
+            entry._fs.delete(entry._path, True)
+            self._made.discard(path)

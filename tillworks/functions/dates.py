@@ -22,6 +22,11 @@ def to_micros(moment: datetime) -> int:
     return (moment - utc(1970, 1, 1)) // timedelta(microseconds=1)
 
 
+def from_micros(micros: int) -> datetime:
+    """The moment so many microseconds after the epoch, in UTC."""
+    return utc(1970, 1, 1) + timedelta(microseconds=micros)
+
+
 def day_first_date(text: Column | str) -> Column:
     """Read ``day/month/year``. Any other text and any impossible date give null."""
     # One match both checks and reorders the parts; other texts fill no group and leave only the dashes.

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.jobs.changes import apply_changes, in_partitions, partitions_of, signed_changes
 from tillworks.jobs.merging import LoadMerge
 from tillworks.operators.history import history_from_sightings
 from tillworks.operators.survivors import least_per_key
 from tillworks.plans.customers import customer_sightings, merge_null_safe_history, null_safe_history_from_loads
+from tillworks.scratch import batch_scratch, materialize
 from tillworks.sources.deliveries import RAW_CUSTOMERS, in_load, load_times
 from tillworks.tables import ARRIVAL_FIELDS, CUSTOMER_ATTRIBUTES, CUSTOMER_FIELDS, SILVER_CUSTOMERS, Table
 from tillworks.warehouse import Warehouse
@@ -16,12 +18,19 @@ from tillworks.warehouse import Warehouse
 CUSTOMER_HISTORY = Table("silver", "customer_history", SILVER_CUSTOMERS.fields, partition_by="region")
 HISTORY_MERGE = LoadMerge(CUSTOMER_HISTORY, merge_null_safe_history, null_safe_history_from_loads)
 
-REVISABLE_HISTORY = Table("silver", "revisable_customer_history", SILVER_CUSTOMERS.fields, partition_by="region")
-SIGHTINGS = Table("silver", "customer_sightings", CUSTOMER_FIELDS | ARRIVAL_FIELDS, incremental=True)
+# The revisable history and its sightings are partitioned by a hash of the id, so a batch reads only its own shards.
+SHARDS = 32
+REVISABLE_HISTORY, SIGHTINGS = (
+    Table("silver", name, fields | {"shard": "int"}, partition_by="shard", many_partitions=True, incremental=True)
+    for name, fields in (
+        ("revisable_customer_history", SILVER_CUSTOMERS.fields),
+        ("customer_sightings", CUSTOMER_FIELDS | ARRIVAL_FIELDS),
+    )
+)
 
 
 def refresh_customer_history(warehouse: Warehouse, delivered: DataFrame) -> None:
-    """Merge the loads that the null-safe history does not contain yet, oldest first."""
+    """Bring the null-safe history up to date with an archive. A backdated or grown load makes it start afresh."""
     warehouse.create(CUSTOMER_HISTORY)
     HISTORY_MERGE.apply(warehouse, delivered)
 
@@ -31,19 +40,25 @@ def revise_history(warehouse: Warehouse, delivered: DataFrame, batch: int) -> No
 
     A history forgets the loads that merely confirmed a version, but a late row that falls before such a load
     turns it into a change. So all sightings are kept beside the history, and the versions of the customers in
-    the batch are derived from them anew. Other customers' versions pass through.
+    the batch are derived from them anew. A shard is rewritten only if one of its stored versions changes.
     """
     if warehouse.has_batch(REVISABLE_HISTORY, batch):
         return
+    shard = F.pmod(F.hash("customer_id"), F.lit(SHARDS))
     if not warehouse.has_batch(SIGHTINGS, batch):
-        warehouse.append(SIGHTINGS, customer_sightings(delivered), [batch])
-    customers = delivered.select("customer_id").distinct()
-    seen = warehouse.read(SIGHTINGS).join(customers, "customer_id", "left_semi")
-    # A load that was split over batches has left a sighting in each.
-    sightings = least_per_key(seen, ["customer_id", "landed_at"], CUSTOMER_ATTRIBUTES)
-    revised = history_from_sightings(sightings, "customer_id", CUSTOMER_ATTRIBUTES)
-    others = warehouse.read(REVISABLE_HISTORY).join(customers, "customer_id", "left_anti")
-    warehouse.replace(REVISABLE_HISTORY, others.unionByName(revised), [batch])
+        warehouse.append(SIGHTINGS, customer_sightings(delivered).withColumn("shard", shard), batch)
+    with batch_scratch(warehouse.spark) as scratch:
+        customers = materialize(delivered.select("customer_id", shard.alias("shard")).distinct(), scratch)
+        in_shards = in_partitions(SIGHTINGS, partitions_of(customers, SIGHTINGS))
+        seen, stored = (
+            warehouse.read(table).where(in_shards).join(customers, "customer_id", "left_semi")
+            for table in (SIGHTINGS, REVISABLE_HISTORY)
+        )
+        # A load that was split over batches has left a sighting in each.
+        sightings = least_per_key(seen, ["customer_id", "landed_at"], CUSTOMER_ATTRIBUTES)
+        revised = history_from_sightings(sightings, "customer_id", CUSTOMER_ATTRIBUTES).withColumn("shard", shard)
+        changes = signed_changes(stored, revised, scratch)
+        apply_changes(warehouse, REVISABLE_HISTORY, changes, ["customer_id", "valid_from"], batch)
 
 
 def history_repairs(before: DataFrame, after: DataFrame) -> DataFrame:

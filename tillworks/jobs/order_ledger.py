@@ -6,18 +6,16 @@ batch rewrites a few recent months and leaves the files of all others alone.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import utc, utc_date
-from tillworks.jobs.arrivals import feed_new_arrivals
+from tillworks.jobs.changes import apply_changes, in_partitions, partitions_of
 from tillworks.operators.survivors import latest_per_key
 from tillworks.plans.orders import type_lines
-from tillworks.scratch import batch_scratch, materialize
-from tillworks.session import side_by_side
+from tillworks.scratch import batch_scratch, materialize, scratch_folder
 from tillworks.sources.deliveries import RAW_ORDERS
+from tillworks.streaming.sink import catch_up
 from tillworks.tables import ARRIVAL_FIELDS, TYPED_ORDER_FIELDS, Table
 from tillworks.warehouse import Warehouse
 
@@ -29,45 +27,48 @@ ORDER_LINES = Table(
 UNNUMBERED_LINES = Table("silver", "unnumbered_order_lines", TYPED_ORDER_FIELDS | ARRIVAL_FIELDS, incremental=True)
 
 
-def merge_lines(warehouse: Warehouse, ledger: Table, lines: DataFrame, batch: int) -> None:
-    """Merge the numbered ones of typed lines into a ledger. Per ``row_id`` the latest row wins, of several the least.
+def ledger_changes(warehouse: Warehouse, ledger: Table, lines: DataFrame, scratch: str) -> DataFrame:
+    """What the numbered ones of typed lines do to a ledger: the rows that go (``sign`` -1) and that come (1).
 
-    The result does not depend on how the lines are cut into batches or in which order those come. Of the months
-    that the batch does not touch, only ``row_id`` is read.
+    Per ``row_id`` the latest row wins, of several the least. Of the months that the lines do not touch, only
+    ``row_id`` is read.
     """
     arrivals = lines.where("row_id IS NOT NULL").selectExpr("*", "landed_at AS first_landed_at", "1L AS deliveries")
     stored = warehouse.read(ledger)
     arrived_ids = arrivals.select("row_id").distinct()
+    resent = materialize(stored.select("row_id", "first_month").join(arrived_ids, "row_id", "left_semi"), scratch)
+    touched = stored.where(in_partitions(ledger, partitions_of(resent, ledger)))
+    replaced = materialize(touched.join(resent, "row_id", "left_semi"), scratch)
+    winners = materialize(_latest(replaced.drop("first_month").unionByName(arrivals)), scratch)
+    return replaced.withColumn("sign", F.lit(-1)).unionByName(winners.withColumn("sign", F.lit(1)))
+
+
+def merge_lines(warehouse: Warehouse, ledger: Table, lines: DataFrame, batch: int) -> None:
+    """Merge typed lines into a ledger. The result depends neither on how they are cut into batches nor on the order."""
     with batch_scratch(warehouse.spark) as scratch:
-        resent = materialize(stored.select("row_id", "first_month").join(arrived_ids, "row_id", "left_semi"), scratch)
-        months = [month for (month,) in resent.select("first_month").distinct().collect()]
-        touched = stored.where(F.col("first_month").isin(months))
-        winners = _latest(touched.join(resent, "row_id", "left_semi").drop("first_month").unionByName(arrivals))
-        rewritten = touched.join(resent, "row_id", "left_anti").unionByName(winners)
-        warehouse.replace_partitions(ledger, months, rewritten, [batch])
+        apply_changes(warehouse, ledger, ledger_changes(warehouse, ledger, lines, scratch), ["row_id"], batch)
 
 
-def refresh_order_ledger(warehouse: Warehouse, delivered: DataFrame) -> None:
-    """Merge the lines that landed since the last refresh into the ledger, and set those without a number aside."""
+def refresh_order_ledger(warehouse: Warehouse, arriving: DataFrame) -> None:
+    """Merge the files of a stream that are new since the last refresh, and set lines without a number aside."""
 
-    def set_aside(arrivals: DataFrame, batch: int) -> None:
-        warehouse.append(UNNUMBERED_LINES, arrivals.where("row_id IS NULL"), [batch])
+    def merge(lines: DataFrame, batch: int) -> None:
+        if not warehouse.has_batch(UNNUMBERED_LINES, batch):
+            warehouse.append(UNNUMBERED_LINES, lines.where("row_id IS NULL"), batch)
+        merge_lines(warehouse, ORDER_LINES, lines, batch)
 
-    lines = type_lines(delivered)
-    side_by_side(
-        warehouse.spark,
-        lambda: feed_new_arrivals(warehouse, ORDER_LINES, lines, partial(merge_lines, warehouse, ORDER_LINES)),
-        lambda: feed_new_arrivals(warehouse, UNNUMBERED_LINES, lines, set_aside),
-    )
+    warehouse.create(UNNUMBERED_LINES)
+    catch_up(warehouse, ORDER_LINES, type_lines(arriving), merge)
 
 
 def order_lines_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ledger, one row per line with its latest values, after merging the archive year by year."""
-    warehouse = Warehouse.scratch(spark, ORDER_LINES)
+    warehouse, inbox = Warehouse.scratch(spark, ORDER_LINES), scratch_folder(spark)
     delivered = RAW_ORDERS.read(spark, data_dir)
     for (year,) in sorted(delivered.select(F.year(utc_date("landed_at"))).distinct().collect()):
-        year_end = utc(year, 12, 31, 23, 59, 59, 999_999)
-        refresh_order_ledger(warehouse, delivered.where(F.col("landed_at") <= year_end))
+        in_year = F.col("landed_at").between(utc(year, 1, 1), utc(year, 12, 31, 23, 59, 59, 999_999))
+        RAW_ORDERS.deliver(delivered.where(in_year), inbox)
+        refresh_order_ledger(warehouse, RAW_ORDERS.stream(spark, inbox))
     return warehouse.read(ORDER_LINES).drop("first_month")
 
 

@@ -97,7 +97,7 @@ def _leave_newest_in_bronze(merge: LoadMerge, warehouse: Warehouse, delivered: D
     times = load_times(delivered)
     merge.apply(warehouse, delivered, times[:-1])
     if times:
-        warehouse.replace(BRONZE_SOURCES[merge], delivered.where(in_load(times[-1])), times[-1:])
+        warehouse.replace(BRONZE_SOURCES[merge], delivered.where(in_load(times[-1])), times[-1])
 
 
 def _stop_before_publishing(merge: LoadMerge, warehouse: Warehouse, delivered: DataFrame) -> None:

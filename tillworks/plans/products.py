@@ -40,13 +40,22 @@ def products_from_loads(delivered: DataFrame) -> DataFrame:
     return latest.selectExpr("product_id", *PRODUCT_ATTRIBUTES, "landed_at AS last_updated_timestamp")
 
 
-def upsert_products_by_age(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The silver products after rows of any loads, in any order: an older row never replaces a newer one."""
+def contested_products(stored: DataFrame, delivered: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The stored products whose id was delivered again, null included; with ``left_anti``, all others."""
     ids = delivered.selectExpr("product_id AS delivered_id").distinct()
-    same_id = F.expr("product_id <=> delivered_id")
-    contested = stored.join(ids, same_id, "left_semi").withColumnRenamed("last_updated_timestamp", "landed_at")
-    winners = products_from_loads(contested.unionByName(type_products(delivered)))
-    return stored.join(ids, same_id, "left_anti").unionByName(winners)
+    return stored.join(ids, F.expr("product_id <=> delivered_id"), how)
+
+
+def newest_products(contested: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The winners among stored and delivered rows: an older row never replaces a newer one."""
+    rivals = contested.withColumnRenamed("last_updated_timestamp", "landed_at")
+    return products_from_loads(rivals.unionByName(type_products(delivered)))
+
+
+def upsert_products_by_age(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The silver products after rows of any loads, in any order."""
+    winners = newest_products(contested_products(stored, delivered), delivered)
+    return contested_products(stored, delivered, "left_anti").unionByName(winners)
 
 
 def current_product_values(delivered: DataFrame, attributes: Sequence[str]) -> DataFrame:

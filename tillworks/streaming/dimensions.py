@@ -2,26 +2,37 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillworks.jobs.changes import apply_changes, signed_changes
 from tillworks.jobs.customer_history import REVISABLE_HISTORY, SIGHTINGS, revise_history
-from tillworks.plans.products import upsert_products_by_age
+from tillworks.plans.products import contested_products, newest_products
+from tillworks.scratch import batch_scratch, materialize
 from tillworks.sources.deliveries import RAW_CUSTOMERS, RAW_PRODUCTS
 from tillworks.streaming.sink import start_feeding
 from tillworks.tables import SILVER_PRODUCTS
 from tillworks.warehouse import Warehouse
 
+REVISABLE_PRODUCTS = replace(SILVER_PRODUCTS, name="revisable_products", incremental=True)
+
 
 def start_product_upsert(warehouse: Warehouse, products: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep ``silver.products`` current. Stored rows compete with new ones by age, so an older row never wins."""
+    """Keep the products current. Stored rows compete with new ones by age, so an older row never wins.
+
+    New products are appended, and a category is rewritten only if one of its stored rows loses.
+    """
 
     def merge(rows: DataFrame, batch: int) -> None:
-        warehouse.replace(SILVER_PRODUCTS, upsert_products_by_age(warehouse.read(SILVER_PRODUCTS), rows), [batch])
+        with batch_scratch(warehouse.spark) as scratch:
+            contested = materialize(contested_products(warehouse.read(REVISABLE_PRODUCTS), rows), scratch)
+            changes = signed_changes(contested, newest_products(contested, rows), scratch)
+            apply_changes(warehouse, REVISABLE_PRODUCTS, changes, ["product_id", "last_updated_timestamp"], batch)
 
-    return start_feeding(warehouse, SILVER_PRODUCTS, products, merge, every)
+    return start_feeding(warehouse, REVISABLE_PRODUCTS, products, merge, every)
 
 
 def start_customer_history(warehouse: Warehouse, customers: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -31,14 +42,14 @@ def start_customer_history(warehouse: Warehouse, customers: DataFrame, every: st
 
 
 def stream_products_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``silver.products`` after streaming the archived product rows."""
+    """The stored products after streaming the archived product rows."""
     warehouse = Warehouse.scratch(spark)
     start_product_upsert(warehouse, RAW_PRODUCTS.stream(spark, data_dir)).awaitTermination()
-    return warehouse.read(SILVER_PRODUCTS)
+    return warehouse.read(REVISABLE_PRODUCTS)
 
 
 def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored null-safe history after streaming the archived customer rows."""
     warehouse = Warehouse.scratch(spark)
     start_customer_history(warehouse, RAW_CUSTOMERS.stream(spark, data_dir)).awaitTermination()
-    return warehouse.read(REVISABLE_HISTORY)
+    return warehouse.read(REVISABLE_HISTORY).drop("shard")

@@ -39,9 +39,8 @@ def start_order_feed(warehouse: Warehouse, files: DataFrame, every: str | None =
 
     def append(rows: DataFrame, batch: int) -> None:
         for table, staged in stage_readable(warehouse, rows, ORDER_FEED, UNREADABLE_FEED_FILES).items():
-            stored = warehouse.version(table)
-            if batch not in stored.batches:
-                warehouse.publish(table, [*stored.folders, staged], [batch])
+            if not warehouse.has_batch(table, batch):
+                warehouse.append_staged(table, staged, batch)
 
     lines = records_and_unreadable(files, ORDER_FIELDS, keep=list(ORIGIN_FIELDS))
     return start_feeding(warehouse, ORDER_FEED, lines, append, every)
@@ -60,7 +59,7 @@ def start_dropping_resent_lines(warehouse: Warehouse, lines: DataFrame, every: s
     )
 
     def append(rows: DataFrame, batch: int) -> None:
-        warehouse.append(DISTINCT_ORDERS, rows.where("is_new"), [batch])
+        warehouse.append(DISTINCT_ORDERS, rows.where("is_new"), batch)
 
     with defaulting(warehouse.spark, LARGE_STATE):
         return start_feeding(warehouse, DISTINCT_ORDERS, sightings, append, every, output_mode="update")
@@ -72,7 +71,7 @@ def start_enriching(
     """Type and enrich each line and append it. Hot keys are looked for batch by batch."""
 
     def append(rows: DataFrame, batch: int) -> None:
-        warehouse.append(ENRICHED_ORDERS, dimensions.enrich(rows), [batch])
+        warehouse.append(ENRICHED_ORDERS, dimensions.enrich(rows), batch)
 
     return start_feeding(warehouse, ENRICHED_ORDERS, type_lines(lines), append, every)
 

@@ -17,8 +17,9 @@ class Table:
     A table with ``many_partitions`` is shuffled by its partition column before it is written; otherwise every
     task would leave a small file in each of them.
 
-    An ``incremental`` table grows by appends or partition swaps and so spans several folders. The catalog
-    cannot point at more than one, so such a table is read through ``Warehouse.read`` only.
+    An ``incremental`` table grows by appends or partition swaps and so spans several folders. If it stores changes
+    rather than finished rows, ``shown_as`` is the SQL over ``{rows}`` that readers see, and ``folded_as`` the SQL that
+    turns many stored changes into fewer.
     """
 
     layer: str
@@ -27,6 +28,8 @@ class Table:
     partition_by: str | None = None
     many_partitions: bool = False
     incremental: bool = False
+    shown_as: str | None = None
+    folded_as: str | None = None
 
     @property
     def columns(self) -> list[str]:

@@ -1,30 +1,34 @@
 """Parquet tables that are published by switching folders.
 
 Spark cannot overwrite a Parquet table that it is reading, and an overwrite that stops halfway loses data. So
-every write goes to a new folder, and a small numbered file then names the folders that make up the table and
-the batches that it contains. Readers see a write entirely or not at all, and a restarted job can tell what has
-already been applied. Nothing is ever deleted here: see ``unused_folders``. Each table has one writer at a time.
+every write goes to a new folder, and a small numbered file then names the folders that make up the table and how
+far its job has come. Readers see a write entirely or not at all, and a restarted job can tell what has already been
+applied. Each table has one writer at a time.
+
+A writer removes what it has written itself once that is two versions old. What earlier runs have left is only
+listed: see ``unused_folders``.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
-from contextlib import AbstractContextManager
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.folders import Folder, unique_name
+from tillworks.catalog import Catalog, bounded_listing
+from tillworks.folders import Folder, OwnFiles, unique_name
 from tillworks.scratch import scratch_folder
-from tillworks.session import defaulting, overriding
 from tillworks.tables import Table, ddl
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-MIN_LISTING_TASKS = 16
-ROOT_PROPERTY = "tillworks.root"
+
+# An incremental table spans at most this many writes. Beyond that, the smaller half of them is rewritten as one.
+MAX_WRITES = 16
 
 
 class MissingTableError(LookupError):
@@ -33,14 +37,16 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Version:
-    """A published state of a table. Folders are relative to the warehouse root.
+    """The published state of a table. Folders are relative to the table's own.
 
-    A batch is whatever number the table's job counts its input by: a load's time, or a stream's batch number.
+    ``batch`` is the last of the rising numbers by which the table's job counts its input: a load's time, or a stream's
+    batch number. ``notes`` is anything else that the job has to remember along with the rows.
     """
 
     number: int
     folders: list[str]
-    batches: list[int]
+    batch: int | None = None
+    notes: dict = field(default_factory=dict)
 
 
 class Warehouse:
@@ -50,8 +56,9 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root).uri()
         self.schema_prefix = schema_prefix
-        self._last_seen: dict[Table, int] = {}
-        self._in_catalog: set[Table] = set()
+        self._catalog = Catalog(spark, self.root, schema_prefix)
+        self._own = OwnFiles(spark)
+        self._superseded: dict[Table, list[str]] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, *tables: Table) -> Warehouse:
@@ -62,81 +69,83 @@ class Warehouse:
 
     def catalog_name(self, table: Table) -> str:
         """The name under which SQL finds the table."""
-        return f"{self.schema_prefix}{table}"
+        return self._catalog.name(table)
 
     def stream_checkpoint(self, table: Table) -> str:
         """Progress of the stream that feeds the table. It lies beside the table, whose batch numbers it defines."""
-        return f"{self.root}/{_home(table)}/_stream"
+        return self._path(table, "_stream")
 
     def create(self, *tables: Table) -> None:
         """Create the schemas and tables that are absent. Stored tables are kept and attached to the catalog."""
         for table in tables:
             if not self.exists(table):
-                empty = f"{_home(table)}/write=empty"
-                self._folder(empty).create()
-                self._record(table, Version(0, [empty], []))
+                empty = self._new_folder(table)
+                self._folder(table, empty).create()
+                self._record(table, Version(0, [empty]))
             self.attach(table)
 
     def attach(self, *tables: Table) -> None:
-        """Make stored tables known to the catalog, which without a metastore starts empty in every session."""
+        """Make stored tables known to the catalog, which without a metastore starts empty in every application."""
         for table in tables:
-            if not table.incremental:
-                self._point_catalog(table)
+            self._catalog.point(table, self._path(table), self.version(table).folders)
 
     def exists(self, table: Table) -> bool:
-        return self._versions(table).has(_version_file(0))
+        return bool(self._folder(table, "_versions").names())
 
     def require(self, *tables: Table) -> None:
         """Raise ``MissingTableError`` for the first of the tables that does not exist."""
         for table in tables:
-            if not self.exists(table):
-                raise MissingTableError(f"table {table} does not exist in {self.root}")
+            self.version(table)
 
-    def version(self, table: Table, number: int | None = None) -> Version:
-        """A published state of the table, by default the last."""
-        self.require(table)
-        versions = self._versions(table)
-        if number is None:
-            # A stream leaves a file per batch, so the folder is listed once and from then on only probed.
-            number = self._last_seen.get(table) or int(versions.names()[-1].removesuffix(".json"))
-            while versions.has(_version_file(number + 1)):
-                number += 1
-            self._last_seen[table] = number
-        return Version(**json.loads(versions.read_text(_version_file(number))))
+    def version(self, table: Table) -> Version:
+        """The state of the table as last published."""
+        versions = self._folder(table, "_versions")
+        if not (names := versions.names()):
+            raise MissingTableError(f"table {table} does not exist in {self.root}")
+        return Version(**json.loads(versions.read_text(names[-1])))
 
     def has_batch(self, table: Table, batch: int) -> bool:
-        return batch in self.version(table).batches
+        last = self.version(table).batch
+        return last is not None and batch <= last
 
     def read(self, table: Table) -> DataFrame:
-        """The table as last published. Later writes do not change the returned rows."""
+        """The table as last published. The next write does not change the returned rows."""
         version = self.version(table)
-        return self._scan(table, version.folders if version.number else [])
-
-    def read_difference(self, table: Table, before: Version, after: Version) -> tuple[DataFrame, DataFrame]:
-        """The rows of the partitions that left a partitioned table between two states, and of those that came."""
-        old, new = (set(self._partition_folders(table, version)) for version in (before, after))
-        return self._scan(table, sorted(old - new)), self._scan(table, sorted(new - old))
+        return self._through(table.shown_as, self._scan(table, version.folders if version.number else []))
 
-    def replace(self, table: Table, rows: DataFrame, batches: Sequence[int] = ()) -> None:
+    def replace(self, table: Table, rows: DataFrame, batch: int | None = None, **notes: object) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        self.publish(table, [self.stage(table, rows)], batches)
+        self.publish(table, [self.stage(table, rows)], batch, notes)
 
-    def append(self, table: Table, rows: DataFrame, batches: Sequence[int] = ()) -> None:
-        """Add rows to an incremental table without touching a stored file."""
-        self.publish(table, [*self.version(table).folders, self.stage(table, rows)], batches)
+    def append(self, table: Table, rows: DataFrame, batch: int | None = None) -> None:
+        """Add rows to an incremental table as new files."""
+        self.append_staged(table, self.stage(table, rows), batch)
+
+    def append_staged(self, table: Table, staged: str, batch: int | None = None, **notes: object) -> None:
+        """Add a staged folder to an incremental table."""
+        last = self.version(table)
+        self.publish(table, [*self._folded(table, last.folders if last.number else []), staged], batch, notes)
 
     def replace_partitions(
-        self, table: Table, partitions: Iterable[int | date | None], rows: DataFrame, batches: Sequence[int] = ()
+        self,
+        table: Table,
+        partitions: Iterable[int | str | date | None],
+        rows: DataFrame,
+        batch: int | None = None,
+        **notes: object,
     ) -> None:
-        """Take the given partitions out of an incremental table and add ``rows``; all other files stay."""
+        """Take the given partitions out of an incremental table and add ``rows``; the other partitions stay."""
         dropped = {f"{table.partition_by}={NULL_PARTITION if value is None else value}" for value in partitions}
-        stored = self._partition_folders(table, self.version(table))
-        kept = [folder for folder in stored if folder.rpartition("/")[2] not in dropped]
-        self.publish(table, [*kept, self.stage(table, rows)], batches)
+        kept = []
+        for folder in self.version(table).folders:
+            parts = [folder] if "/" in folder else [f"{folder}/{name}" for name in self._folder(table, folder).names()]
+            staying = [part for part in parts if unquote(part.partition("/")[2]) not in dropped]
+            kept += [folder] if parts and staying == parts else staying
+        self.publish(table, [*self._folded(table, kept), self.stage(table, rows)], batch, notes)
 
     def compact(self, table: Table) -> None:
-        """Rewrite the many small writes of an incremental table as one. Its rows and batches stay the same."""
-        self.replace(table, self.read(table))
+        """Rewrite all writes of an incremental table as one. It reads the same afterwards."""
+        self.publish(table, [self._as_one(table, self.version(table).folders)])
 
     def stage(self, table: Table, rows: DataFrame) -> str:
         """Write rows to a new folder, which stays invisible until it is published."""
@@ -145,8 +154,8 @@ class Warehouse:
         if table.many_partitions:
             # Unlike a plain repartition, this splits an oversized partition over several tasks.
             rows = rows.hint("rebalance", table.partition_by)
-        folder = _new_folder(table)
-        rows.write.parquet(f"{self.root}/{folder}", partitionBy=table.partition_by)
+        folder = self._new_folder(table)
+        rows.write.parquet(self._path(table, folder), partitionBy=table.partition_by)
         return folder
 
     def stage_split(self, rows: DataFrame, passes: Column, passed: Table, failed: Table) -> dict[Table, str]:
@@ -155,38 +164,57 @@ class Warehouse:
         The failed table comes first in the result, so that it is complete by the time the other is published.
         """
         self.require(passed, failed)
-        both = _new_folder(passed)
+        both = self._new_folder(passed)
         outcome = F.when(passes, "passed").otherwise("failed")
-        rows.withColumn("outcome", outcome).write.parquet(f"{self.root}/{both}", partitionBy="outcome")
-        folders = {failed: _new_folder(failed), passed: f"{both}/outcome=passed"}
-        if "outcome=failed" in self._folder(both).names():
-            self._folder(f"{both}/outcome=failed").move_to(f"{self.root}/{folders[failed]}")
-        for folder in folders.values():
-            self._folder(folder).create()
+        rows.withColumn("outcome", outcome).write.parquet(self._path(passed, both), partitionBy="outcome")
+        folders = {failed: self._new_folder(failed), passed: f"{both}/outcome=passed"}
+        if "outcome=failed" in self._folder(passed, both).names():
+            self._folder(passed, f"{both}/outcome=failed").move_to(self._path(failed, folders[failed]))
+        for table, folder in folders.items():
+            self._folder(table, folder).create()
         return folders
 
     def publish(
-        self, table: Table, folders: Sequence[str], batches: Sequence[int] = (), *, from_scratch: bool = False
+        self, table: Table, folders: Sequence[str], batch: int | None = None, notes: Mapping[str, object] | None = None
     ) -> None:
-        """Switch the table to ``folders`` and note, in the same step, that it now contains ``batches``.
-
-        Earlier batches count as still contained, unless the table was rebuilt ``from_scratch``.
-        """
+        """Switch the table to ``folders`` and, in the same step, update its batch and those notes that are given."""
         if len(folders) != 1 and not table.incremental:
             raise ValueError(f"{table} is not incremental and can only be replaced as a whole")
+        # A clash with another table in the catalog has to show before anything has changed.
+        self._catalog.has(table)
         last = self.version(table)
-        version = Version(last.number + 1, list(folders), [*([] if from_scratch else last.batches), *batches])
-        if table not in self._in_catalog:
-            # A clash with another table in the catalog has to show before anything has changed.
-            self.attach(table)
-        self._record(table, version)
-        self.attach(table)
+        batch = last.batch if batch is None else batch
+        self._record(table, Version(last.number + 1, list(folders), batch, last.notes | dict(notes or {})))
+        self._catalog.point(table, self._path(table), folders)
+
+        self.drop_previous(table)
+        left = _writes(last.folders) - _writes(folders)
+        self._superseded[table] = [self._path(table, name) for name in (*left, _version_file(last.number))]
+
+    def drop_previous(self, table: Table) -> None:
+        """Remove, without waiting for its readers, what this writer's last publish superseded of its own writes."""
+        self._own.remove(self._superseded.pop(table, []))
 
     def unused_folders(self, table: Table) -> list[str]:
         """Superseded and abandoned writes, which a retention job may remove once all jobs have run to their end."""
-        used = {folder.split("/")[2] for folder in self.version(table).folders}
-        home = _home(table)
-        return [f"{self.root}/{home}/{name}" for name in self._folder(home).names() if name not in used]
+        used = _writes(self.version(table).folders)
+        return [self._path(table, name) for name in self._folder(table).names() if name not in used]
+
+    def _folded(self, table: Table, folders: list[str]) -> list[str]:
+        """Folders with the same rows that leave room for another write. Large writes are seldom rewritten."""
+        if not table.incremental:
+            raise ValueError(f"{table} is not incremental and can only be replaced as a whole")
+        if len(writes := _writes(folders)) < MAX_WRITES:
+            return folders
+        small = sorted(writes, key=lambda write: self._folder(table, write).size_bytes())[: MAX_WRITES // 2 + 1]
+        folding = [folder for folder in folders if folder.partition("/")[0] in small]
+        return [*(folder for folder in folders if folder not in folding), self._as_one(table, folding)]
+
+    def _as_one(self, table: Table, folders: Sequence[str]) -> str:
+        return self.stage(table, self._through(table.folded_as, self._scan(table, folders)))
+
+    def _through(self, statement: str | None, rows: DataFrame) -> DataFrame:
+        return self.spark.sql(statement, rows=rows) if statement else rows
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -195,72 +223,29 @@ class Warehouse:
             return self.spark.range(1).selectExpr(nulls).where("false")
         reader = self.spark.read.schema(ddl(table.fields))
         if table.partition_by:
-            reader = reader.option("basePath", f"{self.root}/{_home(table)}")
-        with self._bounded_listing():
-            return reader.parquet(*(f"{self.root}/{folder}" for folder in folders)).selectExpr(table.columns)
-
-    def _point_catalog(self, table: Table) -> None:
-        name = self.catalog_name(table)
-        location = _quoted(f"{self.root}/{self.version(table).folders[0]}")
-        if self._is_in_catalog(table):
-            with self._bounded_listing():
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-            return
-        schema_location = _quoted(f"{self.root}/{table.layer}")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema_prefix}{table.layer} LOCATION {schema_location}")
-        partitioning = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
-        definition = f"({ddl(table.fields)}) USING parquet {partitioning} LOCATION {location}"
-        definition += f" TBLPROPERTIES ('{ROOT_PROPERTY}' = {_quoted(self.root)})"
-        # Partitions that are found in the folder, not listed in the catalog, all move with one change of location.
-        with overriding(self.spark, {"spark.sql.hive.manageFilesourcePartitions": "false"}), self._bounded_listing():
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
-        self._in_catalog.add(table)
-
-    def _is_in_catalog(self, table: Table) -> bool:
-        """Whether the catalog has this table. Somebody else's table of the same name is never taken over."""
-        name = self.catalog_name(table)
-        if table not in self._in_catalog and self.spark.catalog.tableExists(name):
-            if self.spark.sql(f"SHOW TBLPROPERTIES {name} ('{ROOT_PROPERTY}')").first().value != self.root:
-                raise ValueError(f"the catalog's {name} does not belong to {self.root}; choose a schema prefix")
-            self._in_catalog.add(table)
-        return table in self._in_catalog
-
-    def _bounded_listing(self) -> AbstractContextManager[None]:
-        """List partitions with one task per core; by default Spark starts one for each folder."""
-        tasks = max(MIN_LISTING_TASKS, self.spark.sparkContext.defaultParallelism)
-        return defaulting(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)})
-
-    def _partition_folders(self, table: Table, version: Version) -> list[str]:
-        found = []
-        for folder in version.folders:
-            if f"/{table.partition_by}=" in folder:
-                found.append(folder)
-            else:
-                found.extend(f"{folder}/{name}" for name in self._folder(folder).names())
-        return found
+            reader = reader.option("basePath", self._path(table))
+        with bounded_listing(self.spark):
+            return reader.parquet(*(self._path(table, folder) for folder in folders)).selectExpr(table.columns)
 
     def _record(self, table: Table, version: Version) -> None:
-        self._versions(table).write_new_text(_version_file(version.number), json.dumps(asdict(version)))
-
-    def _versions(self, table: Table) -> Folder:
-        return self._folder(f"{_home(table)}/_versions")
+        self._folder(table).write_new_text(_version_file(version.number), json.dumps(asdict(version)))
+        self._own.note(self._path(table, _version_file(version.number)))
 
-    def _folder(self, relative: str) -> Folder:
-        return Folder(self.spark, f"{self.root}/{relative}")
+    def _new_folder(self, table: Table) -> str:
+        folder = f"write={unique_name()}"
+        self._own.note(self._path(table, folder))
+        return folder
 
+    def _path(self, table: Table, *names: str) -> str:
+        return "/".join([self.root, table.layer, table.name, *names])
 
-def _home(table: Table) -> str:
-    return f"{table.layer}/{table.name}"
+    def _folder(self, table: Table, *names: str) -> Folder:
+        return Folder(self.spark, self._path(table, *names))
 
 
-def _new_folder(table: Table) -> str:
-    return f"{_home(table)}/write={unique_name()}"
+def _writes(folders: Iterable[str]) -> set[str]:
+    return {folder.partition("/")[0] for folder in folders}
 
 
 def _version_file(number: int) -> str:
-    return f"{number:010d}.json"
-
-
-def _quoted(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+    return f"_versions/{number:010d}.json"
