@@ -17,6 +17,7 @@ from tillworks.sources.deliveries import FEEDS, Feed
 
 ARROW_TYPES = {
     "string": pa.string(),
+    "binary": pa.binary(),
     "int": pa.int32(),
     "bigint": pa.int64(),
     "float": pa.float32(),

@@ -5,13 +5,16 @@ from __future__ import annotations
 import csv
 import io
 import json
+import re
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.archives import files
 from tests.comparing import assert_same_rows, column_of
-from tests.workbooks import workbook
+from tests.workbooks import sheet_rows, workbook
+from tillworks.jobs.bronze import ingest_customers_workbook
 from tillworks.quality.order_files import audit_files, infer_fields
 from tillworks.sources.csv_files import read_csv_files
 from tillworks.sources.deliveries import FILE_FIELDS
@@ -52,7 +55,8 @@ def test_csv_fields_fill_the_columns_by_position(spark, tmp_path):
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_csv_round_trip_of_random_texts(spark, tmp_path, line_end, quoting):
     random = Random(3)
-    records = [["".join(random.choices('a,"\\\n \té#', k=random.randrange(5))) for _ in range(3)] for _ in range(3000)]
+    alphabet = 'a,"\\\n\r \té#'
+    records = [["".join(random.choices(alphabet, k=random.randrange(5))) for _ in range(3)] for _ in range(3000)]
     text = io.StringIO()
     csv.writer(text, lineterminator=line_end, quoting=quoting).writerows([["header"], *records])
     (tmp_path / "records.csv").write_bytes(text.getvalue().encode())
@@ -76,6 +80,17 @@ def test_json_fields_are_found_under_any_spelling_and_quoting(spark, tmp_path):
     assert [path.rpartition("/")[2] for path in column_of(rows.where("NOT readable"), "file_path")] == ["cut_off"]
 
 
+def test_a_json_file_gives_the_same_rows_in_every_encoding(spark, tmp_path):
+    text = '[{"Item ID": "Zoë 😀", "Amount": 1}]'
+    marked = [f"\ufeff{text}".encode(name) for name in ("utf-8", "utf-16-le", "utf-16-be", "utf-32-le", "utf-32-be")]
+    plain = [text.encode(name) for name in ("utf-8", "utf-16-le", "utf-16-be")]
+    only_marks, cut_off = [b"\xef\xbb\xbf", b"\xff\xfe", b""], [marked[1][:-1], marked[2][:40]]
+    for number, content in enumerate([*marked, *plain, *only_marks, *cut_off]):
+        (tmp_path / f"{number}.json").write_bytes(content)
+    rows = read_json_documents(spark, str(tmp_path), FIELDS).drop("file_path")
+    assert_same_rows(rows, [("Zoë 😀", None, 1, True)] * 8 + [(None, None, None, False)] * 2)
+
+
 def test_a_document_is_one_complete_object_or_array_of_objects(frame):
     records = {"[]": 0, "{}": 1, ' [{"a": {"b": [1]}}, {}]\r\n': 2}
     unreadable = ["{}{}", "{},{}", "[{}] x", "[{}]]", "[{}],[{}]", "[{},]", "[1]", "[null]", '[""]', "[[{}]]", "null"]
@@ -91,7 +106,7 @@ def test_a_document_is_one_complete_object_or_array_of_objects(frame):
 
 def test_inferred_types_follow_how_values_are_written(frame):
     first = '[{"Whole": 1, "Point": 1, "Power": 1e2, "Huge": 9223372036854775808, "Quoted": 1, "Flag": true}]'
-    second = '{"WHOLE": -5, "Point": 2.0, "Quoted": "2", "Flag": null, "Nothing": null, "Nested": {"a": 1}}'
+    second = '{"WHOLE": -5, "Point": 2.0, "Quoted": "2", "Flag": null, "Nothing": null, "Nested": {"a": 1, "a": 2}}'
     expected = [
         ("whole", 2, 2, 2, "bigint"),
         ("point", 1, 2, 2, "double"),
@@ -102,23 +117,41 @@ def test_inferred_types_follow_how_values_are_written(frame):
         ("nothing", 1, 1, 0, "string"),
         ("nested", 1, 1, 1, "string"),
     ]
-    assert_same_rows(infer_fields(frame(FILE_FIELDS, files(first, second))), expected)
+    third, cut_off = r'{"Say \"so\"": "true", "Vast": -1e999}', r'[{"Lost": "a \" b'
+    expected += [('say_"so"', 1, 1, 1, "string"), ("vast", 1, 1, 1, "double")]
+    assert_same_rows(infer_fields(frame(FILE_FIELDS, files(first, second, third, cut_off))), expected)
 
 
-def test_workbooks_are_read_from_the_named_sheet_or_else_the_first(spark, tmp_path):
-    inline = '<c t="inlineStr"><is><r><t>in</t></r><r><t>line</t></r></is></c><c t="e"><f>1/0</f><v>#DIV/0!</v></c>'
-    records = [["Id", "Note", "Amount"], ["a", "x < y\r\n", 7, "surplus"], [], [None, "a", "NaN"], ["b", "", 2.5]]
-    (tmp_path / "1.xlsx").write_bytes(workbook({"Notes": [["h"], ["ignored"]], "Worksheet": [*records, inline]}))
-    (tmp_path / "2.xlsx").write_bytes(workbook({"Export": [["h"], ["c"]], "Other": [["h"], ["ignored"]]}))
-    (tmp_path / "3.xlsx").write_bytes(workbook({"Worksheet": []}))
-    expected = [
-        ("a", "x < y\r\n", 7),
-        (None, "a", None),
-        ("b", None, None),
-        ("inline", "#DIV/0!", None),
-        ("c", None, None),
+def test_workbooks_are_read_from_the_named_sheet_and_others_reported(spark, tmp_path):
+    inline = '<c t="inlineStr"><is><r><t>in</t></r><r><t> </t></r><r><t>line</t></r></is></c>'
+    formulas = '<c t="e"><f>1/0</f><v>#DIV/0!</v></c><c><f>6*2</f><v>1.2E1</v></c>'
+    records = [["Id", "Note", "Amount"], ["a", " x < y\r\n", 7, "surplus"], [], [None, "a", "NaN"], [5e9, "", 2.5]]
+    blank = [["", None, None, "surplus"], '<c r="A9" s="1"/>']
+    contents = [
+        workbook({"Notes": [["h"], ["ignored"]], "Worksheet": [*records, inline + formulas, *blank]}),
+        workbook({"Worksheet": [[], [" ", "007", "-3"]]}),
+        workbook({"Worksheet": []}),
+        workbook({"Export": [["h"], ["c"]]}),
+        workbook({"Worksheet": [["h"], ["before the damage"], "<c>"]}),
+        workbook({"Worksheet": records})[:300],
+        b"plain text",
     ]
-    assert_same_rows(read_workbooks(spark, str(tmp_path), FIELDS), expected)
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.xlsx").write_bytes(content)
+    rows = read_workbooks(spark, str(tmp_path), FIELDS)
+    texts = [("a", " x < y\r\n", 7), (None, "a", None), ("in line", None, 12), (" ", "007", -3)]
+    assert_same_rows(rows.where("readable").select(*FIELDS), [*texts, ("5000000000", None, None)])
+    assert sorted(path[-6] for path in column_of(rows.where("NOT readable"), "file_path")) == list("3456")
+
+
+def test_the_sample_workbooks_load_as_a_plain_reader_sees_them(spark, sample):
+    expected = []
+    for content in pq.read_table(f"{sample}/customer_workbooks.parquet")["content"].to_pylist():
+        for *texts, code, region in sheet_rows(content, "Worksheet", "ABCDEFGHIJK"):
+            fits = re.fullmatch(r"[+-]?[0-9]+", code or "") and -(2**31) <= int(code) < 2**31
+            expected.append((*texts, int(code) if fits else None, region))
+    assert len(expected) > 100
+    assert_same_rows(ingest_customers_workbook(spark, sample), expected)
 
 
 @pytest.mark.parametrize("ending", ["csv", "XLSX", "json", "jsonl", "parquet"])

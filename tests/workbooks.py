@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import io
 from collections.abc import Iterable, Sequence
+from decimal import Decimal
+from xml.etree.ElementTree import Element, fromstring
 from xml.sax.saxutils import escape
-from zipfile import ZIP_DEFLATED, ZipFile
+from zipfile import ZIP_DEFLATED, BadZipFile, ZipFile
 
 SHEET_XML = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 LINK_XML = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -28,7 +30,7 @@ def workbook(sheets: dict[str, Iterable[Sequence | str]]) -> bytes:
 
     content = io.BytesIO()
     with ZipFile(content, "w", ZIP_DEFLATED) as book:
-        entries, links = "", ""
+        entries, links = "", '<Relationship Id="texts" Type="relationships/sharedStrings" Target="sharedStrings.xml"/>'
         for at, (name, rows) in enumerate(sheets.items(), start=1):
             data = "".join(row(number, values) for number, values in enumerate(rows, start=1))
             part = f"worksheets/sheet{at}.xml"
@@ -40,3 +42,33 @@ def workbook(sheets: dict[str, Iterable[Sequence | str]]) -> bytes:
         book.writestr("xl/workbook.xml", f"<workbook {SHEET_XML} {LINK_XML}><sheets>{entries}</sheets></workbook>")
         book.writestr("xl/_rels/workbook.xml.rels", f"<Relationships {PACKAGE_XML}>{links}</Relationships>")
     return content.getvalue()
+
+
+def sheet_rows(content: bytes, sheet: str, columns: str) -> list[list[str | None]]:
+    """The texts in the given columns of each filled row below row 1, read plainly. An unreadable file has none."""
+
+    def text(item: Element) -> str:
+        return "".join(part.text or "" for path in ("{*}t", "{*}r/{*}t") for part in item.iterfind(path))
+
+    def value(cell: Element) -> str | None:
+        kind, stored = cell.get("t", "n"), cell.findtext("{*}v")
+        if kind == "inlineStr":
+            return text(cell.find("{*}is"))
+        if not stored or kind == "e":
+            return None
+        if kind == "n" and float(stored).is_integer():
+            return str(int(Decimal(stored)))
+        return shared[int(stored)] if kind == "s" else stored
+
+    try:
+        book = ZipFile(io.BytesIO(content))
+    except BadZipFile:
+        return []
+    parts = {name: fromstring(book.read(name)) for name in book.namelist() if name.endswith((".xml", ".rels"))}
+    if (entry := parts["xl/workbook.xml"].find(f".//{{*}}sheet[@name='{sheet}']")) is None:
+        return []
+    (link,) = (link for link in parts["xl/_rels/workbook.xml.rels"] if link.get("Id") in entry.attrib.values())
+    shared = [text(item) for item in parts.get("xl/sharedStrings.xml", [])]
+    rows = parts["xl/" + link.get("Target").removeprefix("/xl/")].iterfind(".//{*}row[@r!='1']")
+    by_column = ({cell.get("r").rstrip("0123456789"): value(cell) or None for cell in row} for row in rows)
+    return list(filter(any, ([cells.get(column) for column in columns] for cells in by_column)))

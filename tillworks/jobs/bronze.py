@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import to_micros
 from tillworks.jobs.outcomes import Outcome, attempt_all, require_success
-from tillworks.sources.landing import Landing, read_landing, restore_landing
+from tillworks.scratch import scratch_folder
+from tillworks.sources.deliveries import CUSTOMER_WORKBOOKS
+from tillworks.sources.landing import Landing, land, read_landing, restore_landing
 from tillworks.tables import BRONZE_CUSTOMERS, BRONZE_ORDERS, BRONZE_PRODUCTS, BRONZE_TABLES, Table
 from tillworks.warehouse import Warehouse
 
@@ -19,7 +21,7 @@ log = logging.getLogger(__name__)
 
 ID_COLUMNS = {BRONZE_PRODUCTS: "product_id", BRONZE_CUSTOMERS: "customer_id", BRONZE_ORDERS: "row_id"}
 
-# For each bronze table, the files of its last JSON load, once for each document in them that could not be read.
+# For each bronze table, the files of its last JSON or workbook load, once for each document that could not be read.
 UNREADABLE = {table: Table("bronze", f"unreadable_{table.name}", {"file_path": "string"}) for table in BRONZE_TABLES}
 
 
@@ -43,19 +45,33 @@ def stage_readable(warehouse: Warehouse, rows: DataFrame, table: Table, unreadab
     return staged
 
 
+def ingest(spark: SparkSession, landing: Landing) -> DataFrame:
+    """The one bronze table that the landing has files for, after loading them into a scratch warehouse."""
+    warehouse, (table,) = Warehouse.scratch(spark), landing
+    require_success(*load_bronze(warehouse, landing))
+    return warehouse.read(table)
+
+
 def ingest_products_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """``bronze.products`` after loading the archived product CSV files."""
-    return _ingest(spark, data_dir, BRONZE_PRODUCTS)
+    return ingest(spark, restore_landing(spark, data_dir, [BRONZE_PRODUCTS]))
 
 
 def ingest_customers_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """``bronze.customers`` after loading the archived CSV exports of the customer worksheet."""
-    return _ingest(spark, data_dir, BRONZE_CUSTOMERS)
+    return ingest(spark, restore_landing(spark, data_dir, [BRONZE_CUSTOMERS]))
+
+
+def ingest_customers_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``bronze.customers`` after loading the archived ``.xlsx`` customer workbooks."""
+    folder = f"{scratch_folder(spark)}/customers.xlsx"
+    land(CUSTOMER_WORKBOOKS.read(spark, data_dir), folder)
+    return ingest(spark, {BRONZE_CUSTOMERS: folder})
 
 
 def ingest_orders_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """``bronze.orders`` after loading the archived JSON order files."""
-    return _ingest(spark, data_dir, BRONZE_ORDERS)
+    return ingest(spark, restore_landing(spark, data_dir, [BRONZE_ORDERS]))
 
 
 def load_bronze_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,17 +86,11 @@ def _load(warehouse: Warehouse, table: Table, path: str, load_time: int) -> None
     warehouse.create(table)
     rows = read_landing(warehouse.spark, table, path)
     if "readable" not in rows.columns:
-        warehouse.replace(table, rows, [load_time])
+        warehouse.replace(table, rows, load_time)
         return
     warehouse.create(UNREADABLE[table])
     for target, staged in stage_readable(warehouse, rows, table, UNREADABLE[table]).items():
-        warehouse.publish(target, [staged], [load_time])
-
-
-def _ingest(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    warehouse = Warehouse.scratch(spark)
-    require_success(*load_bronze(warehouse, restore_landing(spark, data_dir, [table])))
-    return warehouse.read(table)
+        warehouse.publish(target, [staged], load_time)
 
 
 def _summary(warehouse: Warehouse, outcome: Outcome) -> DataFrame:

@@ -12,6 +12,8 @@ from tillworks.sources.deliveries import ORDER_FILES
 from tillworks.sources.json_files import parse_documents
 from tillworks.tables import ORDER_FIELDS
 
+JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+)("|\\?\z)'
+
 
 def audit_files(files: DataFrame) -> DataFrame:
     """Per file: whether it is ``ok``, ``empty`` or ``unreadable``, its records and size, and the file it repeats.
@@ -35,24 +37,31 @@ def audit_files(files: DataFrame) -> DataFrame:
 
 def infer_fields(files: DataFrame) -> DataFrame:
     """Per normalised field name: its spellings, files, non-null values, and the narrowest type that holds them."""
-    # Variants keep what a text loses: whether a number was quoted and whether it was written with a fraction.
+    # Parsed as text, "7" and 7 look alike, so a letter is first put at the start of everything in quotes.
+    marked = files.withColumn("content", F.regexp_replace("content", JSON_STRING, '"q$1$2'))
+    kind = """CASE
+        WHEN value IS NULL THEN 'null'
+        WHEN value IN ('true', 'false') THEN 'boolean'
+        WHEN left(value, 1) IN ('q', '{', '[') THEN 'string'
+        WHEN value RLIKE '^-?[0-9]+$' AND try_cast(value AS bigint) IS NOT NULL THEN 'bigint'
+        ELSE 'double' END"""
     values = (
-        parse_documents(files, value_type="variant")
+        parse_documents(marked)
         .selectExpr("file_id", "explode_outer(objects) AS object")
         .selectExpr("file_id", "explode(object) AS (label, value)")
-        .groupBy("file_id", "label", F.expr("coalesce(schema_of_variant(value), 'VOID') AS kind"))
+        .groupBy("file_id", F.expr("substr(label, 2) AS label"), F.expr(kind).alias("kind"))
         .count()
     )
     inferred_type = """CASE
-        WHEN every(kind = 'VOID') THEN 'string'
-        WHEN every(kind IN ('VOID', 'BIGINT')) THEN 'bigint'
-        WHEN every(kind IN ('VOID', 'BIGINT', 'DOUBLE') OR startswith(kind, 'DECIMAL')) THEN 'double'
-        WHEN every(kind IN ('VOID', 'BOOLEAN')) THEN 'boolean'
+        WHEN every(kind = 'null') THEN 'string'
+        WHEN every(kind IN ('null', 'bigint')) THEN 'bigint'
+        WHEN every(kind IN ('null', 'bigint', 'double')) THEN 'double'
+        WHEN every(kind IN ('null', 'boolean')) THEN 'boolean'
         ELSE 'string' END"""
     return values.groupBy(column_name("label").alias("field_name")).agg(
         F.count_distinct("label").alias("spellings"),
         F.count_distinct("file_id").alias("files"),
-        F.expr("sum(if(kind = 'VOID', 0, count)) AS filled"),
+        F.expr("sum(if(kind = 'null', 0, count)) AS filled"),
         F.expr(inferred_type).alias("inferred_type"),
     )
 

@@ -8,23 +8,18 @@ from pyspark.sql import functions as F
 from tillworks.functions.numbers import from_text
 from tillworks.tables import ddl
 
-# Left to guess, the reader takes a file's first line ending for all of them and glues records that end otherwise.
-# Splitting at line feeds is right for both kinds; treating a leading CR as a comment skips blank CRLF lines.
-CSV_DIALECT = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n", "comment": "\r"}
+# Spark's CSV reader knows one line ending per file and cannot tell the CR of a CRLF from one that closes a quoted
+# text. So records are cut by this pattern, which ends them at LF or CRLF outside quotes, and only then parsed.
+FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
+RECORD = rf"(?:\A﻿)?+(?:\r?\n)*+({FIELD}(?:,{FIELD})*+)"
 
 
 def read_csv_files(spark: SparkSession, path: str, fields: dict[str, str]) -> DataFrame:
-    """Read CSV files by position. Missing, empty and malformed fields are null; no record is dropped.
+    """Read CSV files by position. Missing, empty and malformed fields are null; only blank lines are dropped.
 
-    Quoted fields may span lines, so a file cannot be split: the work is spread file by file.
+    Quoted fields may span lines, so a file cannot be split: each is read whole, and the work is spread file by file.
     """
-    names = list(fields)
-    texts = spark.read.schema(ddl(dict.fromkeys(names, "string"))).options(**CSV_DIALECT).csv(path)
-    texts = texts.selectExpr([_without_line_end(name, names[at + 1 :]) for at, name in enumerate(names)])
-    return texts.withColumns({name: from_text(F.col(name), kind) for name, kind in fields.items()})
-
-
-def _without_line_end(name: str, later: list[str]) -> str:
-    """SQL that removes the CR which a CRLF line ending leaves on the record's last field."""
-    ends_record = " AND ".join([f"endswith({name}, '\\r')", *(f"{other} IS NULL" for other in later)])
-    return f"if({ends_record}, nullif(left({name}, length({name}) - 1), ''), {name}) AS {name}"
+    files = spark.read.text(path, wholetext=True)
+    records = files.select(F.posexplode(F.regexp_extract_all("value", F.lit(RECORD)))).where("pos > 0 AND col != ''")
+    texts = records.select(F.from_csv("col", ddl(dict.fromkeys(fields, "string")), {"escape": '"'}).alias("texts"))
+    return texts.select([from_text(F.col("texts")[name], kind).alias(name) for name, kind in fields.items()])

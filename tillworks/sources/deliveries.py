@@ -1,7 +1,7 @@
-"""The delivery archive: a folder with six Parquet tables, each a file or folder called ``<name>.parquet``.
+"""The delivery archive: a folder with seven Parquet tables, each a file or folder called ``<name>.parquet``.
 
-The ``raw_*`` tables hold past deliveries row by row, uncleaned. The ``*_files`` tables hold a delivery that is
-still in its files, one row per file. Every row carries its arrival time in ``landed_at``.
+The ``raw_*`` tables hold past deliveries row by row, uncleaned. The ``*_files`` tables and ``customer_workbooks``
+hold a delivery that is still in its files, one row per file. Every row carries its arrival time in ``landed_at``.
 """
 
 from __future__ import annotations
@@ -27,6 +27,10 @@ class Feed:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.schema(ddl(self.fields)).parquet(f"{data_dir}/{self.name}.parquet")
 
+    def deliver(self, rows: DataFrame, data_dir: str) -> None:
+        """Add rows to the table of an archive as new files."""
+        rows.select(*self.fields).write.mode("append").parquet(f"{data_dir}/{self.name}.parquet")
+
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table as a stream of its files. A backlog is worked off in batches sized to the cluster."""
         batch_bytes = BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
@@ -41,7 +45,8 @@ RAW_ORDERS = Feed("raw_orders", ORDER_FIELDS | ARRIVAL_FIELDS)
 PRODUCT_FILES = Feed("product_files", FILE_FIELDS)
 CUSTOMER_FILES = Feed("customer_files", FILE_FIELDS)
 ORDER_FILES = Feed("order_files", FILE_FIELDS)
-FEEDS = (RAW_PRODUCTS, RAW_CUSTOMERS, RAW_ORDERS, PRODUCT_FILES, CUSTOMER_FILES, ORDER_FILES)
+CUSTOMER_WORKBOOKS = Feed("customer_workbooks", FILE_FIELDS | {"content": "binary"})
+FEEDS = (RAW_PRODUCTS, RAW_CUSTOMERS, RAW_ORDERS, PRODUCT_FILES, CUSTOMER_FILES, ORDER_FILES, CUSTOMER_WORKBOOKS)
 
 
 def load_times(rows: DataFrame) -> list[int]:

@@ -13,22 +13,38 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import from_text
 from tillworks.functions.text import column_name
+from tillworks.session import overriding
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 JSON_WHITE_SPACE = " \t\r\n"
+BYTE_ORDER_MARK = "\ufeff"
 END_MARK = "end of document"
 
+# How a document in a wide encoding begins, in hex: with a byte order mark, or with an ASCII character among zeros.
+WIDE_ENCODINGS = {
+    "UTF-32": "FFFE0000|0000FEFF|000000",
+    "UTF-16LE": "FFFE|..00",
+    "UTF-16BE": "FEFF|00",
+}
+
 
 def read_json_documents(spark: SparkSession, path: str, fields: dict[str, str]) -> DataFrame:
-    """``records_and_unreadable`` for files that are one document each. The work is spread file by file."""
-    documents = spark.read.text(path, wholetext=True).selectExpr("_metadata.file_path", "value AS content")
-    return records_and_unreadable(documents, fields, keep=["file_path"])
+    """``records_and_unreadable`` for files that are one document each. The work is spread file by file.
+
+    A file is UTF-8, with or without a byte order mark, unless its first bytes show one of ``WIDE_ENCODINGS``.
+    """
+    wide = (f"WHEN start RLIKE '^({start})' THEN decode(content, '{name}')" for name, start in WIDE_ENCODINGS.items())
+    files = spark.read.format("binaryFile").load(path).withColumn("start", F.hex(F.substring("content", 1, 4)))
+    # A file that is cut off within a character has to come out as unreadable, not stop the load.
+    with overriding(spark, {"spark.sql.legacy.codingErrorAction": "true"}):
+        documents = files.selectExpr("path AS file_path", f"CASE {' '.join(wide)} ELSE string(content) END AS content")
+    return records_and_unreadable(_without_mark(documents), fields, keep=["file_path"])
 
 
 def read_json_lines(spark: SparkSession, path: str, fields: dict[str, str]) -> DataFrame:
     """The same for files with one document per line. They are split over tasks and so may be of any size."""
     documents = spark.read.text(path).selectExpr("_metadata.file_path", "value AS content")
-    return records_and_unreadable(documents, fields, keep=["file_path"])
+    return records_and_unreadable(_without_mark(documents), fields, keep=["file_path"])
 
 
 def records_and_unreadable(documents: DataFrame, fields: dict[str, str], keep: Sequence[str]) -> DataFrame:
@@ -46,7 +62,7 @@ def records_and_unreadable(documents: DataFrame, fields: dict[str, str], keep: S
     )
 
 
-def parse_documents(documents: DataFrame, value_type: str = "string") -> DataFrame:
+def parse_documents(documents: DataFrame) -> DataFrame:
     """Add ``status`` (ok, empty or unreadable) and ``objects`` (null unless ok) to rows with a ``content``."""
     content = F.col("content")
     opening = F.left(F.ltrim(content, F.lit(JSON_WHITE_SPACE)), F.lit(1))
@@ -54,7 +70,7 @@ def parse_documents(documents: DataFrame, value_type: str = "string") -> DataFra
     as_array = F.when(is_single, F.concat(F.lit("["), content, F.lit("]"))).otherwise(content)
     # from_json ignores whatever follows the first value. Reaching a mark behind the text shows that nothing does.
     marked = F.concat(F.lit("["), as_array, F.lit(f',[{{"{END_MARK}":0}}]]'))
-    parsed = F.from_json(marked, f"array<array<map<string,{value_type}>>>", STRICT_JSON)
+    parsed = F.from_json(marked, "array<array<map<string,string>>>", STRICT_JSON)
     status = f"""CASE
         WHEN opening = '' THEN 'empty'
         WHEN size(parsed) = 2
@@ -69,3 +85,8 @@ def parse_documents(documents: DataFrame, value_type: str = "string") -> DataFra
         .withColumn("objects", F.expr("if(status = 'ok', get(parsed, 0), NULL)"))
         .drop("opening", "parsed")
     )
+
+
+def _without_mark(documents: DataFrame) -> DataFrame:
+    unmarked = F.expr(f"if(startswith(content, '{BYTE_ORDER_MARK}'), substr(content, 2), content)")
+    return documents.withColumn("content", unmarked)

@@ -31,7 +31,7 @@ def landing_under(folder: str, tables: Sequence[Table] = BRONZE_TABLES) -> Landi
 def read_landing(spark: SparkSession, table: Table, path: str) -> DataFrame:
     """The delivered rows for a bronze table, in the format that the path's ending names or else the usual one.
 
-    From JSON there are two more columns, ``file_path`` and ``readable``, and a row for each unreadable document.
+    JSON and workbooks give two more columns, ``file_path`` and ``readable``, and a row for each unreadable document.
     """
     readers = {
         ".csv": read_csv_files,
@@ -63,14 +63,15 @@ def normalize_column_names(rows: DataFrame) -> DataFrame:
 def restore_landing(spark: SparkSession, data_dir: str, tables: Sequence[Table] = BRONZE_TABLES) -> Landing:
     """Write the archived delivery back out as files in a scratch folder, so that it can be loaded again."""
     landing = landing_under(scratch_folder(spark), tables)
-    cores = spark.sparkContext.defaultParallelism
+    archived = {table: ARCHIVED_FILES[table].read(spark, data_dir) for table in tables}
+    side_by_side(spark, *(partial(land, archived[table], landing[table]) for table in tables))
+    return landing
 
-    def restore(table: Table) -> None:
-        files = ARCHIVED_FILES[table].read(spark, data_dir)
-        # The cost is per file written, so an archive of few large files would leave most cores idle.
-        if len(files.inputFiles()) < cores:
-            files = files.repartition(cores, "file_id")
-        files.select("content").write.option("maxRecordsPerFile", 1).text(landing[table])
 
-    side_by_side(spark, *(partial(restore, table) for table in tables))
-    return landing
+def land(files: DataFrame, folder: str) -> None:
+    """Write each ``content``, text or bytes, as a file of its own. Every file gets a final line feed."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    # The cost is per file written, so an archive of few large files would leave most cores idle.
+    if len(files.inputFiles()) < cores:
+        files = files.repartition(cores, "file_id")
+    files.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1).text(folder)

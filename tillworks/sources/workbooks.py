@@ -1,86 +1,97 @@
-"""Spreadsheet workbooks (``.xlsx``). Each is unpacked in the task that reads it; a sheet has at most 2^20 rows."""
+"""Spreadsheet workbooks (``.xlsx``): zip files of XML parts, of which a sheet has at most 2^20 rows.
+
+Python only takes the parts out of the zip file. Spark's XML functions read the rows and cells.
+"""
 
 from __future__ import annotations
 
 import io
 import posixpath
-from collections.abc import Iterator
+import zlib
+from string import ascii_uppercase
 from xml.etree import ElementTree
-from zipfile import ZipFile
+from zipfile import BadZipFile, ZipFile
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import from_text
+from tillworks.session import expose_package
 
-# The sheet that holds the records. A workbook without one of this name is read from its first sheet.
 SHEET_NAME = "Worksheet"
 
-
-def read_workbooks(spark: SparkSession, path: str, fields: dict[str, str]) -> DataFrame:
-    """Read one sheet of each workbook by position, below its header. Empty and malformed cells are null."""
-    sheet_records = F.udtf(SheetRecords, returnType="cells map<int, string>")
-    records = spark.read.format("binaryFile").load(path).lateralJoin(sheet_records(F.col("content").outer()))
-    return records.select(
-        [from_text(F.col("cells")[at], kind).alias(name) for at, (name, kind) in enumerate(fields.items(), start=1)]
+# A text is one piece, or several runs if parts of it are formatted. A cell has an address, a type and a value.
+RICH_TEXT = "struct<t: string, r: array<struct<t: string>>>"
+CELL = f"struct<_r: string, _t: string, v: string, `is`: {RICH_TEXT}>"
+SHEET = f"sheetData struct<row: array<struct<_r: int, c: array<{CELL}>>>>, broken string"
+SHARED_TEXTS = f"si array<{RICH_TEXT}>, broken string"
+XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "ignoreNamespace": "true", "columnNameOfCorruptRecord": "broken"}
+
+
+def read_workbooks(spark: SparkSession, path: str, fields: dict[str, str], sheet: str = SHEET_NAME) -> DataFrame:
+    """The filled rows below row 1 of one sheet of each workbook, read by position, with their ``file_path``.
+
+    Empty, error and malformed cells are null, formulas give their stored result, and whole numbers read as plain
+    digits. A file that cannot be read or lacks the sheet gives one row whose ``readable`` is false.
+    """
+    expose_package(spark)
+
+    @F.arrow_udf("array<string>")
+    def unzip(contents: pa.Array) -> pa.Array:
+        return pa.array([_xml_parts(content.as_py(), sheet) for content in contents], pa.list_(pa.string()))
+
+    books = spark.read.format("binaryFile").load(path).withColumn("xml", unzip.asNondeterministic()("content"))
+    rows = (
+        books.withColumn("sheet", F.from_xml(F.col("xml")[0], SHEET, XML_OPTIONS))
+        .withColumn("shared", F.from_xml(F.col("xml")[1], SHARED_TEXTS, XML_OPTIONS))
+        .withColumn("readable", F.expr("xml IS NOT NULL AND sheet.broken IS NULL AND shared.broken IS NULL"))
+        .withColumn("rows", F.expr("filter(sheet.sheetData.row, (row, at) -> readable AND nvl(row._r, at + 1) > 1)"))
+        .select("path", "readable", F.explode_outer(F.transform("rows", _cells)).alias("cells"))
+    )
+    texts = {
+        name: F.expr(f"nullif(get(cells.text, array_position(cells.letters, '{letter}') - 1), '')")
+        for name, letter in zip(fields, ascii_uppercase[: len(fields)], strict=True)
+    }
+    return rows.where(F.coalesce(*texts.values()).isNotNull() | ~F.col("readable")).select(
+        *(from_text(texts[name], kind).alias(name) for name, kind in fields.items()),
+        F.col("path").alias("file_path"),
+        "readable",
     )
 
 
-class SheetRecords:
-    """Table function from a workbook's bytes to its records, each the texts of its filled cells by column number."""
-
-    def eval(self, content: bytes) -> Iterator[tuple[dict[int, str]]]:
+def _xml_parts(content: bytes, sheet: str) -> list[str] | None:
+    """The XML of the sheet and of the texts that its cells share."""
+    try:
         with ZipFile(io.BytesIO(content)) as book:
-            texts = [_text(item) for item in _elements(book, "xl/sharedStrings.xml", "si")]
-            rows = (_cells(row, texts) for row in _elements(book, _sheet_part(book), "row"))
-            records = filter(None, rows)
-            next(records, None)
-            yield from ((record,) for record in records)
-
-
-def _sheet_part(book: ZipFile) -> str:
-    links = {
-        sheet.get("name"): next(value for name, value in sheet.items() if name.endswith("}id"))
-        for sheet in _elements(book, "xl/workbook.xml", "sheet")
-    }
-    wanted = links.get(SHEET_NAME) or next(iter(links.values()))
-    parts = _elements(book, "xl/_rels/workbook.xml.rels", "Relationship")
-    target = next(part.get("Target") for part in parts if part.get("Id") == wanted)
-    return posixpath.join("xl", target).lstrip("/")
-
-
-def _elements(book: ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    """Stream the elements of one kind from a part of the workbook, if it has that part."""
-    if part in book.namelist():
-        for _, element in ElementTree.iterparse(book.open(part)):
-            if element.tag.rpartition("}")[2] == tag:
-                yield element
-                element.clear()
-
-
-def _cells(row: ElementTree.Element, shared_texts: list[str]) -> dict[int, str]:
-    cells, column = {}, 0
-    for cell in row.iterfind("{*}c"):
-        column = _column_number(cell.get("r", "")) or column + 1
-        value = cell.findtext("{*}v")
-        if cell.get("t") == "s" and value:
-            value = shared_texts[int(value)]
-        elif (inline := cell.find("{*}is")) is not None:
-            value = _text(inline)
-        if value:
-            cells[column] = value
-    return cells
-
-
-def _column_number(address: str) -> int:
-    """The column of a cell address: 1 for ``A7``, 28 for ``AB7``."""
-    number = 0
-    for letter in filter(str.isalpha, address):
-        number = 26 * number + ord(letter) - ord("A") + 1
-    return number
-
-
-def _text(item: ElementTree.Element) -> str:
-    """The text of a cell, which comes in several runs if parts of it are formatted."""
-    runs = (*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t"))
-    return "".join(run.text or "" for run in runs).replace("_x000D_", "\r")
+            links = list(ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels")))
+            entries = ElementTree.fromstring(book.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet")
+            entry = {entry.get("name"): entry for entry in entries}[sheet]
+            (link_id,) = (value for name, value in entry.items() if name.endswith("}id"))
+            (wanted,) = (link for link in links if link.get("Id") == link_id)
+            shared = [link for link in links if link.get("Type", "").endswith("/sharedStrings")]
+            paths = [posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])) for link in (wanted, *shared)]
+            return [*(book.read(path[1:]).decode("utf-8-sig") for path in paths), "<sst/>"]
+    except (BadZipFile, EOFError, KeyError, RuntimeError, ValueError, ElementTree.ParseError, zlib.error):
+        return None
+
+
+def _cells(row: Column) -> Column:
+    """The column ``letters`` and the ``text`` of each cell of a row."""
+
+    def plain(text: Column) -> Column:
+        return F.concat_ws("", text["t"], text["r"]["t"])
+
+    def described(cell: Column, at: Column) -> Column:
+        kind, value = F.coalesce(cell["_t"], F.lit("n")), cell["v"]
+        whole = value.try_cast("decimal(38,0)")
+        text = (
+            F.when(kind == "s", plain(F.get("shared.si", value.try_cast("int"))))
+            .when(kind == "inlineStr", plain(cell["is"]))
+            .when((kind == "n") & (whole.cast("double") == value.try_cast("double")), whole.cast("string"))
+            .when(kind != "e", value)
+        )
+        letters = F.coalesce(F.regexp_substr(cell["_r"], F.lit("[A-Z]+")), F.char(at + ord("A")))
+        return F.struct(letters.alias("letters"), F.replace(text, F.lit("_x000D_"), F.lit("\r")).alias("text"))
+
+    return F.transform(row["c"], described)
