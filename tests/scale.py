@@ -34,5 +34,6 @@ def large_input_paths(spark: SparkSession) -> Iterator[None]:
         patch.setattr("tillworks.operators.lookup.PAIRING_LANE_ROWS", 3)
         patch.setattr("tillworks.operators.baskets.SMALL_BASKET_ROWS", 5)
         patch.setattr("tillworks.operators.similarity.CROWDED_BLOCK", 4)
+        patch.setattr("tillworks.operators.similarity.CANDIDATES_PER_ROW", 3)
         patch.setattr("tillworks.operators.repeats.REPEATS_PER_RUN", 7)
         yield

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations, permutations, product
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tillworks.operators.components import connected_components
 from tillworks.operators.lookup import lane_join, lookup
 from tillworks.operators.repeats import repeat_rows
 from tillworks.operators.running import running_sums
-from tillworks.operators.similarity import similar_texts
+from tillworks.operators.similarity import candidate_pairs, similar_texts
 from tillworks.operators.survivors import least_per_key
 from tillworks.operators.upsert import upsert
 from tillworks.scratch import measure
@@ -148,6 +149,16 @@ def test_similar_texts_are_exactly_those_within_two_edits(frame, monkeypatch, cr
     assert_same_rows(similar_texts(frame("block int, text string", rows)), expected)
 
 
+@pytest.mark.parametrize("pattern", ["northern trading company {}{}", "{} northern trading company {}"])
+def test_names_with_a_long_common_part_give_few_candidates_in_any_task(frame, monkeypatch, pattern):
+    monkeypatch.setattr("tillworks.operators.similarity.CANDIDATES_PER_ROW", 50)
+    random = Random(6)
+    names = [pattern.format(*("".join(random.choices(ascii_lowercase, k=k)) for k in (4, 5))) for _ in range(3000)]
+    candidates = candidate_pairs(frame("block int, text string", [(1, name) for name in names]))
+    per_task = column_of(candidates.where("shorter != longer").groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) < 10 * len(names) and max(per_task) < 0.6 * sum(per_task)
+
+
 @pytest.fixture
 def baskets() -> dict[str, set[str]]:
     """Many small baskets, a few large ones, and one with nearly the whole catalogue."""
@@ -183,6 +194,20 @@ def test_partner_counts_equal_counting_all_pairs(contents, shared):
     assert_same_rows(partner_counts(contents), Counter(a for a, _ in shared).items())
 
 
+def test_large_baskets_with_the_same_items_are_united_once(spark, monkeypatch):
+    monkeypatch.setattr("tillworks.operators.lookup.PAIRING_LANE_ROWS", 500)
+    listed = []
+
+    def watched(*sides, **options):
+        listed.append(lane_join(*sides, **options))
+        return listed[-1]
+
+    monkeypatch.setattr("tillworks.operators.baskets.lane_join", watched)
+    rows = spark.range(3 * 20_000).selectExpr("string(id % 3)", "string(id div 3)")
+    assert_same_rows(partner_counts(Baskets.of(rows)).groupBy("partners").count(), [(19_999, 20_000)])
+    assert listed[0].count() < 1000
+
+
 def test_page_rank_equals_iterating_over_all_links(contents, shared):
     weights = Counter(a for a, _ in shared.elements())
     scores = dict.fromkeys(weights, 1.0)

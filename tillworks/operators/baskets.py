@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators.lookup import lane_join, lookup, pairing_lanes
-from tillworks.scratch import Measured, materialize, measure, measure_stored
+from tillworks.scratch import Iteration, Measured, materialize, measure, measure_stored
 from tillworks.session import side_by_side
 
 SMALL_BASKET_ROWS = 32
@@ -128,8 +128,9 @@ def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
 def partner_counts(baskets: Baskets) -> DataFrame:
     """``(item, partners)``: with how many different items each shares a basket, if with any.
 
-    An item's largest large basket is counted by its size and never listed. Its other baskets are united as bit
-    sets, 64 items to a word, and only the bits that the largest one lacks are added.
+    Items that lie in the same large baskets have the same partners through them, so those are counted once, for the
+    least such item, their ``model``. Its largest basket counts by its size and is never listed. Its other baskets are
+    united as bit sets, 64 items to a word. Each item then adds its partners in small baskets that all these lack.
     """
     bit = "number div 64 AS word", "shiftleft(1L, number % 64) AS bits"
     words = materialize(
@@ -138,31 +139,54 @@ def partner_counts(baskets: Baskets) -> DataFrame:
         .groupBy("basket", pairing_lanes("basket_size").alias("lanes"), "word")
         .agg(F.bit_or("bits").alias("bits"))
     )
-    largest = measure(baskets.largest_of_each_item(1).toDF("item", "largest", "largest_size"))
+    counted = measure_stored(words.select(_place("basket", "word").alias("place"), F.col("bits").alias("counted")))
+    models = _models(baskets)
+
     other_large = (
-        lookup(baskets.large, basket=baskets.large_sizes, item=largest)
-        .where("basket != largest")
-        .select("basket", pairing_lanes("basket_size").alias("lanes"), "item")
+        lookup(baskets.large, basket=baskets.large_sizes, item=models)
+        .where("item = model AND basket != largest")
+        .select("basket", pairing_lanes("basket_size").alias("lanes"), "model", "largest")
     )
-    united = materialize(
+    listed = lane_join(other_large, words, ["basket"], split_by="model")
+    united = materialize(listed.groupBy("model", "largest", "word").agg(F.bit_or("bits").alias("bits")))
+    beyond_largest = (
+        lookup(united.withColumn("place", _place("largest", "word")), place=counted)
+        .groupBy("model")
+        .agg(F.expr("sum(bit_count(bits & ~coalesce(counted, 0))) AS beyond"))
+    )
+
+    in_small = materialize(
         lookup(baskets.small_partners(), item=baskets.items)
         .selectExpr("explode(others) AS item", *bit)
-        .union(lane_join(other_large, words, ["basket"], split_by="item").select("item", "word", "bits"))
         .groupBy("item", "word")
         .agg(F.bit_or("bits").alias("bits"))
     )
-    compared = lookup(united, item=largest).withColumn("place", _place("largest", "word"))
-    counted = words.select(_place("basket", "word").alias("place"), F.col("bits").alias("counted"))
+    places = {"place": _place("largest", "word"), "model_place": _place("model", "word")}
+    reached = measure_stored(united.select(places["model_place"], "bits").toDF("model_place", "reached"))
     return (
-        lookup(compared, place=measure_stored(counted))
-        .selectExpr("item", "bit_count(bits & ~coalesce(counted, 0)) AS partners")
-        .union(largest.rows.selectExpr("item", "largest_size - 1"))
+        lookup(lookup(in_small, item=models).withColumns(places), place=counted, model_place=reached)
+        .selectExpr("item", "bit_count(bits & ~coalesce(counted, 0) & ~coalesce(reached, 0)) AS partners")
+        .union(lookup(models.rows, model=measure(beyond_largest)).selectExpr("item", "size - 1 + coalesce(beyond, 0)"))
         .groupBy("item")
         .agg(F.sum("partners").alias("partners"))
         .where("partners > 0")
     )
 
 
+def _models(baskets: Baskets) -> Measured:
+    """For each ``item`` in a large basket: the ``largest``, its ``size``, and the least item in the very same ones."""
+    # A set of baskets is known by two independent 64-bit digests that do not depend on the order.
+    digest = F.expr("concat_ws(' ', bit_xor(xxhash64(1, basket)), bit_xor(xxhash64(2, basket))) AS baskets")
+    basket_sets = materialize(
+        lookup(baskets.large, basket=baskets.large_sizes)
+        .groupBy("item")
+        .agg(digest, F.expr("max(struct(basket_size AS size, basket AS largest)) AS top"))
+        .select("item", "baskets", "top.*")
+    )
+    least = measure(basket_sets.groupBy("baskets").agg(F.min("item").alias("model")))
+    return measure(lookup(basket_sets, baskets=least).drop("baskets"))
+
+
 def page_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
     """``(item, score)``: PageRank where two items are linked with the number of baskets they share as weight.
 
@@ -172,10 +196,11 @@ def page_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
     small_partners = baskets.small_partners()
     linked = baskets.items.rows.where("weight > 0")
     shares = replace(baskets.items, rows=linked.selectExpr("item", "weight", "1 / weight AS share"))
+    iteration = Iteration(linked.sparkSession)
     for _ in range(iterations):
         totals = lookup(baskets.large, item=shares).groupBy("basket").agg(F.sum("share").alias("total"))
         in_large = lookup(baskets.large, item=shares, basket=replace(baskets.large_sizes, rows=totals))
-        shares = measure(
+        shares = iteration.measure(
             linked.selectExpr("item", "weight", "0D AS received")
             .union(lookup(small_partners, item=shares).selectExpr("explode(others)", "0", "share"))
             .union(in_large.selectExpr("item", "0", "total - share"))

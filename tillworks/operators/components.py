@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillworks.operators.lookup import lookup
-from tillworks.scratch import Measured, measure
+from tillworks.scratch import Iteration, Measured, measure
 
 
 def links_by_shared_value(holdings: DataFrame) -> DataFrame:
@@ -31,11 +31,12 @@ def connected_components(links: DataFrame) -> Measured:
     The component is named by its least id. Chains shrink by a constant factor per pass, the number of links
     never grows, and no node's neighbours are gathered in one place, so hubs and long chains are both safe.
     """
-    edges = measure(_downhill(links.toDF("a", "b")))
+    iteration = Iteration(links.sparkSession)
+    edges = iteration.measure(_downhill(links.toDF("a", "b")))
     moved = edges.row_count
     while moved:
         moves = Observation()
-        edges = measure(_downhill(_climb(edges).observe(moves, F.count_if("moved").alias("moved"))))
+        edges = iteration.measure(_downhill(_climb(edges).observe(moves, F.count_if("moved").alias("moved"))))
         moved = moves.get["moved"]
     return replace(edges, rows=edges.rows.toDF("node", "component"))
 

@@ -1,17 +1,23 @@
 """Finding all pairs of texts that are at most two edits apart, without comparing every text with every other.
 
 Cut a text into segments: two edits spoil at most two of them, and what lies before, between and after those two
-appears unchanged in the other text (the pigeonhole filter of Li et al., "Pass-Join"). These remainders are the
+appears unchanged in the other text (the pigeonhole filter of Li et al., "Pass-Join"). These unchanged parts are the
 join keys. Their number does not depend on the length of the text, and no close pair can be missed.
+
+Texts with a long common part crowd under one key. The two segments left out, the *rest*, are then within two edits
+of each other as well, so the same filter is applied to them, again and again. What is still crowded when nothing is
+left to cut is close in all its pairs, and is spread over tasks.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillworks.operators.lookup import lookup
+from tillworks.operators.lookup import lane_join, lookup, pairing_lanes
 from tillworks.scratch import materialize, measure
 
 MAX_EDITS = 2
@@ -21,20 +27,17 @@ CROWDED_BLOCK = 2000
 SEGMENTS_IF_SPARSE = 3
 SEGMENTS_IF_CROWDED = 6
 
+# A key is crowded if joining on it would give more than this many candidates for each of its rows.
+CANDIDATES_PER_ROW = 50
+
 # By how much the other text is longer, and how far the part between the two edits may then have moved.
 SHIFTS_BY_GROWTH = {0: (-1, 0, 1), 1: (0, 1), 2: (1,)}
 
 
 def similar_texts(texts: DataFrame) -> DataFrame:
     """From ``(block, text)``, each pair of different close texts of a block: ``(block, text_a, text_b, distance)``."""
-    distinct = materialize(texts.select("block", "text").dropna().distinct())
-    segments = f"if(count > {CROWDED_BLOCK}, {SEGMENTS_IF_CROWDED}, {SEGMENTS_IF_SPARSE}) AS segments"
-    shared_blocks = measure(distinct.groupBy("block").count().where("count > 1").selectExpr("block", segments))
-    comparable = lookup(distinct, block=shared_blocks).where("segments IS NOT NULL")
-    shorter = _keyed(comparable, {0: (0,)}, "shorter")
-    longer = _keyed(comparable, SHIFTS_BY_GROWTH, "longer")
     return (
-        shorter.join(longer, ["block", "key"])
+        candidate_pairs(texts)
         .where("length(shorter) < length(longer) OR shorter < longer")
         .selectExpr(
             "block",
@@ -47,34 +50,68 @@ def similar_texts(texts: DataFrame) -> DataFrame:
     )
 
 
-def _keyed(texts: DataFrame, shifts_by_growth: dict[int, tuple[int, ...]], name: str) -> DataFrame:
-    """One key per way of leaving out two segments, cut as in a text that is ``growth`` characters shorter."""
-    sparse, crowded = (_ways(segments, shifts_by_growth) for segments in (SEGMENTS_IF_SPARSE, SEGMENTS_IF_CROWDED))
-    ways = f"if(segments = {SEGMENTS_IF_SPARSE}, {sparse}, {crowded})"
+def candidate_pairs(texts: DataFrame) -> DataFrame:
+    """``(block, shorter, longer)`` for all pairs that pass the filter, some of them several times."""
+    distinct = materialize(texts.select("block", "text").dropna().distinct())
+    shared_blocks = measure(distinct.groupBy("block").count().where("count > 1"))
+    roles = ", ".join(["(true, 0)", *(f"(false, {growth})" for growth in SHIFTS_BY_GROWTH)])
+    rows = lookup(distinct, block=shared_blocks).where("count IS NOT NULL")
+    rows = rows.selectExpr(
+        "*",
+        f"inline(array({roles})) AS (is_shorter, growth)",
+        "xxhash64(block) AS key",
+        "text AS rest",
+        f"if(count > {CROWDED_BLOCK}, {SEGMENTS_IF_CROWDED}, {SEGMENTS_IF_SPARSE}) AS segments",
+    )
+
+    settled, smaller_side = [], F.expr("least(count_if(is_shorter), count_if(NOT is_shorter))")
+    while True:
+        keyed = _keyed(rows)
+        sizes = keyed.where(F.col("count") > CANDIDATES_PER_ROW).groupBy("key").agg(smaller_side.alias("crowd"))
+        crowded = measure(sizes.where(F.col("crowd") > CANDIDATES_PER_ROW))
+        if not crowded.row_count:
+            settled.append(keyed.withColumn("crowd", F.lit(1)))
+            break
+        marked = lookup(keyed, key=crowded)
+        cut_again = F.expr(f"crowd IS NOT NULL AND length(rest) - growth > {MAX_EDITS}")
+        settled.append(marked.where(~cut_again).fillna({"crowd": 1}))
+        rows = materialize(marked.where(cut_again).drop("crowd").withColumn("segments", F.lit(SEGMENTS_IF_CROWDED)))
+
+    laned = reduce(DataFrame.unionByName, settled).withColumn("lanes", pairing_lanes("crowd"))
+    shorter = laned.where("is_shorter").selectExpr("block", "key", "lanes", "text AS shorter")
+    longer = laned.where("NOT is_shorter").selectExpr("block", "key", "lanes", "text AS longer")
+    return lane_join(longer, shorter, ["block", "key"], split_by="longer").select("block", "shorter", "longer")
+
+
+def _keyed(rows: DataFrame) -> DataFrame:
+    """A finer key and rest per way of leaving out two segments, cut as in a rest that is ``growth`` shorter."""
+    ways = f"if(segments = {SEGMENTS_IF_SPARSE}, {_ways(SEGMENTS_IF_SPARSE)}, {_ways(SEGMENTS_IF_CROWDED)})"
     return (
-        texts.selectExpr("*", f"inline({ways}) AS (i, j, growth, shift)")
-        .selectExpr("*", "length(text) - growth AS size")
+        rows.selectExpr("*", f"inline({ways}) AS (i, j, shift)", "length(rest) - growth AS size")
         .selectExpr(
             "*",
             "int(size * i div segments) AS head",
-            "int(size * (i + 1) div segments) AS middle_start",
-            "int(size * j div segments) AS middle_end",
-            "size - int(size * (j + 1) div segments) AS tail",
+            "int(size * (i + 1) div segments) + shift AS middle_start",
+            "int(size * j div segments) + shift AS middle_end",
+            "int(size * (j + 1) div segments) + growth AS tail_start",
         )
+        .where("size >= 0 AND head <= middle_start AND middle_end <= tail_start")
         .selectExpr(
-            "block",
-            f"text AS {name}",
-            """xxhash64(size, i, j, left(text, head), right(text, tail),
-                        substr(text, middle_start + shift + 1, middle_end - middle_start)) AS key""",
+            *("block", "count", "text", "is_shorter", "growth"),
+            """xxhash64(key, size, i, j, left(rest, head), substr(rest, tail_start + 1),
+                        substr(rest, middle_start + 1, middle_end - middle_start)) AS key""",
+            """substr(rest, head + 1, middle_start - head)
+               || substr(rest, middle_end + 1, tail_start - middle_end) AS rest""",
         )
     )
 
 
-def _ways(segments: int, shifts_by_growth: dict[int, tuple[int, ...]]) -> str:
-    ways = [
-        (i, j, growth, shift)
-        for i, j in combinations(range(segments), 2)
-        for growth, shifts in shifts_by_growth.items()
-        for shift in (shifts if j > i + 1 else (0,))
-    ]
-    return f"array({', '.join(map(str, ways))})"
+def _ways(segments: int) -> str:
+    """SQL for the two segments left out and the shift between them, in all ways that a row's role allows."""
+
+    def listed(shifts: tuple[int, ...]) -> str:
+        ways = [(i, j, shift) for i, j in combinations(range(segments), 2) for shift in (shifts if j > i + 1 else (0,))]
+        return f"array({', '.join(map(str, ways))})"
+
+    by_growth = " ".join(f"WHEN growth = {growth} THEN {listed(shifts)}" for growth, shifts in SHIFTS_BY_GROWTH.items())
+    return f"CASE WHEN is_shorter THEN {listed((0,))} {by_growth} END"

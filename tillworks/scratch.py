@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from tillworks.folders import Folder, unique_name
+from tillworks.folders import Folder, OwnFiles, unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BYTES_PER_VALUE = 24
@@ -57,6 +57,20 @@ def measure_stored(rows: DataFrame) -> Measured:
     return Measured(rows, *rows.agg(*_counts_of(rows)).first())
 
 
+class Iteration:
+    """The stored steps of an iteration. Each is computed from the one before, whose files then go."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder, self._own, self._last = scratch_folder(spark), OwnFiles(spark), []
+
+    def measure(self, rows: DataFrame) -> Measured:
+        folder = self._own.note(f"{self._folder}/{unique_name()}")
+        measured = measure(rows, folder)
+        self._own.remove(self._last)
+        self._last = [folder]
+        return measured
+
+
 def _shared_folder(spark: SparkSession) -> Folder:
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if shared:
