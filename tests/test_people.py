@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from decimal import Decimal
+from itertools import combinations, product
+from random import Random
 
 import pytest
 
@@ -26,6 +28,12 @@ PEOPLE = {
         {"customer_id": "B-1", "customer_name": "Bruno Oak", "email": "b@x.example", "phone": "5550100002"},
         {"customer_id": "B-2", "customer_name": "Bruno Maplewood", "email": "b@x.example", "phone": "5550100002"},
     ],
+    "C-1": [{"customer_id": f"C-{number}", "customer_name": "Al Li", "email": "al@x.example"} for number in (1, 2)],
+    "short": [{"customer_id": "short", "customer_name": "Al Lu", "email": "al@x.example"}],
+    **{
+        name: [{"customer_id": name, "customer_name": name, "phone": "555-010-0003"}]
+        for name in ("Mark Smith", "Mary Smith", "Gary Smyth")
+    },
     "housemate": [{"customer_id": "housemate", "customer_name": "Carlo Lee", "address": "1 Elm Row"}],
     "namesake": [{"customer_id": "namesake", "customer_name": "Annabel Lee", "phone": SWITCHBOARD}],
     "colleague": [{"customer_id": "colleague", "customer_name": "Dora Birch", "phone": SWITCHBOARD}],
@@ -81,6 +89,36 @@ def test_on_the_sample_every_account_has_one_person_and_no_switchboard_becomes_o
         if row["phone"] != "Invalid phone":
             holders[row["phone"]].add(row["customer_id"])
     switchboard = max(holders.values(), key=len)
-    assert len({person_of[account] for account in switchboard}) > 0.8 * len(switchboard) > 3
+    details = defaultdict(set)
+    for row in records:
+        values = (row["customer_id"], row["email"], row["address"])
+        details[row["customer_id"]] |= {"".join(value.lower().split()) for value in values if value}
+    together = [(a, b) for a, b in combinations(switchboard, 2) if person_of[a] == person_of[b]]
+    assert len(switchboard) > 3 and all(details[a] & details[b] for a, b in together)
     merged = sum(size - 1 for size in Counter(person_of.values()).values())
     assert 0.02 < merged / len(person_of) < 0.10
+
+
+def test_a_crowded_switchboard_merges_nobody_and_planted_second_accounts_are_found(spark, archive):
+    random = Random(1)
+    given = ["Mark", "Mary", "Gary", "Cary", "Marc", "Anna", "Anne", "Jon", "John", "Joan"]
+    family = ["".join(parts) for parts in product("BDFHKLMPRS", "aeiou", ["ll", "rt", "nd"], ["er", "on", "ey", "s"])]
+    accounts = [
+        {
+            "customer_id": f"A{number}",
+            "customer_name": f"{random.choice(given)} {random.choice(family)}",
+            "email": f"{number}@x.example",
+            "address": f"{number} Elm Row",
+            "phone": SWITCHBOARD,
+        }
+        for number in range(7500)
+    ]
+    planted = []
+    for account in accounts[:300]:
+        name, shared = account["customer_name"], random.choice(["email", "address"])
+        slip = random.choice([name, name[:-1], name + name[-1], name[:-1] + "x"])
+        planted.append({"customer_id": f"B{account['customer_id']}", "customer_name": slip, shared: account[shared]})
+
+    person_of = dict(customer_golden_ids(spark, archive(raw_customers=accounts + planted)).collect())
+    merged = {account: person for account, person in person_of.items() if account != person}
+    assert all(account == f"B{person}" for account, person in merged.items()) and len(merged) >= 0.98 * len(planted)

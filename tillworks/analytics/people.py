@@ -1,11 +1,15 @@
 """From accounts to people: deciding which accounts are one person, and merging them into one golden record.
 
-A shared detail alone proves nothing, as families share addresses and colleagues a switchboard. Two accounts are
-one person, directly or through others, if
+A *clue* is an e-mail address, a phone number or a postal address, or two of them together. A shared clue alone proves
+nothing, as families share addresses and colleagues a switchboard, so it is weighed by how many unlike names hold it.
+Two accounts are one person, directly or through others, if
 
 * their ids differ only in case or blanks, or
-* they share an e-mail address and also a phone number or a postal address, or
-* they share any one of the three and their names are at most two letters apart.
+* they share a clue that no more unlike names hold than a household has, and their names are equal, or
+* they share a clue that no unlike name holds at all, and their names are a slip of the pen apart, or
+* they share an e-mail address and a second detail under no more names than a household has.
+
+Those who share only a common detail therefore need a second one that makes the pair of details rare.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from tillworks.operators.lookup import lookup
 from tillworks.operators.similarity import similar_texts
 from tillworks.plans.customers import clean_customer_records
 from tillworks.plans.orders import type_order_lines
-from tillworks.scratch import materialize
+from tillworks.scratch import materialize, measure
 
 # The columns that a golden record takes together from one row, under the name of the one that decides.
 RECORD_PARTS = {
@@ -36,28 +40,45 @@ RECORD_PARTS = {
 
 # When a cleaned value says something about a person, rather than standing in for a missing one.
 IS_TELLING = {
-    "customer_name": f"length(customer_name) > 5 AND customer_name != '{UNKNOWN}'",
+    "customer_name": f"customer_name NOT IN ('', '{UNKNOWN}')",
     "email": "contains(email, '@')",
     "phone": f"phone != '{INVALID_PHONE}'",
     "address": "contains(trim(address), ' ')",
     "segment": "segment != ''",
 }
 
+HOUSEHOLD_NAMES = 4
+
+# A name may differ by one edit for every so many letters, up to two.
+LETTERS_PER_EDIT = 5
+
 
 def assign_golden_ids(records: DataFrame) -> DataFrame:
     """The cleaned customer rows that have an id, with ``golden_id``: the least id among the accounts of the person."""
     records = materialize(records.where("customer_id IS NOT NULL"))
     evidence = materialize(_evidence(records))
-    alike = links_by_shared_value(evidence.selectExpr("customer_id", "concat_ws(' ', block, text)"))
+    names = materialize(evidence.groupBy("block", "text").agg(F.min("customer_id").alias("holder")))
+    slip = f"distance <= greatest(length(text_a), length(text_b)) div {LETTERS_PER_EDIT}"
+    close = materialize(similar_texts(names).where(slip))
+    # Each name counts itself and its close spellings as alike.
+    alike = close.selectExpr("block", "explode(array(text_a, text_b)) AS text").union(names.select("block", "text"))
+    sizes = measure(names.groupBy("block").agg(F.count("text").alias("names")).where("names > 1"))
+    weighed = lookup(names.join(alike.groupBy("block", "text").count(), ["block", "text"]), block=sizes)
+    weighed = materialize(weighed.selectExpr("block", "text", "holder", "coalesce(names, 1) - count AS unlike"))
+
+    common = weighed.where(F.col("unlike") >= HOUSEHOLD_NAMES).selectExpr("block || text AS proof", "unlike")
+    proofs = lookup(evidence, block=sizes).selectExpr(
+        "customer_id", "if(coalesce(names, 1) <= names_allowed, block, block || text) AS proof"
+    )
+    equal = materialize(lookup(proofs.dropna(), proof=measure(common)).where("unlike IS NULL").drop("unlike"))
     # Close spellings are linked through one account each; the other holders are linked to these already.
-    first_holders = evidence.dropna().groupBy("block", "text").agg(F.min("customer_id"))
+    personal = weighed.where("unlike = 0").drop("unlike")
     misspelt = (
-        similar_texts(evidence)
-        .join(first_holders.toDF("block", "text_a", "id_a"), ["block", "text_a"])
-        .join(first_holders.toDF("block", "text_b", "id_b"), ["block", "text_b"])
+        close.join(personal.toDF("block", "text_a", "id_a"), ["block", "text_a"])
+        .join(personal.toDF("block", "text_b", "id_b"), ["block", "text_b"])
         .select("id_a", "id_b")
     )
-    linked = connected_components(alike.union(misspelt))
+    linked = connected_components(links_by_shared_value(equal).union(misspelt))
     accounts = lookup(records.withColumn("node", F.col("customer_id")), node=linked)
     return accounts.selectExpr(*records.columns, "coalesce(component, node) AS golden_id")
 
@@ -124,23 +145,26 @@ def profit_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _evidence(records: DataFrame) -> DataFrame:
-    """``(customer_id, block, text)``: the digest of each clue, with the name's letters if the clue needs them."""
-
-    def clue(part: str) -> Column:
-        comparable = F.lower(F.regexp_replace(part, r"[\s']", ""))
-        return F.when(F.expr(IS_TELLING[part]), comparable).alias(part)
-
-    clues = """stack(6,
-        'id ' || lower(trim(customer_id)), NULL,
-        'email and phone ' || email || ' ' || phone, NULL,
-        'email and address ' || email || ' ' || address, NULL,
-        if(customer_name IS NULL, NULL, 'email ' || email), customer_name,
-        if(customer_name IS NULL, NULL, 'phone ' || phone), customer_name,
-        if(customer_name IS NULL, NULL, 'address ' || address), customer_name)"""
+    """Per ``customer_id`` and clue, the clue's digest as ``block`` and the letters of the name as ``text``.
+
+    ``names_allowed`` is under how many different names the clue is still proof by itself.
+    """
+
+    def comparable(part: str) -> Column:
+        return F.when(F.expr(IS_TELLING[part]), F.lower(F.regexp_replace(part, r"[\s']", ""))).alias(part)
+
+    clues = f"""stack(7,
+        'id ' || lower(trim(customer_id)), NULL, 1,
+        'email and phone ' || email || ' ' || phone, customer_name, {HOUSEHOLD_NAMES},
+        'email and address ' || email || ' ' || address, customer_name, {HOUSEHOLD_NAMES},
+        'phone and address ' || phone || ' ' || address, customer_name, 0,
+        'email ' || email, customer_name, 0,
+        'phone ' || phone, customer_name, 0,
+        'address ' || address, customer_name, 0)"""
     return (
-        records.select("customer_id", *map(clue, ["customer_name", "email", "phone", "address"]))
+        records.select("customer_id", *map(comparable, ["customer_name", "email", "phone", "address"]))
         .distinct()
-        .selectExpr("customer_id", f"{clues} AS (clue, text)")
+        .selectExpr("customer_id", f"{clues} AS (clue, text, names_allowed)")
         .where("clue IS NOT NULL")
-        .selectExpr("customer_id", "md5(clue) AS block", "text")
+        .selectExpr("customer_id", "md5(clue) AS block", "text", "names_allowed")
     )
