@@ -233,8 +233,14 @@ def test_planted_anomalies_and_only_those_are_flagged_for_the_right_reason(frame
         sale(order_id="price", price=40_000.0, profit=16_000.0),
         sale(order_id="cost", profit=1e20),
         sale(order_id="quantity", quantity=9000, discount=0.0, price=180_000.0, profit=72_000.0),
+        sale(order_id="cost", price=10.0, profit=1e15, discount=None),
+        sale(order_id="profit", price=None, profit=1e15),
+        sale(order_id="profit", price=0.0, profit=-1e15, product_id=None),
+        sale(order_id="not_finite", price=float("nan")),
+        *(sale(order_id="not_finite", profit=float(value)) for value in ("nan", "inf", "-inf")),
     ]
-    harmless = [{}, sale(price=float("nan")), sale(profit=None), sale(product_id="unknown")]
+    unlisted = [sale(product_id="unlisted") for _ in range(30)]
+    harmless = [{}, *unlisted, sale(profit=None), sale(product_id="unknown")]
     lines = frame(RAW_ORDERS.fields, [*planted, *harmless, *(sale() for _ in range(300))])
     products = frame("product_id string, sub_category string, price_per_product decimal(10,2)", [("P", "Tools", 20)])
     flagged = score_lines(lines, products).where("is_anomaly").select("order_id", "main_signal")
@@ -248,5 +254,5 @@ def test_every_line_gets_a_finite_anomaly_score(spark, data_dir, archive_name):
     rows = scored.to_pandas()
     assert np.isfinite(rows.anomaly_score).all()
     if archive_name == "sample":
-        absurd = rows[(rows.discount > 2) | ((rows.profit > 1e15) & (rows.price > 0) & (rows.discount < 1))]
+        absurd = rows[(rows.discount > 2) | (rows.profit.abs() >= 1e15)]
         assert len(absurd) and absurd.is_anomaly.all() and rows.is_anomaly.mean() < 0.05

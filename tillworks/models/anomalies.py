@@ -20,15 +20,17 @@ DECILE_ACCURACY = 1000
 # Most lines sell at exactly the list price; without a floor, every price change would be infinitely unusual.
 MIN_SPREAD = 0.1
 ANOMALY_THRESHOLD = 6.0
+NOT_FINITE_DISTANCE = 1000.0
 
 
 def score_lines(delivered: DataFrame, products: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Add ``anomaly_score``, ``main_signal`` and ``is_anomaly`` to untyped lines.
 
-    Four signals are taken on a logarithmic scale: the ``price`` against list price, quantity and discount; the
-    ``cost`` that the profit implies, as a share of the undiscounted price; the ``quantity``; the ``discount``.
-    Each is measured in robust standard deviations from the median of the line's sub-category, and the score is
-    the length of that vector. A signal that cannot be computed adds nothing.
+    Five signals are taken on a logarithmic scale: the ``price`` against list price, quantity and discount; the
+    ``cost`` that the profit implies, as a share of the undiscounted price; the size of the ``profit`` by itself; the
+    ``quantity``; the ``discount``. Each is measured in robust standard deviations from the median of the line's
+    sub-category, and the score is the length of that vector. A signal that cannot be computed adds nothing, but a
+    value that is NaN or infinite is always an anomaly, with the main signal ``not_finite``.
     """
     signals = _signals()
     catalogue = measure(products.select("product_id", "sub_category", "price_per_product"))
@@ -44,6 +46,8 @@ def score_lines(delivered: DataFrame, products: DataFrame, threshold: float = AN
         )
     )
     distances = {name: F.col(f"{name}_distance") for name in signals}
+    not_finite = F.greatest(*map(F.abs, ("price", "profit", "discount"))) >= float("inf")
+    distances["not_finite"] = F.when(not_finite, max(NOT_FINITE_DISTANCE, threshold)).otherwise(0.0)
     largest = F.greatest(*distances.values())
     main_signal = F.coalesce(*(F.when(distance == largest, name) for name, distance in distances.items()))
     return (
@@ -69,7 +73,8 @@ def _signals() -> dict[str, Column]:
     list_price = F.expr("if(price_per_product > 0, double(price_per_product), NULL)")
     return {
         "price": signed_log(price) - signed_log(quantity * list_price * paid_share),
-        "cost": signed_log(F.try_divide(price - F.col("profit"), price) * paid_share),
+        "cost": signed_log(F.try_divide(price - F.col("profit"), price) * F.coalesce(paid_share, F.lit(1))),
+        "profit": F.log1p(F.abs("profit")),
         "quantity": signed_log(quantity),
         "discount": signed_log("discount"),
     }
