@@ -73,6 +73,14 @@ def test_each_refresh_and_stream_fills_the_table_it_is_named_for(tillworks, ware
     assert warehouse.read(table).count() == 1
 
 
+def test_after_an_update_sql_reads_the_incremental_tables_under_new_names(tillworks, warehouse, tiny, capsys):
+    assert tillworks("update", "--archive", tiny).count("succeeded") == 4
+    prefix = f"new_{warehouse.schema_prefix}"
+    statement = f"SELECT line_count, order_date FROM {prefix}gold.running_profit, {prefix}silver.order_lines"
+    assert main(["sql", warehouse.root, statement, "--schema-prefix", prefix]) == 0
+    assert "|1         |2022-01-01|" in capsys.readouterr().out
+
+
 def test_compacting_frees_the_earlier_writes(tillworks, tiny):
     tillworks("refresh", "silver.order_lines", "--archive", tiny)
     before = set(tillworks("unused").splitlines())

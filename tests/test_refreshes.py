@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
+from itertools import count
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.archives import ARRIVALS
-from tests.comparing import assert_as_specified, assert_same_rows
+from tests.archives import ARRIVALS, LOADS, write_rows
+from tests.comparing import assert_as_specified, assert_same_rows, rows_of
 from tests.stops import stopped_at_publishing
-from tillworks.functions.dates import utc
-from tillworks.jobs.customer_history import customer_history_backdated_load
+from tillworks.functions.dates import to_micros, utc
+from tillworks.jobs.customer_history import HISTORY_MERGE, REVISABLE_HISTORY, customer_history_backdated_load
+from tillworks.jobs.incremental_run import run_incrementally
 from tillworks.jobs.late_orders import ORDERS_BY_DATE, refresh_orders_by_date
-from tillworks.jobs.order_ledger import ORDER_LINES, UNNUMBERED_LINES, merge_lines, refresh_order_ledger
-from tillworks.jobs.running_gold import COUNTED_LINES, RUNNING_PROFIT, read_running_totals, refresh_running_gold
-from tillworks.plans.orders import Dimensions, current_dimensions, type_lines
-from tillworks.sources.deliveries import RAW_ORDERS
+from tillworks.jobs.merging import LoadConflictError
+from tillworks.jobs.order_ledger import ORDER_LINES, UNNUMBERED_LINES, refresh_order_ledger
+from tillworks.jobs.outcomes import require_success
+from tillworks.jobs.running_gold import COUNTED_LINES, RUNNING_PROFIT, refresh_running_gold
+from tillworks.jobs.silver import CUSTOMER_MERGE, PRODUCT_MERGE
+from tillworks.plans.orders import Dimensions, current_dimensions, type_order_lines
+from tillworks.sources.deliveries import RAW_CUSTOMERS, RAW_ORDERS, RAW_PRODUCTS, Feed
+from tillworks.streaming.dimensions import REVISABLE_PRODUCTS
 
 OPEN = utc(2099, 12, 31, 23, 59, 59)
 
@@ -27,50 +35,62 @@ def dimensions(spark, awkward) -> Dimensions:
 
 
 @pytest.fixture
-def delivered(spark, awkward):
-    return RAW_ORDERS.read(spark, awkward)
+def land(spark, tmp_path) -> Callable[..., DataFrame]:
+    """Add a file of rows to the test's own archive, and return the table as a stream."""
+    numbers = count()
 
+    def add_file(rows: list[dict], feed: Feed = RAW_ORDERS) -> DataFrame:
+        write_rows(tmp_path / f"{feed.name}.parquet" / f"{next(numbers)}.parquet", feed, rows)
+        return feed.stream(spark, str(tmp_path))
 
-def test_late_lines_are_added_without_touching_a_stored_file(warehouse, awkward, delivered, dimensions):
-    refresh_orders_by_date(warehouse, delivered.where(F.col("landed_at") < ARRIVALS[-1]), dimensions)
-    files_before = set(warehouse.read(ORDERS_BY_DATE).inputFiles())
-    for _ in range(2):
-        refresh_orders_by_date(warehouse, delivered, dimensions)
-    assert files_before < set(warehouse.read(ORDERS_BY_DATE).inputFiles())
-    assert_as_specified(warehouse.read(ORDERS_BY_DATE), "orders_with_current_attributes", awkward)
+    return add_file
 
 
-def test_the_ledger_does_not_depend_on_how_lines_are_cut_into_batches(warehouse, frame, awkward, awkward_rows):
-    warehouse.create(ORDER_LINES)
-    for batch in range(3):
-        lines = type_lines(frame(RAW_ORDERS.fields, awkward_rows["raw_orders"][batch::3]))
-        merge_lines(warehouse, ORDER_LINES, lines, batch)
-    assert_as_specified(warehouse.read(ORDER_LINES).drop("first_month"), "order_lines_upsert", awkward)
+@pytest.fixture(scope="module")
+def disorderly(awkward_rows) -> list[list[dict]]:
+    """The order lines in three parts: half of each of the newer deliveries, their rest, and the oldest delivery."""
+    newer = [row for row in awkward_rows["raw_orders"] if row["landed_at"] > ARRIVALS[0]]
+    return [newer[::2], newer[1::2], [row for row in awkward_rows["raw_orders"] if row["landed_at"] == ARRIVALS[0]]]
+
+
+def test_split_and_late_lines_are_added_and_no_stored_file_changes(warehouse, awkward, land, disorderly, dimensions):
+    files = [set()]
+    for arriving in map(land, disorderly):
+        refresh_orders_by_date(warehouse, arriving, dimensions)
+        files.append(set(warehouse.read(ORDERS_BY_DATE).inputFiles()))
+        assert files[-2] < files[-1]
+    refresh_orders_by_date(warehouse, arriving, dimensions)
+    assert_as_specified(warehouse.read(ORDERS_BY_DATE), "orders_with_current_attributes", awkward)
 
 
-def test_unnumbered_lines_are_set_aside_once_even_if_the_first_attempt_stops(warehouse, awkward, delivered):
-    with stopped_at_publishing(UNNUMBERED_LINES, published=False):
-        refresh_order_ledger(warehouse, delivered)
+def test_the_ledger_takes_split_and_late_deliveries_once_even_if_it_stops(spark, warehouse, awkward, land, disorderly):
+    refresh_order_ledger(warehouse, land(disorderly[0]))
+    with stopped_at_publishing(ORDER_LINES, published=False):
+        refresh_order_ledger(warehouse, land(disorderly[1]))
+    arriving = land(disorderly[2])
     for _ in range(2):
-        refresh_order_ledger(warehouse, delivered)
-    assert_same_rows(warehouse.read(UNNUMBERED_LINES), type_lines(delivered).where("row_id IS NULL"))
+        refresh_order_ledger(warehouse, arriving)
+    assert_same_rows(warehouse.read(UNNUMBERED_LINES), type_order_lines(spark, awkward).where("row_id IS NULL"))
     assert_as_specified(warehouse.read(ORDER_LINES).drop("first_month"), "order_lines_upsert", awkward)
 
 
-def test_gold_catches_up_after_a_stop_between_its_ledger_and_its_totals(warehouse, awkward, delivered, dimensions):
-    refresh_running_gold(warehouse, delivered.where(F.col("landed_at") <= ARRIVALS[1]), dimensions)
+def test_gold_takes_split_and_late_deliveries_and_survives_a_stop(warehouse, awkward, land, disorderly, dimensions):
+    refresh_running_gold(warehouse, land(disorderly[0]), dimensions)
     with stopped_at_publishing(RUNNING_PROFIT, published=False):
-        refresh_running_gold(warehouse, delivered.where(F.col("landed_at") <= ARRIVALS[2]), dimensions)
+        refresh_running_gold(warehouse, land(disorderly[1]), dimensions)
     warehouse.compact(COUNTED_LINES)
-    refresh_running_gold(warehouse, delivered, dimensions)
-    assert_as_specified(read_running_totals(warehouse), "gold_incremental_refresh", awkward)
+    refresh_running_gold(warehouse, arriving := land(disorderly[2]), dimensions)
+    assert_as_specified(warehouse.read(RUNNING_PROFIT), "gold_incremental_refresh", awkward)
 
+    warehouse.compact(RUNNING_PROFIT)
     published = warehouse.version(RUNNING_PROFIT)
-    refresh_running_gold(warehouse, delivered, dimensions)
+    refresh_running_gold(warehouse, arriving, dimensions)
     assert warehouse.version(RUNNING_PROFIT) == published
+    by_name = warehouse.spark.table(warehouse.catalog_name(RUNNING_PROFIT))
+    assert_as_specified(by_name, "gold_incremental_refresh", awkward)
 
 
-def test_a_correction_leaves_the_group_it_was_counted_in_and_other_years_stay(warehouse, frame):
+def test_a_correction_leaves_the_group_it_was_counted_in_and_writes_two_tallies(spark, warehouse, frame, land):
     def named(name: str) -> Dimensions:
         products = frame("product_id string, category string, sub_category string", [])
         return Dimensions.of(products, frame("customer_id string, customer_name string", [("C", name)]))
@@ -79,23 +99,72 @@ def test_a_correction_leaves_the_group_it_was_counted_in_and_other_years_stay(wa
         values = {"row_id": row_id, "order_date": f"1/1/{year}", "profit": profit, "landed_at": utc(2024, month, 1)}
         return {"customer_id": "C", **values}
 
-    first = [line(1, 2021, 1.0, month=1), line(2, 2022, 2.0, month=2)]
-    refresh_running_gold(warehouse, frame(RAW_ORDERS.fields, first), named("Ann Lee"))
-    untouched = {file for file in warehouse.read(RUNNING_PROFIT).inputFiles() if "year=2021" in file}
-    refresh_running_gold(warehouse, frame(RAW_ORDERS.fields, [*first, line(2, 2023, 5.0, month=3)]), named("Ann Oak"))
+    refresh_running_gold(warehouse, land([line(1, 2021, 1.0, month=1), line(2, 2022, 2.0, month=1)]), named("Ann Lee"))
+    before = set(warehouse.read(RUNNING_PROFIT).inputFiles())
+    refresh_running_gold(warehouse, land([line(2, 2023, 5.0, month=3)]), named("Ann Oak"))
 
-    totals = read_running_totals(warehouse).select("year", "customer_name", "total_profit", "line_count")
+    totals = warehouse.read(RUNNING_PROFIT).select("year", "customer_name", "total_profit", "line_count")
     assert_same_rows(totals, [(2021, "Ann Lee", Decimal(1), 1), (2023, "Ann Oak", Decimal(5), 1)])
-    assert untouched and untouched < set(warehouse.read(RUNNING_PROFIT).inputFiles())
+    assert before < set(totals.inputFiles())
+    written = spark.read.parquet(*set(totals.inputFiles()) - before).select("customer_name", "line_count")
+    assert_same_rows(written, [("Ann Lee", -1), ("Ann Oak", 1)])
 
 
-def test_batches_that_change_no_total_leave_gold_readable(warehouse, frame, dimensions):
+def test_batches_that_change_no_total_leave_gold_readable(warehouse, land, dimensions):
     line = {"row_id": 1, "order_date": "1/1/2024", "profit": 3.0}
-    batches = [{"row_id": None}, line, line, {"row_id": None}]
-    rows = [row | {"landed_at": landed_at} for row, landed_at in zip(batches, ARRIVALS)]
-    for count, expected in enumerate([[], *[[(2024, Decimal(3), 1)]] * 3], start=1):
-        refresh_running_gold(warehouse, frame(RAW_ORDERS.fields, rows[:count]), dimensions)
-        assert_same_rows(read_running_totals(warehouse).select("year", "total_profit", "line_count"), expected)
+    for row, expected in zip([{"row_id": None}, line, line, {"row_id": None}], [[], *[[(2024, Decimal(3), 1)]] * 3]):
+        refresh_running_gold(warehouse, land([row]), dimensions)
+        by_name = warehouse.spark.table(warehouse.catalog_name(RUNNING_PROFIT))
+        assert_same_rows(by_name.select("year", "total_profit", "line_count"), expected)
+
+
+def test_late_products_and_customers_regroup_lines_counted_before(warehouse, awkward, awkward_rows, land, tmp_path):
+    for feed in (RAW_ORDERS, RAW_PRODUCTS, RAW_CUSTOMERS):
+        land(awkward_rows[feed.name][::2], feed)
+    require_success(*run_incrementally(warehouse, str(tmp_path)))
+    for feed in (RAW_ORDERS, RAW_PRODUCTS, RAW_CUSTOMERS):
+        land(awkward_rows[feed.name][1::2], feed)
+    with stopped_at_publishing(RUNNING_PROFIT, published=False):
+        require_success(*run_incrementally(warehouse, str(tmp_path)))
+    versions = [warehouse.version(outcome.table) for outcome in run_incrementally(warehouse, str(tmp_path))]
+
+    assert [warehouse.version(outcome.table) for outcome in run_incrementally(warehouse, str(tmp_path))] == versions
+    for table, name in [
+        (REVISABLE_PRODUCTS, "silver_products_upsert"),
+        (REVISABLE_HISTORY, "customer_history_null_safe"),
+        (ORDER_LINES, "order_lines_upsert"),
+        (RUNNING_PROFIT, "gold_incremental_refresh"),
+    ]:
+        assert_as_specified(warehouse.read(table).drop("shard", "first_month"), name, awkward)
+
+
+@pytest.mark.parametrize(
+    ("merge", "feed", "name"),
+    [
+        (PRODUCT_MERGE, RAW_PRODUCTS, "silver_products_upsert"),
+        (CUSTOMER_MERGE, RAW_CUSTOMERS, "silver_customers_merge"),
+        (HISTORY_MERGE, RAW_CUSTOMERS, "customer_history_null_safe"),
+    ],
+    ids=["products", "silver customers", "null-safe history"],
+)
+def test_an_older_load_and_the_rest_of_a_load_are_applied_or_refused(spark, warehouse, awkward, merge, feed, name):
+    delivered, key = feed.read(spark, awkward), next(iter(feed.fields))
+    held_back = (F.col("landed_at") == LOADS[1]) | ((F.col("landed_at") == LOADS[-1]) & F.col(key).endswith("1"))
+    warehouse.create(merge.table)
+    merge.apply(warehouse, delivered.where(~held_back))
+
+    before = warehouse.version(merge.table)
+    for load, problem in [(LOADS[1], "is older"), (LOADS[-1], "other rows")] if not merge.revise else []:
+        with pytest.raises(LoadConflictError, match=f"{merge.table}: the load of {load:%Y-%m-%d}.*{problem}"):
+            merge.apply(warehouse, delivered.where(F.col("landed_at") == load))
+        with pytest.raises(LoadConflictError):
+            merge.apply(warehouse, delivered, [to_micros(load)])
+    assert warehouse.version(merge.table) == before
+
+    merge.apply(warehouse, delivered)
+    assert_as_specified(warehouse.read(merge.table), name, awkward)
+    if feed is RAW_CUSTOMERS:
+        assert all(start < end for start, end in rows_of(warehouse.read(merge.table).select("valid_from", "valid_to")))
 
 
 def test_a_backdated_load_revives_a_later_load_that_had_changed_nothing(spark, archive):

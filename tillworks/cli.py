@@ -61,6 +61,10 @@ def build_parser() -> ArgumentParser:
     add(commands.sql, _warehouse, _output).add_argument("statement")
     add(commands.show, _warehouse, _one_of(commands.ALL_TABLES), _output)
     add(commands.refresh, _warehouse, _one_of(commands.REFRESHES), _archive)
+    add(commands.update, _warehouse, _archive)
+    add(commands.erase, _warehouse, _archive).add_argument(
+        "--inactive-since", required=True, type=_moment, metavar="TIME", help="ISO time since which they did not order"
+    )
     add(commands.stream, _warehouse, _one_of(commands.STREAMS), _archive).add_argument(
         "--every", metavar="INTERVAL", help="keep running with a batch per interval, such as '5 minutes'"
     )

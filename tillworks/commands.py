@@ -9,20 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.jobs.bronze import UNREADABLE, load_bronze
 from tillworks.jobs.customer_history import CUSTOMER_HISTORY, REVISABLE_HISTORY, SIGHTINGS, refresh_customer_history
+from tillworks.jobs.erasure import erase_customers, inactive_customers
 from tillworks.jobs.full_run import run_delivery
 from tillworks.jobs.gold import build_gold, read_report
+from tillworks.jobs.incremental_run import run_incrementally
 from tillworks.jobs.late_orders import ORDERS_BY_DATE, refresh_orders_by_date
 from tillworks.jobs.order_ledger import ORDER_LINES, UNNUMBERED_LINES, refresh_order_ledger
 from tillworks.jobs.outcomes import Outcome, all_succeeded, attempt
 from tillworks.jobs.running_gold import COUNTED_LINES, RUNNING_PROFIT, refresh_running_gold
 from tillworks.jobs.silver import backfill_silver, build_silver
 from tillworks.plans.customers import clean_customer_records
-from tillworks.plans.orders import current_dimensions
+from tillworks.plans.orders import current_dimensions, type_order_lines
 from tillworks.quality.quarantine import ACCEPTED_LINES, QUARANTINED_LINES, quarantine
 from tillworks.queries import QUERIES, TOPICS
 from tillworks.sources.deliveries import ORDER_FILES, RAW_CUSTOMERS, RAW_ORDERS, RAW_PRODUCTS
 from tillworks.sources.landing import Landing, landing_under
-from tillworks.streaming.dimensions import start_customer_history, start_product_upsert
+from tillworks.streaming.dimensions import REVISABLE_PRODUCTS, start_customer_history, start_product_upsert
 from tillworks.streaming.orders import (
     DISTINCT_ORDERS,
     ENRICHED_ORDERS,
@@ -33,21 +35,21 @@ from tillworks.streaming.orders import (
     start_order_feed,
 )
 from tillworks.streaming.profit import STREAMED_PROFIT, WEEKLY_PROFIT, start_gold_profit, start_weekly_profit
-from tillworks.tables import BRONZE_TABLES, GOLD_PROFIT, LAYER_TABLES, SILVER_PRODUCTS
+from tillworks.tables import BRONZE_TABLES, GOLD_PROFIT, LAYER_TABLES
 from tillworks.warehouse import Warehouse
 
 # For each table, the job that keeps it current, followed by the readers of the job's inputs in the archive.
 REFRESHES = {
     CUSTOMER_HISTORY: (refresh_customer_history, RAW_CUSTOMERS.read),
-    ORDER_LINES: (refresh_order_ledger, RAW_ORDERS.read),
-    ORDERS_BY_DATE: (refresh_orders_by_date, RAW_ORDERS.read, current_dimensions),
-    RUNNING_PROFIT: (refresh_running_gold, RAW_ORDERS.read, current_dimensions),
+    ORDER_LINES: (refresh_order_ledger, RAW_ORDERS.stream),
+    ORDERS_BY_DATE: (refresh_orders_by_date, RAW_ORDERS.stream, current_dimensions),
+    RUNNING_PROFIT: (refresh_running_gold, RAW_ORDERS.stream, current_dimensions),
     QUARANTINED_LINES: (quarantine, RAW_ORDERS.read, RAW_PRODUCTS.read, clean_customer_records),
 }
 STREAMS = {
     ORDER_FEED: (start_order_feed, ORDER_FILES.stream),
     DISTINCT_ORDERS: (start_dropping_resent_lines, RAW_ORDERS.stream),
-    SILVER_PRODUCTS: (start_product_upsert, RAW_PRODUCTS.stream),
+    REVISABLE_PRODUCTS: (start_product_upsert, RAW_PRODUCTS.stream),
     REVISABLE_HISTORY: (start_customer_history, RAW_CUSTOMERS.stream),
     ENRICHED_ORDERS: (start_enriching, RAW_ORDERS.stream, current_dimensions),
     STREAMED_PROFIT: (start_gold_profit, RAW_ORDERS.stream, current_dimensions),
@@ -96,6 +98,17 @@ def refresh(spark: SparkSession, args: Namespace) -> list[Outcome]:
     return [attempt(args.table, lambda: job(_warehouse(spark, args), *(read(spark, args.archive) for read in inputs)))]
 
 
+def update(spark: SparkSession, args: Namespace) -> list[Outcome]:
+    """Bring products, customer history, order lines and running gold up to date, however late their rows came."""
+    return run_incrementally(_warehouse(spark, args), args.archive)
+
+
+def erase(spark: SparkSession, args: Namespace) -> list[Outcome]:
+    """Erase the names and contact details of inactive customers from the bronze, silver and gold layers."""
+    delivered, lines = RAW_CUSTOMERS.read(spark, args.archive), type_order_lines(spark, args.archive)
+    return erase_customers(_warehouse(spark, args), inactive_customers(delivered, lines, args.inactive_since))
+
+
 def stream(spark: SparkSession, args: Namespace) -> list[Outcome]:
     """Stream the archive into one table, resuming where the last such stream stopped."""
     start, *inputs = STREAMS[args.table]

@@ -12,12 +12,14 @@ from tillworks.jobs import (
     bronze,
     catalog,
     customer_history,
+    erasure,
     full_run,
     gold,
     late_orders,
     order_ledger,
     running_gold,
     silver_replay,
+    sql_report,
 )
 from tillworks.models import anomalies, categories, churn, losses, recommendations, segments, trends
 from tillworks.plans import customers, orders, products, profit
@@ -33,6 +35,7 @@ TOPICS: dict[str, list[Query]] = {
         catalog.create_layer_tables,
         bronze.ingest_products_csv,
         bronze.ingest_customers_sheet,
+        bronze.ingest_customers_workbook,
         bronze.ingest_orders_json,
         bronze.load_bronze_layer,
         customers.clean_customer_records,
@@ -45,6 +48,7 @@ TOPICS: dict[str, list[Query]] = {
         gold.gold_profit_agg,
         full_run.landing_to_gold_first_run,
         full_run.landing_to_gold_next_run,
+        erasure.erase_inactive_customers,
     ],
     "Profit reports": [
         gold.profit_by_year,
@@ -54,6 +58,7 @@ TOPICS: dict[str, list[Query]] = {
         gold.gold_profit_counted_once,
         profit.profit_rollups_counted_once,
         profit.gold_restatement,
+        sql_report.warehouse_sql_report,
     ],
     "History": [
         customer_history.customer_history_null_safe,
