@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable
 from datetime import datetime, timezone
 
@@ -45,12 +46,19 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
 
 
 def assert_as_specified(actual: DataFrame, name: str, data_dir: str) -> None:
-    """The same columns and rows as the SQL specification of that name gives."""
-    expected = specified(name, data_dir)
-    assert actual.columns == expected.column_names
+    """The same columns, kinds of values and rows as the SQL specification of that name gives."""
+    actual, expected = actual.toArrow(), specified(name, data_dir)
+    assert list(map(_kind, actual.schema)) == list(map(_kind, expected.schema))
     assert_same_rows(actual, expected)
 
 
+def _kind(column: pa.Field) -> tuple[str, str]:
+    """A column's name and type without the width, as DuckDB widens sums further than Spark does."""
+    if pa.types.is_decimal(column.type):
+        return column.name, f"decimal with {column.type.scale} places" if column.type.scale else "int"
+    return column.name, re.sub(r"^large_|^u|\d+$|\[.*", "", str(column.type))
+
+
 def _in_utc(value: object) -> object:
     if isinstance(value, datetime):
         return value.astimezone(timezone.utc) if value.tzinfo else value.replace(tzinfo=timezone.utc)
