@@ -22,7 +22,8 @@ def vocabulary(spark):
 @pytest.fixture(scope="module")
 def expected(vocabulary):
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens)}
-    return tiktoken.Encoding("same", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("same", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 @settings(max_examples=60, deadline=None, database=None, derandomize=True)

@@ -64,7 +64,8 @@ def test_any_conversation_is_read_back_exactly_also_in_parts(frame):
         (draw.choice(["user", "assistant", "<s>", None]), "".join(draw.choices(scraps, k=draw.randrange(9))))
         for _ in range(70)
     ]
-    turns += [("assistant", None), ("assistant", "long " * 50_000), ("user", "tie a"), ("user", "tie b"), ("user", "last")]
+    turns += [("assistant", None), ("assistant", "long " * 50_000)]
+    turns += [("user", "tie a"), ("user", "tie b"), ("user", "last")]
     numbers = [*range(0, 144, 2), 200, 200, None]
     rows = [(7, number, *turn) for number, turn in zip(numbers, turns, strict=True)]
     chats = format_reply_trees(thread_by_turn(frame(TURNS, draw.sample(rows, len(rows)))), part_turns=16)

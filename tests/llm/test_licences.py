@@ -25,7 +25,7 @@ def test_equivalent_texts_match_and_changed_ones_do_not(frame):
         (MIT.replace("without restriction", "with restriction"), None, []),
         (MIT + "The Software shall be used for good.", None, []),
         (f"{prose(1, 50_000)}\nLicensed under the Apache Licence, Version 2.0.", None, ["Apache-2.0"]),
-        ("a\nLicensed under CC BY-NC 4.0\n// SPDX-License-Identifier: MIT\nlicensed under MIT", None, ["CC-BY-NC-4.0", "MIT"]),
+        ("a\nLicensed under CC BY-NC 4.0" + "\n// SPDX-License-Identifier: MIT" * 2, None, ["CC-BY-NC-4.0", "MIT"]),
         ("a\nNot released under the MIT License.", None, []),
         ("All rights reserved.", "LicenseRef-All-Rights-Reserved", ["LicenseRef-All-Rights-Reserved"]),
     ]

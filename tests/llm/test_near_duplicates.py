@@ -60,7 +60,7 @@ def test_crowded_neighbourhoods_are_split_without_losing_a_link(frame, as_if_hug
 
 def test_dropping_keeps_other_columns_repeated_rows_and_rows_without_id(frame):
     text = prose(1, 50)
-    rows = [(1, text, "a", 7), (1, text, "a", 7), (2, text + " more", "b", None), (None, text, "c", 1), (3, None, "", 0)]
+    rows = [(1, text, "a", 7), (1, text, "a", 7), (2, text + " z", "b", None), (None, text, "c", 1), (3, None, "", 0)]
     kept = drop_near_duplicates(frame(f"{DOCS}, kept string, component_id int", rows))
     assert_same_rows(kept, [row for row in rows if row[0] != 2])
 
@@ -74,7 +74,8 @@ def test_signatures_estimate_the_similarity():
     errors = []
     for seed in range(50):
         words = [f"{seed}-{number}" for number in range(100)]
-        first, second = (minhash.signature(minhash.shingles(" ".join(part).encode())) for part in (words[:90], words[10:]))
+        sets = [minhash.shingles(" ".join(part).encode()) for part in (words[:90], words[10:])]
+        first, second = map(minhash.signature, sets)
         errors.append(np.mean(first == second) - 0.8)
     assert abs(np.mean(errors)) < 0.015 and np.std(errors) < 0.04
 

@@ -20,7 +20,7 @@ UNUSABLE = [None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [-math.inf]]
 def ranked(queries, vectors, k, measure):
     found = []
     for query in queries:
-        scores = sorted((-measure(vectors[query], vector), vec_id) for vec_id, vector in vectors.items() if vec_id != query)
+        scores = sorted((-measure(vectors[query], vectors[vec_id]), vec_id) for vec_id in vectors if vec_id != query)
         found += [(query, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(scores[:k], start=1)]
     return found
 
@@ -98,4 +98,5 @@ def test_quantising_rounds_down_and_keeps_zero_vectors(frame):
     assert_same_rows(found, [(1, 1, 3, 511 * 1024), (1, 2, 3, 511 * 1024), (1, 3, 2, 0), (1, 4, 4, 0)])
     termless = rows.where("vec_id IN (2, 4)")
     assert_same_rows(top_inner_products(termless, termless), [(2, 1, 4, 0), (4, 1, 2, 0)])
-    assert top_inner_products(rows, frame(SPARSE, [])).count() == top_inner_products(frame(SPARSE, []), rows).count() == 0
+    assert top_inner_products(rows, frame(SPARSE, [])).count() == 0
+    assert top_inner_products(frame(SPARSE, []), rows).count() == 0
