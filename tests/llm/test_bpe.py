@@ -35,7 +35,7 @@ def test_any_text_is_encoded_as_tiktoken_does_and_decoded_again(vocabulary, expe
 
 
 def test_tables_with_odd_rows_and_long_pieces(frame, vocabulary, expected):
-    texts = [None, "", "<|endoftext|>", "twice", "twice", "a" * 3001, " " * 700 + "x", "abc" * 400, prose(1, 40_000)]
+    texts = [None, "", "<|endoftext|>", "twice", "twice", "a" * 20_001, " " * 700 + "x", "abc" * 400, prose(1, 40_000)]
     docs = frame("text string, token_ids string, decoded int", [(text, "old", 0) for text in texts])
     result = decode_tokens(encode_texts(docs, vocabulary), vocabulary)
     assert_same_rows(result, [(text, expected(text or ""), (text or "").encode()) for text in texts])

@@ -34,6 +34,9 @@ TEXT_BYTES_AT_ONCE = 8 << 20
 LEAVES_AT_ONCE = 1 << 16
 TOKENS_AT_ONCE = 1 << 20
 
+# Merging goes on tree by tree once no more than this many are unfinished.
+FEW_TREES = 8
+
 NO_RANK = (1 << 31) - 1
 
 
@@ -122,6 +125,7 @@ class _Merger:
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         )
+        self.rank_by_pair = dict(pairs)
         self.tokens = pa.array(vocabulary.tokens, pa.binary())
         self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
         self.pairs, self.pair_ranks = np.array([*pairs, (NO_RANK << 32 | NO_RANK, NO_RANK)]).T.copy()
@@ -180,7 +184,7 @@ class _Forest:
         parts, rank_of = self.parts, self.merger.rank_of
         following, preceding = np.arange(1, len(parts) + 1), np.roll(np.arange(len(parts)), 1)
         roots = np.arange(1, len(self.trees), 2 * self.width)
-        while len(roots := roots[self.trees[roots] < NO_RANK << 32]):
+        while len(roots := roots[self.trees[roots] < NO_RANK << 32]) > FEW_TREES:
             token, start = np.divmod(self.trees[roots], 1 << 32)
             before, absorbed = preceding[start], following[start]
             after = following[start] = following[absorbed]
@@ -190,8 +194,31 @@ class _Forest:
             self._update(start, rank_of(token, parts[after]))
             inner = parts[before] != NO_RANK
             self._update(before[inner], rank_of(parts[before[inner]], token[inner]))
+        for root in roots.tolist():
+            tree = self.trees[root - 1 :][: 2 * self.width]
+            self._finish(*map(memoryview, (tree, parts, following, preceding)))
         return parts.reshape(-1, self.width)
 
+    def _finish(self, tree: memoryview, parts: memoryview, following: memoryview, preceding: memoryview) -> None:
+        """The same merges for a single tree, for which NumPy's cost per call would be ten times the work."""
+
+        def update(position: int) -> None:
+            rank = self.merger.rank_by_pair.get(parts[position] << 32 | parts[following[position]], NO_RANK)
+            node, least = self.width + position % self.width, rank << 32 | position
+            while node and tree[node] != least:
+                tree[node] = least
+                node, least = node >> 1, min(least, tree[node ^ 1])
+
+        while tree[1] < NO_RANK << 32:
+            token, start = divmod(tree[1], 1 << 32)
+            absorbed = following[start]
+            following[start], preceding[following[absorbed]] = following[absorbed], start
+            parts[start], parts[absorbed] = token, NO_RANK
+            update(absorbed)
+            update(start)
+            if start % self.width:
+                update(preceding[start])
+
     def _update(self, positions: np.ndarray, ranks: np.ndarray | int) -> None:
         """Set one leaf in each of some trees, and the nodes on the way from there to the root."""
         tree = positions >> self.depth << self.depth + 1
