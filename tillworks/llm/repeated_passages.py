@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from hashlib import blake2b
-from itertools import groupby, islice
+from itertools import groupby
 from math import ceil
 from operator import itemgetter
 
@@ -158,14 +158,15 @@ def _excerpts(matched: DataFrame, min_length: int) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Excerpt]:
         for batch in batches:
             documents = zip(batch["doc_id"].to_pylist(), utf8_texts(batch["text"]), _ranges(batch["ranges"]))
-            for doc_id, text, (wanted, _) in documents:
+            for doc_id, text, (firsts, lasts) in documents:
+                edges = np.column_stack(_maximal_runs(firsts, lasts + 1)).ravel()
                 for stretch in anchors_of(text, min_length):
-                    chosen = wanted.take(np.searchsorted(wanted, stretch[1]), mode="clip") == stretch[1]
+                    chosen = np.searchsorted(edges, stretch[1], side="right") % 2 == 1
                     for anchor, first, last in zip(*(column[chosen].tolist() for column in stretch)):
                         core = _digest(text[anchor : anchor + width])
                         yield core, doc_id, first, last, anchor - first, text[first : last + min_length]
 
-    return matched.mapInArrow(lambda batches: _as_batches(_without_copies(read(batches))), EXCERPT_COLUMNS)
+    return matched.mapInArrow(lambda batches: _condensed(read(batches)), EXCERPT_COLUMNS)
 
 
 def _cut(excerpts: DataFrame, windows: int, min_length: int) -> DataFrame:
@@ -180,7 +181,22 @@ def _cut(excerpts: DataFrame, windows: int, min_length: int) -> DataFrame:
                 start, stop = max(earliest, 0), min(latest, last - first)
                 yield longer, doc_id, first + start, first + stop, latest - start, excerpt[start : stop + min_length]
 
-    return excerpts.mapInArrow(lambda batches: _as_batches(_without_copies(cut(batches))), EXCERPT_COLUMNS)
+    return excerpts.mapInArrow(lambda batches: _condensed(cut(batches)), EXCERPT_COLUMNS)
+
+
+def _condensed(excerpts: Iterable[Excerpt]) -> Iterator[pa.RecordBatch]:
+    """Excerpts in batches, less their copies, and with repeats that follow one another joined."""
+    held: list[Excerpt] = []
+    for row in _without_copies(excerpts):
+        core, doc_id, first, last, *_ = row
+        if core is None and held and held[-1][:2] == (None, doc_id) and held[-1][3] + 1 == first:
+            row = (None, doc_id, held.pop()[2], last, None, None)
+        elif len(held) >= EXCERPTS_AT_ONCE:
+            yield _as_batch(held)
+            held = []
+        held.append(row)
+    if held:
+        yield _as_batch(held)
 
 
 def _without_copies(excerpts: Iterable[Excerpt]) -> Iterator[Excerpt]:
@@ -255,6 +271,5 @@ def _as_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[Excerpt]:
         yield from zip(*(batch[name].to_pylist() for name in EXCERPT_TYPES))
 
 
-def _as_batches(rows: Iterator[Excerpt]) -> Iterator[pa.RecordBatch]:
-    while held := list(islice(rows, EXCERPTS_AT_ONCE)):
-        yield pa.record_batch(list(map(list, zip(*held))), pa.schema(EXCERPT_TYPES))
+def _as_batch(rows: list[Excerpt]) -> pa.RecordBatch:
+    return pa.record_batch(list(map(list, zip(*rows))), pa.schema(EXCERPT_TYPES))

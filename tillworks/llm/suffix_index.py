@@ -156,9 +156,16 @@ def _sorted_runs(docs: DataFrame, min_length: int) -> DataFrame:
         counts = np.diff(starts, append=len(order))
         distinct, matched = order[starts], np.sort(order[np.repeat(counts > 1, counts)])
         sorted_heads = pa.Array.from_buffers(pa.binary(width), len(distinct), [None, pa.py_buffer(heads[distinct])])
-        for head, rows in ((sorted_heads.cast(pa.binary()), distinct), (pa.nulls(len(matched), pa.binary()), matched)):
-            ranges = {"first": first[rows].astype(np.int32), "last": last[rows].astype(np.int32)}
-            yield pa.record_batch({"head": head, "doc_id": doc_ids[rows], **ranges})
+
+        def ranges(heads: pa.Array, opening: np.ndarray, closing: np.ndarray) -> pa.RecordBatch:
+            ends = {"first": first[opening].astype(np.int32), "last": last[closing].astype(np.int32)}
+            return pa.record_batch({"head": heads.cast(pa.binary()), "doc_id": doc_ids[opening], **ends})
+
+        yield ranges(sorted_heads, distinct, distinct)
+        # A periodic text has an anchor in every period, so ranges that touch are reported as one.
+        earlier = np.roll(matched, 1)
+        opens = (doc_ids[matched] != doc_ids[earlier]) | (first[matched] != last[earlier] + 1)
+        yield ranges(pa.nulls(opens.sum()), matched[opens], matched[np.roll(opens, -1)])
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stretches, held = [], 0
