@@ -1,10 +1,8 @@
 """Scoring a corpus with an n-gram model that is learnt from the corpus itself.
 
 The model keeps every n-gram, so it grows with the corpus and no machine holds it. Documents are dealt into blocks
-of bounded size and n-grams into as many shards, by ranges of their fingerprints. Each block sends each shard its
-distinct n-grams with their training counts; the shard adds them up and answers with the totals. From those the block
-builds the part of the automaton that it can reach, and traverses it. A block names an n-gram once, however frequent
-it is, so no shard is hot.
+of bounded size. Each block hands in its distinct n-grams with their training counts and gets back their totals over
+the whole corpus. From those it builds the part of the automaton that it can reach, and traverses it.
 """
 
 from __future__ import annotations
@@ -18,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.arrays import run_starts, sorted_distinct, utf8_texts
-from tillworks.llm.automaton import END, BackoffAutomaton, Smoothing, TokenBlock
+from tillworks.llm.arrays import sorted_distinct, utf8_texts
+from tillworks.llm.automaton import BackoffAutomaton, Smoothing, TokenBlock
+from tillworks.llm.counting import QUESTION_COLUMNS, CountExchange, answered_counts
 from tillworks.llm.stages import workspace
 from tillworks.scratch import materialize
 
@@ -43,84 +42,47 @@ def score_documents(docs: DataFrame, train: Column, smoothing: Smoothing = Smoot
     text is empty, which leaves the end token. A null ``train`` is false. With nothing to learn from, all tokens are
     unknown and all scores 0. Other columns are ignored.
 
-    The shards are counted in so many ``passes``. More passes need less disk and more time, for the same result.
+    The n-grams are counted in so many ``passes``. More passes need less disk and more time, for the same result.
     """
     if passes < 1:
         raise ValueError("there must be at least one pass")
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(train, F.lit(False)).alias("train"))
     with workspace(docs.sparkSession) as folder:
         (size,) = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + DOCUMENT_BYTES)).first()
-        shards = ceil((size or 1) / BLOCK_BYTES)
-        blocks = rows.withColumn("block", F.expr(f"pmod(xxhash64(doc_id, text), {shards})")).groupBy("block")
+        exchange = CountExchange.among(ceil((size or 1) / BLOCK_BYTES))
+        blocks = rows.withColumn("block", F.expr(f"pmod(xxhash64(doc_id, text), {exchange.parties})")).groupBy("block")
 
         answers = []
-        for chosen in np.array_split(np.arange(shards), min(passes, shards)):
-            ask = _asker(smoothing.order, range(chosen[0], chosen[-1] + 1), shards)
-            questions = blocks.applyInArrow(ask, "shard long, block long, size long, ngrams binary, counts binary")
-            totals = questions.groupBy("shard").applyInArrow(
-                _answer, "shard long, block long, size long, counts binary, tokens long, types long"
-            )
-            answers.append(materialize(totals, folder))
+        for chosen in np.array_split(np.arange(exchange.fan_out), min(passes, exchange.fan_out)):
+            ask = _asker(exchange, range(chosen[0], chosen[-1] + 1), smoothing.order)
+            answers.append(exchange.answer(blocks.applyInArrow(ask, QUESTION_COLUMNS), folder))
         answered = reduce(DataFrame.union, answers)
 
-        tokens, types = answered.agg(F.sum("tokens"), F.sum("types")).first()
+        tokens, types = answered.agg(F.sum("odd_total"), F.sum("odd_keys")).first()
         score = _scorer(tokens or 0, types or 0, smoothing)
-        return materialize(blocks.cogroup(answered.groupBy("block")).applyInArrow(score, SCORE_COLUMNS))
+        return materialize(blocks.cogroup(answered.groupBy("asker")).applyInArrow(score, SCORE_COLUMNS))
 
 
-def _asker(order: int, chosen: range, shards: int) -> Callable[[tuple, pa.Table], pa.Table]:
-    """What a block sends to each of the chosen shards: its n-grams there, and how often it has them for training."""
-    width = np.uint64(-(-(1 << 63) // shards))
+def _asker(exchange: CountExchange, chosen: range, order: int) -> Callable[[tuple, pa.Table], pa.Table]:
+    """What a block hands in: its n-grams in the chosen ranges, and how often it has them for training."""
 
-    def shard_of(keys: np.ndarray) -> np.ndarray:
-        return ((keys >> np.uint64(1)) // width).view(np.int64)
-
-    def ask(key: tuple, docs: pa.Table) -> pa.Table:
+    def ask(number: tuple, docs: pa.Table) -> pa.Table:
         block = TokenBlock(utf8_texts(docs["text"]))
         learnt, ngrams = np.repeat(docs["train"].to_numpy(), block.lengths), block.ngrams(order)
         keys, learnt = map(np.concatenate, zip(*((keys, learnt[whole]) for whole, keys in ngrams)))
-        shard = shard_of(keys)
-        due = (shard >= chosen.start) & (shard < chosen.stop)
+        ranges = exchange.range_of(keys)
+        due = (ranges >= chosen.start) & (ranges < chosen.stop)
         distinct, training = sorted_distinct(keys[due]), np.sort(keys[due & learnt])
         counts = np.diff(np.searchsorted(training, distinct), append=len(training))
-
-        starts = run_starts(shard_of(distinct))
-        parts = list(map(slice, starts, [*starts[1:], len(distinct)]))
-        gaps = [np.diff(distinct[part], prepend=np.uint64(0)) for part in parts]
-        return pa.table(
-            {
-                "shard": shard_of(distinct[starts]),
-                "block": pa.repeat(key[0], len(parts)),
-                "size": np.diff(starts, append=len(distinct)),
-                "ngrams": pa.array(list(map(_pack, gaps)), pa.binary()),
-                "counts": pa.array([_pack(counts[part]) for part in parts], pa.binary()),
-            }
-        )
+        return exchange.questions(number[0].as_py(), distinct, counts)
 
     return ask
 
 
-def _answer(questions: pa.Table) -> pa.Table:
-    """The totals for what each block asked. The first row also has the shard's number of tokens and of types."""
-    keys = np.concatenate([np.cumsum(gaps) for gaps in _unpack(questions, "ngrams")])
-    counts = np.concatenate(_unpack(questions, "counts")).view(np.int64)
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    totals = np.add.reduceat(counts[order], starts)
-    counts[order] = np.repeat(totals, np.diff(starts, append=len(keys)))
-
-    single, sums = totals[keys[order[starts]] & END == END], np.zeros((2, len(questions)), np.int64)
-    sums[:, 0] = single.sum(), np.count_nonzero(single)
-    packed = [_pack(part) for part in np.split(counts, np.cumsum(questions["size"].to_numpy())[:-1])]
-    asked = {name: questions[name] for name in ("shard", "block", "size")}
-    return pa.table({**asked, "counts": pa.array(packed, pa.binary()), "tokens": sums[0], "types": sums[1]})
-
-
 def _scorer(tokens: int, types: int, smoothing: Smoothing) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
         block = TokenBlock(utf8_texts(docs["text"]))
-        counts = np.concatenate(_unpack(answers.sort_by("shard"), "counts")).view(np.int64)
-        automaton = BackoffAutomaton(block, counts, tokens, types, smoothing)
+        automaton = BackoffAutomaton(block, answered_counts(answers), tokens, types, smoothing)
         return pa.table(
             {
                 "doc_id": docs["doc_id"],
@@ -134,15 +96,3 @@ def _scorer(tokens: int, types: int, smoothing: Smoothing) -> Callable[[pa.Table
         )
 
     return score
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress 64-bit numbers byte position by byte position, which removes the high bytes of small ones."""
-    return pa.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
-
-
-def _unpack(rows: pa.Table, column: str) -> list[np.ndarray]:
-    return [
-        np.frombuffer(pa.decompress(packed, 8 * size, "zstd"), np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
-        for packed, size in zip(rows[column].to_pylist(), rows["size"].to_pylist())
-    ]
