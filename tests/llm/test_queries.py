@@ -14,6 +14,7 @@ import tiktoken
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.plainly import PlainModel, without_repeats, words_of
 from tillworks.llm import queries
+from tillworks.llm.__main__ import main
 from tillworks.llm.automaton import Smoothing
 from tillworks.specifications import specification
 
@@ -101,3 +102,9 @@ def test_the_mixture_is_as_large_as_the_corpus(spark, corpus, texts):
     assert all(n_tokens == len(words_of(texts[doc_id])) for doc_id, n_tokens in mixed)
     total = sum(len(words_of(text)) for text in texts.values())
     assert sum(n_tokens for _, n_tokens in mixed) == pytest.approx(total, rel=0.2)
+
+
+def test_the_command_line_writes_a_whole_result(spark, corpus, tmp_path):
+    main(["formatted_conversations", "--corpus", corpus, "--output", f"{tmp_path}/chats"])
+    turns = pq.read_table(f"{corpus}/conversations.parquet").group_by("conv_id").aggregate([([], "count_all")])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/chats").select("conv_id", "n_turns"), turns)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import utf8_texts
 from tillworks.llm.bpe import Vocabulary, encode_texts
+from tillworks.llm.chat import format_reply_trees
 from tillworks.llm.exact_search import quantized, top_inner_products
 from tillworks.llm.language_model import score_documents
 from tillworks.llm.licences import scan_licences
@@ -25,6 +26,7 @@ from tillworks.llm.multi_index import nearest_neighbours
 from tillworks.llm.near_duplicates import near_duplicate_groups
 from tillworks.llm.quality import fit_quality_model
 from tillworks.llm.repeated_passages import remove_repeats
+from tillworks.llm.reply_trees import thread_by_turn
 
 GOOD_FROM_SCORE = 0.3
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -112,3 +114,8 @@ def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a trigram model learnt from nine tenths of the ids."""
     return score_documents(read_table(spark, data_dir, "documents"), train=~held_out(10))
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as training text, with the spans that the loss is taken over."""
+    return format_reply_trees(thread_by_turn(read_table(spark, data_dir, "conversations")))
