@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators.sampling import stratified_sample
@@ -65,21 +65,19 @@ def heavy_keys(lines: DataFrame, one_in: int) -> DataFrame:
     """The customers and products that are on at least one line in ``one_in``.
 
     A first pass keeps a fixed number of counters per task (Misra and Gries), which cannot lose such an id. A
-    second counts those few candidates exactly. The long tail of other ids is never shuffled.
+    second counts those few candidates exactly, and the long tail of other ids as one, which gives the total.
     """
     candidates = lines.freqItems(list(HEAVY_KEY_COLUMNS.values()), support=1 / (2 * one_in)).first()
-    total_lines = lines.count()
     keys = [
         F.struct(F.lit(dimension).alias("dimension"), F.when(F.col(column).isin(ids), F.col(column)).alias("id"))
         for (dimension, column), ids in zip(HEAVY_KEY_COLUMNS.items(), candidates)
     ]
     return (
         lines.select(F.inline(F.array(keys)))
-        .where("id IS NOT NULL")
         .groupBy("dimension", "id")
         .agg(F.count("*").alias("estimated_lines"))
-        .withColumn("total_lines", F.lit(total_lines).cast("bigint"))
-        .where(F.col("estimated_lines") * one_in >= total_lines)
+        .withColumn("total_lines", F.sum("estimated_lines").over(Window.partitionBy("dimension")))
+        .where(f"id IS NOT NULL AND estimated_lines * {one_in} >= total_lines")
     )
 
 
