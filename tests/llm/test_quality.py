@@ -42,7 +42,7 @@ def test_log_odds_are_those_of_two_regularised_gaussians(model, examples):
     pooled = (100 * own[0] + 200 * own[1]) / 300
 
     def log_weight(label):
-        covariance = 0.9 * (0.9 * own[label] + 0.1 * pooled) + 0.1 * np.diag(rows.var(axis=0).clip(min=1e-6))
+        covariance = 0.98 * (0.6 * own[label] + 0.4 * pooled) + 0.02 * np.diag(rows.var(axis=0).clip(min=1e-6))
         offsets = rows - rows[labels == label].mean(axis=0)
         distances = (offsets @ np.linalg.inv(covariance) * offsets).sum(axis=1)
         return np.log(sum(labels == label) + 1) - np.linalg.slogdet(covariance)[1] / 2 - distances / 2

@@ -95,7 +95,9 @@ class QualityModel:
         return docs.withColumn(output, probability.asNondeterministic()("text"))
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, pooling: float = 0.1, shrinkage: float = 0.1) -> QualityModel:
+def fit_quality_model(
+    docs: DataFrame, labels: DataFrame, pooling: float = 0.4, shrinkage: float = 0.02
+) -> QualityModel:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, quality), where 1 is good and 0 is poor.
 
     ``pooling`` is the weight of the pooled covariance in each class's, and ``shrinkage`` that of the diagonal.
