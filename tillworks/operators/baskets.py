@@ -133,21 +133,15 @@ def partner_counts(baskets: Baskets) -> DataFrame:
     united as bit sets, 64 items to a word. Each item then adds its partners in small baskets that all these lack.
     """
     bit = "number div 64 AS word", "shiftleft(1L, number % 64) AS bits"
-    words = materialize(
-        lookup(baskets.large, basket=baskets.large_sizes, item=baskets.items)
-        .selectExpr("basket", "basket_size", *bit)
-        .groupBy("basket", pairing_lanes("basket_size").alias("lanes"), "word")
-        .agg(F.bit_or("bits").alias("bits"))
-    )
+    numbered = lookup(baskets.large, item=baskets.items).selectExpr("basket", *bit)
+    words = materialize(numbered.groupBy("basket", "word").agg(F.bit_or("bits").alias("bits")))
     counted = measure_stored(words.select(_place("basket", "word").alias("place"), F.col("bits").alias("counted")))
     models = _models(baskets)
 
-    other_large = (
-        lookup(baskets.large, basket=baskets.large_sizes, item=models)
-        .where("item = model AND basket != largest")
-        .select("basket", pairing_lanes("basket_size").alias("lanes"), "model", "largest")
-    )
-    listed = lane_join(other_large, words, ["basket"], split_by="model")
+    other_large = materialize(lookup(baskets.large, item=models).where("item = model AND basket != largest"))
+    lanes = measure(other_large.groupBy("basket").agg(pairing_lanes("count(*)").alias("lanes")))
+    sides = (lookup(side, basket=lanes).where("lanes IS NOT NULL") for side in (other_large, words))
+    listed = lane_join(*sides, ["basket"], split_by="model")
     united = materialize(listed.groupBy("model", "largest", "word").agg(F.bit_or("bits").alias("bits")))
     beyond_largest = (
         lookup(united.withColumn("place", _place("largest", "word")), place=counted)
