@@ -14,7 +14,12 @@ from tests.archives import ARRIVALS, LOADS, write_rows
 from tests.comparing import assert_as_specified, assert_same_rows, rows_of
 from tests.stops import stopped_at_publishing
 from tillworks.functions.dates import to_micros, utc
-from tillworks.jobs.customer_history import HISTORY_MERGE, REVISABLE_HISTORY, customer_history_backdated_load
+from tillworks.jobs.customer_history import (
+    HISTORY_MERGE,
+    REVISABLE_HISTORY,
+    customer_history_backdated_load,
+    refresh_customer_history,
+)
 from tillworks.jobs.incremental_run import run_incrementally
 from tillworks.jobs.late_orders import ORDERS_BY_DATE, refresh_orders_by_date
 from tillworks.jobs.merging import LoadConflictError
@@ -167,6 +172,15 @@ def test_an_older_load_and_the_rest_of_a_load_are_applied_or_refused(spark, ware
         assert all(start < end for start, end in rows_of(warehouse.read(merge.table).select("valid_from", "valid_to")))
 
 
+def test_the_rest_of_a_load_never_replaces_its_first_part(warehouse, frame):
+    rows = [{"customer_id": name, "customer_name": name, "landed_at": LOADS[0]} for name in ("Ann", "Bo", "Cy")]
+    refresh_customer_history(warehouse, frame(RAW_CUSTOMERS.fields, rows[:1]))
+    with pytest.raises(LoadConflictError):
+        refresh_customer_history(warehouse, frame(RAW_CUSTOMERS.fields, rows[1:]))
+    refresh_customer_history(warehouse, frame(RAW_CUSTOMERS.fields, rows))
+    assert_same_rows(warehouse.read(HISTORY_MERGE.table).select("customer_id"), [("Ann",), ("Bo",), ("Cy",)])
+
+
 def test_a_backdated_load_revives_a_later_load_that_had_changed_nothing(spark, archive):
     first, late, last = (utc(year, 1, 1) for year in (2022, 2023, 2024))
     cities = {"came back": "ABA", "moved early": "ABB", "stayed": "AAA"}
