@@ -33,11 +33,12 @@ def read_json_documents(spark: SparkSession, path: str, fields: dict[str, str])
 
     A file is UTF-8, with or without a byte order mark, unless its first bytes show one of ``WIDE_ENCODINGS``.
     """
-    wide = (f"WHEN start RLIKE '^({start})' THEN decode(content, '{name}')" for name, start in WIDE_ENCODINGS.items())
-    files = spark.read.format("binaryFile").load(path).withColumn("start", F.hex(F.substring("content", 1, 4)))
+    wide = (f"WHEN start RLIKE '^({start})' THEN decode(bytes, '{name}')" for name, start in WIDE_ENCODINGS.items())
+    files = spark.read.text(path, wholetext=True).selectExpr("_metadata.file_path", "binary(value) AS bytes")
+    files = files.withColumn("start", F.hex(F.substring("bytes", 1, 4)))
     # A file that is cut off within a character has to come out as unreadable, not stop the load.
     with overriding(spark, {"spark.sql.legacy.codingErrorAction": "true"}):
-        documents = files.selectExpr("path AS file_path", f"CASE {' '.join(wide)} ELSE string(content) END AS content")
+        documents = files.selectExpr("file_path", f"CASE {' '.join(wide)} ELSE string(bytes) END AS content")
     return records_and_unreadable(_without_mark(documents), fields, keep=["file_path"])
 
 
