@@ -27,7 +27,7 @@ from tillworks.operators.lookup import lookup
 from tillworks.operators.similarity import similar_texts
 from tillworks.plans.customers import clean_customer_records
 from tillworks.plans.orders import type_order_lines
-from tillworks.scratch import materialize, measure
+from tillworks.scratch import Measured, materialize, measure
 
 # The columns that a golden record takes together from one row, under the name of the one that decides.
 RECORD_PARTS = {
@@ -56,29 +56,7 @@ LETTERS_PER_EDIT = 5
 def assign_golden_ids(records: DataFrame) -> DataFrame:
     """The cleaned customer rows that have an id, with ``golden_id``: the least id among the accounts of the person."""
     records = materialize(records.where("customer_id IS NOT NULL"))
-    evidence = materialize(_evidence(records))
-    names = materialize(evidence.groupBy("block", "text").agg(F.min("customer_id").alias("holder")))
-    slip = f"distance <= greatest(length(text_a), length(text_b)) div {LETTERS_PER_EDIT}"
-    close = materialize(similar_texts(names).where(slip))
-    # Each name counts itself and its close spellings as alike.
-    alike = close.selectExpr("block", "explode(array(text_a, text_b)) AS text").union(names.select("block", "text"))
-    sizes = measure(names.groupBy("block").agg(F.count("text").alias("names")).where("names > 1"))
-    weighed = lookup(names.join(alike.groupBy("block", "text").count(), ["block", "text"]), block=sizes)
-    weighed = materialize(weighed.selectExpr("block", "text", "holder", "coalesce(names, 1) - count AS unlike"))
-
-    common = weighed.where(F.col("unlike") >= HOUSEHOLD_NAMES).selectExpr("block || text AS proof", "unlike")
-    proofs = lookup(evidence, block=sizes).selectExpr(
-        "customer_id", "if(coalesce(names, 1) <= names_allowed, block, block || text) AS proof"
-    )
-    equal = materialize(lookup(proofs.dropna(), proof=measure(common)).where("unlike IS NULL").drop("unlike"))
-    # Close spellings are linked through one account each; the other holders are linked to these already.
-    personal = weighed.where("unlike = 0").drop("unlike")
-    misspelt = (
-        close.join(personal.toDF("block", "text_a", "id_a"), ["block", "text_a"])
-        .join(personal.toDF("block", "text_b", "id_b"), ["block", "text_b"])
-        .select("id_a", "id_b")
-    )
-    linked = connected_components(links_by_shared_value(equal).union(misspelt))
+    linked = connected_components(_links(materialize(_evidence(records))))
     accounts = lookup(records.withColumn("node", F.col("customer_id")), node=linked)
     return accounts.selectExpr(*records.columns, "coalesce(component, node) AS golden_id")
 
@@ -144,6 +122,36 @@ def profit_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
     return profit_per_person(type_order_lines(spark, data_dir), assigned)
 
 
+def _links(evidence: DataFrame) -> DataFrame:
+    """Pairs of accounts that are one person; enough of them to connect all such accounts."""
+    names = materialize(evidence.groupBy("block", "text").agg(F.min("customer_id").alias("holder")))
+    sizes = measure(names.groupBy("block").agg(F.count("text").alias("names")).where("names > 1"))
+    is_slip = f"distance <= greatest(length(text_a), length(text_b)) div {LETTERS_PER_EDIT}"
+    slips = materialize(similar_texts(names).where(is_slip))
+    weighed = materialize(_with_unlike_names(names, sizes, slips))
+
+    proof = "if(coalesce(names, 1) <= names_allowed, block, block || text) AS proof"
+    proofs = lookup(evidence, block=sizes).selectExpr("customer_id", proof).dropna()
+    common = weighed.where(F.col("unlike") >= HOUSEHOLD_NAMES).selectExpr("block || text AS proof", "true AS common")
+    rare = materialize(lookup(proofs, proof=measure(common)).where("common IS NULL").drop("common"))
+
+    # Close spellings are linked through one account each; the other holders are linked to these already.
+    personal = weighed.where("unlike = 0").drop("unlike")
+    misspelt = (
+        slips.join(personal.toDF("block", "text_a", "id_a"), ["block", "text_a"])
+        .join(personal.toDF("block", "text_b", "id_b"), ["block", "text_b"])
+        .select("id_a", "id_b")
+    )
+    return links_by_shared_value(rare).union(misspelt)
+
+
+def _with_unlike_names(names: DataFrame, sizes: Measured, slips: DataFrame) -> DataFrame:
+    """Add to each name on a clue how many of the clue's other names are more than a slip of the pen away."""
+    alike = slips.selectExpr("block", "explode(array(text_a, text_b)) AS text").union(names.select("block", "text"))
+    counted = lookup(names.join(alike.groupBy("block", "text").count(), ["block", "text"]), block=sizes)
+    return counted.selectExpr(*names.columns, "coalesce(names, 1) - count AS unlike")
+
+
 def _evidence(records: DataFrame) -> DataFrame:
     """Per ``customer_id`` and clue, the clue's digest as ``block`` and the letters of the name as ``text``.
 
