@@ -67,13 +67,15 @@ def lane_join(split: DataFrame, copied: DataFrame, keys: Sequence[str], split_by
     A row of ``split`` goes to one lane of its group, chosen by ``split_by``; a row of ``copied`` goes to all of
     them. Both sides carry ``lanes``, which is the same for all rows of a group.
     """
-    # Spark estimates a side's size from before it was copied, and might broadcast it however large it has become.
-    copies = copied.selectExpr("*", "explode(sequence(0L, lanes - 1)) AS lane").drop("lanes").hint("merge")
+    split, copied = (
+        side.dropna(subset=keys).withColumn("lane", F.expr(lanes)).withColumn("lane", F.struct("lane", *keys))
+        for side, lanes in ((split, f"pmod(xxhash64({split_by}), lanes)"), (copied, "explode(sequence(0L, lanes - 1))"))
+    )
     return (
-        split.selectExpr("*", f"pmod(xxhash64({split_by}), lanes) AS lane")
         # Spark would merge the lanes again, as it sizes tasks by their input, which here is small.
-        .repartition(shuffle_tasks(split.sparkSession), *keys, "lane")
-        .join(copies, [*keys, "lane"])
+        split.repartition(shuffle_tasks(split.sparkSession), "lane")
+        # It would also size the copied side from before the copying, and might broadcast it however large it is.
+        .join(copied.drop("lanes", *keys).hint("merge"), "lane")
         .drop("lane", "lanes")
     )
 
