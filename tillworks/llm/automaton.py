@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tillworks.llm.arrays import extend_keys, word_keys
+from tillworks.llm.arrays import extend_keys, sorted_distinct, word_keys
 
 END = np.uint64(1)
 
@@ -71,6 +71,25 @@ def arc_keys(histories: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return extend_keys(histories, tokens) & ~END
 
 
+class KeyTable:
+    """Sorted fingerprints. They are evenly spread, so a key's leading bits nearly give its place without a search."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = np.append(keys, np.iinfo(np.uint64).max)
+        self._shift = np.uint64(64 - len(self.keys).bit_length())
+        in_slot = np.bincount((self.keys >> self._shift).view(np.int64))
+        self._first_of_slot = (np.cumsum(in_slot) - in_slot).astype(np.int32)
+
+    def places(self, wanted: np.ndarray) -> np.ndarray:
+        """Where the first key stands that is not less than each wanted one."""
+        places = self._first_of_slot[(wanted >> self._shift).view(np.int64)].astype(np.intp)
+        behind = np.flatnonzero(self.keys[places] < wanted)
+        while len(behind):
+            places[behind] += 1
+            behind = behind[self.keys[places[behind]] < wanted[behind]]
+        return places
+
+
 class BackoffAutomaton:
     """The states and arcs that a block of documents can reach.
 
@@ -81,11 +100,10 @@ class BackoffAutomaton:
 
     def __init__(self, block: TokenBlock, counts: np.ndarray, tokens: int, types: int, smoothing: Smoothing):
         ngrams = block.ngrams(smoothing.order)
-        keys, numbers = np.unique(np.concatenate([keys for _, keys in ngrams]), return_inverse=True)
+        occurrences = np.concatenate([keys for _, keys in ngrams])
         seen = counts > 0
         self.order, self.root = smoothing.order, np.count_nonzero(seen)
-        self.keys = np.append(keys[seen], np.iinfo(np.uint64).max)
-        numbers = np.where(seen, np.cumsum(seen) - 1, self.root).astype(np.int32)[numbers]
+        self.table = KeyTable(sorted_distinct(occurrences)[seen])
         counts = np.append(counts[seen], 0)
 
         own_share = (1 - smoothing.reserve) / (counts + smoothing.prior)
@@ -94,11 +112,10 @@ class BackoffAutomaton:
         self.failure = np.full(len(counts), self.root)
         self.target = np.arange(len(counts))
 
-        self.unigrams = shorter = numbers[: len(block.tokens)]
-        used = len(shorter)
+        self.unigrams = shorter = self._numbers(block.tokens)
         for whole, keys in ngrams[1:]:
             arcs = np.full(len(shorter), self.root)
-            arcs[whole], used = numbers[used : used + len(keys)], used + len(keys)
+            arcs[whole] = self._numbers(keys)
             ends = np.flatnonzero(arcs != self.root)
             arc, history, suffix = arcs[ends], shorter[ends - 1], shorter[ends]
             probability[arc] = own_share[history] * counts[arc] + backoff[history] * probability[suffix]
@@ -120,15 +137,18 @@ class BackoffAutomaton:
             states, weights[step] = self._read(states, padded[step::LANE_TOKENS][:lanes])
         return weights[run_up:].T.ravel()[: len(tokens)]
 
+    def _numbers(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each n-gram; that of the root if it was not seen."""
+        places = self.table.places(keys)
+        return np.where(self.table.keys[places] == keys, places, self.root)
+
     def _read(self, states: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Follow failure arcs from each state until one has an arc for the token, and take that arc."""
         arcs, weights, lanes = np.full(len(states), self.root), np.zeros(len(states)), np.arange(len(states))
         while len(lanes):
-            wanted = np.where(states == self.root, tokens, arc_keys(self.keys[states], tokens))
-            nearest = np.searchsorted(self.keys, wanted)
-            found = self.keys[nearest] == wanted
-            arcs[lanes[found]] = nearest[found]
-            failing = ~found & (states != self.root)
+            found = self._numbers(np.where(states == self.root, tokens, arc_keys(self.table.keys[states], tokens)))
+            arcs[lanes] = found
+            failing = (found == self.root) & (states != self.root)
             lanes, tokens, states = lanes[failing], tokens[failing], states[failing]
             weights[lanes] += self.failure_weight[states]
             states = self.failure[states]
