@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,9 +10,11 @@ from hypothesis import strategies as st
 from tests.comparing import assert_same_rows
 from tests.llm.plainly import prose
 from tillworks.llm.bpe import Vocabulary, decode_tokens, encode_texts
+from tillworks.llm.pieces import split_texts
 from tillworks.llm.queries import read_vocabulary
 
 BYTES = tuple(bytes([byte]) for byte in range(256))
+ALL_CHARACTERS = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +37,19 @@ def test_any_text_is_encoded_as_tiktoken_does_and_decoded_again(vocabulary, expe
     assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_is_of_the_same_kind_as_for_tiktoken(kind):
+    ranks = {token: rank for rank, token in enumerate(BYTES)}
+    matching = tiktoken.Encoding("bytes", pat_str=kind, mergeable_ranks=ranks, special_tokens={})
+    (pieces,) = split_texts(pa.array([ALL_CHARACTERS]), kind)
+    assert not set(pieces) ^ set(matching.decode(matching.encode_ordinary(ALL_CHARACTERS)))
+
+
+def test_letters_and_numbers_of_any_age_are_encoded_as_tiktoken_does(vocabulary, expected):
+    texts = [f"a{sign}'s 1{sign}2 {sign}." for sign in regex.findall(r"[\p{L}\p{N}]", ALL_CHARACTERS)[::41]]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == [expected(text) for text in texts]
+
+
 def test_tables_with_odd_rows_and_long_pieces(frame, vocabulary, expected):
     texts = [None, "", "<|endoftext|>", "twice", "twice", "a" * 20_001, " " * 700 + "x", "abc" * 400, prose(1, 40_000)]
     docs = frame("text string, token_ids string, decoded int", [(text, "old", 0) for text in texts])

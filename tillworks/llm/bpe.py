@@ -23,12 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.folders import Folder
-from tillworks.llm.arrays import byte_lengths, list_column, slices_by_size, utf8_texts
+from tillworks.llm.arrays import byte_lengths, list_column, slices_by_size
+from tillworks.llm.pieces import SPLIT_PATTERN, split_texts
 from tillworks.session import expose_package
 
-# Contractions, then letters, digits or other signs with one leading space, then white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # How much text a task encodes, how many tree leaves it merges and how many tokens it decodes at a time.
 TEXT_BYTES_AT_ONCE = 8 << 20
 LEAVES_AT_ONCE = 1 << 16
@@ -63,10 +61,9 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The token ids of each text. Each distinct piece is merged once."""
-        split = regex.compile(self.pattern).findall
         numbers, pieces, ends = defaultdict(count().__next__), array("i"), [0]
-        for text in utf8_texts(texts):
-            pieces.extend(map(numbers.__getitem__, split(text.decode(errors="replace"), concurrent=False)))
+        for of_text in split_texts(texts, self.pattern):
+            pieces.extend(map(numbers.__getitem__, of_text))
             ends.append(len(pieces))
         distinct = pa.array(list(numbers), pa.string()).cast(pa.binary())
         ids = _merger(self).encode(distinct).take(np.asarray(pieces))
