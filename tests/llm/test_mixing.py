@@ -50,8 +50,9 @@ def test_every_source_gets_its_budget_from_whole_passes_and_a_permutation(frame)
 
 
 def test_odd_rows_and_clashing_columns(frame):
-    rows = [(1, "a", "x y"), (1, "a", "x y"), (2, "a", None), (3, None, "x " * 4), (3, "", "x\ty\nz w"), (4, None, "")]
-    absent = [(None, "a", "no id"), (5, "wordless", " ")]
+    rows = [(1, "a", "x"), (1, "a", "x"), (None, "a", "no id"), (2, "a", None)]
+    rows += [(3, None, "x " * 4), (3, "", "x\ty\nz w"), (4, None, "")]
+    absent = [(5, "wordless", " ")]
     docs = frame(DOCS, rows + absent).withColumns({"count": F.lit(9), "epoch": F.lit("e"), "key": F.lit("k")})
     mixed = mix_sources(docs, Recipe(budget=2))
     assert mixed.columns == docs.columns

@@ -58,11 +58,12 @@ def test_crowded_neighbourhoods_are_split_without_losing_a_link(frame, as_if_hug
     assert len(largest_tiles) == 2 and max(largest_tiles) < 30
 
 
-def test_dropping_keeps_other_columns_repeated_rows_and_rows_without_id(frame):
+def test_dropping_keeps_other_columns_and_one_of_the_copies_whatever_their_ids(frame):
     text = prose(1, 50)
     rows = [(1, text, "a", 7), (1, text, "a", 7), (2, text + " z", "b", None), (None, text, "c", 1), (3, None, "", 0)]
-    kept = drop_near_duplicates(frame(f"{DOCS}, kept string, component_id int", rows))
-    assert_same_rows(kept, [row for row in rows if row[0] != 2])
+    unlike = [(2, prose(2, 50), "d", 2), (None, prose(3, 50), "e", 3)]
+    kept = drop_near_duplicates(frame(f"{DOCS}, kept string, component_id int", rows + unlike))
+    assert_same_rows(kept, [rows[0], rows[4], *unlike])
 
 
 def test_an_empty_table_has_no_groups(frame):

@@ -9,8 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from tests.comparing import assert_same_rows
 from tests.llm.plainly import edited, prose
 from tillworks.llm.queries import read_vocabulary
+from tillworks.scratch import materialize
 
 PASSAGE = prose(900, 51)
 CLEAN = {number: prose(number, 40 + 3 * number) for number in range(60)}
@@ -87,5 +89,12 @@ def test_small_sources_are_repeated_and_every_row_is_encoded(spark, stages):
     assert all(row["n_tokens"] == len(row["token_ids"]) for row in stages[5])
 
 
+def test_a_row_that_is_delivered_twice_keeps_its_text_once(spark, frame):
+    rows = [(1, CLEAN[30]), (1, CLEAN[30]), (1, CLEAN[31]), (None, CLEAN[31]), (None, CLEAN[32])]
+    unique = corpus_pipeline.keep_one_per_group(spark, frame("doc_id long, text string", rows), "")
+    cut = corpus_pipeline.cut_repeated_passages(spark, materialize(unique), "")
+    assert_same_rows(cut, [(1, CLEAN[30]), (1, CLEAN[31]), (None, CLEAN[32])])
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, {})).count() == 0

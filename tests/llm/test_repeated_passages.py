@@ -64,11 +64,13 @@ def test_levels_merge_like_a_binary_counter_and_a_reopened_index_goes_on(spark,
 def test_odd_rows_and_clashing_columns(frame):
     twice, shared = prose(1, 20), prose(2, 20)
     rows = [(1, twice), (1, twice), (None, shared), (2, f"äb {shared}ä"), (3, f"üb {shared}ü!"), (4, None)]
+    rows += [(2, prose(3, 30)), (None, prose(4, 30))]
     docs = frame(f"{DOCS}, ranges int, kept int", [(*row, 5, 6) for row in rows])
     result = remove_repeats(docs, min_length=40, batches=1)
     assert result.columns == ["doc_id", "text", "ranges", "removed", "kept", "kept_text"]
     assert rows_of(result.select("doc_id", "ranges", "kept_text")) == rows_of(
-        [(1, 5, ""), (1, 5, ""), (None, 5, shared), (2, 5, "ä"), (3, 5, "ü!"), (4, 5, None)]
+        [(1, 5, ""), (1, 5, ""), (None, 5, ""), (2, 5, "ä"), (3, 5, "ü!"), (4, 5, None)]
+        + [(2, 5, prose(3, 30)), (None, 5, prose(4, 30))]
     )
 
 

@@ -14,6 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.folders import unique_name
+from tillworks.llm.numbering import row_by_row
 from tillworks.llm.stages import workspace
 from tillworks.operators.lookup import lookup
 from tillworks.operators.running import running_sums
@@ -105,10 +107,18 @@ def mixture(docs: DataFrame, recipe: Recipe = Recipe(), tokens: Column | None =
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe = Recipe(), tokens: Column | None = None) -> DataFrame:
-    """The rows of ``docs``, with all their columns, each as often as ``mixture`` lists it."""
-    copies = mixture(docs, recipe, tokens).groupBy("doc_id", "source").count()
-    joined = docs.join(copies, (docs["doc_id"] == copies["doc_id"]) & docs["source"].eqNullSafe(copies["source"]))
-    return joined.select(F.inline(F.array_repeat(F.struct(docs["*"]), copies["count"].cast("int"))))
+    """The rows of ``docs``, with all their columns, each as often as ``mixture`` lists it.
+
+    Here every row is a document of its own, also if it shares its id or has none.
+    """
+    size = unique_name()
+
+    def mix(named: DataFrame) -> DataFrame:
+        rows, copies = named.drop(size), mixture(named, recipe, F.col(size)).groupBy("doc_id").count()
+        joined = rows.join(copies, rows["doc_id"] == copies["doc_id"])
+        return joined.select(F.inline(F.array_repeat(F.struct(rows["*"]), copies["count"].cast("int"))))
+
+    return row_by_row(docs.withColumn(size, word_count() if tokens is None else tokens), mix)
 
 
 def _source_plan(totals: DataFrame, recipe: Recipe) -> DataFrame:

@@ -22,6 +22,7 @@ from xxhash import xxh3_128_digest
 
 from tillworks.llm.arrays import list_column, utf8_texts
 from tillworks.llm.minhash import MinHash
+from tillworks.llm.numbering import row_by_row
 from tillworks.llm.stages import workspace
 from tillworks.llm.stars import star_components
 from tillworks.operators.lookup import lookup
@@ -67,10 +68,15 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows of ``docs``, with all their columns, less those that have a near copy under a smaller id.
 
-    Chains count: one document of each component stays. Rows without an id or without words always stay.
+    Chains count: one row of each component stays. Every row is a document of its own, also if it shares its id or
+    has none, which counts as the greatest id. So of a repeated row one stays. Rows without words always stay.
     """
-    copies = near_duplicate_groups(docs, minhash).where("NOT kept").select("doc_id")
-    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
+
+    def drop(named: DataFrame) -> DataFrame:
+        copies = near_duplicate_groups(named, minhash).where("NOT kept").select("doc_id")
+        return named.join(copies, named["doc_id"] == copies["doc_id"], "left_anti")
+
+    return row_by_row(docs, drop)
 
 
 def _sketch(docs: DataFrame, minhash: MinHash) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import utf8_texts
+from tillworks.llm.numbering import row_by_row
 from tillworks.llm.stages import workspace
 from tillworks.llm.suffix_index import RANGE_COLUMNS, SuffixIndex, anchors_of, head_length
 from tillworks.operators.lookup import lookup
@@ -56,16 +57,20 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, batches: int = 4) ->
     All occurrences go, also those within one document and those that overlap; no match crosses documents. The
     corpus is indexed in as many ``batches``, which does not change the result. See ``cut_windows`` for the columns.
 
-    Texts are UTF-8 bytes, and null is empty. ``doc_id`` must name one text: a repeated row is one document that
-    occurs twice, so that all of it repeats, and a row without an id is neither searched nor cut.
+    Texts are UTF-8 bytes, and null is empty. Every row is a document of its own, also if its ``doc_id`` is null or
+    that of another row. So a repeated row is a text that occurs twice, and all of it goes if it is long enough.
     """
     if batches < 1:
         raise ValueError("there must be at least one batch")
-    with workspace(docs.sparkSession) as folder:
-        index = SuffixIndex(docs.sparkSession, folder, min_length)
-        for batch in range(batches):
-            index.add(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
-        return cut_windows(docs, repeated_windows(index, docs), min_length)
+
+    def remove(named: DataFrame) -> DataFrame:
+        with workspace(named.sparkSession) as folder:
+            index = SuffixIndex(named.sparkSession, folder, min_length)
+            for batch in range(batches):
+                index.add(named.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
+            return cut_windows(named, repeated_windows(index, named), min_length)
+
+    return row_by_row(docs, remove)
 
 
 def repeated_windows(index: SuffixIndex, docs: DataFrame) -> DataFrame:
