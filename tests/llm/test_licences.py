@@ -2,13 +2,17 @@ from __future__ import annotations
 
 import textwrap
 from hashlib import sha256
+from pathlib import Path
+
+import pytest
 
 from tests.comparing import assert_same_rows
 from tests.llm.plainly import prose
-from tillworks.llm.licence_texts import MIT, TEXTS
+from tillworks.llm.licence_texts import APACHE_HEADER, MIT, TEXTS
 from tillworks.llm.licences import read_licences, scan_licences
 
 DOCS = "doc_id long, text string"
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
 
 
 def test_equivalent_texts_match_and_changed_ones_do_not(frame):
@@ -22,6 +26,10 @@ def test_equivalent_texts_match_and_changed_ones_do_not(frame):
         (MIT.upper().replace("SUBLICENSE", "sub-licence").replace(" AND ", " & ").replace('"', "”"), "MIT", []),
         (f"Copyright <year> <owner>\nAll rights reserved.\n\n{bulleted}", "BSD-3-Clause", []),
         (TEXTS["BSD-2-Clause"], "BSD-2-Clause", []),
+        (TEXTS["BSD-3-Clause"].replace("the copyright holder", "Example\nLtd."), "BSD-3-Clause", []),
+        (TEXTS["BSD-2-Clause"].replace("THE COPYRIGHT HOLDER", "ANN EXAMPLE"), "BSD-2-Clause", []),
+        (textwrap.indent(f"Copyright 2024 Example Ltd.\n{APACHE_HEADER}", "# "), "Apache-2.0", []),
+        (f"a\n{' '.join(MIT.split())}\nb", None, ["MIT"]),
         (MIT.replace("without restriction", "with restriction"), None, []),
         (MIT + "The Software shall be used for good.", None, []),
         (f"{prose(1, 50_000)}\nLicensed under the Apache Licence, Version 2.0.", None, ["Apache-2.0"]),
@@ -35,6 +43,23 @@ def test_equivalent_texts_match_and_changed_ones_do_not(frame):
     assert "HashJoin" in plan and not any(word in plan for word in ("Python", "Arrow", "Pandas", "RDD"))
 
 
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="the system has no copies of the long licences")
+def test_the_digests_of_long_licences_are_those_of_their_published_texts(frame):
+    files = {name: name for name in ("Apache-2.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "LGPL-2.1", "MPL-1.1", "MPL-2.0")}
+    files |= {f"{name}.0": name for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")}
+    texts = {licence: (SYSTEM_LICENCES / name).read_text() for licence, name in files.items()}
+    cases = [
+        *texts.items(),
+        ("Artistic-1.0-Perl", (SYSTEM_LICENCES / "Artistic").read_text()),
+        *(("Apache-2.0", texts["Apache-2.0"].partition(end)[0]) for end in ("APPENDIX:", "END OF TERMS")),
+        ("Apache-2.0", texts["Apache-2.0"].replace("[yyyy]", "2024").upper()),
+        ("GPL-3.0", texts["GPL-3.0"].replace("licenses/why-not", "philosophy/why-not")),
+        (None, texts["Apache-2.0"].replace("irrevocable", "revocable")),
+    ]
+    found = scan_licences(frame(DOCS, enumerate(text for _, text in cases)))
+    assert_same_rows(found.select("doc_id", "licence"), enumerate(licence for licence, _ in cases))
+
+
 def test_a_catalogue_from_files_and_odd_rows(spark, frame, tmp_path):
     for name, text in {"B-1.0": "Do as you like.", "A-1.0": "DO AS\nYOU LIKE", "Blank": "..."}.items():
         (tmp_path / f"{name}.txt").write_text(text)

@@ -1,4 +1,4 @@
-"""The licences that are known without a catalogue: the texts of short ones, and the usual one-sentence notices."""
+"""The licences that are known without a catalogue: short texts, digests of long ones, and the usual notices."""
 
 from __future__ import annotations
 
@@ -54,13 +54,69 @@ WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWIS
 THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
 
+ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be
+held liable for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it
+and redistribute it freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the original software. If
+you use this software in a product, an acknowledgment in the product documentation would be appreciated but is not
+required.
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original
+software.
+3. This notice may not be removed or altered from any source distribution.
+"""
+
+APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
+"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
+language governing permissions and limitations under the License.
+"""
+
+MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
+MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
+"""
+
 TEXTS = {
     "MIT": MIT,
     "ISC": ISC,
     "BSD-2-Clause": BSD_CONDITIONS + BSD_DISCLAIMER,
     "BSD-3-Clause": BSD_CONDITIONS + BSD_NO_ENDORSEMENT + BSD_DISCLAIMER,
+    "Zlib": ZLIB,
 }
-TITLES = ("", "{0} License", "The {0} License", "The {0} License ({0})")
+# Other accepted wordings, and the headers that stand in for long licences.
+VARIANTS = [
+    ("MIT", MIT.replace("this permission notice", "this permission notice (including the next paragraph)")),
+    ("ISC", ISC.replace("and/or", "and")),
+    ("Apache-2.0", APACHE_HEADER),
+    ("MPL-2.0", MPL_HEADER),
+]
+# A title gives the whole identifier or its first part.
+TITLES = ("", "{0} License", "The {0} License", "The {0} License ({0})", "{1} License", "The {1} License")
+
+# The canonical digests of long licences, as ``scan_licences`` reports them for the published texts. Apache-2.0 comes
+# with its appendix, without it, and without its closing line too; GPL-3.0 with either address in its last line.
+DIGESTS = [
+    ("Apache-2.0", "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2"),
+    ("Apache-2.0", "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa"),
+    ("Apache-2.0", "4a5c997f699d48a9d5d896407c9483ff173d598244ff0c434b9d500b0a6e23c1"),
+    ("Artistic-1.0-Perl", "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c"),
+    ("CC0-1.0", "adb25dc8d6e34f9bcaa2b17100b978782d6f5df74fee9c6f0c335bb8d43c4fdf"),
+    ("GFDL-1.2", "a52ade75e42029c853f718f5ffdc321c3101f428e723035dd126c8c1248ca8f9"),
+    ("GFDL-1.3", "45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103"),
+    ("GPL-1.0", "415e1cbe182c8e01d8eef529a7989e725e12684f9996e71989919c2c294624d8"),
+    ("GPL-2.0", "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae"),
+    ("GPL-3.0", "641b2023c60a052ec3762c30d16f4e5f507e697afdb8891519fab474289672d6"),
+    ("GPL-3.0", "71966d28cf48d052fef20b895c2db047fb37c6fe2f73ed3358533e3b15417175"),
+    ("LGPL-2.0", "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4"),
+    ("LGPL-2.1", "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce"),
+    ("LGPL-3.0", "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"),
+    ("MPL-1.1", "b73c5d5a9d3901e2b35f1f580d690f4c65a814695df9d38d30010d1d5c7273a7"),
+    ("MPL-2.0", "8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d"),
+]
 
 # Families of licences by their SPDX prefix: what they are called, and their versions.
 CREATIVE_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
@@ -99,7 +155,10 @@ def built_in_licences() -> list[tuple[str, str]]:
             names += [(f"{family}-{version}", f"{title} {word} {number}") for number in numbers]
     return [
         RIGHTS_RESERVED,
-        *((licence, f"{title.format(licence)}\n{text}") for (licence, text), title in product(TEXTS.items(), TITLES)),
+        *(
+            (licence, f"{title.format(licence, licence.partition('-')[0])}\n{text}")
+            for (licence, text), title in product([*TEXTS.items(), *VARIANTS], TITLES)
+        ),
         *((licence, f"SPDX-License-Identifier: {licence}") for licence in dict(names)),
         *(
             (licence, f"{subject} {verb} under {wording.format(name)}")

@@ -1,7 +1,8 @@
 """Recognising licences by the digest of their canonical text, with Spark's own functions only.
 
 The canonical form follows the SPDX matching guidelines: case, white space, punctuation, list markers, copyright
-lines and the choice between equivalent spellings make no difference. Any other change, even one word, does.
+lines, the holder's name within a disclaimer and the choice between equivalent spellings make no difference. Any other
+change, even one word, does.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.llm.licence_texts import built_in_licences
+from tillworks.llm.licence_texts import DIGESTS, built_in_licences
 from tillworks.operators.lookup import lookup
 from tillworks.scratch import measure
 
@@ -55,6 +56,14 @@ SPELLINGS = {
 # Equivalent phrases, as they read without blanks, also across a line end.
 PHRASES = {"copyrightowner": "copyrightholder", "copyright\nowner": "copyright\nholder"}
 
+# The canonical words before and after the places in which a licence names its holder, and how long a name may be.
+HOLDER_FIELDS = {
+    "neitherthename": "contributorsmaybeused",
+    "thissoftwareisprovidedby": "asisandany",
+    "innoeventshall": "beliable",
+}
+HOLDER_LETTERS = 120
+
 
 def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Look up ``docs`` (doc_id, text) among the ``known`` texts (licence, text), by default the built-in ones.
@@ -64,8 +73,7 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     in part. A text that is null or canonically empty has the digest of the empty string and no licence. Rows with
     the same id and digest give one row, and a null id is an id like any other. Other columns are ignored.
     """
-    known = known_licences(docs.sparkSession) if known is None else known
-    wordings = known.select("licence", _digest(_canonical_lines(F.col("text"))).alias("unit"))
+    wordings = _built_in_units(docs.sparkSession) if known is None else _units(known)
     usable = wordings.where(F.col("unit") != _digest(F.lit(""))).dropna()
     digests = measure(usable.groupBy("unit").agg(F.min("licence").alias("licence")))
 
@@ -87,9 +95,7 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """The built-in licence texts and notices, as (licence, text)."""
-    listed = F.lit("\f".join(map("\t".join, built_in_licences())))
-    entries = spark.range(1, numPartitions=1).select(F.explode(F.split(listed, "\f")).alias("entry"))
-    return entries.selectExpr(r"split_part(entry, '\t', 1) AS licence", r"split_part(entry, '\t', 2) AS text")
+    return _listed(spark, built_in_licences()).toDF("licence", "text")
 
 
 def read_licences(spark: SparkSession, path: str) -> DataFrame:
@@ -98,6 +104,24 @@ def read_licences(spark: SparkSession, path: str) -> DataFrame:
     return files.select(F.regexp_replace("_metadata.file_name", r"\.txt$", ""), "value").toDF("licence", "text")
 
 
+def _built_in_units(spark: SparkSession) -> DataFrame:
+    return _units(known_licences(spark)).union(_listed(spark, DIGESTS))
+
+
+def _units(known: DataFrame) -> DataFrame:
+    """The digests by which each known text is found: as an entire text, and as one line of another."""
+    canonical = known.select("licence", _canonical_lines(F.col("text")).alias("lines"))
+    as_line = F.sha2(_replace(F.col("lines"), {"\n": ""}), 256)
+    return canonical.select("licence", F.explode(F.array(_digest(F.col("lines")), as_line)).alias("unit"))
+
+
+def _listed(spark: SparkSession, pairs: list[tuple[str, str]]) -> DataFrame:
+    """Constant pairs as a table that, unlike one from ``createDataFrame``, needs no Python task."""
+    listed = F.lit("\f".join(map("\t".join, pairs)))
+    entries = spark.range(1, numPartitions=1).select(F.explode(F.split(listed, "\f")).alias("entry"))
+    return entries.selectExpr(r"split_part(entry, '\t', 1)", r"split_part(entry, '\t', 2)")
+
+
 def _canonical_lines(text: Column) -> Column:
     """The lower-case letters and digits of each line that counts, in one spelling, with a line feed before each."""
     lowered = F.lower(F.concat_ws("", F.lit("\n"), _replace(text, {"\r\n": "\n", "\r": "\n"})))
@@ -106,7 +130,11 @@ def _canonical_lines(text: Column) -> Column:
 
 
 def _digest(lines: Column) -> Column:
-    return F.sha2(_replace(lines, {"\n": ""}), 256)
+    """The digest of an entire text, however its lines are broken and whoever it names as the holder."""
+    text = _replace(lines, {"\n": ""})
+    for before, after in HOLDER_FIELDS.items():
+        text = F.regexp_replace(text, f"{before}.{{1,{HOLDER_LETTERS}}}?{after}", before + after)
+    return F.sha2(text, 256)
 
 
 def _replace(text: Column, replacements: dict[str, str]) -> Column:
