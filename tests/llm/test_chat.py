@@ -79,6 +79,12 @@ def test_any_conversation_is_read_back_exactly_also_in_parts(frame):
     assert_same_rows(audit_formatted(chats), [(7, 75, digests[0], len(learnt), digests[1], len(formatted), 1)])
 
 
+def test_a_message_with_several_versions_is_placed_scored_and_worded_by_the_same_one(frame):
+    rows = [(1, 1, None, "user", "root", None), (1, 2, 1, "user", "z", 1.0), (1, 2, 1, "user", "a", 2.0)]
+    chosen = best_branches(frame(MESSAGES, [*rows, (1, 2, 9, "user", "", 0.0)]))
+    assert_same_rows(chosen.select("turn", "text", "branch_score"), [(0, "root", 1.0), (1, "z", 1.0)])
+
+
 def test_no_turns_give_no_conversations(frame):
     assert audit_formatted(format_reply_trees(thread_by_turn(frame(TURNS, [])))).count() == 0
 

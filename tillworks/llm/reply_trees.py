@@ -12,21 +12,21 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.llm.numbering import numbered
 from tillworks.llm.stages import workspace
-from tillworks.operators.running import running_sums
 from tillworks.scratch import materialize, measure
 
 
 def thread_by_turn(turns: DataFrame) -> DataFrame:
     """Turn linear conversations (conv_id, turn, role, text) into messages in which each answers the one before.
 
-    Rows with the same turn are ordered by role and text, and nulls come last. Repeated rows stay.
+    Rows with the same turn are ordered by role and text, and nulls come last. Repeated rows stay. The messages are
+    numbered through all conversations, so the first of each names a parent that is missing there and is a root.
     """
     rows = turns.select("conv_id", "turn", "role", "text")
-    order = [F.col(name).asc_nulls_last() for name in ("turn", "role", "text")]
-    numbered = running_sums(rows, order, per=["conv_id"], message_id=F.lit(1))
-    parent = "nullif(message_id - 1, 0) AS parent_id"
-    return numbered.selectExpr("conv_id", "message_id", parent, "role", "text", "double(NULL) AS score")
+    messages = numbered(rows, [F.asc_nulls_last(name) for name in rows.columns], "message_id")
+    parent = "message_id - 1 AS parent_id"
+    return messages.selectExpr("conv_id", "message_id", parent, "role", "text", "double(NULL) AS score")
 
 
 def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
@@ -39,14 +39,16 @@ def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     Paths rank by the mean score of their messages, where null and NaN do not count and a path without any score comes
     last. Ties go to the longer path and then to the smaller leaf id. A message whose parent is null, missing or itself
     is a root. Messages in or below a cycle have no root and are left out, as are those without an id or conversation.
-    Of rows with the same two ids, the least by parent, role, text and score counts.
+    Of rows with the same two ids, the least by parent, score, role and text counts.
     """
     key = ["conv_id", "message_id"]
+    named = messages.dropna(subset=key).withColumn("score", F.expr("nanvl(double(score), NULL)"))
+
+    def least(*columns: str) -> DataFrame:
+        return named.groupBy(*key).agg(F.min(F.struct(*columns)).alias("content")).select(*key, "content.*")
+
     with workspace(messages.sparkSession) as folder:
-        content = F.expr("min(struct(parent_id, role, text, nanvl(double(score), NULL) AS score))")
-        named = messages.where("conv_id IS NOT NULL AND message_id IS NOT NULL")
-        distinct = materialize(named.groupBy(*key).agg(content.alias("content")).select(*key, "content.*"))
-        steps = _paths(distinct.select(*key, "parent_id", "score"), folder)
+        steps = _paths(materialize(least("parent_id", "score"), folder), folder)
 
         # Decimals add up alike in any order, so that equal means stay ties.
         exact = F.col("score").try_cast("decimal(28,9)")
@@ -59,7 +61,8 @@ def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
         chosen = materialize(ranked if branches is None else ranked.where(F.col("branch") <= branches), folder)
         columns = ["conv_id", "branch", "branch_score", "depth - height AS turn", "message_id"]
         turns = materialize(steps.join(chosen, ["conv_id", "leaf"]).selectExpr(*columns))
-    return turns.join(distinct, key).select(*turns.columns, "role", "text")
+    # The texts are read only now, and the one shuffle that makes them distinct also serves the join.
+    return turns.join(least("parent_id", "score", "role", "text"), key).select(*turns.columns, "role", "text")
 
 
 def _paths(messages: DataFrame, folder: str) -> DataFrame:
