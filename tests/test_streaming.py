@@ -84,6 +84,16 @@ def test_three_shuffled_batches_with_a_stop_after_and_before_publishing(
         assert column_of(warehouse.read(UNREADABLE_FEED_FILES), "file_id") == [6]
 
 
+def test_copies_are_recognised_across_the_files_and_batches_of_one_run(spark, warehouse, tmp_path):
+    folder = tmp_path / "raw_orders.parquet"
+    for part in range(6):
+        write_rows(folder / f"{part}.parquet", RAW_ORDERS, [{"row_id": row_id} for row_id in (part, part // 2, 9, 9)])
+    reader = spark.readStream.schema(RAW_ORDERS.read(spark, str(tmp_path)).schema).option("maxFilesPerTrigger", 2)
+    start_dropping_resent_lines(warehouse, reader.parquet(str(folder))).awaitTermination()
+    assert warehouse.version(DISTINCT_ORDERS).batch == 2
+    assert sorted(column_of(warehouse.read(DISTINCT_ORDERS), "row_id")) == [0, 1, 2, 3, 4, 5, 9]
+
+
 def test_a_running_stream_leaves_one_current_version_per_customer_after_every_batch(
     spark, warehouse, awkward_rows, tmp_path
 ):

@@ -32,6 +32,10 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A random number that tells batches apart without a clock. As a subquery it is drawn once for all rows of a batch.
+# ``uuid()`` would not do: its seed is fixed when the query starts.
+BATCH_MARK = "(SELECT xxhash64(reflect('java.util.UUID', 'randomUUID')) FROM range(0, 1, 1, 1))"
+
 
 def start_order_feed(warehouse: Warehouse, files: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append the lines of each order file with its ``file_id`` and ``landed_at``; list unreadable files apart."""
@@ -50,12 +54,12 @@ def start_dropping_resent_lines(warehouse: Warehouse, lines: DataFrame, every: s
     """Append each distinct line in the batch that first sees it, however much later a copy follows.
 
     ``dropDuplicates`` would send all copies of a line to one task. An aggregation merges them before the shuffle;
-    it keeps the first and last batch time of each line, and a line is new while the two are the same.
+    it keeps the least and greatest mark of the batches that had a line, which is new while the two are the same.
     """
     sightings = (
-        lines.withColumn("batch_time", F.current_timestamp())
+        lines.withColumn("mark", F.expr(BATCH_MARK))
         .groupBy(*ORDER_FIELDS)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .agg((F.min("mark") == F.max("mark")).alias("is_new"))
     )
 
     def append(rows: DataFrame, batch: int) -> None:
