@@ -26,7 +26,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near copies, by 80% of five-word shingles. Wordless documents stay."""
+    """Keep one row, with the least id, of each group of near copies, by 80% of five-word shingles.
+
+    That also holds for repeated rows and for rows without an id. Wordless documents all stay.
+    """
     return drop_near_duplicates(docs)
 
 
