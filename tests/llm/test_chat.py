@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
+from tests.scale import with_settings
 from tillworks.llm.chat import ChatTemplate, audit_formatted, format_reply_trees
 from tillworks.llm.reply_trees import best_branches, thread_by_turn
 
@@ -85,6 +86,34 @@ def test_a_message_with_several_versions_is_placed_scored_and_worded_by_the_same
     assert_same_rows(chosen.select("turn", "text", "branch_score"), [(0, "root", 1.0), (1, "z", 1.0)])
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_short_long_and_irregular_conversations_are_read_back_side_by_side(spark, frame, broadcast_limit):
+    numbers = {
+        1: [0, 1, 2],
+        2: [-(2**63), 1 - 2**63],
+        3: [0, 0, 2],
+        4: [0, 1, None],
+        5: [-(2**63), 2**63 - 1],
+        6: [5, 6, 7, 8],
+        None: [0],
+    }
+    rows = [(conv, turn, "assistant", f"t{at}") for conv, turns in numbers.items() for at, turn in enumerate(turns)]
+    spoken = {conv: "".join(f"assistant\nt{at}\n" for at in range(len(turns))) for conv, turns in numbers.items()}
+    expected = [(conv, len(numbers[conv]), sha256(text.encode()).hexdigest()) for conv, text in spoken.items() if conv]
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        chats = format_reply_trees(thread_by_turn(frame(TURNS, rows[::-1])), part_turns=3)
+        assert_same_rows(audit_formatted(chats).select("conv_id", "n_turns", "turns_sha256"), expected)
+
+
+@pytest.mark.parametrize("part_turns", [2, 100])
+def test_branches_share_the_least_version_of_their_root_in_small_and_large_trees(frame, part_turns):
+    rows = [(1, 1, None, "user", text, None) for text in "ba"]
+    rows += [(1, 2, 1, "bot", "x", 1.0), (1, 3, 1, "bot", "y", 2.0)]
+    chats = format_reply_trees(frame(MESSAGES, rows), branches=None, part_turns=part_turns)
+    expected = [(rank, 1, f"<s>user<|says|>a</s><s>bot<|says|>{text}</s>") for rank, text in [(1, "y"), (2, "x")]]
+    assert_same_rows(chats.select("branch", "n_parts", "formatted"), expected)
+
+
 def test_no_turns_give_no_conversations(frame):
     assert audit_formatted(format_reply_trees(thread_by_turn(frame(TURNS, [])))).count() == 0
 

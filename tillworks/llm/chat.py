@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillworks.llm.reply_trees import best_branches
+from tillworks.llm.reply_trees import best_paths, set_apart, with_texts, with_texts_by_conversation
+from tillworks.scratch import measure
 from tillworks.session import expose_package
 
 AUDITED_AT_ONCE = 1000
@@ -70,17 +71,31 @@ def format_reply_trees(
 ) -> DataFrame:
     """Format the ``best_branches`` of each tree of ``messages``, each as one conversation.
 
-    The columns are ``conv_id``, ``branch``, ``branch_score``, ``part``, ``n_turns``, the ``formatted`` text and
-    ``loss_spans``: where the text of each turn of the trained role lies, as (start, end) in code points from 0, the
-    end excluded. A null role or text is empty. A conversation is one row, with ``part`` 0; one of more than
+    The columns are ``conv_id``, ``branch``, ``branch_score``, ``part``, ``n_parts``, ``n_turns``, the ``formatted``
+    text and ``loss_spans``: where the text of each turn of the trained role lies, as (start, end) in code points from
+    0, the end excluded. A null role or text is empty. A conversation is one row, with ``part`` 0; one of more than
     ``part_turns`` turns continues in further parts, so that no row grows without bound.
+
+    A tree of at most ``part_turns`` rows is formatted in one task, and its texts are shuffled once. Larger trees are
+    spread by message and then by part, for the same result.
     """
-    turns = best_branches(messages, branches).withColumn("part", F.expr(f"turn div {part_turns}"))
-    part = ["conv_id", "branch", "branch_score", "part"]
+    if part_turns < 1:
+        raise ValueError("a part must hold at least one turn")
+    turns = best_paths(messages, branches).withColumn("part", F.expr(f"turn div {part_turns}"))
+    large = measure(messages.groupBy("conv_id").count().where(F.col("count") > part_turns))
+    (few_turns, many_turns), (few_messages, many_messages) = set_apart(turns, large), set_apart(messages, large)
+    whole = with_texts_by_conversation(few_turns, few_messages).withColumn("n_parts", F.lit(1).cast("long"))
+    n_parts = F.expr(f"(branch_turns - 1) div {part_turns} + 1")
+    in_parts = with_texts(many_turns, many_messages).withColumn("n_parts", n_parts)
+    return _format_parts(whole, template).union(_format_parts(in_parts, template))
+
+
+def _format_parts(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    part = ["conv_id", "branch", "branch_score", "part", "n_parts"]
     heading = F.concat(F.lit(template.opening), template.escape(F.col("role")), F.lit(template.separator))
     rendered = turns.withColumns({"heading": heading, "body": template.escape(F.col("text"))})
     piece = F.concat("heading", "body", F.lit(template.closing))
-    in_order = Window.partitionBy("conv_id", "branch", "part").orderBy("turn")
+    in_order = Window.partitionBy("conv_id", "branch", "part", "n_parts").orderBy("turn")
     placed = rendered.withColumn("end", F.sum(F.length(piece)).over(in_order) - len(template.closing))
     pieces = F.sort_array(F.collect_list(F.struct("turn", piece.alias("piece"))))["piece"]
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
@@ -121,6 +136,10 @@ def audit_formatted(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     expose_package(chats.sparkSession)
-    # A digest takes its input in order, so the parts of a conversation stream through one task, one at a time.
-    in_order = chats.repartition("conv_id", "branch").sortWithinPartitions("conv_id", "branch", "part")
-    return in_order.select("conv_id", "branch", "formatted", "loss_spans").mapInArrow(audit, schema)
+    # A digest takes its input in order, so the parts of a long conversation stream through one task, one at a time.
+    split = chats.where("n_parts > 1").repartition("conv_id", "branch")
+    whole, in_order = (
+        parts.select("conv_id", "branch", "formatted", "loss_spans").mapInArrow(audit, schema)
+        for parts in (chats.where("n_parts = 1"), split.sortWithinPartitions("conv_id", "branch", "part"))
+    )
+    return whole.union(in_order)

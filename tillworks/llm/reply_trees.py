@@ -11,22 +11,52 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillworks.llm.numbering import numbered
 from tillworks.llm.stages import workspace
-from tillworks.scratch import materialize, measure
+from tillworks.operators.lookup import fits_broadcast
+from tillworks.scratch import Measured, materialize, measure
+
+MESSAGE_KEY = ["conv_id", "message_id"]
+# The order in which rows with the same key compete.
+CONTENT = ["parent_id", "score", "role", "text"]
+
+
+def set_apart(rows: DataFrame, conversations: Measured) -> tuple[DataFrame, DataFrame]:
+    """The rows that are known to be of none of some exceptional conversations, and all others, without a shuffle.
+
+    If the exceptions are too many to broadcast, nothing is known, and so all rows are among the others.
+    """
+    if not fits_broadcast(conversations):
+        return rows.where("false"), rows
+    listed = F.broadcast(conversations.rows.select("conv_id"))
+    return rows.join(listed, "conv_id", "left_anti"), rows.join(listed, "conv_id", "left_semi")
 
 
 def thread_by_turn(turns: DataFrame) -> DataFrame:
     """Turn linear conversations (conv_id, turn, role, text) into messages in which each answers the one before.
 
-    Rows with the same turn are ordered by role and text, and nulls come last. Repeated rows stay. The messages are
-    numbered through all conversations, so the first of each names a parent that is missing there and is a root.
+    Rows with the same turn are ordered by role and text, and nulls come last. Repeated rows stay; rows without a
+    conversation go. The first message of a conversation names a parent that is missing there, and so is a root.
+
+    Where the turns of a conversation count up one by one, they serve as its ids. Only other conversations are sorted.
     """
-    rows = turns.select("conv_id", "turn", "role", "text")
-    messages = numbered(rows, [F.asc_nulls_last(name) for name in rows.columns], "message_id")
-    parent = "message_id - 1 AS parent_id"
-    return messages.selectExpr("conv_id", "message_id", parent, "role", "text", "double(NULL) AS score")
+    rows = turns.select("conv_id", "turn", "role", "text").where("conv_id IS NOT NULL")
+
+    def as_messages(named: DataFrame) -> DataFrame:
+        parent = "try_subtract(message_id, 1) AS parent_id"
+        return named.selectExpr("conv_id", "message_id", parent, "role", "text", "double(NULL) AS score")
+
+    def by_sorting(unordered: DataFrame) -> DataFrame:
+        return as_messages(numbered(unordered, [F.asc_nulls_last(name) for name in rows.columns], "message_id"))
+
+    if not isinstance(rows.schema["turn"].dataType, IntegralType):
+        return by_sorting(rows)
+    counts_up = "count(DISTINCT turn) = count(*) AND try_subtract(max(turn), min(turn)) <=> count(*) - 1 AS counts_up"
+    irregular = measure(rows.groupBy("conv_id").agg(F.expr(counts_up)).where("NOT counts_up"))
+    regular, others = set_apart(rows, irregular)
+    return as_messages(regular.withColumn("message_id", F.col("turn").cast("long"))).union(by_sorting(others))
 
 
 def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
@@ -41,14 +71,13 @@ def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     is a root. Messages in or below a cycle have no root and are left out, as are those without an id or conversation.
     Of rows with the same two ids, the least by parent, score, role and text counts.
     """
-    key = ["conv_id", "message_id"]
-    named = messages.dropna(subset=key).withColumn("score", F.expr("nanvl(double(score), NULL)"))
+    return with_texts(best_paths(messages, branches).drop("branch_turns"), messages)
 
-    def least(*columns: str) -> DataFrame:
-        return named.groupBy(*key).agg(F.min(F.struct(*columns)).alias("content")).select(*key, "content.*")
 
+def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
+    """The rows of ``best_branches`` without ``role`` and ``text``, and with the path's length as ``branch_turns``."""
     with workspace(messages.sparkSession) as folder:
-        steps = _paths(materialize(least("parent_id", "score"), folder), folder)
+        steps = _paths(materialize(_least_versions(messages, ["parent_id", "score"]), folder), folder)
 
         # Decimals add up alike in any order, so that equal means stay ties.
         exact = F.col("score").try_cast("decimal(28,9)")
@@ -60,14 +89,34 @@ def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
         ranked = paths.where("rooted").withColumn("branch", F.row_number().over(ranking))
         chosen = materialize(ranked if branches is None else ranked.where(F.col("branch") <= branches), folder)
         columns = ["conv_id", "branch", "branch_score", "depth - height AS turn", "message_id"]
-        turns = materialize(steps.join(chosen, ["conv_id", "leaf"]).selectExpr(*columns))
-    # The texts are read only now, and the one shuffle that makes them distinct also serves the join.
-    return turns.join(least("parent_id", "score", "role", "text"), key).select(*turns.columns, "role", "text")
+        return materialize(steps.join(chosen, ["conv_id", "leaf"]).selectExpr(*columns, "depth + 1 AS branch_turns"))
+
+
+def with_texts(turns: DataFrame, messages: DataFrame) -> DataFrame:
+    """Add each turn's ``role`` and ``text``. The work is spread by message, so a conversation may be of any size."""
+    return turns.join(_least_versions(messages, CONTENT), MESSAGE_KEY).select(*turns.columns, "role", "text")
+
+
+def with_texts_by_conversation(turns: DataFrame, messages: DataFrame) -> DataFrame:
+    """The same for conversations of bounded size. Each ends up in one partition, which saves later steps a shuffle."""
+    versions = _named(messages).select(*MESSAGE_KEY, F.struct(*CONTENT).alias("content"))
+    together = turns.unionByName(versions, allowMissingColumns=True).repartition("conv_id")
+    worded = together.withColumn("content", F.min("content").over(Window.partitionBy(*MESSAGE_KEY)))
+    return worded.where("turn IS NOT NULL").select(*turns.columns, "content.role", "content.text")
+
+
+def _named(messages: DataFrame) -> DataFrame:
+    return messages.dropna(subset=MESSAGE_KEY).withColumn("score", F.expr("nanvl(double(score), NULL)"))
+
+
+def _least_versions(messages: DataFrame, columns: list[str]) -> DataFrame:
+    least = _named(messages).groupBy(*MESSAGE_KEY).agg(F.min(F.struct(*columns)).alias("content"))
+    return least.select(*MESSAGE_KEY, "content.*")
 
 
 def _paths(messages: DataFrame, folder: str) -> DataFrame:
     """For each ``leaf``, itself and its ancestors, with their ``height`` above it, their score and ``is_root``."""
-    key = ["conv_id", "message_id"]
+    key = MESSAGE_KEY
     replies = messages.where("parent_id != message_id").select(*key, "parent_id").toDF("conv_id", "start", "message_id")
     parents = measure(replies.join(messages, key, "left_semi").select(replies.columns), folder)
     leaves = messages.join(parents.rows, key, "left_anti")
