@@ -13,7 +13,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import sorted_distinct, utf8_texts
@@ -48,9 +48,14 @@ def score_documents(docs: DataFrame, train: Column, smoothing: Smoothing = Smoot
         raise ValueError("there must be at least one pass")
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(train, F.lit(False)).alias("train"))
     with workspace(docs.sparkSession) as folder:
-        (size,) = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + DOCUMENT_BYTES)).first()
+        size, largest_repeated = _sizes(rows)
         exchange = CountExchange.among(ceil((size or 1) / BLOCK_BYTES))
-        blocks = rows.withColumn("block", F.expr(f"pmod(xxhash64(doc_id, text), {exchange.parties})")).groupBy("block")
+        block = F.xxhash64("doc_id", "text")
+        if (largest_repeated or 0) > BLOCK_BYTES:
+            # Equal rows would crowd one block. Their places are stored, so that every pass deals them alike.
+            rows = materialize(rows.withColumn("place", F.monotonically_increasing_id()), folder)
+            block = F.xxhash64("place")
+        blocks = rows.withColumn("block", F.pmod(block, F.lit(exchange.parties))).groupBy("block")
 
         answers = []
         for chosen in np.array_split(np.arange(exchange.fan_out), min(passes, exchange.fan_out)):
@@ -63,6 +68,13 @@ def score_documents(docs: DataFrame, train: Column, smoothing: Smoothing = Smoot
         return materialize(blocks.cogroup(answered.groupBy("asker")).applyInArrow(score, SCORE_COLUMNS))
 
 
+def _sizes(rows: DataFrame) -> Row:
+    """The bytes of all rows, and the most that several rows with one id have. Each is null without such rows."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + DOCUMENT_BYTES
+    by_id = rows.groupBy("doc_id").agg(F.sum(size).alias("size"), F.count("*").alias("versions"))
+    return by_id.selectExpr("sum(size)", "max(size) FILTER (WHERE versions > 1)").first()
+
+
 def _asker(exchange: CountExchange, chosen: range, order: int) -> Callable[[tuple, pa.Table], pa.Table]:
     """What a block hands in: its n-grams in the chosen ranges, and how often it has them for training."""
 
