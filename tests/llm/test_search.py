@@ -91,6 +91,17 @@ def test_sparse_search_equals_brute_force(frame, monkeypatch):
     assert_same_rows(found, ranked(range(-20, 200, 5), vectors, 10, dot))
 
 
+def test_the_rows_of_one_id_each_take_a_rank_across_shards(frame, monkeypatch):
+    monkeypatch.setattr(exact_search, "SHARD_POSTINGS", 320)
+    monkeypatch.setattr(multi_index, "SHARD_COMPONENTS", 10 * multi_index.CELL_ENTRIES)
+    rows = frame(DENSE, [(0, [1.0, 0.0]), *[(1, [2.0, 0.0])] * 2, *[(1, [0.0, 1.0])] * 60])
+    asking, sparse = rows.where("vec_id = 0"), quantized(rows, 1)
+    exact = top_inner_products(sparse.where("vec_id = 0"), sparse, k=4)
+    assert_same_rows(exact, [(0, 1, 1, 2), (0, 2, 1, 2), (0, 3, 1, 0), (0, 4, 1, 0)])
+    nearest = MultiIndex.build(rows).search(asking, 4, candidates=None)
+    assert_same_rows(nearest, [(0, 1, 1, 1.0), (0, 2, 1, 1.0), (0, 3, 1, 0.0), (0, 4, 1, 0.0)])
+
+
 def test_quantising_rounds_down_and_keeps_zero_vectors(frame):
     dense = [(1, [0.5, -0.0001]), (2, [0.0, 0.0]), (3, [1.0, 1.0, 1.0]), (3, [1.0, 1.0, 1.0]), (4, [])]
     rows = quantized(frame(DENSE, [*dense, *enumerate(UNUSABLE, start=10)]), 1024)

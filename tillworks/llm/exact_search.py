@@ -64,7 +64,8 @@ def top_inner_products(queries: DataFrame, rows: DataFrame, k: int = 10, skip_ow
 
     every_shard = F.expr(f"explode(sequence(0L, {shards - 1}))")
     everywhere = queries.withColumnRenamed("vec_id", "query_id").withColumn("shard", every_shard)
-    sharded = rows.withColumn("shard", F.expr(f"pmod(xxhash64(vec_id), {shards})"))
+    # The weights and the input partition also spread the rows of one id.
+    sharded = rows.withColumn("shard", F.expr(f"pmod(xxhash64(vec_id, weights, spark_partition_id()), {shards})"))
     return search_tiles(everywhere, sharded, _parts(queries, BLOCK_POSTINGS), search, "long", k)
 
 

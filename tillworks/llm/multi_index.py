@@ -133,7 +133,9 @@ class MultiIndex:
         asking = measure(_usable(queries).distinct().toDF("query_id", "embedding"))
         spread = asking.rows.repartition(ceil(max(asking.row_count, 1) / (4 * ROUTED_AT_ONCE)))
         routed = spread.mapInArrow(route, "query_id long, embedding array<double>, shard long, cells array<int>")
-        sharded = self.entries.withColumn("shard", shard("cell", F.xxhash64("vec_id")))
+        # The vector and the input partition also spread the entries of one id.
+        draw = F.xxhash64("vec_id", "embedding", F.spark_partition_id())
+        sharded = self.entries.withColumn("shard", shard("cell", draw))
         blocks = ceil(max(asking.row_count, 1) * max(dimensions, CELL_ENTRIES) / BLOCK_COMPONENTS)
         return search_tiles(routed, sharded, blocks, rerank, "double", k)
 
