@@ -18,7 +18,8 @@ MESSAGES = "conv_id long, message_id long, parent_id long, role string, text str
 TURNS = "conv_id long, turn long, role string, text string"
 
 
-def test_the_best_paths_equal_those_of_walking_each_tree(frame):
+@pytest.mark.parametrize("branches", [3, None])
+def test_the_best_paths_equal_those_of_walking_each_tree(frame, branches):
     draw, rows, expected = random.Random(1), [], []
     for conv_id in range(12):
         parents = {node: draw.randrange(max(0, node - 4), node) if node else None for node in range(1 + 3 * conv_id)}
@@ -29,9 +30,10 @@ def test_the_best_paths_equal_those_of_walking_each_tree(frame):
             while parents[path[0]] is not None:
                 path.insert(0, parents[path[0]])
         paths.sort(key=lambda path: (-sum(map(scores.get, path)) / len(path), -len(path), path[-1]))
-        for branch, path in enumerate(paths[:3], start=1):
+        for branch, path in enumerate(paths[:branches], start=1):
             expected += [(conv_id, branch, turn, f"m{node}") for turn, node in enumerate(path)]
-    assert_same_rows(best_branches(frame(MESSAGES, rows), 3).select("conv_id", "branch", "turn", "text"), expected)
+    chosen = best_branches(frame(MESSAGES, rows), branches)
+    assert_same_rows(chosen.select("conv_id", "branch", "turn", "text"), expected)
 
 
 def test_a_branch_is_formatted_with_its_loss_spans_whatever_else_the_table_holds(frame):

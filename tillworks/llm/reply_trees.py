@@ -16,6 +16,7 @@ from pyspark.sql.types import IntegralType
 from tillworks.llm.numbering import numbered
 from tillworks.llm.stages import workspace
 from tillworks.operators.lookup import fits_broadcast
+from tillworks.operators.running import running_sums
 from tillworks.scratch import Measured, materialize, measure
 
 MESSAGE_KEY = ["conv_id", "message_id"]
@@ -85,9 +86,7 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
         paths = steps.groupBy("conv_id", "leaf").agg(
             mean.alias("branch_score"), F.max("height").alias("depth"), F.bool_or("is_root").alias("rooted")
         )
-        ranking = Window.partitionBy("conv_id").orderBy(F.desc_nulls_last("branch_score"), F.desc("depth"), "leaf")
-        ranked = paths.where("rooted").withColumn("branch", F.row_number().over(ranking))
-        chosen = materialize(ranked if branches is None else ranked.where(F.col("branch") <= branches), folder)
+        chosen = materialize(_ranked(paths.where("rooted"), branches), folder)
         columns = ["conv_id", "branch", "branch_score", "depth - height AS turn", "message_id"]
         return materialize(steps.join(chosen, ["conv_id", "leaf"]).selectExpr(*columns, "depth + 1 AS branch_turns"))
 
@@ -105,6 +104,19 @@ def with_texts_by_conversation(turns: DataFrame, messages: DataFrame) -> DataFra
     return worded.where("turn IS NOT NULL").select(*turns.columns, "content.role", "content.text")
 
 
+def _ranked(paths: DataFrame, branches: int | None) -> DataFrame:
+    """The best paths with their rank as ``branch``. The leaves of a large tree do not meet in one task."""
+    order = [F.desc_nulls_last("branch_score"), F.desc("depth"), F.col("leaf")]
+    # Up to this limit, Spark chooses each task's best rows before it shuffles them.
+    preselected = int(paths.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    if branches is not None and branches <= preselected:
+        ranked = paths.withColumn("branch", F.row_number().over(Window.partitionBy("conv_id").orderBy(*order)))
+    else:
+        counted = running_sums(paths, order, per=["conv_id"], branch=F.lit(1))
+        ranked = counted.select(*paths.columns, F.col("branch").cast("int"))
+    return ranked if branches is None else ranked.where(F.col("branch") <= branches)
+
+
 def _named(messages: DataFrame) -> DataFrame:
     return messages.dropna(subset=MESSAGE_KEY).withColumn("score", F.expr("nanvl(double(score), NULL)"))
 
