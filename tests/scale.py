@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 @contextmanager
@@ -37,3 +39,30 @@ def large_input_paths(spark: SparkSession) -> Iterator[None]:
         patch.setattr("tillworks.operators.similarity.CANDIDATES_PER_ROW", 3)
         patch.setattr("tillworks.operators.repeats.REPEATS_PER_RUN", 7)
         yield
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Compute rows, and return the steps that ran with their row counts."""
+    rows.toArrow()
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Gather the ``final_plan`` of everything that the block writes."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        write(writer, *arguments, **options)
+        plans.append(final_plan(writer._df))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", note)
+        yield plans
+
+
+def rows_moved(plans: list[str], by: str = "Shuffle") -> list[float]:
+    """The number of rows in each ``Shuffle`` or ``Broadcast`` of some plans."""
+    return [float(rows) for rows in re.findall(rf"{by}QueryStage .*rowCount=([\d.E+]+)", "".join(plans))]
