@@ -78,3 +78,8 @@ def test_a_renamed_customer_moves_only_their_own_lines(spark, warehouse, frame,
     assert shuffles_of_all_lines(plans) == 0
     counted = warehouse.read(RUNNING_PROFIT).select("customer_name", "line_count")
     assert_same_rows(counted, [("Ann Oak", 100), ("unknown", LINES - 100)])
+
+
+@pytest.mark.parametrize("name", ["stream_enrich_orders", "silver_orders_late_refresh"])
+def test_appended_lines_are_shuffled_once(spark, shop, name):
+    assert_lines_shuffled(spark, shop, name, times=1)
