@@ -83,3 +83,7 @@ def test_a_renamed_customer_moves_only_their_own_lines(spark, warehouse, frame,
 @pytest.mark.parametrize("name", ["stream_enrich_orders", "silver_orders_late_refresh"])
 def test_appended_lines_are_shuffled_once(spark, shop, name):
     assert_lines_shuffled(spark, shop, name, times=1)
+
+
+def test_erasing_does_not_shuffle_the_stored_lines_again(spark, shop):
+    assert_lines_shuffled(spark, shop, "erase_inactive_customers", times=1)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -14,6 +15,7 @@ from tillworks.jobs.gold import build_gold
 from tillworks.jobs.outcomes import Outcome, attempt, attempt_all, require_success
 from tillworks.jobs.silver import backfill_silver
 from tillworks.operators.lookup import lookup
+from tillworks.operators.sieve import Sieve
 from tillworks.plans.orders import type_order_lines
 from tillworks.scratch import Measured, measure
 from tillworks.session import side_by_side
@@ -45,7 +47,9 @@ def erase_customers(warehouse: Warehouse, customers: DataFrame) -> list[Outcome]
     left, the table's outcome is a ``CopiesRemainError`` that names them for the retention job.
     """
     due = measure(customers.selectExpr("customer_id", "true AS is_due").distinct())
-    erased = attempt_all(warehouse.spark, {table: partial(_erase, warehouse, table, due) for table in PERSONAL_TABLES})
+    sieve = Sieve.of(replace(due, rows=due.rows.select("customer_id")))
+    steps = {table: partial(_erase, warehouse, table, due, sieve) for table in PERSONAL_TABLES}
+    erased = attempt_all(warehouse.spark, steps)
     gold = build_gold(warehouse) if erased[-1].succeeded else Outcome.skipped(GOLD_PROFIT)
     return [
         attempt(outcome.table, partial(_drop_copies, warehouse, outcome.table)) if outcome.succeeded else outcome
@@ -67,13 +71,18 @@ def erase_inactive_customers(spark: SparkSession, data_dir: str, cutoff: datetim
     return warehouse.read(GOLD_PROFIT)
 
 
-def _erase(warehouse: Warehouse, table: Table, due: Measured) -> None:
+def _erase(warehouse: Warehouse, table: Table, due: Measured, sieve: Sieve) -> None:
+    """Rewrite a table. Only rows that may be due are shuffled; the others are read partition by partition anyway."""
     erased = {
         column: F.when(F.col("is_due"), F.lit(value)).otherwise(F.col(column))
         for column, value in ERASED_VALUES.items()
         if column in table.fields
     }
-    warehouse.replace(table, lookup(warehouse.read(table), customer_id=due).withColumns(erased))
+    doubtful, clear = sieve.split(warehouse.read(table))
+    settled = lookup(doubtful, customer_id=due).withColumns(erased).drop("is_due")
+    if table.many_partitions:
+        settled = settled.hint("rebalance", table.partition_by)
+    warehouse.replace(table, clear.unionByName(settled), clustered=True)
 
 
 def _drop_copies(warehouse: Warehouse, table: Table) -> None:
