@@ -87,3 +87,7 @@ def test_appended_lines_are_shuffled_once(spark, shop, name):
 
 def test_erasing_does_not_shuffle_the_stored_lines_again(spark, shop):
     assert_lines_shuffled(spark, shop, "erase_inactive_customers", times=1)
+
+
+def test_running_gold_shuffles_its_lines_once(spark, shop):
+    assert_lines_shuffled(spark, shop, "gold_incremental_refresh", times=1)
