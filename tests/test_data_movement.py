@@ -91,3 +91,16 @@ def test_erasing_does_not_shuffle_the_stored_lines_again(spark, shop):
 
 def test_running_gold_shuffles_its_lines_once(spark, shop):
     assert_lines_shuffled(spark, shop, "gold_incremental_refresh", times=1)
+
+
+def test_recommending_shuffles_its_candidates_once_and_treats_heavy_buyers_alike(spark, archive, monkeypatch):
+    monkeypatch.setattr("tillworks.models.recommendations.NICHE_ITERATIONS", 1)
+    bought = [(customer, (7 * customer + n) % 200) for customer in range(60) for n in range(15 + customer % 11)]
+    lines = [{"customer_id": f"C{c}", "product_id": f"P{p}", "order_date": "1/1/2024"} for c, p in bought]
+    data_dir = archive(raw_orders=lines)
+    recommended = QUERIES["product_recommendations"](spark, data_dir)
+    assert sum(rows > len(bought) for rows in rows_moved([final_plan(recommended)])) == 1
+
+    monkeypatch.setattr("tillworks.models.recommendations.PURCHASES_PER_TASK", 20)
+    monkeypatch.setattr("tillworks.operators.communities.LINKS_PER_TASK", 6)
+    assert_same_rows(QUERIES["product_recommendations"](spark, data_dir), recommended)

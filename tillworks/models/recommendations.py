@@ -17,6 +17,7 @@ from tillworks.operators.communities import item_communities
 from tillworks.operators.lookup import lookup
 from tillworks.operators.repeats import repeat_rows
 from tillworks.operators.running import running_sums
+from tillworks.operators.sieve import Sieve
 from tillworks.plans.orders import dated_only, type_order_lines
 from tillworks.scratch import materialize, measure
 
@@ -25,7 +26,13 @@ NICHE_ITERATIONS = 3
 
 WHOLE_CATALOGUE = "all"
 BOTH_LISTS = f"explode(array(string(niche), '{WHOLE_CATALOGUE}')) AS list"
-PLACE_IN_LIST = "list || ' ' || rank AS place"
+
+# A list is looked up in pages of so many products.
+PAGE_SIZE = 16
+PLACE_IN_LIST = "list || ' ' || page AS place"
+
+# The candidates of a customer with at most so many purchases go to one task, in one shuffle.
+PURCHASES_PER_TASK = 50_000
 
 
 def recommend(lines: DataFrame, count: int) -> DataFrame:
@@ -39,26 +46,24 @@ def recommend(lines: DataFrame, count: int) -> DataFrame:
     purchases = materialize(lines.select("customer_id", "product_id").dropna().distinct())
     communities = item_communities(purchases, NICHE_ITERATIONS)
     niches = replace(communities, rows=communities.rows.toDF("product_id", "purchasers", "niche"))
-    interests = (
+    interests = materialize(
         lookup(purchases, product_id=niches)
         .selectExpr("customer_id", BOTH_LISTS)
         .groupBy("customer_id", "list")
         .agg(F.expr(f"count(*) - int(list != '{WHOLE_CATALOGUE}') AS interest"), F.expr(f"count(*) + {count} AS depth"))
         .where("interest > 0")
     )
-    places = repeat_rows(interests, times="depth", numbered_as="rank").selectExpr("*", PLACE_IN_LIST)
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    return (
+    paged = interests.withColumn("pages", F.ceil(F.col("depth") / PAGE_SIZE))
+    places = repeat_rows(paged, times="pages", numbered_as="page").selectExpr("*", PLACE_IN_LIST)
+    scored = (
         lookup(places, place=measure(_best_sellers(niches.rows)))
-        .where("product_id IS NOT NULL")
-        .selectExpr("customer_id", "product_id", "interest * share AS score", "false AS bought")
-        .union(purchases.selectExpr("customer_id", "product_id", "NULL", "true"))
-        .groupBy("customer_id", "product_id")
-        .agg(F.max("score").alias("score"), F.bool_or("bought").alias("bought"))
-        .where("NOT bought")
-        .select("customer_id", F.row_number().over(best_first).alias("position"), "product_id")
-        .where(F.col("position") <= count)
+        .selectExpr("*", f"posexplode(slice(products, 1, int(least(depth - (page - 1) * {PAGE_SIZE}, {PAGE_SIZE}))))")
+        .selectExpr("customer_id", "col AS product_id", "interest * shares[pos] AS score")
+        .union(purchases.selectExpr("customer_id", "product_id", "NULL"))
     )
+    heavy_buyers = measure(interests.where(F.col("interest") > PURCHASES_PER_TASK).select("customer_id"))
+    heavy, light = Sieve.of(heavy_buyers).split(scored)
+    return _best_unbought(light.repartition("customer_id"), count).union(_best_unbought(heavy, count))
 
 
 def product_recommendations(
@@ -68,8 +73,20 @@ def product_recommendations(
     return recommend(dated_only(type_order_lines(spark, data_dir)).where(F.col("order_date") < cutoff), count)
 
 
+def _best_unbought(scored: DataFrame, count: int) -> DataFrame:
+    """Each customer's products with the highest scores. A row without a score marks a product as bought."""
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    return (
+        scored.groupBy("customer_id", "product_id")
+        .agg(F.max("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("bought"))
+        .where("NOT bought")
+        .select("customer_id", F.row_number().over(best_first).alias("position"), "product_id")
+        .where(F.col("position") <= count)
+    )
+
+
 def _best_sellers(products: DataFrame) -> DataFrame:
-    """The product at each ``place`` of each list, with its ``share`` of the list's purchases."""
+    """The ``products`` on the page at each ``place`` of each list, with their ``shares`` of the list's purchases."""
     ranked = running_sums(
         products.selectExpr("product_id", "purchasers", BOTH_LISTS),
         [F.desc("purchasers"), F.asc("product_id")],
@@ -77,4 +94,8 @@ def _best_sellers(products: DataFrame) -> DataFrame:
         rank=F.lit(1),
         purchases=F.col("purchasers"),
     )
-    return ranked.selectExpr(PLACE_IN_LIST, "product_id", "purchasers / purchases_total AS share")
+    return (
+        ranked.groupBy("list", F.ceil(F.col("rank") / PAGE_SIZE).alias("page"))
+        .agg(F.expr("sort_array(collect_list(struct(rank, product_id, purchasers / purchases_total AS share))) AS top"))
+        .selectExpr(PLACE_IN_LIST, "top.product_id AS products", "top.share AS shares")
+    )

@@ -19,36 +19,48 @@ from tillworks.session import side_by_side
 # A community's votes count only if they are this many times what chance would give it. More gives smaller ones.
 RESOLUTION = 3
 
+# The votes for a node with at most so many links go to one task, in one shuffle.
+LINKS_PER_TASK = 50_000
+
 
 def item_communities(pairs: DataFrame, iterations: int) -> Measured:
     """From two stored columns of distinct ``(holder, item)``, each ``item`` with its ``degree`` and ``community``."""
     pairs = pairs.toDF("holder", "item")
-    holders, items = side_by_side(
-        pairs.sparkSession,
-        lambda: measure(pairs.groupBy("holder").agg(F.count("*").alias("holder_degree"))),
-        lambda: measure(pairs.groupBy("item").agg(F.count("*").alias("degree"), F.xxhash64("item").alias("community"))),
+    all_holders, all_items = side_by_side(
+        pairs.sparkSession, lambda: _nodes(pairs, "holder"), lambda: _nodes(pairs, "item")
     )
-    with_degrees = lookup(pairs, holder=holders, item=items).withColumnRenamed("degree", "item_degree")
-    links = measure(with_degrees.drop("community"))
+    links = measure(lookup(pairs, holder=all_holders, item=all_items).drop("holder", "item"))
+    alone = all_items.rows.selectExpr("item", "item_number", "item_degree AS degree", "xxhash64(item) AS community")
+    items = measure(alone)
     for _ in range(iterations):
-        holders = _follow(links, chooser="holder", voter="item", voters=items)
-        items = _follow(links, chooser="item", voter="holder", voters=holders)
-    return items
+        holders = _follow(links, all_holders, chooser="holder", voter="item", voters=items)
+        items = _follow(links, all_items, chooser="item", voter="holder", voters=holders)
+    return replace(items, rows=items.rows.select("item", "degree", "community"))
+
+
+def _nodes(pairs: DataFrame, kind: str) -> Measured:
+    """The nodes of one kind with their degree and a number, which stands for them wherever the links are shuffled."""
+    counted = pairs.groupBy(kind).agg(F.count("*").alias(f"{kind}_degree"))
+    return measure(counted.withColumn(f"{kind}_number", F.monotonically_increasing_id()))
 
 
-def _follow(links: Measured, chooser: str, voter: str, voters: Measured) -> Measured:
+def _follow(links: Measured, nodes: Measured, chooser: str, voter: str, voters: Measured) -> Measured:
     """Each node of one kind joins the community with the most votes that count, or without any stays alone."""
     sizes = voters.rows.groupBy("community").agg(F.sum("degree").alias("community_links"))
     # Both have at most the rows and the width of the voters, so the voters' measured size bounds them.
-    ballots = replace(voters, rows=lookup(voters.rows, community=replace(voters, rows=sizes)).drop("degree"))
+    ballots = replace(voters, rows=lookup(voters.rows, community=replace(voters, rows=sizes)).drop("degree", voter))
     by_chance = f"degree * (community_links / {links.row_count})"
     votes = F.expr(f"if(count > rint({RESOLUTION} * {by_chance}), count, 0)")
     # Ties go to the higher label everywhere, so that nodes with the same neighbours come to agree at all.
     best = F.max_by("community", votes + F.expr("community / pow(2, 64)"))
-    return measure(
-        lookup(links.rows, **{voter: ballots})
-        .groupBy(chooser, F.col(f"{chooser}_degree").alias("degree"), "community", "community_links")
-        .count()
-        .groupBy(chooser, "degree")
-        .agg(F.when(F.max(votes) > 0, best).otherwise(F.xxhash64(chooser)).alias("community"))
-    )
+    number, degree = f"{chooser}_number", F.col(f"{chooser}_degree").alias("degree")
+
+    def choose(cast: DataFrame) -> DataFrame:
+        counted = cast.groupBy(number, "degree", "community", "community_links").count()
+        return counted.groupBy(number).agg(F.when(F.max(votes) > 0, best).alias("community"))
+
+    cast = lookup(links.rows, **{f"{voter}_number": ballots}).select(number, degree, "community", "community_links")
+    crowded = F.col("degree") > LINKS_PER_TASK
+    chosen = choose(cast.where(~crowded).repartition(number)).union(choose(cast.where(crowded)))
+    community = F.coalesce("community", F.xxhash64(chooser)).alias("community")
+    return measure(nodes.rows.join(chosen.hint("merge"), number).select(chooser, number, degree, community))
