@@ -104,3 +104,7 @@ def test_recommending_shuffles_its_candidates_once_and_treats_heavy_buyers_alike
     monkeypatch.setattr("tillworks.models.recommendations.PURCHASES_PER_TASK", 20)
     monkeypatch.setattr("tillworks.operators.communities.LINKS_PER_TASK", 6)
     assert_same_rows(QUERIES["product_recommendations"](spark, data_dir), recommended)
+
+
+def test_the_ledger_shuffles_only_the_ids_of_lines_without_a_rival(spark, shop):
+    assert_lines_shuffled(spark, shop, "order_lines_upsert", times=0)
