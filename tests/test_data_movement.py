@@ -108,3 +108,16 @@ def test_recommending_shuffles_its_candidates_once_and_treats_heavy_buyers_alike
 
 def test_the_ledger_shuffles_only_the_ids_of_lines_without_a_rival(spark, shop):
     assert_lines_shuffled(spark, shop, "order_lines_upsert", times=0)
+
+
+def test_the_profile_takes_more_tasks_for_more_cells(spark, shop, monkeypatch):
+    def explained(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    plans, settings = [], spark.conf.getAll
+    monkeypatch.setattr("tillworks.quality.profiles.CELLS_PER_TASK", 1000)
+    monkeypatch.setattr("tillworks.quality.profiles.materialize", explained)
+    profile = QUERIES["bronze_column_profile"](spark, shop)
+    assert ", 23), ENSURE_REQUIREMENTS" in plans[0] and spark.conf.getAll == settings
+    assert_as_specified(profile, "bronze_column_profile", shop)
