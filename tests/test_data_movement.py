@@ -121,3 +121,19 @@ def test_the_profile_takes_more_tasks_for_more_cells(spark, shop, monkeypatch):
     profile = QUERIES["bronze_column_profile"](spark, shop)
     assert ", 23), ENSURE_REQUIREMENTS" in plans[0] and spark.conf.getAll == settings
     assert_as_specified(profile, "bronze_column_profile", shop)
+
+
+def test_further_steps_of_page_rank_broadcast_no_products(spark, shop):
+    def rows_broadcast(iterations: int) -> float:
+        with written_plans() as plans:
+            QUERIES["product_copurchase_rank"](spark, shop, iterations)
+        return sum(rows_moved(plans, by="Broadcast"))
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "0")
+    assert rows_broadcast(2) == rows_broadcast(1) > 0
+
+
+def test_page_rank_is_the_same_with_partners_in_several_rows(spark, shop, monkeypatch):
+    monkeypatch.setattr("tillworks.operators.baskets.PARTNERS_PER_ROW", 50)
+    ranked = QUERIES["product_copurchase_rank"](spark, shop, 1)
+    assert_same_rows(ranked, [(f"P{n}", 2, 1.0) for n in range(5)])

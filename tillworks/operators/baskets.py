@@ -12,12 +12,16 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.operators.lookup import lane_join, lookup, pairing_lanes
+from tillworks.operators.lookup import lane_join, lookup, pairing_lanes, shuffled_lookup
+from tillworks.operators.sieve import Sieve
 from tillworks.scratch import Iteration, Measured, materialize, measure, measure_stored
 from tillworks.session import side_by_side
 
 SMALL_BASKET_ROWS = 32
 
+# An item's partners are listed in rows of about this many.
+PARTNERS_PER_ROW = 20_000
+
 
 @dataclass(frozen=True)
 class Baskets:
@@ -157,9 +161,14 @@ def partner_counts(baskets: Baskets) -> DataFrame:
     )
     places = {"place": _place("largest", "word"), "model_place": _place("model", "word")}
     reached = measure_stored(united.select(places["model_place"], "bits").toDF("model_place", "reached"))
+    # Only the partners that may be met in a large basket too are looked up, so as not to count them twice.
+    modelled, _ = _sieve(models, "item").split(in_small)
+    by_largest, others = _sieve(counted, "place").split(lookup(modelled, item=models).withColumns(places))
+    by_model, _ = _sieve(reached, "model_place").split(others)
     return (
-        lookup(lookup(in_small, item=models).withColumns(places), place=counted, model_place=reached)
-        .selectExpr("item", "bit_count(bits & ~coalesce(counted, 0) & ~coalesce(reached, 0)) AS partners")
+        lookup(materialize(by_largest.union(by_model)), place=counted, model_place=reached)
+        .selectExpr("item", "-bit_count(bits & (coalesce(counted, 0) | coalesce(reached, 0))) AS partners")
+        .union(in_small.selectExpr("item", "bit_count(bits)"))
         .union(lookup(models.rows, model=measure(beyond_largest)).selectExpr("item", "size - 1 + coalesce(beyond, 0)"))
         .groupBy("item")
         .agg(F.sum("partners").alias("partners"))
@@ -167,6 +176,10 @@ def partner_counts(baskets: Baskets) -> DataFrame:
     )
 
 
+def _sieve(rows: Measured, key: str) -> Sieve:
+    return Sieve.of(replace(rows, rows=rows.rows.select(key)))
+
+
 def _models(baskets: Baskets) -> Measured:
     """For each ``item`` in a large basket: the ``largest``, its ``size``, and the least item in the very same ones."""
     # A set of baskets is known by two independent 64-bit digests that do not depend on the order.
@@ -186,24 +199,46 @@ def page_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
 
     An item's ``share`` is its score per unit of weight. In a small basket it hands that to each other member. In a
     large one the shares are added up, and each member receives the total less its own, so no link is formed.
+    The steps work on the items' numbers, and the shares never leave the executors.
     """
-    small_partners = baskets.small_partners()
     linked = baskets.items.rows.where("weight > 0")
-    shares = replace(baskets.items, rows=linked.selectExpr("item", "weight", "1 / weight AS share"))
+    lanes = f"ceil(weight / {PARTNERS_PER_ROW})"
+    lists = _partner_lists(baskets, measure(linked.selectExpr("item", f"{lanes} AS lanes").where("lanes > 1")))
+    large = materialize(lookup(baskets.large, item=baskets.items).select("basket", "number"))
+    shares = replace(baskets.items, rows=linked.selectExpr("number", "weight", "1 / weight AS share"))
     iteration = Iteration(linked.sparkSession)
     for _ in range(iterations):
-        totals = lookup(baskets.large, item=shares).groupBy("basket").agg(F.sum("share").alias("total"))
-        in_large = lookup(baskets.large, item=shares, basket=replace(baskets.large_sizes, rows=totals))
+        offered = shares.rows.selectExpr("number", "share", f"explode(sequence(0L, {lanes} - 1)) AS lane")
+        in_small = lists.join(offered.hint("merge"), ["number", "lane"])
+        members = shuffled_lookup(large, "number", shares)
+        totals = members.groupBy("basket").agg(F.sum("share").alias("total"))
+        in_large = lookup(members, basket=replace(baskets.large_sizes, rows=totals))
         shares = iteration.measure(
-            linked.selectExpr("item", "weight", "0D AS received")
-            .union(lookup(small_partners, item=shares).selectExpr("explode(others)", "0", "share"))
-            .union(in_large.selectExpr("item", "0", "total - share"))
-            .groupBy("item")
+            linked.selectExpr("number", "weight", "0D AS received")
+            .union(in_small.selectExpr("explode(others)", "0", "share"))
+            .union(in_large.selectExpr("number", "0", "total - share"))
+            .groupBy("number")
             .agg(F.max("weight").alias("weight"), (1 - damping + damping * F.sum("received")).alias("score"))
             .where("weight > 0")
-            .selectExpr("item", "weight", "score / weight AS share")
+            .selectExpr("number", "weight", "score / weight AS share")
         )
-    return shares.rows.selectExpr("item", "share * weight AS score")
+    return shares.rows.join(linked.select("number", "item"), "number").selectExpr("item", "share * weight AS score")
+
+
+def _partner_lists(baskets: Baskets, split: Measured) -> DataFrame:
+    """``(number, lane, others)``: the numbers of an item's partners, once for each small basket that they share.
+
+    ``split`` has the ``lanes`` of the items that need more than one row.
+    """
+    numbered = lookup(baskets.small_partners(), item=baskets.items)
+    return materialize(
+        lookup(numbered.selectExpr("explode(others) AS item", "number AS other"), item=split)
+        .withColumn("lane", F.expr("pmod(xxhash64(other, spark_partition_id()), coalesce(lanes, 1))"))
+        .groupBy("item", "lane")
+        .agg(F.sort_array(F.collect_list("other")).alias("others"))
+        .join(baskets.items.rows.select("item", "number"), "item")
+        .drop("item")
+    )
 
 
 def _place(basket: str, part: str) -> Column:
