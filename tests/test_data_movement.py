@@ -137,3 +137,7 @@ def test_page_rank_is_the_same_with_partners_in_several_rows(spark, shop, monkey
     monkeypatch.setattr("tillworks.operators.baskets.PARTNERS_PER_ROW", 50)
     ranked = QUERIES["product_copurchase_rank"](spark, shop, 1)
     assert_same_rows(ranked, [(f"P{n}", 2, 1.0) for n in range(5)])
+
+
+def test_building_silver_shuffles_the_lines_once(spark, shop):
+    assert_lines_shuffled(spark, shop, "build_silver_layer", times=1)
