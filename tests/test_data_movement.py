@@ -141,3 +141,10 @@ def test_page_rank_is_the_same_with_partners_in_several_rows(spark, shop, monkey
 
 def test_building_silver_shuffles_the_lines_once(spark, shop):
     assert_lines_shuffled(spark, shop, "build_silver_layer", times=1)
+
+
+def test_silver_orders_are_shuffled_once(spark, shop):
+    with written_plans() as plans:
+        stored = QUERIES["silver_orders_information"](spark, shop)
+    assert shuffles_of_all_lines(plans) == 1
+    assert_same_rows(stored.groupBy("product_category", "customer_name").count(), [("Tools", "Ann Lee", LINES + 1)])
