@@ -148,3 +148,7 @@ def test_silver_orders_are_shuffled_once(spark, shop):
         stored = QUERIES["silver_orders_information"](spark, shop)
     assert shuffles_of_all_lines(plans) == 1
     assert_same_rows(stored.groupBy("product_category", "customer_name").count(), [("Tools", "Ann Lee", LINES + 1)])
+
+
+def test_gold_from_the_archive_shuffles_the_lines_once(spark, shop):
+    assert_lines_shuffled(spark, shop, "gold_profit_agg", times=1)
