@@ -7,6 +7,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.plainly import components_of, edited, near_groups, prose
+from tests.scale import final_plan, rows_moved
 from tillworks.llm import near_duplicates
 from tillworks.llm.minhash import MinHash
 from tillworks.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -94,3 +95,11 @@ def test_stars_find_the_components_of_chains_hubs_and_random_links(frame):
 def test_senseless_settings_are_refused():
     with pytest.raises(ValueError):
         MinHash(percent=0)
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_dropping_copies_does_not_shuffle_the_other_documents(spark):
+    docs = spark.range(500).selectExpr("id AS doc_id", "'word' || id % 490 AS text")
+    kept = drop_near_duplicates(docs)
+    assert sum(rows_moved([final_plan(kept)])) < 100
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(490))
