@@ -152,3 +152,24 @@ def test_silver_orders_are_shuffled_once(spark, shop):
 
 def test_gold_from_the_archive_shuffles_the_lines_once(spark, shop):
     assert_lines_shuffled(spark, shop, "gold_profit_agg", times=1)
+
+
+def test_a_dimension_goes_straight_to_facts_clustered_by_its_key(spark, frame, monkeypatch):
+    monkeypatch.setattr("tillworks.operators.lookup.CLUSTER_ROWS", 200)
+    facts = spark.range(LINES).selectExpr("id", "if(id % 2 = 0, 7, nullif(id % 97, 0)) AS key")
+    dimension = frame("key bigint, label string", [(7, "a"), (7, "b"), (10, "c"), (200, "unused"), (None, "never")])
+    found = clustered_lookup(facts, "key", "id", key=measure(dimension))
+    assert len(rows_moved([final_plan(found)])) == 2
+    assert_same_rows(found, facts.join(dimension, "key", "left").select(found.columns))
+    assert found.rdd.glom().map(len).max() < LINES / 3
+
+
+def test_whole_lines_bring_a_customer_to_one_task_whatever_their_dates(spark, frame):
+    lines = spark.range(LINES).selectExpr(
+        "id AS row_id", "string(id % 20) AS customer_id", "'P' AS product_id", "date_from_unix_date(id) AS order_date"
+    )
+    products = frame("product_id string, category string", [("P", "Tools")])
+    customers = frame("customer_id string, customer_name string", [(str(n), "Ann Lee") for n in range(20)])
+    enriched = Dimensions.of(products, customers).enrich_whole(lines)
+    assert enriched.selectExpr("customer_id", "spark_partition_id()").distinct().count() == 20
+    assert_same_rows(enriched.groupBy("product_category", "customer_name").count(), [("Tools", "Ann Lee", LINES)])

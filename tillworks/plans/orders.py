@@ -66,9 +66,15 @@ class Dimensions:
         return enriched.fillna(UNKNOWN, enriched.columns[len(lines.columns) :])
 
     def enrich_whole(self, lines: DataFrame) -> DataFrame:
-        """The same rows, for lines that keep all their columns and so should be shuffled once at most."""
-        small = fits_broadcast(self.products) and fits_broadcast(self.customers)
-        return self.enrich(lines) if small else self.enrich_by_date(lines)
+        """The same rows, for lines that keep all their columns and so should be shuffled once at most.
+
+        They go to their customer, whose attributes are the costlier ones to send to many tasks.
+        """
+        if fits_broadcast(self.products) and fits_broadcast(self.customers):
+            return self.enrich(lines)
+        dimensions = {"product_id": self.products, "customer_id": self.customers}
+        enriched = clustered_lookup(lines, "customer_id", "row_id", **dimensions)
+        return enriched.fillna(UNKNOWN, enriched.columns[len(lines.columns) :])
 
 
 def categorize_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
