@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.comparing import assert_as_specified, assert_same_rows
 from tests.scale import final_plan, rows_moved, written_plans
 from tillworks.functions.dates import utc
+from tillworks.jobs.order_ledger import possibly_repeated
 from tillworks.jobs.running_gold import RUNNING_PROFIT, refresh_running_gold, regroup_running_gold
 from tillworks.operators.lookup import clustered_lookup
 from tillworks.operators.sieve import without_keys
@@ -173,3 +175,29 @@ def test_whole_lines_bring_a_customer_to_one_task_whatever_their_dates(spark, fr
     enriched = Dimensions.of(products, customers).enrich_whole(lines)
     assert enriched.selectExpr("customer_id", "spark_partition_id()").distinct().count() == 20
     assert_same_rows(enriched.groupBy("product_category", "customer_name").count(), [("Tools", "Ann Lee", LINES)])
+
+
+def test_the_ledger_counts_neighbouring_ids_in_one_row(spark, shop):
+    with written_plans() as plans:
+        QUERIES["order_lines_upsert"](spark, shop)
+    assert max(rows_moved(plans)) < LINES / 10
+
+
+def test_every_repeated_id_is_found_however_often_it_occurs(frame):
+    copies = {-(2**63): 2, -17: 3, -1: 2, 0: 1, 15: 2, 16: 1, 40: 4, 70: 5, 2**40: 1, 2**63 - 1: 2}
+    ids = frame("row_id bigint", [(row_id,) for row_id, times in copies.items() for _ in range(times)])
+    assert_same_rows(possibly_repeated(ids), [(row_id,) for row_id, times in copies.items() if times > 1])
+    crowded = frame("row_id bigint", [(3,)] * 16 + [(15,)] * 257 + [(16,)])
+    assert_same_rows(possibly_repeated(crowded), [(row_id,) for row_id in range(16)])
+
+
+def test_the_ledger_is_written_unsorted_without_changing_the_callers_session(spark, shop, monkeypatch):
+    def note(writer, *arguments, **options):
+        if options.get("partitionBy") == "first_month":
+            open_files.append([session.conf.get(setting) != "0" for session in (writer._df.sparkSession, spark)])
+        write(writer, *arguments, **options)
+
+    open_files, write, setting = [], DataFrameWriter.parquet, "spark.sql.maxConcurrentOutputFileWriters"
+    monkeypatch.setattr(DataFrameWriter, "parquet", note)
+    QUERIES["order_lines_upsert"](spark, shop)
+    assert open_files == [[True, False], [True, False]]
