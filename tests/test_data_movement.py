@@ -201,3 +201,11 @@ def test_the_ledger_is_written_unsorted_without_changing_the_callers_session(spa
     monkeypatch.setattr(DataFrameWriter, "parquet", note)
     QUERIES["order_lines_upsert"](spark, shop)
     assert open_files == [[True, False], [True, False]]
+
+
+def test_a_few_large_days_are_dealt_evenly_and_stay_whole(spark, frame, monkeypatch):
+    monkeypatch.setattr("tillworks.operators.lookup.CLUSTER_ROWS", 100)
+    facts = spark.range(LINES).selectExpr("id % 40 AS day", "id % 97 AS key")
+    found = clustered_lookup(facts, "day", key=measure(frame("key bigint, label string", [(7, "a")])))
+    assert found.rdd.glom().map(len).max() <= 100
+    assert found.selectExpr("day", "spark_partition_id()").distinct().count() == 40
