@@ -209,3 +209,13 @@ def test_a_few_large_days_are_dealt_evenly_and_stay_whole(spark, frame, monkeypa
     found = clustered_lookup(facts, "day", key=measure(frame("key bigint, label string", [(7, "a")])))
     assert found.rdd.glom().map(len).max() <= 100
     assert found.selectExpr("day", "spark_partition_id()").distinct().count() == 40
+
+
+def test_a_key_asks_for_many_tasks_in_one_row(spark, frame, monkeypatch):
+    monkeypatch.setattr("tillworks.operators.lookup.CLUSTER_ROWS", 25)
+    facts = spark.range(0, LINES, 1, 1).selectExpr("id", "id DIV 5 AS day", "id % 5 AS key")
+    dimension = frame("key bigint, label string", [(0, "a"), (0, "b"), (3, "c")])
+    found = clustered_lookup(facts, "day", key=measure(dimension))
+    *keys, _answers, _facts = sorted(rows_moved([final_plan(found)]))
+    assert max(keys) < 50
+    assert_same_rows(found, facts.join(dimension, "key", "left").select(found.columns))
