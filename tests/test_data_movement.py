@@ -219,3 +219,18 @@ def test_a_key_asks_for_many_tasks_in_one_row(spark, frame, monkeypatch):
     *keys, _answers, _facts = sorted(rows_moved([final_plan(found)]))
     assert max(keys) < 50
     assert_same_rows(found, facts.join(dimension, "key", "left").select(found.columns))
+
+
+def test_gold_is_right_when_its_lines_take_many_tasks_and_ask_once_per_key(spark, archive, monkeypatch):
+    monkeypatch.setattr("tillworks.operators.lookup.CLUSTER_ROWS", 10)
+    same = {"customer_id": "C", "product_id": "P", "profit": 1.0}
+    data_dir = archive(
+        raw_orders=[{"row_id": n, "order_date": f"{n % 28 + 1}/1/2024", **same} for n in range(140)],
+        raw_products=[{"product_id": "P", "category": "Tools"}],
+        raw_customers=[{"customer_id": "C", "customer_name": "Ann Lee"}],
+    )
+    with written_plans() as plans:
+        gold = QUERIES["gold_profit_agg"](spark, data_dir)
+    *keys, _products, _customers, _lines = sorted(rows_moved([plan for plan in plans if "Join" in plan]))
+    assert max(keys) < 10
+    assert_as_specified(gold, "gold_profit_agg", data_dir)
