@@ -14,10 +14,12 @@ from tillworks.jobs.order_ledger import possibly_repeated
 from tillworks.jobs.running_gold import RUNNING_PROFIT, refresh_running_gold, regroup_running_gold
 from tillworks.operators.lookup import clustered_lookup
 from tillworks.operators.sieve import without_keys
+from tillworks.plans.customers import identified_silver_versions
 from tillworks.plans.orders import Dimensions
+from tillworks.plans.profit import profit_totals
 from tillworks.queries import QUERIES
 from tillworks.scratch import measure
-from tillworks.sources.deliveries import RAW_ORDERS
+from tillworks.sources.deliveries import RAW_CUSTOMERS, RAW_ORDERS
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
 
@@ -234,3 +236,50 @@ def test_gold_is_right_when_its_lines_take_many_tasks_and_ask_once_per_key(spark
     *keys, _products, _customers, _lines = sorted(rows_moved([plan for plan in plans if "Join" in plan]))
     assert max(keys) < 10
     assert_as_specified(gold, "gold_profit_agg", data_dir)
+
+
+def test_a_customer_history_takes_one_shuffle_and_thins_a_frequent_id_first(frame):
+    loads = {utc(2024, 1, 1): "Ann Lee", utc(2024, 2, 1): "Ann Oak"}
+    records = [
+        {"customer_id": f"C{customer}", "customer_name": name, "postal_code": code, "landed_at": time}
+        for time, name in loads.items()
+        for customer in range(200)
+        for code in range(LINES if customer == 0 else 1)
+    ]
+    versions = identified_silver_versions(frame(RAW_CUSTOMERS.fields, records))
+    assert sum(rows_moved([final_plan(versions)])) < 600
+    expected = [(f"C{n}", name, 0, current) for n in range(200) for current, name in enumerate(loads.values())]
+    assert_same_rows(versions.select("customer_id", "customer_name", "postal_code", "is_current"), expected)
+
+
+def test_lines_are_sorted_for_writing_before_customer_versions_repeat_them(spark, frame):
+    lines = spark.range(LINES).selectExpr(
+        "id", "'P' AS product_id", "string(id % 2) AS customer_id", "date_from_unix_date(id % 9) AS order_date"
+    )
+    products = frame("product_id string, category string", [("P", "Tools")])
+    customers = frame("customer_id string, customer_name string", [("0", "Ann Lee")] * 5)
+    enriched = Dimensions.of(products, customers).enrich_by_date(lines)
+    last_step_first = re.findall(r"Join|Sort", final_plan(enriched.sortWithinPartitions("order_date")))
+    assert last_step_first[:3] == ["Join", "Join", "Sort"]
+    assert enriched.columns == [*lines.columns, "product_category", "customer_name"]
+    counts = enriched.groupBy("customer_name").count()
+    assert_same_rows(counts, [("Ann Lee", 5 * LINES // 2), ("unknown", LINES // 2)])
+
+
+def test_gold_shuffles_its_labels_as_one_key_and_keeps_them_byte_for_byte(spark):
+    # The last text is deliberately not valid UTF-8.
+    texts = "explode(array(NULL, '', ',', '1,', '-1', 'a', 'aa', 'A ', 'é', string(X'C3')))"
+    labels = ["product_category", "product_sub_category", "customer_name"]
+    lines = spark.range(2).selectExpr("DATE '2024-01-01' AS order_date", "CAST(id + 1 AS decimal(20,2)) AS profit")
+    for label in labels:
+        lines = lines.selectExpr("*", f"{texts} AS {label}")
+    totals = profit_totals(lines)
+    as_bytes = [f"hex({label})" for label in labels]
+    found = totals.selectExpr("year", *as_bytes, "int(total_profit)", "line_count")
+    assert_same_rows(found, [(2024, *row, 3, 2) for row in lines.selectExpr(as_bytes).distinct().collect()])
+    apart = lines.groupBy("order_date", *labels).agg({"profit": "sum", "*": "count"}).drop(*labels)
+    packed_size, plain_size = (
+        float(re.search(r"ShuffleQueryStage .*sizeInBytes=([\d.]+) KiB", final_plan(rows))[1])
+        for rows in (found, apart)
+    )
+    assert packed_size < 0.9 * plain_size
