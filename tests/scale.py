@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
@@ -10,6 +11,9 @@ from io import StringIO
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+# Jobs write from several threads, which share one standard output.
+_stdout_lock = threading.Lock()
+
 
 @contextmanager
 def with_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
@@ -44,7 +48,7 @@ def large_input_paths(spark: SparkSession) -> Iterator[None]:
 def final_plan(rows: DataFrame) -> str:
     """Compute rows, and return the steps that ran with their row counts."""
     rows.toArrow()
-    with redirect_stdout(StringIO()) as text:
+    with _stdout_lock, redirect_stdout(StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue().partition("== Initial Plan ==")[0]
 

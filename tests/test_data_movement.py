@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -19,6 +20,7 @@ from tillworks.plans.orders import Dimensions
 from tillworks.plans.profit import profit_totals
 from tillworks.queries import QUERIES
 from tillworks.scratch import measure
+from tillworks.session import side_by_side
 from tillworks.sources.deliveries import RAW_CUSTOMERS, RAW_ORDERS
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
@@ -127,6 +129,16 @@ def test_the_profile_takes_more_tasks_for_more_cells(spark, shop, monkeypatch):
     assert_as_specified(profile, "bronze_column_profile", shop)
 
 
+def test_plans_taken_side_by_side_are_neither_lost_nor_mixed(spark):
+    def names_in_plans(name: str) -> list[set[str]]:
+        rows = spark.sql(f"SELECT * FROM VALUES (1) AS one({name})")
+        return [set(re.findall(r"step_\d", final_plan(rows))) for _ in range(20)]
+
+    names = [f"step_{n}" for n in range(8)]
+    found = side_by_side(spark, *(partial(names_in_plans, name) for name in names))
+    assert found == [[{name}] * 20 for name in names]
+
+
 def test_further_steps_of_page_rank_broadcast_no_products(spark, shop):
     def rows_broadcast(iterations: int) -> float:
         with written_plans() as plans:
